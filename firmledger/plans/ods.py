@@ -13,7 +13,7 @@ from firmledger.runtime import run_together
 from firmledger.sources.deliveries import DAY
 from firmledger.sources.extracts import read_raw
 from firmledger.sources.schemas import FINANCE, HEADCOUNT, REGISTER, Source
-from firmledger.sources.tables import LOAD_TS, Table
+from firmledger.sources.tables import LOAD_TS, Table, stamped
 from firmledger.sources.validation import invalid_rows, require_valid, valid_rows
 
 DEFAULT_RUN_DATE = "2025-07-10"
@@ -51,23 +51,25 @@ def load_sources(
     return dict(zip(raw, run_together(warehouse.spark, loads)))
 
 
+def quarantine_rows(warehouse: Warehouse, raw: DataFrame, source: Source, day: dt.date) -> DataFrame:
+    """Set an extract's invalid rows aside, whole and with their faults, in place of that day's."""
+    table = warehouse.table("quarantine", source.name, partition_by=DAY)
+    return table.replace(stamped(invalid_rows(raw, source).withColumn(DAY, F.lit(day))), [day])
+
+
 def _load(warehouse: Warehouse, raw: DataFrame, source: Source, day: dt.date) -> DataFrame:
-    audit = {DAY: F.lit(day), LOAD_TS: F.lit(dt.datetime.now(dt.UTC))}
-    typed = valid_rows(raw.select(*source.columns), source).withColumns(audit)
-    rejected = invalid_rows(raw, source).withColumns(audit)
+    typed = stamped(valid_rows(raw.select(*source.columns), source).withColumn(DAY, F.lit(day)))
     history = snapshot_history(warehouse, source)
     current = warehouse.table("ods", typed_name(source))
-    quarantine = warehouse.table("quarantine", source.name, partition_by=DAY)
-    snapshot, latest, set_aside = run_together(
+    snapshot, latest, _ = run_together(
         warehouse.spark,
         [
             partial(history.write, typed),
             partial(current.write, typed),
-            partial(quarantine.write, rejected),
+            partial(quarantine_rows, warehouse, raw, source, day),
         ],
     )
     # In this order, the typed table never shows rows that the history lacks.
-    quarantine.publish(set_aside, [day])
     history.publish(snapshot, [day], history.note())
     current.publish(latest)
     return latest.rows
