@@ -1,15 +1,23 @@
 """Plain SQL statements of what the jobs return, in DuckDB's dialect.
 
-Each package keeps them in its ``sql`` folder. They favour the obvious over the scalable (self-joins,
-one row per month), which makes them an independent check of the Spark plans.
+Each package keeps them in its ``sql`` folder. They favour the obvious over the scalable, such as
+self-joins and one row per month, which makes them an independent check of the Spark plans.
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
+
+def defined_names() -> set[str]:
+    """The names of all statements."""
+    return set(_FILES)
+
+
+@cache
 def sql_definition(name: str) -> str:
     """The statement in ``<name>.sql``, with each ``${other}`` in it spelt out in brackets."""
-    (path,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")
-    text = path.read_text(encoding="utf-8")
+    text = _FILES[name].read_text(encoding="utf-8")
     return re.sub(r"\$\{(\w+)\}", lambda use: f"(\n{sql_definition(use[1])})", text)

@@ -1,8 +1,15 @@
 """Finding the records that describe one business or one place."""
 
+from firmledger.matching.addresses import location_from_address, mass_registration_addresses
 from firmledger.matching.identity import org_identity_clusters, successor_chains
+from firmledger.matching.names import similar_org_names
+from firmledger.matching.resolution import org_entity_resolution
 
 __all__ = [
+    "location_from_address",
+    "mass_registration_addresses",
+    "org_entity_resolution",
     "org_identity_clusters",
+    "similar_org_names",
     "successor_chains",
 ]

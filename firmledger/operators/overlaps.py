@@ -21,9 +21,9 @@ def widen_to_months(rows: DataFrame, first_day: str, last_day: str) -> DataFrame
     return rows.withColumns(months).where(F.col(START) < F.col(END))
 
 
-def as_starts(periods: DataFrame, identity: Sequence[str]) -> DataFrame:
+def as_starts(periods: DataFrame, identity: Sequence[str], kept: Sequence[str]) -> DataFrame:
     """Each period as the summary of itself alone. Periods equal in ``identity`` are repeats."""
-    marked = periods.withColumn("version_min", fingerprint(identity))
+    marked = periods.select(*kept, START, END, fingerprint(identity).alias("version_min"))
     return marked.withColumn("version_max", F.col("version_min"))
 
 

@@ -53,12 +53,16 @@ def build_fact(typed: DataFrame, fact: Fact) -> DataFrame:
     return agreed_years(typed, fact.source).select(*fact.columns())
 
 
+def figure_rows(finance: DataFrame, headcount: DataFrame) -> DataFrame:
+    """The rows of both typed sources, each as a summary that says nothing of the other source."""
+    return stack([as_summaries(finance, FINANCE.values), as_summaries(headcount, HEADCOUNT.values)])
+
+
 def figure_summaries(
     finance: DataFrame, headcount: DataFrame, key: Sequence[str] = ORG_YEAR
 ) -> DataFrame:
     """Both typed sources folded to one summary per key: one shuffle, where a join needs two."""
-    both = stack([as_summaries(finance, FINANCE.values), as_summaries(headcount, HEADCOUNT.values)])
-    return fold_summaries(both, key, FIGURES)
+    return fold_summaries(figure_rows(finance, headcount), key, FIGURES)
 
 
 def judge_figures(summaries: DataFrame, key: Sequence[str] = ORG_YEAR) -> DataFrame:

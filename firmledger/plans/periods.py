@@ -29,11 +29,18 @@ def month_periods(register: DataFrame) -> DataFrame:
     return widen_to_months(register, "start_date", "end_date")
 
 
+def entry_starts(
+    register: DataFrame, attributes: Sequence[str], entity: Sequence[str] = ORGANIZATION
+) -> DataFrame:
+    """Typed register rows as summaries that can be folded, with only these attributes."""
+    return as_starts(month_periods(register), ENTRY, [*entity, *attributes])
+
+
 def period_starts(
     register: DataFrame, attributes: Sequence[str], entity: Sequence[str] = ORGANIZATION
 ) -> DataFrame:
     """Typed register rows folded to one summary per organization and start month."""
-    return fold_starts(as_starts(month_periods(register), ENTRY), entity, attributes)
+    return fold_starts(entry_starts(register, attributes, entity), entity, attributes)
 
 
 def trusted_periods(
