@@ -11,18 +11,12 @@ def uuid5(namespace: str, name: Column) -> Column:
     """The version 5 UUID (RFC 4122) of a text, in lower case with hyphens; null for null."""
     digest = F.sha1(F.concat(F.lit(uuid.UUID(namespace).bytes), name.cast("binary")))
     variant = F.translate(F.substring(digest, 17, 1), "0123456789abcdef", "89ab89ab89ab89ab")
-    return F.concat(
-        F.substring(digest, 1, 8),
-        F.lit("-"),
-        F.substring(digest, 9, 4),
-        F.lit("-5"),
-        F.substring(digest, 14, 3),
-        F.lit("-"),
-        variant,
-        F.substring(digest, 18, 3),
-        F.lit("-"),
-        F.substring(digest, 21, 12),
-    )
+    # Edited as bytes, which is cheap, and from the right, so that the places keep their numbers.
+    text = F.substring(digest.cast("binary"), 1, 32)
+    text = F.overlay(text, F.lit(b"-"), 21, 0)
+    text = F.overlay(text, F.concat(F.lit(b"-"), variant.cast("binary")), 17, 1)
+    text = F.overlay(text, F.lit(b"-5"), 13, 1)
+    return F.overlay(text, F.lit(b"-"), 9, 0).cast("string")
 
 
 def fingerprint(columns: Sequence[str]) -> Column:

@@ -111,7 +111,7 @@ def whole_year_values(
         from_year_start = (since == F.col("first_start")) | (F.year(F.date_sub(since, 1)) < year)
         return F.when(from_year_start & lasts_to_year_end, F.col(attribute)).alias(attribute)
 
-    yearly = placed.withColumn("year", _each_year(last_own_year, years))
+    yearly = _by_year(placed, last_own_year, years)
     return yearly.select(*entity, "year", *map(if_held_all_year, attributes))
 
 
@@ -132,7 +132,7 @@ def year_slices(periods: DataFrame, entity: Sequence[str], years: Column) -> Dat
     )
     year = F.col("year")
     last_year = F.greatest(F.year(END), F.year("next_start") - 1)
-    return placed.withColumn("year", _each_year(last_year, years)).select(
+    return _by_year(placed, last_year, years).select(
         *periods.columns,
         "year",
         months_in_year(START, END, year).alias("months"),
@@ -140,7 +140,8 @@ def year_slices(periods: DataFrame, entity: Sequence[str], years: Column) -> Dat
     )
 
 
-def _each_year(last_year: Column, years: Column) -> Column:
-    """A period's years from its start through ``last_year``; none if the range is unknown."""
-    first = F.when(years["first"].isNotNull(), F.greatest(F.year(START), years["first"]))
-    return each_between(first, F.least(last_year, years["last"]))
+def _by_year(periods: DataFrame, last_year: Column, years: Column) -> DataFrame:
+    """Each period once per ``year`` from its start through ``last_year``, within ``years``."""
+    first = F.when(F.isnotnull("years.first"), F.greatest(F.year(START), "years.first"))
+    last = F.least(last_year, "years.last")
+    return periods.withColumn("years", years).withColumn("year", each_between(first, last))

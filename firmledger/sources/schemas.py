@@ -33,6 +33,11 @@ class Source:
         """The columns outside the key."""
         return [column for column in self.columns if column not in self.key]
 
+    @property
+    def checked_fields(self) -> list[Field]:
+        """The fields that can make a row invalid."""
+        return [field for field in self.fields if field.required or not field.is_text]
+
     @property
     def raw_schema(self) -> str:
         return ", ".join(f"{column} string" for column in self.columns)

@@ -2,7 +2,7 @@
 
 import operator
 from collections.abc import Mapping
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,18 +13,27 @@ from firmledger.operators.combine import stack
 from firmledger.sources.schemas import Field, Source
 
 
-def is_malformed(field: Field) -> Column:
+def _is_malformed(field: Field) -> Column:
     """Whether the column holds text that is not a value of its type. Null is not malformed."""
     if field.is_text:
         return F.lit(False)
     return F.isnotnull(field.name) & ~is_well_formed(F.col(field.name), field.data_type)
 
 
+def _is_sound(field: Field) -> Column:
+    """Whether the column's value is acceptable. Never null."""
+    if field.is_text:
+        return F.isnotnull(field.name) if field.required else F.lit(True)
+    well_formed = is_well_formed(F.col(field.name), field.data_type)
+    if field.required:
+        return F.isnotnull(field.name) & well_formed
+    return F.isnull(field.name) | well_formed
+
+
+@cache
 def is_valid(source: Source) -> Column:
     """Whether a raw row has every required value and no malformed one. Never null."""
-    present = [F.isnotnull(field.name) for field in source.fields if field.required]
-    sound = [~is_malformed(field) for field in source.fields if not field.is_text]
-    return reduce(operator.and_, present + sound)
+    return reduce(operator.and_, map(_is_sound, source.checked_fields))
 
 
 def valid_rows(raw: DataFrame, source: Source) -> DataFrame:
@@ -39,20 +48,17 @@ def valid_rows(raw: DataFrame, source: Source) -> DataFrame:
 
 def invalid_rows(raw: DataFrame, source: Source) -> DataFrame:
     """The other rows, unchanged, with ``faults``: a list of (column_name, reason, raw_value)."""
-    checked = [field for field in source.fields if field.required or not field.is_text]
-    faults = F.array_compact(F.array(*map(_fault, checked)))
+    faults = F.array_compact(F.array(*map(_fault, source.checked_fields)))
     return raw.where(~is_valid(source)).withColumn("faults", faults)
 
 
 def _fault(field: Field) -> Column:
-    is_null = F.isnull(field.name)
-    is_faulty = (is_null | is_malformed(field)) if field.required else is_malformed(field)
     description = F.struct(
         F.lit(field.name).alias("column_name"),
-        F.when(is_null, "missing").otherwise("malformed").alias("reason"),
+        F.when(F.isnull(field.name), "missing").otherwise("malformed").alias("reason"),
         F.col(field.name).alias("raw_value"),
     )
-    return F.when(is_faulty, description)
+    return F.when(~_is_sound(field), description)
 
 
 def column_report(raw: Mapping[Source, DataFrame]) -> DataFrame:
@@ -68,7 +74,7 @@ def _column_counts(raw: DataFrame, source: Source) -> DataFrame:
             F.lit(field.name).alias("column_name"),
             F.count("*").alias("row_count"),
             (F.count("*") - F.count(field.name)).alias("null_count"),
-            F.count_if(is_malformed(field)).alias("malformed_count"),
+            F.count_if(_is_malformed(field)).alias("malformed_count"),
             F.lit(field.required).alias("required"),
         )
         for field in source.fields

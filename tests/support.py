@@ -7,16 +7,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-INPUTS = (
-    "smb",
-    "revexp",
-    "empl",
-    "deliveries",
-    "smb_feed",
-    "revexp_feed",
-    "empl_feed",
-    "file_lines",
-)
+from tests.builders import SCHEMAS
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
@@ -32,7 +24,7 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | It
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str):
     """The same columns, types and rows as the statement gives over the data folder."""
     with duckdb.connect() as database:
-        for name in INPUTS:
+        for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
