@@ -24,9 +24,15 @@ class Folder:
             return []
         return self._fs.globStatus(self._to_path(f"{escape_glob(self.path)}/{pattern}")) or []
 
+    def resolve(self, relative: str) -> str:
+        """The path that lies at ``relative`` from here, without any ``.`` or ``..`` in it."""
+        return self._to_path(self._child(relative).toString()).toString()
+
     def names(self, pattern: str) -> list[str]:
-        """Names of the children that match a glob pattern."""
-        return sorted(status.getPath().getName() for status in self._matching(pattern))
+        """What matches a glob pattern, as paths relative to this folder."""
+        depth = pattern.count("/") + 1
+        paths = (status.getPath().toString() for status in self._matching(pattern))
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def count(self, pattern: str) -> int:
         """Number of children that match a glob pattern."""

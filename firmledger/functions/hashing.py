@@ -19,15 +19,19 @@ def uuid5(namespace: str, name: Column) -> Column:
     return F.overlay(text, F.lit(b"-"), 9, 0).cast("string")
 
 
+def checksum(columns: Sequence[str], seed: int = 1) -> Column:
+    """A 64-bit hash, for asking whether rows that already share a key are copies of each other.
+
+    Such a question gets the wrong answer once in 2^64 times, however large the table. Spark's
+    hashes skip nulls, so their places are hashed too: null equals null and no other value.
+    """
+    return F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
+
+
 def fingerprint(columns: Sequence[str]) -> Column:
-    """A 128-bit hash that stands in for wide columns which are only compared, never returned.
+    """A 128-bit hash that stands in for wide columns which are grouped by, but never returned.
 
     It is wider than the UUIDs that key the warehouse, and lets a shuffle carry 16 bytes in place
-    of names and addresses. Spark's hashes skip nulls, so the places of the nulls are hashed too:
-    null equals null, and differs from every value.
+    of names and addresses.
     """
-    parts = [*columns, *(F.isnull(column) for column in columns)]
-    return F.struct(
-        F.xxhash64(F.lit(1), *parts).alias("high"),
-        F.xxhash64(F.lit(2), *reversed(parts)).alias("low"),
-    )
+    return F.struct(checksum(columns).alias("high"), checksum(columns[::-1], seed=2).alias("low"))

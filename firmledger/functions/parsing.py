@@ -25,4 +25,21 @@ def is_well_formed(text: Column, data_type: str) -> Column:
     """Whether non-null text spells a 32-bit ``int``, a finite ``double`` or a real ``date``."""
     value = text.try_cast(data_type)
     in_range = F.abs(value) < float("inf") if data_type == "double" else value.isNotNull()
-    return text.rlike(rf"\A *+{_SHAPES[data_type]} *+\z") & in_range
+    has_shape = _is_ordinary(text, data_type) | text.rlike(rf"\A *+{_SHAPES[data_type]} *+\z")
+    return has_shape & F.coalesce(in_range, F.lit(False))
+
+
+def _is_ordinary(text: Column, data_type: str) -> Column:
+    """Whether a few bytes show that the cast has nothing to be lenient about.
+
+    What it lets pass is padding, a prefix such as ``0x``, a suffix, or a date with parts missing
+    or added. Nearly all values are thus spared the pattern, which costs more than the cast.
+    """
+
+    def byte(place: int) -> Column:
+        return F.substring(text.cast("binary"), place, 1)
+
+    between_digits = byte(1).between(b"1", b"9") & byte(-1).between(b"0", b"9")
+    if data_type != "date":
+        return between_digits
+    return between_digits & (F.octet_length(text) == 10) & (byte(5) == b"-") & (byte(8) == b"-")

@@ -13,9 +13,9 @@ from firmledger.operators.timelines import (
     START,
     covers,
     in_order,
+    mark_runs,
     merge_adjacent,
     so_far,
-    with_run_starts,
     year_slices,
 )
 from firmledger.plans.dimensions import HISTORIES, marked_timeline
@@ -78,9 +78,8 @@ def registry_as_of(spark: SparkSession, data_dir: str, as_of: str = "2022-06-15"
     """
     day = dt.date.fromisoformat(as_of)
     shown = ["org_name", "category", "activity_code_main", "region", "settlement"]
-    periods = with_run_starts(
-        read_periods(spark, data_dir, shown), ORGANIZATION, {"category_since": ["category"]}
-    )
+    periods = read_periods(spark, data_dir, shown)
+    periods = mark_runs(periods, ORGANIZATION, {"category": ["category"]})
     latest_finance = (
         read_finance(spark, data_dir)
         .where(F.col("year") < day.year)

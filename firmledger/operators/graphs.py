@@ -28,8 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest(first, second).alias("node"), F.least(first, second).alias("root")
     )
     while True:
-        distinct = pairs.where(F.col("node") != F.col("root")).distinct()
-        pairs = materialize(distinct.mapInArrow(_contract_batches, pairs.schema))
+        pairs = materialize(_contract(pairs.where(F.col("node") != F.col("root")).distinct()))
         if _are_stars(pairs):
             return pairs
         pairs = _small_star(materialize(_large_star(pairs)))
@@ -57,25 +56,30 @@ def _are_stars(pairs: DataFrame) -> bool:
     return roles.agg(unsettled).where("unsettled").isEmpty()
 
 
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contract(pairs: DataFrame) -> DataFrame:
     """Replace each batch of edges by one star per component of that batch."""
-    for batch in batches:
-        ends = np.concatenate([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-        vertices, numbers = np.unique(ends, return_inverse=True)
-        left, right = np.split(numbers, 2)
-        own = np.arange(len(vertices))
-        root = own.copy()
-        while (root[left] != root[right]).any():
-            larger = np.maximum(root[left], root[right])
-            np.minimum.at(root, larger, np.minimum(root[left], root[right]))
-            while (root[root] != root).any():
-                root = root[root]
-        leaves = root != own
-        yield pa.record_batch([vertices[leaves], vertices[root[leaves]]], schema=batch.schema)
+
+    # Nested, so that it is shipped with the job and executors need not have the package.
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = np.concatenate([side.to_numpy(zero_copy_only=False) for side in batch.columns])
+            vertices, numbers = np.unique(ends, return_inverse=True)
+            left, right = np.split(numbers, 2)
+            own = np.arange(len(vertices))
+            root = own.copy()
+            while (root[left] != root[right]).any():
+                larger = np.maximum(root[left], root[right])
+                np.minimum.at(root, larger, np.minimum(root[left], root[right]))
+                while (root[root] != root).any():
+                    root = root[root]
+            leaves = root != own
+            yield pa.record_batch([vertices[leaves], vertices[root[leaves]]], schema=batch.schema)
+
+    return pairs.mapInArrow(to_stars, pairs.schema)
 
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
-    """For a two-column forest of (child, parent), each child ``node`` with its ``root`` and ``steps``.
+    """For a forest of (child, parent) rows, each child ``node`` with its ``root`` and ``steps``.
 
     Each pass lets every unfinished pointer take over that of its target, which doubles its reach.
     """

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmledger.functions.hashing import fingerprint
+from firmledger.functions.hashing import checksum
 from firmledger.operators.timelines import END, START, in_order, so_far
 from firmledger.runtime import materialize
 
@@ -23,7 +23,7 @@ def widen_to_months(rows: DataFrame, first_day: str, last_day: str) -> DataFrame
 
 def as_starts(periods: DataFrame, identity: Sequence[str], kept: Sequence[str]) -> DataFrame:
     """Each period as the summary of itself alone. Periods equal in ``identity`` are repeats."""
-    marked = periods.select(*kept, START, END, fingerprint(identity).alias("version_min"))
+    marked = periods.select(*kept, START, END, checksum(identity).alias("version_min"))
     return marked.withColumn("version_max", F.col("version_min"))
 
 

@@ -38,23 +38,25 @@ def covers_december(year: Column) -> Column:
     return (F.year(START) <= year) & (F.year(END) > year)
 
 
-def with_run_starts(
+def mark_runs(
     periods: DataFrame, entity: Sequence[str], runs: Mapping[str, Sequence[str]]
 ) -> DataFrame:
-    """Add, under each name in ``runs``, since when its attributes have held without gap or change.
+    """Mark the runs in which each named list of attributes holds without gap or change.
 
-    A null equals nothing here, so a period with a null attribute is a run of its own.
+    ``<name>_since`` is the start of a period's run, and ``<name>_ends`` tells whether the run ends
+    with that period. A null equals nothing here, so a period with one is a run of its own.
     """
-    order = in_order(entity)
-
-    def start_if_new(attributes: Sequence[str]) -> Column:
+    order, running = in_order(entity), so_far(entity)
+    flags, marks = {}, {}
+    for name, attributes in runs.items():
         continues = F.lag(END).over(order) == F.col(START)
         for attribute in attributes:
             continues &= F.lag(attribute).over(order) == F.col(attribute)
-        return F.when(continues, None).otherwise(F.col(START))
-
-    marked = periods.withColumns({name: start_if_new(each) for name, each in runs.items()})
-    return marked.withColumns({name: F.max(name).over(so_far(entity)) for name in runs})
+        begins = f"{name}_begins"
+        flags[begins] = ~F.coalesce(continues, F.lit(False))
+        marks[f"{name}_since"] = F.max(F.when(F.col(begins), F.col(START))).over(running)
+        marks[f"{name}_ends"] = F.lead(begins, default=True).over(order)
+    return periods.withColumns(flags).withColumns(marks).drop(*flags)
 
 
 def merge_adjacent(
@@ -62,8 +64,8 @@ def merge_adjacent(
 ) -> DataFrame:
     """One row per run of adjoining periods with equal attributes; ``periods`` counts them."""
     return (
-        with_run_starts(periods, entity, {"run_start": attributes})
-        .groupBy(*entity, *attributes, F.col("run_start").alias(START))
+        mark_runs(periods, entity, {"run": attributes})
+        .groupBy(*entity, *attributes, F.col("run_since").alias(START))
         .agg(F.max(END).alias(END), F.count("*").alias("periods"))
     )
 
@@ -95,8 +97,8 @@ def whole_year_values(
     Each year is produced once, by the last period to start in or before it, which knows since
     when its values have held. So there is no calendar to join and nothing to regroup.
     """
-    held_since = {f"{attribute}_since": [attribute] for attribute in attributes}
-    placed = with_run_starts(periods, entity, held_since).withColumns(
+    runs = {attribute: [attribute] for attribute in attributes}
+    placed = mark_runs(periods, entity, runs).withColumns(
         {
             "first_start": F.min(START).over(so_far(entity)),
             "next_start": F.lead(START).over(in_order(entity)),

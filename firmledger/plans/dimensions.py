@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from firmledger.functions.keys import LOCATION, history_key, location_key, org_key
 from firmledger.operators.combine import stack
-from firmledger.operators.timelines import END, START, in_order, with_run_starts
+from firmledger.operators.timelines import END, START, mark_runs
 from firmledger.plans.periods import ORGANIZATION, trusted_periods
 from firmledger.plans.warehouse import TableSpec, Warehouse
 from firmledger.sources.extracts import read_valid
@@ -29,7 +29,7 @@ class History(NamedTuple):
     @property
     def row_start(self) -> str:
         """The timeline column that tells when the dimension row covering a period starts."""
-        return f"{self.name}_start"
+        return f"{self.name}_since"
 
     @property
     def row_ends(self) -> str:
@@ -71,13 +71,8 @@ def marked_timeline(register: DataFrame, histories: Sequence[History] = HISTORIE
         periods = periods.drop(*(column for column in LOCATION if column != "region"))
     else:
         periods = trusted_periods(register, wanted)
-    runs = {history.row_start: history.attributes for history in histories}
-    order = in_order(ORGANIZATION)
-    ends = {
-        history.row_ends: ~F.lead(history.row_start).over(order).eqNullSafe(F.col(history.row_start))
-        for history in histories
-    }
-    return with_run_starts(periods, ORGANIZATION, runs).withColumns(ends).select("*", org_key())
+    runs = {history.name: history.attributes for history in histories}
+    return mark_runs(periods, ORGANIZATION, runs).select("*", org_key())
 
 
 def history_rows(timeline: DataFrame, history: History) -> DataFrame:

@@ -26,9 +26,9 @@ def parse_run_date(text: str) -> dt.date:
     return dt.date.fromisoformat(text)
 
 
-def typed_name(source: Source) -> str:
-    """The name of a source's typed table."""
-    return f"ods_{source.name}"
+def typed_table(warehouse: Warehouse, source: Source) -> Table:
+    """A source's typed rows of the latest run."""
+    return warehouse.table("ods", source.name)
 
 
 def snapshot_history(warehouse: Warehouse, source: Source) -> Table:
@@ -51,7 +51,9 @@ def load_sources(
     return dict(zip(raw, run_together(warehouse.spark, loads)))
 
 
-def quarantine_rows(warehouse: Warehouse, raw: DataFrame, source: Source, day: dt.date) -> DataFrame:
+def quarantine_rows(
+    warehouse: Warehouse, raw: DataFrame, source: Source, day: dt.date
+) -> DataFrame:
     """Set an extract's invalid rows aside, whole and with their faults, in place of that day's."""
     table = warehouse.table("quarantine", source.name, partition_by=DAY)
     return table.replace(stamped(invalid_rows(raw, source).withColumn(DAY, F.lit(day))), [day])
@@ -60,19 +62,15 @@ def quarantine_rows(warehouse: Warehouse, raw: DataFrame, source: Source, day: d
 def _load(warehouse: Warehouse, raw: DataFrame, source: Source, day: dt.date) -> DataFrame:
     typed = stamped(valid_rows(raw.select(*source.columns), source).withColumn(DAY, F.lit(day)))
     history = snapshot_history(warehouse, source)
-    current = warehouse.table("ods", typed_name(source))
-    snapshot, latest, _ = run_together(
+    snapshot, _ = run_together(
         warehouse.spark,
-        [
-            partial(history.write, typed),
-            partial(current.write, typed),
-            partial(quarantine_rows, warehouse, raw, source, day),
-        ],
+        [partial(history.write, typed), partial(quarantine_rows, warehouse, raw, source, day)],
     )
-    # In this order, the typed table never shows rows that the history lacks.
+    # The rows are written once and published twice. In this order, the typed table never shows
+    # rows that the history lacks.
     history.publish(snapshot, [day], history.note())
-    current.publish(latest)
-    return latest.rows
+    typed_table(warehouse, source).publish(snapshot)
+    return snapshot.rows
 
 
 def _load_extract(

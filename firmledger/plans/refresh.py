@@ -11,7 +11,7 @@ from firmledger.filesystem import Journal
 from firmledger.plans import dimensions
 from firmledger.plans.facts import FACTS, build_fact
 from firmledger.plans.mart import MART, build_mart
-from firmledger.plans.ods import DEFAULT_RUN_DATE, load_sources, parse_run_date, typed_name
+from firmledger.plans.ods import DEFAULT_RUN_DATE, load_sources, parse_run_date
 from firmledger.plans.profile import PROFILE, periods_from_dimensions, profile_from_facts
 from firmledger.plans.staging import stage_lines, staging_table
 from firmledger.plans.warehouse import TableSpec, Warehouse
@@ -110,19 +110,20 @@ class Refresh:
     def _type(self) -> list[TableReport]:
         raw = self._raw or {each: staging_table(self._warehouse, each).read() for each in SOURCES}
         loaded = load_sources(self._warehouse, raw, self._run_date, self._strict)
-        typed = {typed_name(source): rows for source, rows in loaded.items()}
-        self._written |= typed
-        counts = run_together(self._warehouse.spark, [rows.count for rows in typed.values()])
-        return [TableReport(name, "ods", count, None, True) for name, count in zip(typed, counts)]
+        self._written |= {source.name: rows for source, rows in loaded.items()}
+        counts = run_together(self._warehouse.spark, [rows.count for rows in loaded.values()])
+        return [
+            TableReport(f"ods_{source.name}", "ods", count, duplicate_keys=None, published=True)
+            for source, count in zip(loaded, counts)
+        ]
 
     def _model(self) -> list[TableReport]:
-        typed = {source: self.rows("ods", typed_name(source)) for source in SOURCES}
+        typed = {source: self.rows("ods", source.name) for source in SOURCES}
 
         def histories() -> list[TableReport]:
-            self._timeline = timeline = materialize(dimensions.marked_timeline(typed[REGISTER]))
-            return self._publish(
-                {each.spec: dimensions.history_rows(timeline, each) for each in dimensions.HISTORIES}
-            )
+            self._timeline = materialize(dimensions.marked_timeline(typed[REGISTER]))
+            cut = partial(dimensions.history_rows, self._timeline)
+            return self._publish({each.spec: cut(each) for each in dimensions.HISTORIES})
 
         def others() -> list[TableReport]:
             return self._publish(

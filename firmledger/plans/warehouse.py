@@ -7,6 +7,7 @@ dds         dimensions and facts
 cdm         one profile per organization and year
 dm          marts
 quarantine  the lines and rows that a load set aside
+streams     each streaming job's tables and checkpoints
 ==========  ==========================================================
 """
 
@@ -16,9 +17,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmledger.filesystem import Folder
 from firmledger.operators.constraints import KeyCheck, check_key
 from firmledger.runtime import scratch_folder
-from firmledger.sources.tables import LOAD_TS, Table, stamped
+from firmledger.sources.tables import LOAD_TS, RELEASES, Table, stamped
 
 logger = logging.getLogger(__name__)
 
@@ -62,6 +64,25 @@ class Warehouse:
         """The table that a specification names."""
         return self.table(spec.layer, spec.name)
 
+    def tables(self) -> dict[str, Table]:
+        """Every published table by its place, such as ``dds/dim_regions``."""
+        root = Folder(self.spark, self.root)
+        journals = root.names(f"*/*/{RELEASES}") + root.names(f"streams/*/*/{RELEASES}")
+        places = [journal.removesuffix(f"/{RELEASES}") for journal in journals]
+        tables = {place: Table(self.spark, self.path(place)) for place in places}
+        return {place: table for place, table in tables.items() if table.exists()}
+
+    def register_views(self) -> None:
+        """Let Spark SQL see each table as it is now, under a name such as ``dds_dim_regions``."""
+        for place, table in self.tables().items():
+            table.read().createOrReplaceTempView(place.replace("/", "_"))
+
+    def unused_folders(self) -> list[str]:
+        """Writes that no table reads any more. Removing them is left to the warehouse's owner."""
+        tables = self.tables().values()
+        written = {folder for table in tables for folder in table.written_folders()}
+        return sorted(written.difference(*(table.used_folders() for table in tables)))
+
     def publish(self, spec: TableSpec, rows: DataFrame) -> Built:
         """Replace a table in full, unless its key is broken: then readers keep the earlier rows.
 

@@ -6,6 +6,7 @@ small release file, written last, lists the folders that make up the table. A jo
 fails a check before that point has changed nothing for readers.
 """
 
+import posixpath
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,7 @@ from firmledger.operators.changes import CHANGE_NO, IS_DELETE, apply_changes
 
 LOAD_TS = "load_ts"
 
+RELEASES = "_releases"
 _WRITE_PREFIX = "write=id-"
 # Readers apply at most this many merges; the next one first folds them into the table.
 _MAX_PENDING_MERGES = 10
@@ -31,9 +33,13 @@ def stamped(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Draft:
-    """Rows that are written, and can be checked, but are not yet part of their table."""
+    """Rows that are written, and can be checked, but are not yet part of a table.
+
+    ``folders`` lie in ``home``, the folder of the table that wrote them.
+    """
 
     rows: DataFrame
+    home: str
     folders: list[str]
 
 
@@ -45,7 +51,7 @@ class Table:
         self.partition_by = partition_by
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-        self._releases = Journal(spark, f"{self.path}/_releases")
+        self._releases = Journal(spark, f"{self.path}/{RELEASES}")
         self._retired: set[str] = set()
 
     def exists(self) -> bool:
@@ -62,11 +68,11 @@ class Table:
         if not release:
             raise NotBuiltError(f"{self.path} has not been published")
         schema = StructType.fromJson(release["schema"])
-        rows = self._read(release["folders"], schema)
+        rows = self._read(self._folder.resolve(release["home"]), release["folders"], schema)
         if "merges" not in release:
             return rows
         marked = StructType(list(schema)).add(CHANGE_NO, "integer").add(IS_DELETE, "boolean")
-        return apply_changes(rows, self._read(release["merges"], marked), release["key"])
+        return apply_changes(rows, self._read(self.path, release["merges"], marked), release["key"])
 
     def write(self, rows: DataFrame) -> Draft:
         """Write rows beside the table without changing it."""
@@ -76,23 +82,25 @@ class Table:
         if self.partition_by:
             parts = Folder(self.spark, f"{self.path}/{name}").names(f"{self.partition_by}=*")
             folders = [f"{name}/{part}" for part in parts]
-        return Draft(self._read(folders, rows.schema), folders)
+        return Draft(self._read(self.path, folders, rows.schema), self.path, folders)
 
     def publish(
         self, draft: Draft, partitions: Iterable | None = None, note: dict | None = None
     ) -> None:
         """Let a draft replace the whole table or, if they are named, only some partitions.
 
-        A named partition for which the draft has no rows becomes empty.
+        A named partition for which the draft has no rows becomes empty. A whole table may also be
+        replaced by the draft of another one; the two then share its files.
         """
         folders = list(draft.folders)
         if partitions is not None:
             replaced = tuple(f"/{self.partition_by}={value}" for value in partitions)
-            if not all(folder.endswith(replaced) for folder in draft.folders):
+            if draft.home != self.path or not all(each.endswith(replaced) for each in folders):
                 raise ValueError(f"the rows for {self.path} lie outside the partitions to replace")
             stored = self._releases.latest().get("folders", [])
             folders += [folder for folder in stored if not folder.endswith(replaced)]
-        self._release({"folders": folders, "schema": draft.rows.schema.jsonValue()}, note)
+        home, schema = posixpath.relpath(draft.home, self.path), draft.rows.schema.jsonValue()
+        self._release({"home": home, "folders": folders, "schema": schema}, note)
 
     def replace(
         self, rows: DataFrame, partitions: Iterable | None = None, note: dict | None = None
@@ -125,27 +133,30 @@ class Table:
         self._release(release | {"merges": merges + draft.folders, "key": list(key)}, note)
         return draft.rows.select(*columns)
 
-    def unused_folders(self) -> list[str]:
-        """Writes that the current release does not use, for the owner's retention job."""
-        used = _writes(self._releases.latest())
-        names = self._folder.names(f"{_WRITE_PREFIX}*")
-        return [f"{self.path}/{name}" for name in names if name not in used]
+    def written_folders(self) -> set[str]:
+        """Where each write of this table lies, whether it was published or not."""
+        return {self._folder.resolve(name) for name in self._folder.names(f"{_WRITE_PREFIX}*")}
+
+    def used_folders(self) -> set[str]:
+        """Where each write lies that the current release reads."""
+        release = self._releases.latest()
+        names = [f"{release['home']}/{name}" for name in _writes(release, "folders")]
+        return set(map(self._folder.resolve, [*names, *_writes(release, "merges")]))
 
     def _release(self, release: dict, note: dict | None) -> None:
         previous = self._releases.latest()
         self._releases.record(release | {"note": note or {}})
         # A long run frees its own superseded writes, one rewrite late for the sake of readers.
-        superseded = _writes(previous) - _writes(release)
+        superseded = _writes(previous, "folders", "merges") - _writes(release, "folders", "merges")
         if superseded:
             self._folder.discard_own(self._retired)
             self._retired = superseded
 
-    def _read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        paths = [escape_glob(f"{self.path}/{folder}") for folder in folders]
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
+    def _read(self, home: str, folders: Sequence[str], schema: StructType) -> DataFrame:
+        paths = [escape_glob(f"{home}/{folder}") for folder in folders]
+        reader = self.spark.read.schema(schema).option("basePath", home)
         return reader.parquet(*paths).select(*schema.names)
 
 
-def _writes(release: dict) -> set[str]:
-    folders = release.get("folders", []) + release.get("merges", [])
-    return {folder.partition("/")[0] for folder in folders}
+def _writes(release: dict, *kinds: str) -> set[str]:
+    return {folder.partition("/")[0] for kind in kinds for folder in release.get(kind, [])}
