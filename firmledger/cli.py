@@ -1,4 +1,4 @@
-"""The command line: stage files, refresh the warehouse, or run any one job."""
+"""The command line: stage files, refresh or query the warehouse, or run any one job."""
 
 import argparse
 import inspect
@@ -16,6 +16,8 @@ from firmledger.runtime import build_session
 from firmledger.sources.extracts import read_all_raw
 from firmledger.streaming.jobs import Pace
 
+_OUTPUT_HELP = "a new folder for the result; otherwise its first rows are shown"
+
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name. Each takes a session and a data folder, and returns a DataFrame."""
@@ -52,6 +54,16 @@ def _parser() -> argparse.ArgumentParser:
     scope.add_argument("--resume", action="store_true", help="continue a run that was stopped")
     refresh.set_defaults(command=_refresh)
 
+    sql = commands.add_parser("sql", help="query the tables, as views named LAYER_TABLE")
+    sql.add_argument("--warehouse", required=True)
+    sql.add_argument("--output", help=_OUTPUT_HELP)
+    sql.add_argument("query")
+    sql.set_defaults(command=_sql)
+
+    unused = commands.add_parser("unused", help="list the folders that no table reads any more")
+    unused.add_argument("--warehouse", required=True)
+    unused.set_defaults(command=_unused)
+
     run = commands.add_parser("run", help="run one job; 'run --help' lists them")
     jobs = run.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
@@ -69,7 +81,7 @@ def _settings(job: Callable) -> list[inspect.Parameter]:
 
 def _add_job_options(options: argparse.ArgumentParser, job: Callable) -> None:
     options.add_argument("--data", required=True, help="holds each input as NAME.parquet")
-    options.add_argument("--output", help="a new folder for the result; otherwise it is shown")
+    options.add_argument("--output", help=_OUTPUT_HELP)
     for setting in _settings(job):
         flag, default = f"--{setting.name.replace('_', '-')}", setting.default
         if setting.name == "warehouse_dir":
@@ -103,13 +115,28 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0 if all(report.published for report in reports) else 1
 
 
+def _sql(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    Warehouse(spark, arguments.warehouse).register_views()
+    _deliver(spark.sql(arguments.query), arguments.output)
+    return 0
+
+
+def _unused(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    for folder in Warehouse(spark, arguments.warehouse).unused_folders():
+        print(folder)
+    return 0
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     if "interval" in arguments:
         arguments.pace = Pace(arguments.files_per_batch, arguments.interval)
     settings = {each.name: getattr(arguments, each.name) for each in _settings(arguments.job)}
-    result = arguments.job(spark, arguments.data, **settings)
-    if arguments.output:
-        result.write.parquet(arguments.output)
+    _deliver(arguments.job(spark, arguments.data, **settings), arguments.output)
+    return 0
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=40)
-    return 0

@@ -4,16 +4,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _CODE_POINTS = 0x110000
+# The two Cyrillic letters with a mark, and those marks written apart, with what is left of each.
+_WITHOUT_MARK = {"Ё": "Е", "Й": "И", "\N{COMBINING DIAERESIS}": "", "\N{COMBINING BREVE}": ""}
 
 
 def comparable(text: Column | str) -> Column:
     """Text in capitals with single spaces between its words and numbers; null if it has none.
 
-    Accents written as separate marks are dropped, and so are those of the two Cyrillic letters
-    that have one, so that both Unicode forms of a word agree.
+    Cyrillic letters lose their marks, so that both Unicode forms of a word agree.
     """
-    unmarked = F.translate(F.regexp_replace(F.upper(text), r"\p{M}+", ""), "ЁЙ", "ЕИ")
-    words = F.trim(F.regexp_replace(unmarked, r"[^\p{L}\p{N}]+", " "))
+    unmarked = F.upper(text)
+    for marked, bare in _WITHOUT_MARK.items():
+        unmarked = F.replace(unmarked, F.lit(marked), F.lit(bare))
+    words = F.trim(F.regexp_replace(unmarked, r"[^\p{L}\p{N}\p{M}]++", " "))
     return F.nullif(words, F.lit(""))
 
 

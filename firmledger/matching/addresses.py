@@ -3,16 +3,25 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmledger.functions.keys import COORDINATES
 from firmledger.functions.text import comparable
 from firmledger.runtime import materialize
 from firmledger.sources.extracts import read_valid
 from firmledger.sources.schemas import REGISTER
 
-# The comma-separated parts of an address that name a district ("... район") and a town ("г. ...").
-# A town's name starts with a letter, which tells the village "д. Горки" from the house "д. 5".
-_DISTRICT = r"(?iu)(?:^|,)\s*+([^,]+?\s(?:район|р-н))\s*+(?:,|$)"
-_TOWN = r"(?iu)(?:^|,)\s*+(г|пгт|рп|пос|п|с|ст|д|х)[.\s]\s*+(\p{L}[^,]*+)"
-_PLACE = ["region_key", "district_key", "town_key"]
+# The comma-separated parts of an address that name a postcode, street, house or room. A number
+# tells the house "д. 5" from the village "д. Горки".
+_FINER_THAN_TOWN = (
+    r"(?iu),\s*+(?:[0-9]{6}(?![^,])|д[.\s]\s*+[0-9]"
+    r"|(?:ул|оф|пом|кв|комн|корп|стр|пер|пл|пр-кт|ш)[.\s])[^,]*+"
+)
+# The parts that name a district ("... район") and a town ("г. ...").
+_DISTRICT = r"(?iu),\s*+([^,]+?\s(?:район|р-н))\s*+(?![^,])"
+_TOWN = r"(?iu),\s*+(г|пгт|рп|пос|п|с|ст|д|х)[.\s]\s*+(\p{L}[^,]*+)"
+
+_LOCALITY = ["region", "locality"]
+_DISTRICT_KEY = ["region_key", "district_key"]
+_PLACE_KEY = [*_DISTRICT_KEY, "town_key"]
 _NAMES = ("area", "settlement", "settlement_type", "oktmo")
 _MEDIAN_ACCURACY = 100
 
@@ -42,75 +51,94 @@ def fill_locations(register: DataFrame) -> DataFrame:
     ``area_source``, ``settlement_source`` and ``coordinates_source`` say where a value is from:
     ``register``, ``same_place``, ``address``, ``same_district``, or null if it is still missing.
     """
-    addressed = _read_addresses(register)
-    places = materialize(_gazetteer(addressed))
-    districts = materialize(
-        places.where(F.col("district_key") != "")
-        .groupBy("region_key", "district_key")
-        .agg(_median("place_lat").alias("district_lat"), _median("place_lon").alias("district_lon"))
+    locality = F.regexp_replace(F.concat(F.lit(","), "address_raw"), _FINER_THAN_TOWN, "")
+    addressed = register.withColumn("locality", locality)
+    # Without street and house there are few distinct addresses, and only those are read closely.
+    mentions = addressed.groupBy(*_LOCALITY, *_NAMES, *COORDINATES).agg(F.count("*").alias("votes"))
+    suggestions = materialize(_suggestions(materialize(_read_localities(mentions))))
+
+    def source(name: str, is_given: Column) -> Column:
+        return F.when(is_given, "register").otherwise(F.col(name)).alias(name)
+
+    filled = {name: F.coalesce(name, f"likely_{name}") for name in (*_NAMES, *COORDINATES)}
+    return addressed.join(suggestions, _LOCALITY, "left").select(
+        *(filled.get(name, F.col(name)).alias(name) for name in register.columns),
+        source("area_source", F.isnotnull("area")),
+        source("settlement_source", F.isnotnull("settlement")),
+        source("coordinates_source", F.isnotnull("lat") & F.isnotnull("lon")),
     )
 
-    def source(column: str, fallback: str, label: str) -> Column:
-        return (
-            F.when(F.isnotnull(column), "register")
-            .when(F.isnotnull(f"place_{column}"), "same_place")
-            .when(F.isnotnull(fallback), label)
-        )
 
-    fallbacks = {
-        "area": ["written_district"],
-        "settlement": ["written_town"],
-        "settlement_type": ["written_type"],
-        "oktmo": [],
-        "lat": ["district_lat"],
-        "lon": ["district_lon"],
-    }
-    filled = {name: F.coalesce(name, f"place_{name}", *last) for name, last in fallbacks.items()}
-    sources = {
-        "area_source": source("area", "written_district", "address"),
-        "settlement_source": source("settlement", "written_town", "address"),
-        "coordinates_source": F.when(
-            F.isnull("lat"), source("lat", "district_lat", "same_district")
-        ).otherwise(source("lon", "district_lon", "same_district")),
-    }
-    return (
-        addressed.join(places, _PLACE, "left")
-        .join(districts, ["region_key", "district_key"], "left")
-        .withColumns(filled | sources)
-        .select(*register.columns, *sources)
-    )
-
-
-def _read_addresses(register: DataFrame) -> DataFrame:
+def _read_localities(mentions: DataFrame) -> DataFrame:
     """Add the district and town as the address writes them, and the place key made of them."""
 
     def written(pattern: str, part: int) -> Column:
-        return F.nullif(F.trim(F.regexp_extract("address_raw", pattern, part)), F.lit(""))
+        return F.nullif(F.trim(F.regexp_extract("locality", pattern, part)), F.lit(""))
 
     parts = {
-        "written_district": written(_DISTRICT, 1),
+        "written_area": written(_DISTRICT, 1),
         "written_type": F.lower(written(_TOWN, 1)),
         "written_town": written(_TOWN, 2),
     }
     keys = {
         "region_key": comparable("region"),
-        "district_key": F.coalesce(comparable("written_district"), F.lit("")),
+        "district_key": F.coalesce(comparable("written_area"), F.lit("")),
         "town_key": comparable(F.concat("written_type", F.lit(" "), "written_town")),
     }
-    return register.withColumns(parts).withColumns(keys)
+    return mentions.withColumns(parts).withColumns(keys)
 
 
-def _gazetteer(addressed: DataFrame) -> DataFrame:
-    """Per place named in addresses, what its most common entry with each value says."""
-    spellings = addressed.groupBy(*_PLACE, *_NAMES).agg(
-        F.count("*").alias("votes"), _median("lat").alias("lat"), _median("lon").alias("lon")
+def _suggestions(mentions: DataFrame) -> DataFrame:
+    """Per region and locality, the ``likely_`` value of each column, and where it is from."""
+    places = materialize(_gazetteer(mentions))
+    districts = (
+        places.where(F.col("district_key") != "")
+        .groupBy(*_DISTRICT_KEY)
+        .agg(*(_median(axis).alias(f"district_{axis}") for axis in COORDINATES))
+    )
+
+    def source(column: str, fallback: str, label: str) -> Column:
+        return F.when(F.isnotnull(column), "same_place").when(F.isnotnull(fallback), label)
+
+    return (
+        mentions.drop(*_NAMES, *COORDINATES, "votes")
+        .distinct()
+        .join(places, _PLACE_KEY, "left")
+        .join(districts, _DISTRICT_KEY, "left")
+        .select(
+            *_LOCALITY,
+            F.coalesce("area", "written_area").alias("likely_area"),
+            F.coalesce("settlement", "written_town").alias("likely_settlement"),
+            F.coalesce("settlement_type", "written_type").alias("likely_settlement_type"),
+            F.col("oktmo").alias("likely_oktmo"),
+            F.coalesce("lat", "district_lat").alias("likely_lat"),
+            F.coalesce("lon", "district_lon").alias("likely_lon"),
+            source("area", "written_area", "address").alias("area_source"),
+            source("settlement", "written_town", "address").alias("settlement_source"),
+            source("lat", "district_lat", "same_district").alias("coordinates_source"),
+        )
     )
 
-    def most_voted(column: str) -> Column:
-        ballot = F.when(F.isnotnull(column), F.struct("votes", column))
-        return F.max(ballot)[column].alias(f"place_{column}")
 
-    return spellings.groupBy(*_PLACE).agg(*map(most_voted, (*_NAMES, "lat", "lon")))
+def _gazetteer(mentions: DataFrame) -> DataFrame:
+    """Per place named in addresses, its most common names and its coordinates.
+
+    These are the point that most of its rows give, which is the town's own, or else the middle of
+    its buildings.
+    """
+
+    def most_voted(column: str) -> Column:
+        return F.max(F.when(F.isnotnull(column), F.struct("votes", column)))[column]
+
+    votes = F.when(F.isnotnull("lat") & F.isnotnull("lon"), F.col("votes"))
+    has_majority = 2 * F.max(votes) > F.sum(votes)
+    return mentions.groupBy(*_PLACE_KEY).agg(
+        *(most_voted(name).alias(name) for name in _NAMES),
+        *(
+            F.when(has_majority, F.max_by(axis, votes)).otherwise(_median(axis)).alias(axis)
+            for axis in COORDINATES
+        ),
+    )
 
 
 def _median(column: str) -> Column:

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmledger.functions.text import code_points, trigram_set
+from firmledger.functions.text import code_points, comparable, slip_variants, trigram_set
+from firmledger.operators.combine import per_key
 from firmledger.operators.similarity import similar_pairs
+from firmledger.runtime import materialize
 from firmledger.sources.extracts import read_valid
 from firmledger.sources.schemas import REGISTER
 
@@ -25,3 +27,36 @@ def similar_org_names(spark: SparkSession, data_dir: str, threshold: float = 0.7
     )
     pairs = similar_pairs(names, ["region"], threshold)
     return pairs.withColumnsRenamed({"item_a": "name_a", "item_b": "name_b"})
+
+
+def usual_spellings(rows: DataFrame, column: str, rarer_by: int = 20) -> DataFrame:
+    """Each value of a text column with its ``row_count`` and its ``usual_spelling``.
+
+    Values that differ only in case, spacing, punctuation or Unicode form are one name, and take
+    its most common spelling. A name that is one slip away from another, and over ``rarer_by``
+    times as rare, is a typo of it. ``difference`` is ``none``, ``format`` or ``typo``.
+    """
+    counted = rows.groupBy(column).agg(F.count("*").alias("row_count"))
+    spellings = materialize(counted.withColumn("name", F.coalesce(comparable(column), column)))
+    commonest = F.max(F.struct("row_count", column))[column].alias("spelling")
+    standing = F.struct(F.sum("row_count").alias("uses"), commonest).alias("own")
+    variants = spellings.groupBy("name").agg(standing)
+    variants = variants.withColumn("variant", F.explode(slip_variants(F.col("name"))))
+    nearby = variants.join(per_key(variants, ["variant"], F.max("own").alias("rival")), "variant")
+    names = per_key(nearby, ["name", "own"], F.max("rival").alias("rival"))
+
+    is_typo = F.col("rival.uses") > rarer_by * F.col("own.uses")
+    usual = F.when(is_typo, F.col("rival.spelling")).otherwise(F.col("own.spelling"))
+    difference = F.when(is_typo, "typo").when(usual != F.col(column), "format").otherwise("none")
+    return spellings.join(names, "name").select(
+        column, "row_count", usual.alias("usual_spelling"), difference.alias("difference")
+    )
+
+
+def region_spellings(spark: SparkSession, data_dir: str, rarer_by: int = 20) -> DataFrame:
+    """Map each spelling of a region to its usual one, as a list of corrections for the supplier.
+
+    The warehouse compares text exactly, so a stray spelling splits a region's totals in the mart,
+    and looks like a move in the history of the organization that has it.
+    """
+    return usual_spellings(read_valid(spark, data_dir, REGISTER), "region", rarer_by)

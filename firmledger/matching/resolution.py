@@ -38,6 +38,8 @@ WEIGHTS = {
 MATCH_WEIGHT = 10
 
 RECORD = ["tin", "reg_number", "org_name", "address_raw"]
+# A match key: the fingerprint of the evidence, and which combination of evidence it is.
+_KEY = ["high", "low", "kind"]
 # Numbers that identify nobody: blank, all zeros, or one digit many times over.
 _PLACEHOLDER = r"\A\s*+(?:0*+|([0-9])\1{7,}+)\s*+\z"
 _WELL_FORMED_TIN = r"\A(?:[0-9]{10}|[0-9]{12})\z"
@@ -51,8 +53,9 @@ def match_keys() -> list[tuple[str, ...]]:
     for size in range(1, len(WEIGHTS) + 1):
         for evidence in combinations(WEIGHTS, size):
             weights = [WEIGHTS[piece] for piece in evidence]
+            just_suffices = sum(weights) - min(weights) < MATCH_WEIGHT <= sum(weights)
             counts_number_twice = {"digits", "near_digits"} <= set(evidence)
-            if sum(weights) - min(weights) < MATCH_WEIGHT <= sum(weights) and not counts_number_twice:
+            if just_suffices and not counts_number_twice:
                 keys.append(evidence)
     return keys
 
@@ -68,8 +71,8 @@ def resolve(register: DataFrame, reporting_tins: DataFrame) -> DataFrame:
     records = materialize(_records(register))
     reporting = materialize(reporting_tins.distinct().where(~_is_placeholder("tin")))
     parties = materialize(_parties(records, reporting))
-    roots = connected_components(_matches(records, parties)).withColumnRenamed("node", "party")
-    members = parties.join(roots, "party", "left").withColumn("root", F.coalesce("root", "party"))
+    roots = connected_components(_matches(records, parties))
+    members = parties.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     best = materialize(members.groupBy("root").agg(F.max("merit").alias("best")))
     masters = materialize(
         members.join(best, "root").select(
@@ -117,7 +120,7 @@ def _records(register: DataFrame) -> DataFrame:
 
 
 def _parties(records: DataFrame, reporting: DataFrame) -> DataFrame:
-    """Each party with its first and last record, and its ``merit`` as a master."""
+    """Each party with a ``node`` number, its first and last record, and its ``merit`` as master."""
 
     def record_at(month: str) -> Column:
         handover = F.struct(F.col(month).alias("month"), "region").alias("handover")
@@ -130,16 +133,18 @@ def _parties(records: DataFrame, reporting: DataFrame) -> DataFrame:
         "closing.handover.month",
         "party",
     )
+    first, last = F.min(record_at("opened")), F.max(record_at("closed"))
     return (
         records.groupBy("party", "digits")
-        .agg(F.min(record_at("opened")).alias("opening"), F.max(record_at("closed")).alias("closing"))
+        .agg(first.alias("opening"), last.alias("closing"))
         .join(reporting, F.col("party") == F.col("tin"), "left")
         .select("party", "digits", "opening", "closing", merit.alias("merit"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
 
 
 def _matches(records: DataFrame, parties: DataFrame) -> DataFrame:
-    """Links from each party to the first party with which it shares a match key.
+    """Links from each party's node to the lowest node with which it shares a match key.
 
     A key with a handover counts only if some party ends and some party starts under it.
     """
@@ -147,40 +152,42 @@ def _matches(records: DataFrame, parties: DataFrame) -> DataFrame:
     dated = [key for key in keys if "handover" in key]
     near = [key for key in keys if "near_digits" in key]
     plain = [key for key in keys if key not in dated + near]
+    nodes = parties.select("party", "node")
     variants = (
-        records.select("party", "digits", "registration", "name")
+        records.where(F.isnotnull("digits"))
+        .select("party", "digits", "registration", "name")
         .distinct()
+        .join(nodes, "party")
         .withColumn("near_digits", F.explode(slip_variants(F.col("digits"))))
     )
     holders = materialize(
         stack(
             [
-                _keyed(records, plain),
+                _keyed(records.join(nodes, "party"), plain),
                 _keyed(variants, near),
-                _keyed(parties.select("party", "opening.*"), dated, closes=False),
-                _keyed(parties.select("party", "closing.*"), dated, opens=False),
+                _keyed(parties.select("node", "opening.*"), dated, closes=False),
+                _keyed(parties.select("node", "closing.*"), dated, opens=False),
             ]
         )
     )
-    is_match = (F.min("party") < F.max("party")) & F.max("opens") & F.max("closes")
-    shared = holders.groupBy("key").agg(F.min("party").alias("first"), is_match.alias("is_match"))
-    return holders.join(materialize(shared.where("is_match")), "key").select("party", "first")
+    is_match = (F.min("node") < F.max("node")) & F.max("opens") & F.max("closes")
+    shared = holders.groupBy(_KEY).agg(F.min("node").alias("lowest"), is_match.alias("is_match"))
+    return holders.join(materialize(shared.where("is_match")), _KEY).select("node", "lowest")
 
 
 def _keyed(
     rows: DataFrame, keys: Sequence[Sequence[str]], opens: bool = True, closes: bool = True
 ) -> DataFrame:
-    """Each row's party under those of the match keys for which it has all the evidence."""
+    """Each row's node under those of the match keys for which it has all the evidence."""
     values = [
         F.when(
             reduce(operator.and_, map(F.isnotnull, key)),
-            F.struct(F.hash(F.lit(list(key))).alias("kind"), fingerprint(key).alias("value")),
+            fingerprint(key).withField("kind", F.lit(match_keys().index(key))),
         )
         for key in keys
     ]
     sides = [F.lit(opens).alias("opens"), F.lit(closes).alias("closes")]
-    keyed = rows.select("party", F.explode(F.array(*values)).alias("key"), *sides)
-    return keyed.where(F.isnotnull("key"))
+    return rows.select("node", F.inline(F.array(*values)), *sides).where(F.isnotnull("kind"))
 
 
 def _by_digits(tins: DataFrame, masters: DataFrame) -> DataFrame:
@@ -205,5 +212,5 @@ def _resolution() -> Column:
 
 def org_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every register record, and every number in the figures, its master organization."""
-    reporting = stack(read_valid(spark, data_dir, each).select("tin") for each in (FINANCE, HEADCOUNT))
-    return resolve(read_valid(spark, data_dir, REGISTER), reporting)
+    figures = stack(read_valid(spark, data_dir, source) for source in (FINANCE, HEADCOUNT))
+    return resolve(read_valid(spark, data_dir, REGISTER), figures.select("tin"))

@@ -23,9 +23,9 @@ def org_segments(spark: SparkSession, data_dir: str, segments: int = 8, seed: in
 
     It takes the latest year in which any organization has a positive revenue and a head-count.
     """
-    eligible = read_figures(spark, data_dir).where("revenue > 0 AND employees_count >= 0")
-    is_latest = F.col("year") == eligible.agg(F.max("year")).scalar()
-    rows = materialize(eligible.where(is_latest).select(*ORG_YEAR, *FIGURES))
+    figures = read_figures(spark, data_dir).select(*ORG_YEAR, *FIGURES)
+    eligible = materialize(figures.where("revenue > 0 AND employees_count >= 0"))
+    rows = eligible.where(F.col("year") == F.lit(eligible.agg(F.max("year")).first()[0]))
     if rows.isEmpty():
         return rows.withColumn("segment", F.lit(0))
     features = {

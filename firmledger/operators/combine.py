@@ -1,11 +1,22 @@
-"""Stacking DataFrames."""
+"""Stacking DataFrames, and preparing them for joins."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(key).agg(...)`` for a result that is joined to rows in which a key may be hot.
+
+    Such a join would run inside the aggregation's own tasks, where adaptive execution can neither
+    split a hot key nor learn the result's size. Grouping by a struct gives it a shuffle of its own.
+    """
+    grouped = rows.groupBy(F.struct(*key).alias("packed_key")).agg(*aggregates)
+    return grouped.select("packed_key.*", "*").drop("packed_key")

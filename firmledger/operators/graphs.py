@@ -3,15 +3,15 @@
 Every pass is written to shared storage, so lineage stays short and a lost executor costs one pass.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmledger.operators.combine import per_key
 from firmledger.runtime import materialize
 
+# A second hop reuses the first one's look-up table, and often saves a whole pass.
+_HOPS_PER_PASS = 2
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For a two-column list of edges, each ``node`` with ``root``, the smallest node it reaches.
@@ -20,30 +20,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
     in MapReduce and Beyond" (2014). Both need only each node's smallest neighbour, an aggregate,
-    so the edges of a hub are never gathered. After each pass every task also contracts the edges
-    that it happens to hold, which settles small and local components at once.
+    so the edges of a hub are never gathered.
     """
     first, second = edges.columns
     pairs = edges.select(
         F.greatest(first, second).alias("node"), F.least(first, second).alias("root")
     )
     while True:
-        pairs = materialize(_contract(pairs.where(F.col("node") != F.col("root")).distinct()))
+        pairs = materialize(pairs.where(F.col("node") != F.col("root")).distinct())
         if _are_stars(pairs):
             return pairs
-        pairs = _small_star(materialize(_large_star(pairs)))
+        pairs = _small_star(_large_star(pairs))
+
+
+def _lowest_neighbours(pairs: DataFrame) -> DataFrame:
+    """Each ``node`` that has smaller neighbours, with the ``lowest`` of them."""
+    return per_key(pairs, ["node"], F.min("root").alias("lowest"))
 
 
 def _large_star(pairs: DataFrame) -> DataFrame:
-    """Hand each node's larger neighbours to its smallest neighbour, if it has a smaller one."""
-    lowest = materialize(pairs.groupBy("node").agg(F.min("root")).toDF("root", "lowest"))
-    moved = pairs.join(lowest, "root", "left")
-    return moved.select("node", F.coalesce("lowest", "root").alias("root"))
+    """Hand each node's larger neighbours down the chain of smallest neighbours that it starts."""
+    onward = _lowest_neighbours(pairs).withColumnRenamed("node", "root")
+    for _ in range(_HOPS_PER_PASS):
+        moved = pairs.join(onward, "root", "left")
+        pairs = moved.select("node", F.coalesce("lowest", "root").alias("root"))
+    return materialize(pairs)
 
 
 def _small_star(pairs: DataFrame) -> DataFrame:
     """Hand each node and its smaller neighbours to the smallest of them."""
-    lowest = materialize(pairs.groupBy("node").agg(F.min("root").alias("lowest")))
+    lowest = _lowest_neighbours(pairs)
     neighbours = pairs.join(lowest, "node").select("root", "lowest")
     return lowest.union(neighbours).toDF("node", "root")
 
@@ -56,28 +62,6 @@ def _are_stars(pairs: DataFrame) -> bool:
     return roles.agg(unsettled).where("unsettled").isEmpty()
 
 
-def _contract(pairs: DataFrame) -> DataFrame:
-    """Replace each batch of edges by one star per component of that batch."""
-
-    # Nested, so that it is shipped with the job and executors need not have the package.
-    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ends = np.concatenate([side.to_numpy(zero_copy_only=False) for side in batch.columns])
-            vertices, numbers = np.unique(ends, return_inverse=True)
-            left, right = np.split(numbers, 2)
-            own = np.arange(len(vertices))
-            root = own.copy()
-            while (root[left] != root[right]).any():
-                larger = np.maximum(root[left], root[right])
-                np.minimum.at(root, larger, np.minimum(root[left], root[right]))
-                while (root[root] != root).any():
-                    root = root[root]
-            leaves = root != own
-            yield pa.record_batch([vertices[leaves], vertices[root[leaves]]], schema=batch.schema)
-
-    return pairs.mapInArrow(to_stars, pairs.schema)
-
-
 def follow_to_roots(links: DataFrame) -> DataFrame:
     """For a forest of (child, parent) rows, each child ``node`` with its ``root`` and ``steps``.
 

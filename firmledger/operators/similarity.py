@@ -5,6 +5,9 @@ Detection", 2008). With tokens sorted rarest first, the first token that two sim
 stands near the front of both, and so do the second and the third. Sets therefore meet in buckets
 of one early token, and a crowded bucket is divided by the next early token, and so on. No bucket
 is cut short, so no pair is lost.
+
+A set enters its buckets as a number and a 64-bit map of its tokens (Sandes et al., "Bitmap Filter",
+2017). The maps rule out nearly all pairs, and only the rest are compared token by token.
 """
 
 from collections.abc import Sequence
@@ -23,7 +26,7 @@ _TOLERANCE = 1e-9
 
 
 def similar_pairs(
-    items: DataFrame, group: Sequence[str], threshold: float, split_cost: float = 16.0
+    items: DataFrame, group: Sequence[str], threshold: float, split_cost: float = 100.0
 ) -> DataFrame:
     """All pairs within a group whose ``tokens`` have a similarity of at least ``threshold``.
 
@@ -31,55 +34,68 @@ def similar_pairs(
     result has ``item_a`` below ``item_b``, and their ``similarity``. ``split_cost`` is the number
     of comparisons that are worth one more bucket entry; it affects speed only.
     """
-    entries = materialize(_bucket_entries(_rarest_first(items, group), group, threshold, split_cost))
-    # A bucket that stays crowded holds sets that really are alike. It is shared among tasks.
-    larger = entries.withColumn("block", F.pmod(F.hash("item"), "blocks")).alias("a")
-    smaller = entries.where("fits_as_smaller")
-    smaller = smaller.withColumn("block", each_between(F.lit(0), F.col("blocks") - 1)).alias("b")
-
-    def jaccard(shared: Column) -> Column:
-        return shared / (F.col("a.size") + F.col("b.size") - shared)
-
-    left_over = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
-    similarity = jaccard(F.size(F.array_intersect("a.tokens", "b.tokens")))
+    sets = materialize(items.withColumn("id", F.monotonically_increasing_id()))
+    entries = materialize(_bucket_entries(_rarest_first(sets, group), threshold, split_cost))
+    shared = F.size(F.array_intersect("a.tokens", "b.tokens"))
+    similarity = shared / (F.size("a.tokens") + F.size("b.tokens") - shared)
     return (
-        larger.join(smaller, [*group, "bucket", "block"])
-        .where(F.struct("b.size", "b.item") < F.struct("a.size", "a.item"))
-        .where(jaccard(F.col("a.depth") + left_over) >= threshold)
-        .where(similarity >= threshold)
+        _candidates(entries, threshold)
+        .join(sets.alias("a"), F.col("id_a") == F.col("a.id"))
+        .join(sets.withColumnRenamed("id", "id_b").alias("b"), [*group, "id_b"])
         .select(
             *group,
             F.least("a.item", "b.item").alias("item_a"),
             F.greatest("a.item", "b.item").alias("item_b"),
             similarity.alias("similarity"),
         )
+        .where(F.col("similarity") >= threshold)
+    )
+
+
+def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
+    """The sets that share a bucket and whose maps allow the similarity, as ``id_a`` and ``id_b``."""
+    # A bucket that stays crowded holds sets that really are alike. It is shared among tasks.
+    larger = entries.withColumn("block", F.pmod(F.hash("id"), "blocks")).alias("a")
+    smaller = entries.where("fits_as_smaller")
+    smaller = smaller.withColumn("block", each_between(F.lit(0), F.col("blocks") - 1)).alias("b")
+    # A token that only one of the sets has changes one bit at most.
+    unshared = F.bit_count(F.col("a.bitmap").bitwiseXOR(F.col("b.bitmap")))
+    unshared_part = (1 - threshold) / (1 + threshold) + _TOLERANCE
+    size_a, size_b = F.col("a.size"), F.col("b.size")
+    return (
+        larger.join(smaller, ["bucket", "block"])
+        .where(unshared <= (size_a + size_b) * unshared_part)
+        .where((size_b < size_a) | ((size_b == size_a) & (F.col("b.id") < F.col("a.id"))))
+        .select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"))
         .distinct()
     )
 
 
-def _rarest_first(items: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The items with their tokens in one common order, by rising frequency."""
-    uses = materialize(items).select(*group, "item", F.explode("tokens").alias("token"))
+def _rarest_first(sets: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each set's tokens by rising frequency, its ``size``, ``bitmap`` and its group's ``bucket``."""
+    uses = sets.select("id", F.xxhash64(*group).alias("bucket"), F.explode("tokens").alias("token"))
     frequencies = materialize(uses.groupBy("token").count())
-    ordered = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
+    own_bit = F.expr("shiftleft(1L, pmod(hash(token), 64))")
     return materialize(
         uses.join(frequencies, "token")
-        .groupBy(*group, "item")
-        .agg(ordered.alias("tokens"), F.count("*").cast("int").alias("size"))
+        .groupBy("id", "bucket")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"),
+            F.count("*").cast("int").alias("size"),
+            F.bit_xor(own_bit).alias("bitmap"),
+        )
     )
 
 
-def _bucket_entries(
-    items: DataFrame, group: Sequence[str], threshold: float, split_cost: float
-) -> DataFrame:
-    """Each item once per ``bucket``: a hash of ``depth`` of its tokens, the last at place ``at``."""
+def _bucket_entries(sets: DataFrame, threshold: float, split_cost: float) -> DataFrame:
+    """Each set once per ``bucket``, which is a hash of its group and a few of its early tokens."""
 
     def last_place(shared_part: float, depth: int) -> Column:
         """How far back the n-th shared token can stand if this part of a set is shared."""
         return F.col("size") - F.ceil(F.col("size") * shared_part - _TOLERANCE).cast("int") + depth
 
     part_of_smaller = 2 * threshold / (1 + threshold)
-    entries = items.withColumns({"bucket": F.xxhash64(F.lit(0), *group), "at": F.lit(0)})
+    entries = sets.withColumn("at", F.lit(0))
     settled = []
     for depth in range(1, _MAX_DEPTH + 1):
         next_places = each_between(F.col("at") + 1, last_place(threshold, depth))
@@ -87,7 +103,6 @@ def _bucket_entries(
             {
                 # Tiny sets run out of tokens. They then go on together, under a null token.
                 "bucket": F.xxhash64("bucket", F.try_element_at("tokens", "at")),
-                "depth": F.lit(depth),
                 "fits_as_smaller": F.col("at") <= last_place(part_of_smaller, depth),
                 "blocks": F.lit(1),
             }
@@ -107,4 +122,4 @@ def _bucket_entries(
             break
         settled.append(entries.join(crowded, "bucket", "left_anti"))
         entries = entries.drop("blocks").join(crowded, "bucket")
-    return stack([*settled, entries])
+    return stack([*settled, entries]).drop("tokens", "at")

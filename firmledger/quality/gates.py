@@ -10,10 +10,16 @@ from firmledger.operators.constraints import key_violations
 from firmledger.plans.ods import DEFAULT_RUN_DATE, parse_run_date, quarantine_rows
 from firmledger.plans.warehouse import Warehouse
 from firmledger.runtime import run_together
-from firmledger.sources.deliveries import DAY, count_rows, read_log
+from firmledger.sources.deliveries import (
+    DAY,
+    count_rows,
+    delivered_rows,
+    read_log,
+    standing_deliveries,
+)
 from firmledger.sources.extracts import read_all_raw, read_feed
 from firmledger.sources.schemas import SOURCES
-from firmledger.sources.validation import column_report, require_valid
+from firmledger.sources.validation import column_counts, column_report, require_valid
 
 
 def load_gate_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -37,7 +43,7 @@ def rejected_values(
     """Quarantine the invalid source rows, and list each missing or malformed value in them."""
     warehouse, day = Warehouse(spark, warehouse_dir), parse_run_date(run_date)
     raw = read_all_raw(spark, data_dir)
-    writes = [partial(quarantine_rows, warehouse, rows, source, day) for source, rows in raw.items()]
+    writes = [partial(quarantine_rows, warehouse, raw[source], source, day) for source in raw]
     return stack(
         rejected.select(F.lit(source.name).alias("source_name"), "tin", F.inline("faults"))
         for source, rejected in zip(raw, run_together(spark, writes))
@@ -78,3 +84,35 @@ def delivery_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select(
         "delivery_id", "source_name", DAY, "row_count", "invalid_rows", verdict.alias("verdict")
     )
+
+
+def delivery_drift(
+    spark: SparkSession, data_dir: str, min_shift: float = 0.01, min_z_score: float = 3.0
+) -> DataFrame:
+    """Tell per delivery day and column whether the share of unusable values has jumped.
+
+    A supplier that stops filling an optional column breaks no rule, so no gate notices. The share
+    of null or malformed values is compared with that of the last earlier day that has rows. It has
+    ``drifted`` if it moved by ``min_shift`` and by ``min_z_score`` standard errors.
+    """
+    deliveries = standing_deliveries(read_log(spark, data_dir))
+    counts = stack(
+        column_counts(delivered_rows(read_feed(spark, data_dir, source), deliveries), source, [DAY])
+        for source in SOURCES
+    )
+    by_day = Window.partitionBy("source_name", "column_name").orderBy(DAY)
+    rows, unusable = F.col("row_count"), F.col("null_count") + F.col("malformed_count")
+    earlier_rows, earlier_unusable = F.lag(rows).over(by_day), F.lag(unusable).over(by_day)
+    share, earlier_share = unusable / rows, earlier_unusable / earlier_rows
+    pooled = (unusable + earlier_unusable) / (rows + earlier_rows)
+    standard_error = F.sqrt(pooled * (1 - pooled) * (1 / rows + 1 / earlier_rows))
+    tolerance = F.greatest(F.lit(min_shift), min_z_score * standard_error)
+    return counts.select(
+        "source_name",
+        DAY,
+        "column_name",
+        rows,
+        share.alias("unusable_share"),
+        earlier_share.alias("previous_share"),
+        F.coalesce(F.abs(share - earlier_share) >= tolerance, F.lit(False)).alias("drifted"),
+    )

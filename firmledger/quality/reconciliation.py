@@ -12,9 +12,11 @@ from firmledger.plans.profile import (
     REPORTED,
     UNKNOWN,
     YEAR_ATTRIBUTES,
+    read_profile,
     reported_years,
     yearly_attributes,
 )
+from firmledger.runtime import materialize
 from firmledger.sources.extracts import read_valid
 from firmledger.sources.schemas import FINANCE, HEADCOUNT, REGISTER
 
@@ -85,16 +87,12 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     A row is in ``conflict``, is a ``repeat``, has ``no_profile``, reaches the mart in an
     ``unknown_group``, or is fully ``reported``.
     """
-    source_years = summarize(
-        read_valid(spark, data_dir, FINANCE),
-        ORG_YEAR,
-        FINANCE.values,
-        F.count("*").alias("rows"),
-        F.sum("revenue").alias("total"),
-    )
-    attributes = yearly_attributes(
-        read_periods(spark, data_dir, REPORTED), reported_years(read_figures(spark, data_dir))
-    )
+    tallies = F.count("*").alias("rows"), F.sum("revenue").alias("total")
+    finance = read_valid(spark, data_dir, FINANCE)
+    source_years = materialize(summarize(finance, ORG_YEAR, FINANCE.values, *tallies))
+    # Head-count can only add profile years in which there is no finance fact to place.
+    years = reported_years(source_years.where("unanimous"))
+    attributes = yearly_attributes(read_periods(spark, data_dir, REPORTED), years)
     any_unknown = F.greatest(*(F.col(name) == unknown for name, unknown in UNKNOWN.items()))
     placed = attributes.select(*ORG_YEAR, any_unknown.alias("any_unknown"))
 
@@ -105,7 +103,8 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("any_unknown"), "unknown_group")
         .otherwise("reported")
     )
-    counted = [fate, F.when(agreed, 1).otherwise(rows), F.when(agreed, revenue).otherwise(F.col("total"))]
+    counted_revenue = F.when(agreed, revenue).otherwise(F.col("total"))
+    counted = [fate, F.when(agreed, 1).otherwise(rows), counted_revenue]
     repeats = [F.lit("repeat"), F.when(agreed, rows - 1), (rows - 1) * revenue]
     return (
         source_years.join(placed, list(ORG_YEAR), "left")
@@ -116,6 +115,26 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reporting_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell per year, category and region what share of the organizations have figures.
+
+    The mart counts every registered organization but adds up only those that report, so its sums
+    are comparable between years and regions only as far as these shares are.
+    """
+    everyone, earning, staffed = F.count("*"), F.count("revenue"), F.count("employees_count")
+    return (
+        read_profile(spark, data_dir)
+        .groupBy("year", "category", "region")
+        .agg(
+            everyone.alias("organizations"),
+            earning.alias("with_finance"),
+            staffed.alias("with_headcount"),
+            (earning / everyone).alias("finance_share"),
+            (staffed / everyone).alias("headcount_share"),
+        )
+    )
+
+
 def revenue_outliers(
     spark: SparkSession, data_dir: str, factor: float = 50.0, min_years: int = 3
 ) -> DataFrame:

@@ -2,15 +2,21 @@
 WITH cells AS (
     SELECT 'smb' AS source_name, *
     FROM (SELECT tin AS row_tin, * FROM smb)
-    UNPIVOT INCLUDE NULLS (spelling FOR column_name IN (COLUMNS(* EXCLUDE (row_tin))))
+    UNPIVOT INCLUDE NULLS (
+        spelling FOR column_name IN (COLUMNS(lambda name: name NOT IN ('row_tin', 'delivery_id')))
+    )
     UNION ALL
     SELECT 'revexp', *
     FROM (SELECT tin AS row_tin, * FROM revexp)
-    UNPIVOT INCLUDE NULLS (spelling FOR column_name IN (COLUMNS(* EXCLUDE (row_tin))))
+    UNPIVOT INCLUDE NULLS (
+        spelling FOR column_name IN (COLUMNS(lambda name: name NOT IN ('row_tin', 'delivery_id')))
+    )
     UNION ALL
     SELECT 'empl', *
     FROM (SELECT tin AS row_tin, * FROM empl)
-    UNPIVOT INCLUDE NULLS (spelling FOR column_name IN (COLUMNS(* EXCLUDE (row_tin))))
+    UNPIVOT INCLUDE NULLS (
+        spelling FOR column_name IN (COLUMNS(lambda name: name NOT IN ('row_tin', 'delivery_id')))
+    )
 )
 SELECT
     cells.*,

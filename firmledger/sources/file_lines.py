@@ -60,16 +60,12 @@ def _layouts(lines: DataFrame, sources: Sequence[Source]) -> DataFrame:
 def loaded_rows(judged: DataFrame, source: Source) -> DataFrame:
     """The sound data lines of a source as all-text rows, with ``file_id`` and ``line_no``."""
     is_data = (F.col("source_name") == source.name) & (F.col("line_no") != _HEADER_LINE)
-    fields = [
-        F.element_at("fields", F.col("positions")[index]).alias(column)
-        for index, column in enumerate(source.columns)
-    ]
-    return (
-        judged.where(is_data & F.isnull("reason"))
-        .select("file_id", "line_no", *fields)
-        .withColumns({column: records.unquote(F.col(column)) for column in source.columns})
-        .withColumns({column: records.blank_to_null(F.col(column)) for column in source.columns})
-    )
+    # A loop over an array: spelt out per column, the generated method is too long for the JIT.
+    declared = F.transform("positions", lambda position: F.element_at("fields", position))
+    values = F.transform(F.transform(declared, records.unquote), records.blank_to_null)
+    columns = [F.col("values")[index].alias(name) for index, name in enumerate(source.columns)]
+    sound = judged.where(is_data & F.isnull("reason"))
+    return sound.withColumn("values", values).select("file_id", "line_no", *columns)
 
 
 def skipped_lines(judged: DataFrame) -> DataFrame:

@@ -1,13 +1,12 @@
 """Folders of semicolon-delimited UTF-8 files, read and written without altering a value."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from firmledger.errors import BadHeaderError
 from firmledger.functions import records
-from firmledger.runtime import local_rows
+from firmledger.operators.combine import stack
+from firmledger.runtime import local_rows, materialize
 from firmledger.sources.schemas import Source
 
 # Spark's defaults would escape with a backslash and trim the values that it writes.
@@ -20,6 +19,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_FILE_PATH = "_metadata.file_path"
 
 
 def write_folder(rows: DataFrame, path: str, rows_per_file: int = 250_000) -> None:
@@ -37,45 +37,54 @@ def read_folder(spark: SparkSession, path: str, source: Source) -> DataFrame:
     Raises ``BadHeaderError`` if a header does not name each declared column exactly once. A
     record with too few or too many fields fails the job that reads it.
     """
-    layouts = _layouts(spark, path, source)
-    refused = sorted(file for layout in layouts if not layout.is_sound for file in layout.files)
-    if refused:
-        raise BadHeaderError(
-            f"{len(refused)} file(s) of {source.name} do not name each of {source.columns} "
-            f"exactly once, such as {refused[0]}"
-        )
+    headers = materialize(_headers(spark, path, source))
+    is_sound = records.column_positions(F.col("names"), source.columns).isNotNull()
+    layouts = (
+        headers.groupBy(F.when(is_sound, F.col("names")).alias("names"), "line_ending")
+        .agg(F.count("*").alias("files"), F.min("file").alias("example"))
+        .collect()
+    )
+    for layout in layouts:
+        if layout.names is None:
+            raise BadHeaderError(
+                f"{layout.files} file(s) of {source.name} do not name each of {source.columns} "
+                f"exactly once, such as {layout.example}"
+            )
     if not layouts:
         return local_rows(spark, [], source.raw_schema)
-    rows = reduce(DataFrame.union, (_read_layout(spark, path, source, each) for each in layouts))
-    return rows.select(*(records.blank_to_null(F.col(name)).alias(name) for name in source.columns))
 
+    def has_layout(layout: Row) -> Column:
+        """Picks a layout's files from Spark's own listing, so that the others are not opened."""
+        if len(layouts) == 1:
+            return F.lit(True)
+        same_names = headers.where(F.col("names") == F.lit(layout.names))
+        files = same_names.where(F.col("line_ending") == layout.line_ending).select("file")
+        return F.col(_FILE_PATH).isin([row.file for row in files.collect()])
+
+    values = [records.blank_to_null(F.col(name)).alias(name) for name in source.columns]
+    return stack(
+        _read_layout(spark, path, source, layout).where(has_layout(layout)).select(*values)
+        for layout in layouts
+    )
 
-def _layouts(spark: SparkSession, path: str, source: Source) -> list[Row]:
-    """The distinct headers in a folder, each with its line ending and the files that have it."""
+
+def _headers(spark: SparkSession, path: str, source: Source) -> DataFrame:
+    """Per ``file``, the ``names`` in its first line and its ``line_ending``."""
     line = F.col("value")
-    # Only lines that could be a header are kept while each file's first line is sought.
+    # Lines that cannot be a header fold into one per file while the first line is sought.
     could_be_header = line.contains(source.columns[0]) & line.contains(source.columns[-1])
     first_lines = (
         spark.read.text(path, lineSep="\n")
         .where(F.col("_metadata.file_block_start") == 0)
-        .select(
-            F.col("_metadata.file_path").alias("file"),
-            F.monotonically_increasing_id().alias("order"),
-            F.when(could_be_header, line).alias("header"),
-        )
+        .withColumn("order", F.monotonically_increasing_id())
+        .groupBy(F.col(_FILE_PATH).alias("file"), F.when(could_be_header, line).alias("header"))
+        .agg(F.min("order").alias("order"))
         .groupBy("file")
         .agg(F.min_by("header", "order").alias("header"))
     )
     names = records.header_names(F.rtrim("header", F.lit("\r")))
     ending = F.when(F.col("header").endswith("\r"), "\r\n").otherwise("\n")
-    is_sound = records.column_positions(F.col("names"), source.columns).isNotNull()
-    return (
-        first_lines.select("file", names.alias("names"), ending.alias("line_ending"))
-        .groupBy("names", "line_ending")
-        .agg(F.collect_list("file").alias("files"))
-        .withColumn("is_sound", is_sound)
-        .collect()
-    )
+    return first_lines.select("file", names.alias("names"), ending.alias("line_ending"))
 
 
 def _read_layout(spark: SparkSession, path: str, source: Source, layout: Row) -> DataFrame:
@@ -87,6 +96,4 @@ def _read_layout(spark: SparkSession, path: str, source: Source, layout: Row) ->
         spark.read.schema(", ".join(f"{column} string" for column in columns))
         .options(**_DIALECT)
         .csv(path, multiLine=True, lineSep=layout.line_ending, mode="FAILFAST")
-        .where(F.col("_metadata.file_path").isin(layout.files))
-        .select(*source.columns)
     )

@@ -110,6 +110,12 @@ class Table:
         self.publish(draft, partitions, note)
         return draft.rows
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to a table that is only ever appended to, or create it."""
+        draft = self.write(rows)
+        stored = self._releases.latest().get("folders", [])
+        self.publish(Draft(draft.rows, draft.home, stored + draft.folders))
+
     def merge(self, changes: DataFrame, key: Sequence[str], note: dict | None = None) -> DataFrame:
         """Let ``changes`` replace all rows of their keys in an undivided table, or create it.
 

@@ -1,7 +1,7 @@
 """Dividing raw text rows into valid, typed ones and invalid ones with their faults."""
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -63,12 +63,13 @@ def _fault(field: Field) -> Column:
 
 def column_report(raw: Mapping[Source, DataFrame]) -> DataFrame:
     """One row per source column: its null and malformed values, and whether it ``passes``."""
-    counts = stack(_column_counts(rows, source) for source, rows in raw.items())
+    counts = stack(column_counts(rows, source) for source, rows in raw.items())
     lacks_values = F.col("required") & (F.col("null_count") > 0)
     return counts.withColumn("passes", (F.col("malformed_count") == 0) & ~lacks_values)
 
 
-def _column_counts(raw: DataFrame, source: Source) -> DataFrame:
+def column_counts(raw: DataFrame, source: Source, scope: Sequence[str] = ()) -> DataFrame:
+    """Count the rows, nulls and malformed values of each source column, per ``scope`` if given."""
     per_column = [
         F.struct(
             F.lit(field.name).alias("column_name"),
@@ -79,8 +80,8 @@ def _column_counts(raw: DataFrame, source: Source) -> DataFrame:
         )
         for field in source.fields
     ]
-    totals = raw.agg(F.array(*per_column).alias("columns"))
-    return totals.select(F.lit(source.name).alias("source_name"), F.inline("columns"))
+    totals = raw.groupBy(*scope).agg(F.array(*per_column).alias("columns"))
+    return totals.select(F.lit(source.name).alias("source_name"), *scope, F.inline("columns"))
 
 
 def require_valid(raw: Mapping[Source, DataFrame]) -> None:

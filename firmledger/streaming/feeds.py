@@ -41,16 +41,21 @@ def stream_registry_dedup(
 ) -> DataFrame:
     """Pass on each register entry once, from whole extracts that mostly repeat each other.
 
-    The state holds a 16-byte fingerprint per entry, not the entry itself.
+    A stream's own ``dropDuplicates`` shuffles rows without combining them, so one task would get
+    all copies of an entry. Here each batch is made distinct, and what the output table already
+    holds is told by a 16-byte fingerprint. That also makes a replayed batch append nothing.
     """
     job = StreamJob(spark, "registry_dedup", data_dir, warehouse_dir, pace)
-    entries = (
-        valid_rows(job.read_feed(REGISTER), REGISTER)
-        .select(*ENTRY, fingerprint(ENTRY).alias("entry"))
-        .dropDuplicates(["entry"])
-        .drop("entry")
-    )
-    return job.append_to_files({"entries": entries})["entries"]
+    passed_on = job.table("entries")
+
+    def append_new(batch: DataFrame) -> None:
+        entries = batch.distinct().withColumn("fingerprint", fingerprint(ENTRY))
+        if passed_on.exists():
+            entries = entries.join(passed_on.read(), "fingerprint", "left_anti")
+        passed_on.append(entries)
+
+    job.for_each_batch(valid_rows(job.read_feed(REGISTER), REGISTER).select(*ENTRY), append_new)
+    return passed_on.read().select(*ENTRY)
 
 
 def stream_load_monitor(

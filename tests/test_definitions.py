@@ -1,5 +1,7 @@
 """Every job with an exact result equals its plain SQL definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from firmledger.cli import all_jobs
@@ -9,13 +11,27 @@ from tests.support import assert_matches_sql
 JOBS = all_jobs()
 
 
-@pytest.mark.parametrize("data", ["awkward_dir", "empty_dir", "sample_dir"])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, empty_dir, sample_dir):
+    """The selected comparisons, several running at a time because each is too small for 8 cores."""
+    folders = {"awkward": awkward_dir, "empty": empty_dir, "sample": sample_dir}
+
+    def compare(name: str, data: str) -> None:
+        assert_matches_sql(JOBS[name](spark, folders[data]), sql_definition(name), folders[data])
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["awkward", "empty", "sample"])
 @pytest.mark.parametrize("name", sorted(JOBS.keys() & defined_names()))
-def test_job_equals_its_definition(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(JOBS[name](spark, data_dir), sql_definition(name), data_dir)
+def test_job_equals_its_definition(comparisons, name, data):
+    comparisons[name, data].result()
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - defined_names()))
-def test_estimate_of_no_rows_is_empty(spark, empty_dir, name):
+def test_other_job_makes_no_rows_of_no_rows(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []
