@@ -23,7 +23,8 @@ def business_agglomerations(
 
     A cluster is named after its smallest cell.
     """
-    cell_y, cell_x = (F.floor(F.col(axis) * CELLS_PER_DEGREE).cast("int") for axis in ("lat", "lon"))
+    cell_y = F.floor(F.col("lat") * CELLS_PER_DEGREE).cast("int")
+    cell_x = F.floor(F.col("lon") * CELLS_PER_DEGREE).cast("int")
     cells = materialize(
         read_periods(spark, data_dir, ["lat", "lon"])
         .where(covers(dt.date.fromisoformat(as_of)))

@@ -49,7 +49,7 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     earning = read_profile(spark, data_dir).where(revenue > 0).select(*market, "revenue", "tin")
     below = F.col("position")
     above = F.col("group_size") - 1 - below
-    total = F.sum(revenue)
+    total, pair_differences = F.sum(revenue), F.sum((below - above) * revenue)
     return (
         with_position(earning, market, ["revenue", "tin"])
         .groupBy(*market)
@@ -58,7 +58,7 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
             total.alias("revenue_sum"),
             (F.sum(revenue * revenue) / total / total).alias("hhi"),
             (F.sum(F.when(above < 4, revenue)) / total).alias("top4_share"),
-            F.greatest(F.sum((below - above) * revenue) / total / F.count("*"), F.lit(0.0)).alias("gini"),
+            F.greatest(pair_differences / total / F.count("*"), F.lit(0.0)).alias("gini"),
         )
     )
 
@@ -91,7 +91,8 @@ def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     labelled = F.inline(F.arrays_zip(F.lit(list(PERCENTAGES)), "quantiles")).alias("pct", "revenue")
-    return groups.select("*", labelled).select("year", "category", "pct", "organizations", "revenue")
+    quantiles = groups.select("*", labelled)
+    return quantiles.select("year", "category", "pct", "organizations", "revenue")
 
 
 def audit_sample(spark: SparkSession, data_dir: str, one_in: int = 50) -> DataFrame:

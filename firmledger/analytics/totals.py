@@ -1,4 +1,4 @@
-"""Totals with subtotals. Rows are added up at the finest grain first, and only those sums fan out."""
+"""Totals with subtotals. Rows are added up at the finest grain, and only those sums fan out."""
 
 from itertools import combinations
 

@@ -54,7 +54,8 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _days_present(snapshots, days, ["tin", fingerprint(REGISTER.columns)])
     day_no = F.col("day_no")
     is_there, was_there = (F.array_contains("present", day) for day in (day_no, day_no - 1))
-    change_type = F.when(~F.max(was_there), "new").when(~F.max(is_there), "gone").otherwise("changed")
+    is_new, is_gone = ~F.max(was_there), ~F.max(is_there)
+    change_type = F.when(is_new, "new").when(is_gone, "gone").otherwise("changed")
     return (
         rows.withColumn("day_no", F.explode(F.array_union("present", _days_after("present"))))
         .where(day_no.between(1, len(days) - 1))

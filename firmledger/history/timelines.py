@@ -101,6 +101,7 @@ def registry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     months_added = F.greatest(months_from(F.greatest(START, "reach"), END), F.lit(0))
     rejected = F.sum(F.when(F.col("is_clean"), 0).otherwise(months_added))
     order = in_order(ORGANIZATION)
+    rejected_in_gap = F.col("rejected_so_far") - F.lag("rejected_so_far").over(order)
     return (
         starts.withColumn("rejected_so_far", rejected.over(so_far(ORGANIZATION)).cast("int"))
         .where("is_clean")
@@ -110,7 +111,7 @@ def registry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
             "gap_start",
             F.col(START).alias("gap_end"),
             months_from("gap_start", START).alias("gap_months"),
-            (F.col("rejected_so_far") - F.lag("rejected_so_far").over(order)).alias("rejected_months"),
+            rejected_in_gap.alias("rejected_months"),
         )
         .where(F.col("gap_months") > 0)
     )

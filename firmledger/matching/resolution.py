@@ -1,8 +1,8 @@
 """Resolving mistyped, placeholder and re-issued taxpayer numbers to one master organization.
 
 A *party* is a taxpayer number or, under a placeholder number, each distinct set of registration
-number, name and address. Two parties match if the evidence on which they agree weighs enough, and
-a master organization is a set of parties connected by matches.
+number, name, region and address. Two parties match if the evidence on which they agree weighs
+enough, and a master organization is a set of parties connected by matches.
 
 Parties are never compared in pairs. Every smallest combination of evidence that weighs enough is a
 match key, and all parties with one key match each other. So grouping by key finds exactly the
@@ -37,7 +37,7 @@ WEIGHTS = {
 }
 MATCH_WEIGHT = 10
 
-RECORD = ["tin", "reg_number", "org_name", "address_raw"]
+RECORD = ["tin", "reg_number", "org_name", "region", "address_raw"]
 # A match key: the fingerprint of the evidence, and which combination of evidence it is.
 _KEY = ["high", "low", "kind"]
 # Numbers that identify nobody: blank, all zeros, or one digit many times over.
@@ -101,9 +101,9 @@ def _digits(number: str) -> Column:
 
 
 def _records(register: DataFrame) -> DataFrame:
-    """The distinct records per region, with their party, their months and their evidence."""
+    """The distinct records, with their party, their months and their evidence."""
     anonymous = F.concat(F.lit("placeholder "), F.sha2(F.to_json(F.struct(*RECORD)), 256))
-    spans = register.groupBy(*RECORD, "region").agg(
+    spans = register.groupBy(*RECORD).agg(
         F.trunc(F.min("start_date"), "month").alias("opened"),
         F.date_add(F.last_day(F.max("end_date")), 1).alias("closed"),
     )
@@ -114,7 +114,7 @@ def _records(register: DataFrame) -> DataFrame:
             "registration": _digits("reg_number"),
             "name": comparable("org_name"),
             "building": comparable(F.regexp_replace("address_raw", _INSIDE_BUILDING, "")),
-            "region": comparable("region"),
+            "region_key": comparable("region"),
         }
     )
 
@@ -123,7 +123,7 @@ def _parties(records: DataFrame, reporting: DataFrame) -> DataFrame:
     """Each party with a ``node`` number, its first and last record, and its ``merit`` as master."""
 
     def record_at(month: str) -> Column:
-        handover = F.struct(F.col(month).alias("month"), "region").alias("handover")
+        handover = F.struct(F.col(month).alias("month"), "region_key").alias("handover")
         return F.struct(handover, "digits", "registration", "name", "building")
 
     merit = F.struct(

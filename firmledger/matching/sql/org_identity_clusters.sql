@@ -1,4 +1,5 @@
-WITH RECURSIVE entries AS (SELECT DISTINCT tin, reg_number, org_name, address_raw FROM ${valid_smb}),
+WITH RECURSIVE
+entries AS (SELECT DISTINCT tin, reg_number, org_name, address_raw FROM ${valid_smb}),
 links AS (
     SELECT own.tin, other.tin AS other FROM entries AS own JOIN entries AS other USING (reg_number)
     UNION

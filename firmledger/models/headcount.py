@@ -49,6 +49,6 @@ def headcount_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     own_years = Window.partitionBy("org_sk")
     other_errors = F.zeroifnull(F.sum(error).over(own_years)) - F.zeroifnull(error)
     other_years = F.count(error).over(own_years) - error.isNotNull().cast("int")
-    estimated = estimated.withColumn("estimate", estimate + other_errors / (other_years + _OWN_SHRINKAGE))
-    predicted = F.expm1(clamp(estimate, 0.0, _MAX_LOG_SIZE)).alias("predicted_employees")
+    corrected = estimate + other_errors / (other_years + _OWN_SHRINKAGE)
+    predicted = F.expm1(clamp(corrected, 0.0, _MAX_LOG_SIZE)).alias("predicted_employees")
     return estimated.select("org_sk", "year", "held_out", employees, predicted)

@@ -10,11 +10,12 @@ from firmledger.runtime import materialize
 
 
 def _standardized(rows: DataFrame, features: dict[str, Column]) -> dict[str, Column]:
-    """The features with mean 0 and variance 1 over these rows; a constant one becomes 0."""
+    """The features that vary over these rows, scaled to mean 0 and variance 1."""
     moments = rows.agg(*(F.struct(F.avg(each), F.stddev_pop(each)) for each in features.values()))
     return {
-        name: (feature - mean) / deviation if deviation else F.lit(0.0)
+        name: (feature - mean) / deviation
         for (name, feature), (mean, deviation) in zip(features.items(), moments.first())
+        if deviation
     }
 
 
@@ -26,13 +27,14 @@ def org_segments(spark: SparkSession, data_dir: str, segments: int = 8, seed: in
     figures = read_figures(spark, data_dir).select(*ORG_YEAR, *FIGURES)
     eligible = materialize(figures.where("revenue > 0 AND employees_count >= 0"))
     rows = eligible.where(F.col("year") == F.lit(eligible.agg(F.max("year")).first()[0]))
-    if rows.isEmpty():
-        return rows.withColumn("segment", F.lit(0))
     features = {
         "revenue": log_size("revenue"),
         "employees": log_size("employees_count"),
         "margin": margin(),
     }
-    points = rows.select("*", as_vector(_standardized(rows, features)))
+    varying = _standardized(rows, features)
+    if not varying:
+        return rows.withColumn("segment", F.lit(0))
+    points = rows.select("*", as_vector(varying))
     kmeans = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment")
     return kmeans.fit(points).transform(points).drop("features")

@@ -35,6 +35,6 @@ def as_changes(comparison: DataFrame, key: Sequence[str]) -> DataFrame:
 def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Give each changed key the rows of its highest ``change_no``, or none if that is a delete."""
     is_latest = F.col(CHANGE_NO) == F.max(CHANGE_NO).over(Window.partitionBy(*key))
-    latest = changes.withColumn("is_latest", is_latest).where(F.col("is_latest") & ~F.col(IS_DELETE))
+    latest = changes.withColumn("is_latest", is_latest).where("is_latest").where(~F.col(IS_DELETE))
     untouched = rows.join(changes, list(key), "left_anti")
     return latest.select(*rows.columns).unionByName(untouched)

@@ -53,7 +53,7 @@ def similar_pairs(
 
 
 def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
-    """The sets that share a bucket and whose maps allow the similarity, as ``id_a`` and ``id_b``."""
+    """``id_a`` and ``id_b`` of the sets that share a bucket and whose maps allow a match."""
     # A bucket that stays crowded holds sets that really are alike. It is shared among tasks.
     larger = entries.withColumn("block", F.pmod(F.hash("id"), "blocks")).alias("a")
     smaller = entries.where("fits_as_smaller")
@@ -72,7 +72,7 @@ def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
 
 
 def _rarest_first(sets: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Each set's tokens by rising frequency, its ``size``, ``bitmap`` and its group's ``bucket``."""
+    """Each set's tokens by rising frequency, its ``size``, ``bitmap`` and first ``bucket``."""
     uses = sets.select("id", F.xxhash64(*group).alias("bucket"), F.explode("tokens").alias("token"))
     frequencies = materialize(uses.groupBy("token").count())
     own_bit = F.expr("shiftleft(1L, pmod(hash(token), 64))")

@@ -88,7 +88,8 @@ def profile_from_facts(periods: DataFrame, finance: DataFrame, headcount: DataFr
     years = reported_years(finance.select("year").union(headcount.select("year")))
     key = list(PROFILE.key)
     attributes = yearly_attributes(periods, years, ["org_sk"])
-    return attributes.join(finance, key, "left").join(headcount, key, "left").select(*PROFILE_COLUMNS)
+    profile = attributes.join(finance, key, "left").join(headcount, key, "left")
+    return profile.select(*PROFILE_COLUMNS)
 
 
 def org_year_profile(

@@ -20,6 +20,7 @@ from firmledger.sources.extracts import read_all_raw
 from firmledger.sources.file_lines import read_lines
 from firmledger.sources.schemas import REGISTER, SOURCES, Source
 from firmledger.sources.tables import LOAD_TS
+from firmledger.sources.validation import require_valid
 
 LAYERS = ("ods", "dds", "cdm", "dm")
 
@@ -94,6 +95,8 @@ class Refresh:
 
     def _build(self, layer: str) -> list[TableReport]:
         """Build a layer. From its start, it and the later layers no longer count as finished."""
+        if layer == "ods" and self._strict:
+            require_valid(self._sources())
         finished = self._finished_before(layer)
         progress = {"run_date": self._run_date, "finished": finished, "ended": False}
         self._progress.record(progress)
@@ -107,9 +110,11 @@ class Refresh:
         self._progress.record(progress | {"ended": layer == LAYERS[-1]})
         return reports
 
+    def _sources(self) -> Mapping[Source, DataFrame]:
+        return self._raw or {each: staging_table(self._warehouse, each).read() for each in SOURCES}
+
     def _type(self) -> list[TableReport]:
-        raw = self._raw or {each: staging_table(self._warehouse, each).read() for each in SOURCES}
-        loaded = load_sources(self._warehouse, raw, self._run_date, self._strict)
+        loaded = load_sources(self._warehouse, self._sources(), self._run_date)
         self._written |= {source.name: rows for source, rows in loaded.items()}
         counts = run_together(self._warehouse.spark, [rows.count for rows in loaded.values()])
         return [

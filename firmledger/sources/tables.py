@@ -82,6 +82,8 @@ class Table:
         if self.partition_by:
             parts = Folder(self.spark, f"{self.path}/{name}").names(f"{self.partition_by}=*")
             folders = [f"{name}/{part}" for part in parts]
+        if not folders:
+            self._folder.discard_own({name})
         return Draft(self._read(self.path, folders, rows.schema), self.path, folders)
 
     def publish(

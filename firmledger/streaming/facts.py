@@ -17,7 +17,7 @@ from firmledger.streaming.jobs import Pace, StreamJob
 def stream_finance_fact(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the finance fact current, withdrawing a year as soon as another version of it arrives."""
+    """Keep the finance fact current, withdrawing a year as soon as another version arrives."""
     job = StreamJob(spark, "finance_fact", data_dir, warehouse_dir, pace)
     table = job.table("fact")
     summaries = summarize(job.read_valid(FINANCE), ORG_YEAR, FINANCE.values)

@@ -69,7 +69,9 @@ def stream_load_monitor(
     by_delivery, by_month = job.table("deliveries"), job.table("months")
     rows = stack(
         job.read_feed(source).select(
-            F.lit(source.name).alias("source_name"), "delivery_id", is_valid(source).alias("is_valid")
+            F.lit(source.name).alias("source_name"),
+            "delivery_id",
+            is_valid(source).alias("is_valid"),
         )
         for source in SOURCES
     )

@@ -83,8 +83,8 @@ class StreamJob:
             }
         )
         return {
-            name: self._spark.read.schema(stream.schema).parquet(paths[name]).select(*stream.columns)
-            for name, stream in streams.items()
+            name: self._spark.read.schema(rows.schema).parquet(paths[name]).select(*rows.columns)
+            for name, rows in streams.items()
         }
 
     def _read(self, name: str, schema: str) -> DataFrame:

@@ -83,7 +83,7 @@ def _register(rng: random.Random) -> list[dict]:
             rows[-1]["end_date"] = "2099-12-31"
     for row in rng.sample(rows, len(rows) // 2):
         rows.append(row | {"tin": PLACEHOLDER, "reg_number": None, "address_raw": "-"})
-    # The same key for two regions, a null that changes column, and a year before the calendar reform.
+    # One key for two regions, a null that changes column, and a day lost to the calendar reform.
     return rows + [
         entry("collides", "2019-01-01", "2020-06-30", region="ab", area="c"),
         entry("collides", "2020-07-01", "2022-12-31", region="a", area="bc"),

@@ -1,11 +1,14 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from contextlib import contextmanager
 
 import pytest
 
+from firmledger.filesystem import Folder
 from firmledger.plans.warehouse import Warehouse
 from firmledger.runtime import build_session
+from firmledger.sources.tables import RELEASES
 from tests.awkward import awkward_inputs
 from tests.builders import write_inputs
 
@@ -74,3 +77,25 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def stopped_at(monkeypatch):
+    """A context in which the job must fail, because it is stopped as it publishes some table."""
+
+    @contextmanager
+    def stop(table: str, after: bool = False):
+        create_text = Folder.create_text
+
+        def interrupted(folder: Folder, name: str, text: str) -> None:
+            is_due = folder.path.endswith(f"/{table}/{RELEASES}")
+            if after or not is_due:
+                create_text(folder, name, text)
+            if is_due:
+                raise InterruptedError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Folder, "create_text", interrupted)
+            yield
+
+    return stop

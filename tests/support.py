@@ -18,21 +18,25 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | It
     for found_row, wanted_row in zip(found, wanted):
         is_same = len(found_row) == len(wanted_row) and all(map(_is_close, found_row, wanted_row))
         assert is_same, f"{found_row} != {wanted_row} ({len(found)} and {len(wanted)} rows)"
-    assert len(found) == len(wanted)
+    assert len(found) == len(wanted), f"{len(found)} rows, not {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str):
-    """The same columns, types and rows as the statement gives over the data folder."""
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows that a statement gives over a data folder."""
     with duckdb.connect() as database:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
-        columns = database.execute(f"DESCRIBE {sql}").fetchall()
-        expected = database.execute(sql).fetchall()
+        return database.execute(sql).fetchall()
+
+
+def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str):
+    """The same columns, types and rows as the statement gives over the data folder."""
+    columns = sql_rows(f"DESCRIBE {sql}", data_dir)
     types = [(name, _SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in columns]
-    assert actual.dtypes == types
-    assert_rows(actual, expected)
+    assert actual.dtypes == types, f"{actual.dtypes} != {types}"
+    assert_rows(actual, sql_rows(sql, data_dir))
 
 
 def _in_order(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:

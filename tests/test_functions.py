@@ -43,8 +43,8 @@ def evaluate(spark, values, data_type, expression) -> dict:
 
 def with_slips(text: str) -> set[str]:
     marks = ["", *"019+-.,eEdfxT: \t\n\x00\x7f\xa0١"]
-    places = range(len(text) + 1)
-    return {text[:at] + mark + text[at + cut :] for at in places for cut in (0, 1) for mark in marks}
+    slips = itertools.product(range(len(text) + 1), (0, 1), marks)
+    return {text[:at] + mark + text[at + cut :] for at, cut, mark in slips}
 
 
 def parse(text: str, data_type: str):

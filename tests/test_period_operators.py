@@ -73,8 +73,8 @@ def periods() -> list[Period]:
 
 
 def test_days_are_widened_to_whole_months(spark):
-    ranges = [("2020-01-31", "2020-02-01"), ("2020-03-20", "2020-03-10"), ("2020-05-01", "2020-04-30")]
-    days = [tuple(map(dt.date.fromisoformat, each)) for each in ranges]
+    ranges = [((1, 31), (2, 1)), ((3, 20), (3, 10)), ((5, 1), (4, 30))]
+    days = [(dt.date(FIRST_YEAR, *first), dt.date(FIRST_YEAR, *last)) for first, last in ranges]
     widened = overlaps.widen_to_months(local_rows(spark, days, "a date, b date"), "a", "b")
     assert_rows(widened.drop("a", "b"), [(month(0), month(2)), (month(2), month(3))])
 
