@@ -39,8 +39,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="firmledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    stage = commands.add_parser("stage", help="load folders of delimited files into staging")
-    stage.add_argument("--files", required=True, help="holds the folders smb, revexp and empl")
+    stage = commands.add_parser("stage", help="load delimited files into the staging tables")
+    stage.add_argument("--files", required=True, help="holds smb, revexp and empl: folders or .csv")
     stage.add_argument("--warehouse", required=True)
     stage.set_defaults(command=_stage)
 

@@ -1,5 +1,7 @@
 """The warehouse's surrogate keys. Each is a hash of natural values, so reruns give the same."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,11 +27,13 @@ LOCATION = (*PLACE_NAMES, *COORDINATES)
 MISSING_PART = "__null__"
 
 
+@cache
 def org_key() -> Column:
     """``org_sk``, from ``tin``."""
     return uuid5(NAMESPACES["org_sk"], F.col("tin")).alias("org_sk")
 
 
+@cache
 def location_key() -> Column:
     """``geo_sk``, from the location columns. They are joined bare, so two places can collide."""
     parts = [*PLACE_NAMES, *(plain_decimal(F.col(name)) for name in COORDINATES)]
@@ -37,11 +41,13 @@ def location_key() -> Column:
     return uuid5(NAMESPACES["geo_sk"], name).alias("geo_sk")
 
 
+@cache
 def history_key(key: str, start: str = "start_dt") -> Column:
     """The key of a type 2 dimension's row, from ``org_sk`` and the day on which the row starts."""
     return uuid5(NAMESPACES[key], F.concat("org_sk", F.col(start).cast("string"))).alias(key)
 
 
+@cache
 def fact_key(key: str) -> Column:
     """The key of a yearly fact, from ``tin`` and ``year``."""
     return uuid5(NAMESPACES[key], F.concat("tin", F.col("year").cast("string"))).alias(key)

@@ -104,10 +104,15 @@ def dim_organizations(
     return Warehouse(spark, warehouse_dir).publish(ORGANIZATIONS, rows).rows
 
 
-def dim_regions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Build the location dimension. If two places share a key it is returned but not published."""
+def dim_regions(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Build the location dimension: each distinct place in the register's valid rows.
+
+    If two places share a key, it is returned but not published; ``strict`` makes that an error.
+    """
     rows = locations(read_valid(spark, data_dir, REGISTER))
-    return Warehouse(spark, warehouse_dir).publish(LOCATIONS, rows).rows
+    return Warehouse(spark, warehouse_dir).publish(LOCATIONS, rows, strict).rows
 
 
 def dim_org_base(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

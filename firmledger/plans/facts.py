@@ -88,20 +88,20 @@ def read_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return agreed_figures(figure_summaries(finance, headcount))
 
 
-def _publish_fact(fact: Fact, warehouse: Warehouse, data_dir: str) -> DataFrame:
+def _publish_fact(fact: Fact, warehouse: Warehouse, data_dir: str, strict: bool) -> DataFrame:
     rows = build_fact(read_valid(warehouse.spark, data_dir, fact.source), fact)
-    return warehouse.publish(fact.spec, rows).rows
+    return warehouse.publish(fact.spec, rows, strict).rows
 
 
 def fct_org_finance(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Build the fact of yearly revenue and expenditure, leaving out years in conflict."""
-    return _publish_fact(FINANCE_FACT, Warehouse(spark, warehouse_dir), data_dir)
+    return _publish_fact(FINANCE_FACT, Warehouse(spark, warehouse_dir), data_dir, strict)
 
 
 def fct_org_employees(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Build the fact of yearly head-count. Null alone is kept; null against a number conflicts."""
-    return _publish_fact(HEADCOUNT_FACT, Warehouse(spark, warehouse_dir), data_dir)
+    return _publish_fact(HEADCOUNT_FACT, Warehouse(spark, warehouse_dir), data_dir, strict)

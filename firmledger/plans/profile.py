@@ -13,7 +13,7 @@ from firmledger.plans.dimensions import (
     LOCATION_HISTORY,
     LOCATIONS,
 )
-from firmledger.plans.facts import FIGURES, read_figures
+from firmledger.plans.facts import FACTS, FIGURES, read_figures
 from firmledger.plans.periods import ORGANIZATION, activity_class, read_periods
 from firmledger.plans.warehouse import TableSpec, Warehouse
 
@@ -93,11 +93,17 @@ def profile_from_facts(periods: DataFrame, finance: DataFrame, headcount: DataFr
 
 
 def org_year_profile(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, from_stored: bool = False
 ) -> DataFrame:
-    """Build the profile of each organization and year straight from the extracts.
+    """Build the profile: per organization and year, what held all year and the year's figures.
 
-    ``Refresh.run_layer("cdm")`` builds the same table from the stored dimensions and facts.
+    It is derived from the extracts or, with ``from_stored``, from the warehouse's dimensions and
+    facts. Both ways give the same rows.
     """
-    rows = keyed_profile(read_profile(spark, data_dir))
-    return Warehouse(spark, warehouse_dir).publish(PROFILE, rows).rows
+    warehouse = Warehouse(spark, warehouse_dir)
+    if from_stored:
+        facts = (warehouse.table_of(fact.spec).read() for fact in FACTS)
+        rows = profile_from_facts(periods_from_dimensions(warehouse), *facts)
+    else:
+        rows = keyed_profile(read_profile(spark, data_dir))
+    return warehouse.publish(PROFILE, rows).rows

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmledger.filesystem import escape_glob
 from firmledger.operators.combine import stack
 from firmledger.plans.warehouse import Warehouse
 from firmledger.runtime import run_together
@@ -42,12 +43,15 @@ def stage_lines(
 
 
 def stage_folders(warehouse: Warehouse, files_dir: str) -> dict[Source, DataFrame]:
-    """Stage the three sources from the subfolders ``smb``, ``revexp`` and ``empl``.
+    """Stage the three sources, each from a subfolder such as ``smb`` or a file such as ``smb.csv``.
 
     A refused file stops the load before any of the three tables is replaced.
     """
-    spark = warehouse.spark
-    reads = [partial(read_folder, spark, f"{files_dir}/{each.name}", each) for each in SOURCES]
+    spark, folder = warehouse.spark, escape_glob(files_dir)
+    reads = [
+        partial(read_folder, spark, f"{folder}/{{{source.name},{source.name}.csv}}", source)
+        for source in SOURCES
+    ]
     return _stage(warehouse, dict(zip(SOURCES, run_together(spark, reads))))
 
 

@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmledger.errors import BrokenKeyError
 from firmledger.filesystem import Folder
 from firmledger.operators.constraints import KeyCheck, check_key
 from firmledger.runtime import scratch_folder
@@ -46,7 +47,10 @@ class Built(NamedTuple):
 
 
 class Warehouse:
-    """The tables under one root folder. Without a root, they last as long as the application."""
+    """The tables under one root folder. Without a root, they last as long as the application.
+
+    There is nothing to set up: a layer or a history is created by the first write to it.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
@@ -83,16 +87,19 @@ class Warehouse:
         written = {folder for table in tables for folder in table.written_folders()}
         return sorted(written.difference(*(table.used_folders() for table in tables)))
 
-    def publish(self, spec: TableSpec, rows: DataFrame) -> Built:
+    def publish(self, spec: TableSpec, rows: DataFrame, strict: bool = False) -> Built:
         """Replace a table in full, unless its key is broken: then readers keep the earlier rows.
 
-        The check reads the written key columns, so the rows are computed only once.
+        That is logged or, with ``strict``, raises ``BrokenKeyError``. The check reads the written
+        key columns, so the rows are computed only once.
         """
         table = self.table_of(spec)
         draft = table.write(spec.as_stored(rows))
         check = check_key(draft.rows, spec.key)
         if check.passed:
             table.publish(draft)
+        elif strict:
+            raise BrokenKeyError(f"{spec.name} has {check.broken_keys} null or repeated key(s)")
         else:
             logger.error("%s is withheld: %d broken key(s)", spec.name, check.broken_keys)
         return Built(spec, draft.rows.drop(LOAD_TS), check)

@@ -20,12 +20,14 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _FILE_PATH = "_metadata.file_path"
+# Files that agree in these are read by one scan.
+_LAYOUT = ("names", "line_ending", "in_blocks")
 
 
 def write_folder(rows: DataFrame, path: str, rows_per_file: int = 250_000) -> None:
     """Export rows to a new folder, with null as an empty field.
 
-    A file whose values can hold line breaks is read by a single task, hence the limit per file.
+    A file whose values hold line breaks is read by a single task, hence the limit per file.
     """
     writer = rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file)
     writer.csv(path, lineSep="\n", nullValue="", emptyValue="")
@@ -37,13 +39,9 @@ def read_folder(spark: SparkSession, path: str, source: Source) -> DataFrame:
     Raises ``BadHeaderError`` if a header does not name each declared column exactly once. A
     record with too few or too many fields fails the job that reads it.
     """
-    headers = materialize(_headers(spark, path, source))
-    is_sound = records.column_positions(F.col("names"), source.columns).isNotNull()
-    layouts = (
-        headers.groupBy(F.when(is_sound, F.col("names")).alias("names"), "line_ending")
-        .agg(F.count("*").alias("files"), F.min("file").alias("example"))
-        .collect()
-    )
+    files = materialize(_inspect_files(spark, path, source))
+    tallies = F.count("*").alias("files"), F.min("file").alias("example")
+    layouts = files.groupBy(*_LAYOUT).agg(*tallies).collect()
     for layout in layouts:
         if layout.names is None:
             raise BadHeaderError(
@@ -57,9 +55,8 @@ def read_folder(spark: SparkSession, path: str, source: Source) -> DataFrame:
         """Picks a layout's files from Spark's own listing, so that the others are not opened."""
         if len(layouts) == 1:
             return F.lit(True)
-        same_names = headers.where(F.col("names") == F.lit(layout.names))
-        files = same_names.where(F.col("line_ending") == layout.line_ending).select("file")
-        return F.col(_FILE_PATH).isin([row.file for row in files.collect()])
+        is_alike = F.struct(*_LAYOUT) == F.struct(*(F.lit(layout[part]) for part in _LAYOUT))
+        return F.col(_FILE_PATH).isin([row.file for row in files.where(is_alike).collect()])
 
     values = [records.blank_to_null(F.col(name)).alias(name) for name in source.columns]
     return stack(
@@ -68,23 +65,33 @@ def read_folder(spark: SparkSession, path: str, source: Source) -> DataFrame:
     )
 
 
-def _headers(spark: SparkSession, path: str, source: Source) -> DataFrame:
-    """Per ``file``, the ``names`` in its first line and its ``line_ending``."""
+def _inspect_files(spark: SparkSession, path: str, source: Source) -> DataFrame:
+    """Per ``file``: the ``names`` in its header, if that is sound, and its ``line_ending``.
+
+    ``in_blocks`` marks a large file of which every line is a whole record. Many tasks can share it.
+    """
     line = F.col("value")
+    is_large = F.col("_metadata.file_block_length") < F.col("_metadata.file_size")
+    stands_alone = is_large & records.is_fully_split(line, records.split_fields(line))
     # Lines that cannot be a header fold into one per file while the first line is sought.
     could_be_header = line.contains(source.columns[0]) & line.contains(source.columns[-1])
-    first_lines = (
+    order = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
+    files = (
         spark.read.text(path, lineSep="\n")
-        .where(F.col("_metadata.file_block_start") == 0)
-        .withColumn("order", F.monotonically_increasing_id())
+        .withColumn("order", order)
         .groupBy(F.col(_FILE_PATH).alias("file"), F.when(could_be_header, line).alias("header"))
-        .agg(F.min("order").alias("order"))
+        .agg(F.min("order").alias("order"), F.every(stands_alone).alias("in_blocks"))
         .groupBy("file")
-        .agg(F.min_by("header", "order").alias("header"))
+        .agg(F.min_by("header", "order").alias("header"), F.every("in_blocks").alias("in_blocks"))
+        .withColumn("names", records.header_names(F.rtrim("header", F.lit("\r"))))
+    )
+    is_sound = records.column_positions(F.col("names"), source.columns).isNotNull()
+    return files.select(
+        "file",
+        F.when(is_sound, F.col("names")).alias("names"),
+        F.when(F.col("header").endswith("\r"), "\r\n").otherwise("\n").alias("line_ending"),
+        "in_blocks",
     )
-    names = records.header_names(F.rtrim("header", F.lit("\r")))
-    ending = F.when(F.col("header").endswith("\r"), "\r\n").otherwise("\n")
-    return first_lines.select("file", names.alias("names"), ending.alias("line_ending"))
 
 
 def _read_layout(spark: SparkSession, path: str, source: Source, layout: Row) -> DataFrame:
@@ -95,5 +102,5 @@ def _read_layout(spark: SparkSession, path: str, source: Source, layout: Row) ->
     return (
         spark.read.schema(", ".join(f"{column} string" for column in columns))
         .options(**_DIALECT)
-        .csv(path, multiLine=True, lineSep=layout.line_ending, mode="FAILFAST")
+        .csv(path, multiLine=not layout.in_blocks, lineSep=layout.line_ending, mode="FAILFAST")
     )

@@ -42,10 +42,6 @@ class Source:
     def raw_schema(self) -> str:
         return ", ".join(f"{column} string" for column in self.columns)
 
-    @property
-    def typed_schema(self) -> str:
-        return ", ".join(f"{field.name} {field.data_type}" for field in self.fields)
-
     @property
     def feed_name(self) -> str:
         return f"{self.name}_feed"

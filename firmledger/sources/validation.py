@@ -20,6 +20,7 @@ def _is_malformed(field: Field) -> Column:
     return F.isnotnull(field.name) & ~is_well_formed(F.col(field.name), field.data_type)
 
 
+@cache
 def _is_sound(field: Field) -> Column:
     """Whether the column's value is acceptable. Never null."""
     if field.is_text:
@@ -52,6 +53,7 @@ def invalid_rows(raw: DataFrame, source: Source) -> DataFrame:
     return raw.where(~is_valid(source)).withColumn("faults", faults)
 
 
+@cache
 def _fault(field: Field) -> Column:
     description = F.struct(
         F.lit(field.name).alias("column_name"),

@@ -20,7 +20,7 @@ from firmledger.plans.periods import ORGANIZATION, entry_starts
 from firmledger.plans.profile import REPORTED, build_profile, year_range
 from firmledger.runtime import run_together
 from firmledger.sources.schemas import FINANCE, HEADCOUNT, REGISTER
-from firmledger.streaming.jobs import Pace, StreamJob, fold_into, rewrite_keys
+from firmledger.streaming.jobs import Pace, StreamJob, cached, fold_into, rewrite_keys
 
 
 def stream_category_history(
@@ -33,7 +33,8 @@ def stream_category_history(
     fold = partial(fold_starts, entity=ORGANIZATION, attributes=attributes)
 
     def update(batch: DataFrame) -> None:
-        touched = fold_into(state, batch, ORGANIZATION, fold)
+        with cached(batch):
+            touched = fold_into(state, batch, ORGANIZATION, fold)
         periods = merge_adjacent(keep_clean(touched, ORGANIZATION), ORGANIZATION, attributes)
         rewrite_keys(history, touched.select(*ORGANIZATION), periods.drop("periods"))
 
@@ -52,7 +53,9 @@ class _LiveMart:
 
     def update(self, batch: DataFrame) -> None:
         """Take in a batch of period starts and figures."""
-        self._update_profile(self._update_state(batch))
+        with cached(batch):
+            touched = self._update_state(batch)
+        self._update_profile(touched)
         # Totalled again, not adjusted: taking back a huge figure leaves no error of rounding.
         self.mart.replace(build_mart(self._profile.read()))
 
@@ -65,7 +68,7 @@ class _LiveMart:
             partial(fold_into, self._starts, batch.where(is_period), ORGANIZATION, starts),
             partial(fold_into, self._summaries, batch.where(~is_period), ORGANIZATION, figures),
         ]
-        written = run_together(self.mart.spark, folds)
+        written = run_together(batch.sparkSession, folds)
         return stack(rows.select(*ORGANIZATION) for rows in written).distinct()
 
     def _update_profile(self, touched: DataFrame) -> None:

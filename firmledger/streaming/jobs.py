@@ -5,7 +5,8 @@ started again with the same warehouse resumes from its checkpoint. A batch that
 stop writes the same rows again, so none is lost or doubled.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,14 +61,8 @@ class StreamJob:
         self, stream: DataFrame, update: Callable[[DataFrame], object], output_mode: str = "append"
     ) -> None:
         """Run the job, handing each batch to ``update``, which must be safe to repeat."""
-
-        def handle(batch: DataFrame, _batch_id: int) -> None:
-            try:
-                update(batch.persist())
-            finally:
-                batch.unpersist()
-
-        self._run({"batches": stream.writeStream.outputMode(output_mode).foreachBatch(handle)})
+        writer = stream.writeStream.outputMode(output_mode)
+        self._run({"batches": writer.foreachBatch(lambda batch, _batch_id: update(batch))})
 
     def append_to_files(
         self, streams: dict[str, DataFrame], partition_by: Sequence[str] = ()
@@ -109,6 +104,15 @@ class StreamJob:
                 query.stop()
 
 
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch that several jobs read; otherwise each of them would read its files again."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
+
+
 def fold_into(
     state: Table, batch: DataFrame, key: Sequence[str], fold: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -146,7 +146,7 @@ def _files(rng: random.Random, rows: list[dict], source: Source) -> list[dict]:
     refused = [columns[1:], [*columns, "tin"], ["TIN", *columns[1:]]]
     lines = []
     for number, names in enumerate([*sound, *refused, columns, columns]):
-        header = rng.choice(["", "﻿"]) + _record(rng, names)
+        header = rng.choice(["", "\ufeff"]) + _record(rng, names)
         share = rows[number :: len(sound)] if number < len(sound) else rows[:3]
         records = [_record(rng, [row.get(name) for name in names]) for row in share]
         last = records[-1]

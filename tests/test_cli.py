@@ -13,8 +13,7 @@ from tests.support import assert_rows
 def test_from_files_to_a_query(spark, tmp_path, capsys):
     rows = [entry("07", "2020-1-1", "2020-6-30"), finance("07", 2020, 9), headcount("07", 2020, 3)]
     for source, row in zip(SOURCES, rows):
-        (tmp_path / source.name).mkdir()
-        with open(tmp_path / source.name / "extract.csv", "w", newline="") as file:
+        with open(tmp_path / f"{source.name}.csv", "w", newline="") as file:
             writer = csv.DictWriter(file, source.columns, delimiter=";")
             writer.writeheader()
             writer.writerow(row)

@@ -1,6 +1,7 @@
 """Refreshing the warehouse in one run, layer by layer, and after a stop."""
 
 import shutil
+from functools import partial
 
 import pytest
 
@@ -11,6 +12,7 @@ from firmledger.plans.ods import DEFAULT_RUN_DATE
 from firmledger.plans.refresh import LAYERS, Refresh
 from firmledger.plans.warehouse import Warehouse
 from firmledger.quality.integrity import check_integrity
+from firmledger.runtime import run_together
 from firmledger.sources.extracts import read_all_raw
 from tests.awkward import awkward_inputs
 from tests.builders import entry, finance, write_inputs
@@ -49,6 +51,20 @@ def test_layers_built_apart_store_what_the_definitions_say(built, sound_dir):
         assert_matches_sql(table.read().drop("load_ts"), sql, sound_dir)
 
 
+def test_the_profile_can_be_built_from_tables_that_were_built_singly(spark, sound_dir, warehouse):
+    dimensions = [plans.dim_regions, plans.dim_org_geo, plans.dim_org_cat, plans.dim_org_activity]
+    jobs = [*dimensions, plans.fct_org_finance, plans.fct_org_employees]
+    run_together(spark, [partial(job, spark, sound_dir, warehouse.root) for job in jobs])
+    profile = plans.org_year_profile(spark, "unread", warehouse.root, from_stored=True)
+    assert_matches_sql(profile, sql_definition("org_year_profile"), sound_dir)
+
+
+def test_a_strict_job_fails_if_two_facts_spell_one_key(spark, inputs):
+    data_dir = inputs(revexp=[finance("1", 2020, 5), finance("120", 20, 5)])
+    with pytest.raises(BrokenKeyError, match="fct_org_finance"):
+        plans.fct_org_finance(spark, data_dir, strict=True)
+
+
 def test_a_layer_needs_the_one_before_it_of_the_same_run_date(built, warehouse):
     with pytest.raises(NotBuiltError):
         Refresh(warehouse, DEFAULT_RUN_DATE).run_layer("dds")

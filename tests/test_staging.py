@@ -1,6 +1,9 @@
 """Loading delimited files. The broken files and odd values are made up for the tests."""
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from firmledger import plans
 from firmledger.errors import BadHeaderError
@@ -27,18 +30,29 @@ def lines(file_id: int, source_name: str, *texts: str) -> list[dict]:
 
 
 def test_values_survive_a_round_trip_through_files(spark, tmp_path):
-    texts = [*TEXTS, None, "007", "\t", '""', '\\"', "\n", "\r", "﻿", "й" * 70_000, HEADER]
+    texts = [*TEXTS, None, "007", "\t", '""', '\\"', "\n", "\r", "\ufeff", "й" * 70_000, HEADER]
     rows = [(first, "x", last) for first in texts for last in texts] + [(None, None, None)]
     write_folder(local_rows(spark, rows, HEADCOUNT.raw_schema), str(tmp_path / "empl"), 20)
     expected = [[None if value in ("", "NuLl") else value for value in row] for row in rows]
     assert_rows(read_folder(spark, str(tmp_path / "empl"), HEADCOUNT), expected)
 
 
+def test_a_large_file_is_shared_among_tasks_unless_a_value_spans_lines(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "4k"})
+    records = "".join(f'{number};" a;""b""\r";\\\n' for number in range(2000))
+    expected = [(str(number), ' a;"b"\r', "\\") for number in range(2000)]
+    folder = write_files(tmp_path, f"{HEADER}\n{records}", f'{HEADER}\n{records}"x\ny";;\n')
+    rows = read_folder(spark, folder, HEADCOUNT)
+    assert_rows(rows, [*expected, *expected, ("x\ny", None, None)])
+    sizes = sorted(Counter(rows.select(F.spark_partition_id()).collect()).values())
+    assert sizes[-1] == 2001 and sizes[-2] < 300
+
+
 def test_columns_bind_by_name_in_each_file(spark, tmp_path):
     folder = write_files(
         tmp_path,
         f"{HEADER}\n01;2020;1\n",
-        '﻿"employees_count";note;year;tin\n2;"a;\nb";2021;02',
+        '\ufeff"employees_count";note;year;tin\n2;"a;\nb";2021;02',
         f"{HEADER}\r\n03;2022;NULL\r\n",
         f"{HEADER}\n",
         "",
