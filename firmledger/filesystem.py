@@ -19,11 +19,6 @@ class Folder:
     def _child(self, name: str):
         return self._to_path(self._root, name)
 
-    def _matching(self, pattern: str):
-        if not self._fs.exists(self._root):
-            return []
-        return self._fs.globStatus(self._to_path(f"{escape_glob(self.path)}/{pattern}")) or []
-
     def resolve(self, relative: str) -> str:
         """The path that lies at ``relative`` from here, without any ``.`` or ``..`` in it."""
         return self._to_path(self._child(relative).toString()).toString()
@@ -31,12 +26,13 @@ class Folder:
     def names(self, pattern: str) -> list[str]:
         """What matches a glob pattern, as paths relative to this folder."""
         depth = pattern.count("/") + 1
-        paths = (status.getPath().toString() for status in self._matching(pattern))
+        matches = self._fs.globStatus(self._to_path(f"{escape_glob(self.path)}/{pattern}"))
+        paths = (status.getPath().toString() for status in matches or [])
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
-    def count(self, pattern: str) -> int:
-        """Number of children that match a glob pattern."""
-        return len(self._matching(pattern))
+    def has(self, name: str) -> bool:
+        """Whether there is such a file or subfolder."""
+        return self._fs.exists(self._child(name))
 
     def read_text(self, name: str) -> str:
         """Content of a small UTF-8 file."""
@@ -54,8 +50,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        target = self._child(name)
-        if self._fs.exists(target) or not self._fs.rename(pending, target):
+        if self.has(name) or not self._fs.rename(pending, self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
     def new_child(self, prefix: str, temporary: bool = False) -> str:
@@ -79,16 +74,31 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        self._entries = 0
 
     def latest(self) -> dict:
         """The newest entry, or an empty one if nothing has been recorded."""
-        entries = self._folder.count("*.json")
-        return json.loads(self._folder.read_text(f"{entries:010d}.json")) if entries else {}
+        entries = self._count()
+        return json.loads(self._folder.read_text(_entry_name(entries))) if entries else {}
 
     def record(self, entry: dict) -> None:
         """Put a new entry in force."""
-        number = self._folder.count("*.json") + 1
-        self._folder.create_text(f"{number:010d}.json", json.dumps(entry, indent=1))
+        self._folder.create_text(_entry_name(self._count() + 1), json.dumps(entry, indent=1))
+
+    def _count(self) -> int:
+        """Probe onward from the last known entry in doubling strides; listing all would be slow."""
+        stride = 1
+        while stride:
+            if self._folder.has(_entry_name(self._entries + stride)):
+                self._entries += stride
+                stride *= 2
+            else:
+                stride //= 2
+        return self._entries
+
+
+def _entry_name(number: int) -> str:
+    return f"{number:010d}.json"
 
 
 def escape_glob(path: str) -> str:

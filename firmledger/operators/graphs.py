@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmledger.operators.combine import per_key
-from firmledger.runtime import materialize
+from firmledger.runtime import Passes
 
 # A second hop reuses the first one's look-up table, and often saves a whole pass.
 _HOPS_PER_PASS = 2
@@ -26,11 +26,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pairs = edges.select(
         F.greatest(first, second).alias("node"), F.least(first, second).alias("root")
     )
+    passes = Passes(edges.sparkSession)
     while True:
-        pairs = materialize(pairs.where(F.col("node") != F.col("root")).distinct())
+        pairs = passes.advance(pairs.where(F.col("node") != F.col("root")).distinct())
         if _are_stars(pairs):
             return pairs
-        pairs = _small_star(_large_star(pairs))
+        pairs = _small_star(passes.advance(_large_star(pairs)))
 
 
 def _lowest_neighbours(pairs: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def _large_star(pairs: DataFrame) -> DataFrame:
     for _ in range(_HOPS_PER_PASS):
         moved = pairs.join(onward, "root", "left")
         pairs = moved.select("node", F.coalesce("lowest", "root").alias("root"))
-    return materialize(pairs)
+    return pairs
 
 
 def _small_star(pairs: DataFrame) -> DataFrame:
@@ -67,14 +68,15 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
 
     Each pass lets every unfinished pointer take over that of its target, which doubles its reach.
     """
-    pointers = materialize(links.toDF("node", "root").withColumn("steps", F.lit(1)))
+    passes = Passes(links.sparkSession)
+    pointers = passes.advance(links.toDF("node", "root").withColumn("steps", F.lit(1)))
     while True:
         targets = pointers.toDF("root", "onward_root", "onward_steps")
-        advanced = materialize(pointers.join(targets, "root", "left"))
-        if advanced.where(F.isnotnull("onward_root")).isEmpty():
-            return pointers
+        advanced = passes.advance(pointers.join(targets, "root", "left"))
         pointers = advanced.select(
             "node",
             F.coalesce("onward_root", "root").alias("root"),
             (F.col("steps") + F.zeroifnull("onward_steps")).alias("steps"),
         )
+        if advanced.where(F.isnotnull("onward_root")).isEmpty():
+            return pointers

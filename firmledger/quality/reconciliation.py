@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmledger.functions.keys import org_key
+from firmledger.operators.overlaps import mark_clean
 from firmledger.operators.timelines import END, START, year_slices
 from firmledger.operators.versions import summarize
 from firmledger.plans.facts import ORG_YEAR, read_figures, read_finance
-from firmledger.plans.periods import ORGANIZATION, activity_class, read_periods, trusted_periods
+from firmledger.plans.periods import ORGANIZATION, activity_class, period_starts, read_periods
 from firmledger.plans.profile import (
     REPORTED,
     UNKNOWN,
@@ -21,16 +22,28 @@ from firmledger.sources.extracts import read_valid
 from firmledger.sources.schemas import FINANCE, HEADCOUNT, REGISTER
 
 
-def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the yearly facts that never reach the profile, and why the register can't place them."""
-    register = read_valid(spark, data_dir, REGISTER)
-    lifetimes = (
-        trusted_periods(register, [])
-        .unionByName(register.select("tin"), allowMissingColumns=True)
+def _lifetimes(register: DataFrame) -> DataFrame:
+    """Each number that ``is_registered``, with the first and last year of its trusted periods."""
+    # A row without months still registers its number, so it rides along on a timeline of its own.
+    is_empty = F.trunc("start_date", "month") > F.col("end_date")
+    last_day = F.when(is_empty, F.col("start_date")).otherwise(F.col("end_date"))
+    rows = register.withColumns({"is_empty": is_empty, "end_date": last_day})
+    timeline = ["tin", "is_empty"]
+    is_trusted = F.col("is_clean") & ~F.col("is_empty")
+    return (
+        mark_clean(period_starts(rows, [], timeline).repartition("tin"), timeline)
         .groupBy("tin")
-        .agg(F.year(F.min(START)).alias("first_year"), F.year(F.max(END)).alias("last_year"))
-        .withColumn("is_registered", F.lit(True))
+        .agg(
+            F.min(F.when(is_trusted, F.year(START))).alias("first_year"),
+            F.max(F.when(is_trusted, F.year(END))).alias("last_year"),
+            F.lit(True).alias("is_registered"),
+        )
     )
+
+
+def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the yearly facts that never reach the profile, and why the register can't place them."""
+    lifetimes = _lifetimes(read_valid(spark, data_dir, REGISTER))
     reason = (
         F.when(F.isnull("is_registered"), "not_in_register")
         .when(F.isnull("first_year"), "no_clean_period")

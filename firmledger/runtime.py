@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from firmledger.filesystem import Folder
+from firmledger.filesystem import Folder, escape_glob
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -18,8 +18,12 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join whose partitions are all measured to be smaller than this needs no sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM would not compile a longer method, so Spark had better not generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One refresh generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Streams keep state per organization and year for good, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -64,10 +68,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     size of the rows, so a join against them is broadcast only if they are small, and is otherwise
     a plain shuffle join whose hot keys adaptive execution can split.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    return _written(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+class Passes:
+    """``materialize`` for a loop in which each pass needs only the rows of the one before."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, scratch_folder(spark))
+        self._previous: set[str] = set()
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Write the rows of the next pass, and then free those of the last."""
+        name = self._folder.new_child("pass-")
+        written = _written(rows, f"{self._folder.path}/{name}")
+        self._folder.discard_own(self._previous)
+        self._previous = {name}
+        return written
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

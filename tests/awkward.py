@@ -83,12 +83,14 @@ def _register(rng: random.Random) -> list[dict]:
             rows[-1]["end_date"] = "2099-12-31"
     for row in rng.sample(rows, len(rows) // 2):
         rows.append(row | {"tin": PLACEHOLDER, "reg_number": None, "address_raw": "-"})
-    # One key for two regions, a null that changes column, and a day lost to the calendar reform.
+    # One key for two regions, a null that changes column, a number with no month at all, and a day
+    # lost to the calendar reform.
     return rows + [
         entry("collides", "2019-01-01", "2020-06-30", region="ab", area="c"),
         entry("collides", "2020-07-01", "2022-12-31", region="a", area="bc"),
         entry("shifted", "2019-01-01", "2020-06-30", area="x"),
         entry("shifted", "2019-01-01", "2020-06-30", settlement="x"),
+        entry("reversed", "2021-05-01", "2019-01-31"),
         entry("ancient", "1582-10-10", "1583-02-01"),
     ]
 
@@ -96,7 +98,7 @@ def _register(rng: random.Random) -> list[dict]:
 def _figures(rng: random.Random) -> tuple[list[dict], list[dict]]:
     money, people = [], []
     amounts = ["0", "-0", "-5", "100", "1e2", " 100.0 ", "250.5", "4000", "9e9", ".25"]
-    for tin in [*TINS, "collides", "shifted", "unregistered", *[PLACEHOLDER] * 40]:
+    for tin in [*TINS, "collides", "shifted", "reversed", "unregistered", *[PLACEHOLDER] * 40]:
         for year in range(2018, 2025):
             for _ in range(rng.choice([0, 1, 1, 1, 1, 2])):
                 row = finance(tin, year, rng.choice(amounts), rng.choice(amounts[:4]))

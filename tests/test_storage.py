@@ -3,14 +3,16 @@
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from firmledger.errors import NotBuiltError
+from firmledger.filesystem import Journal
 from firmledger.plans.warehouse import TableSpec, Warehouse
-from firmledger.runtime import local_rows, materialize, shared_folder
+from firmledger.runtime import Passes, local_rows, materialize, shared_folder
 from firmledger.sources import tables
 from tests.support import assert_rows
 
@@ -95,6 +97,23 @@ def test_lineage_is_cut_in_the_shared_folder(spark, rows):
     assert Path(shared_folder(spark)).name in Path(file).parts
 
 
+def test_a_loop_keeps_only_its_last_pass(spark, rows):
+    passes, counter = Passes(spark), rows((0, "a"))
+    for _ in range(3):
+        counter = passes.advance(counter.withColumn("key", counter.key + 1))
+    assert_rows(counter, [(3, "a")])
+    last_pass = Path(urlparse(counter.inputFiles()[0]).path).parent
+    assert list(last_pass.parent.iterdir()) == [last_pass]
+
+
+def test_old_and_new_readers_find_a_journals_newest_entry(spark, tmp_path):
+    writer, reader = Journal(spark, tmp_path), Journal(spark, tmp_path)
+    assert reader.latest() == {}
+    for number in range(20):
+        writer.record({"number": number})
+        assert reader.latest() == Journal(spark, tmp_path).latest() == {"number": number}
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = {"spark.checkpoint.dir": "hdfs:///scratch"}
