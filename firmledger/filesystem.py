@@ -19,16 +19,23 @@ class Folder:
     def _child(self, name: str):
         return self._to_path(self._root, name)
 
+    def _matching(self, pattern: str):
+        return self._fs.globStatus(self._to_path(f"{escape_glob(self.path)}/{pattern}")) or []
+
     def resolve(self, relative: str) -> str:
         """The path that lies at ``relative`` from here, without any ``.`` or ``..`` in it."""
         return self._to_path(self._child(relative).toString()).toString()
 
     def names(self, pattern: str) -> list[str]:
-        """What matches a glob pattern, as paths relative to this folder."""
+        """What matches a glob pattern, in order, as paths relative to this folder."""
         depth = pattern.count("/") + 1
-        matches = self._fs.globStatus(self._to_path(f"{escape_glob(self.path)}/{pattern}"))
-        paths = (status.getPath().toString() for status in matches or [])
-        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+        paths = (status.getPath().toString() for status in self._matching(pattern))
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last in order of the children that match a glob pattern."""
+        matches = self._matching(pattern)
+        return matches[-1].getPath().getName() if matches else None
 
     def has(self, name: str) -> bool:
         """Whether there is such a file or subfolder."""
@@ -74,27 +81,24 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        self._entries = 0
+        self._newest = 0
 
     def latest(self) -> dict:
         """The newest entry, or an empty one if nothing has been recorded."""
-        entries = self._count()
-        return json.loads(self._folder.read_text(_entry_name(entries))) if entries else {}
+        number = self._find_newest()
+        return json.loads(self._folder.read_text(_entry_name(number))) if number else {}
 
     def record(self, entry: dict) -> None:
         """Put a new entry in force."""
-        self._folder.create_text(_entry_name(self._count() + 1), json.dumps(entry, indent=1))
-
-    def _count(self) -> int:
-        """Probe onward from the last known entry in doubling strides; listing all would be slow."""
-        stride = 1
-        while stride:
-            if self._folder.has(_entry_name(self._entries + stride)):
-                self._entries += stride
-                stride *= 2
-            else:
-                stride //= 2
-        return self._entries
+        self._folder.create_text(_entry_name(self._find_newest() + 1), json.dumps(entry, indent=1))
+
+    def _find_newest(self) -> int:
+        """The newest entry's number. Once one is known, the folder need not be listed again."""
+        if not self._newest:
+            self._newest = int((self._folder.last_name("*.json") or "0").removesuffix(".json"))
+        while self._folder.has(_entry_name(self._newest + 1)):
+            self._newest += 1
+        return self._newest
 
 
 def _entry_name(number: int) -> str:

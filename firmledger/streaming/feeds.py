@@ -21,19 +21,25 @@ def stream_delivery_ingest(
 ) -> DataFrame:
     """Ingest register deliveries into a typed history by day, quarantining invalid rows alone.
 
-    The log is read when the job starts. Within its day each delivery is stored apart, and only the
-    standing one is read, so a day delivered again replaces the old rows without a rewrite.
+    Within its day each delivery is stored apart, and only the standing one is read, so a day
+    delivered again replaces the old rows without a rewrite. The log is read when the job starts.
+    Rows that are ahead of it are kept under no day, and count as soon as it lists their delivery.
     """
     job = StreamJob(spark, "delivery_ingest", data_dir, warehouse_dir, pace)
-    deliveries = standing_deliveries(read_log(spark, data_dir))
-    rows = delivered_rows(job.read_feed(REGISTER), deliveries)
-    rows = rows.select("delivery_id", DAY, *REGISTER.columns)
+    log = read_log(spark, data_dir)
+    deliveries = standing_deliveries(log)
+    is_standing = F.col("delivery_id").isin([delivery.delivery_id for delivery in deliveries])
+    rows = (
+        job.read_feed(REGISTER)
+        .join(log, "delivery_id", "left")
+        .where(is_standing | F.isnull(DAY))
+        .select("delivery_id", DAY, *REGISTER.columns)
+    )
     stored = job.append_to_files(
         {"history": valid_rows(rows, REGISTER), "quarantine": invalid_rows(rows, REGISTER)},
         partition_by=[DAY, "delivery_id"],
     )
-    standing = [delivery.delivery_id for delivery in deliveries]
-    return stored["history"].where(F.col("delivery_id").isin(standing))
+    return delivered_rows(stored["history"].drop(DAY), deliveries).select(*rows.columns)
 
 
 def stream_registry_dedup(

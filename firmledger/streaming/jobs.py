@@ -85,7 +85,8 @@ class StreamJob:
     def _read(self, name: str, schema: str) -> DataFrame:
         # As a pattern, the path may be a single file as well as a folder.
         pattern = f"{escape_glob(str(self._data_dir))}/{{{name}.parquet}}"
-        reader = self._spark.readStream.schema(schema)
+        # By default Spark passes over a file that is dated a week before the newest it has read.
+        reader = self._spark.readStream.schema(schema).option("maxFileAge", "36500d")
         return reader.option("maxFilesPerTrigger", self._pace.files_per_batch).parquet(pattern)
 
     def _run(self, writers: dict[str, DataStreamWriter]) -> None:

@@ -112,6 +112,8 @@ def test_old_and_new_readers_find_a_journals_newest_entry(spark, tmp_path):
     for number in range(20):
         writer.record({"number": number})
         assert reader.latest() == Journal(spark, tmp_path).latest() == {"number": number}
+    min(tmp_path.glob("0*.json")).unlink()
+    assert Journal(spark, tmp_path).latest() == {"number": 19}
 
 
 def test_a_cluster_must_name_its_shared_folder():

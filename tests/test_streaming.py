@@ -1,6 +1,8 @@
 """The streaming jobs end in the batch result, however rows are batched and wherever they stop."""
 
+import os
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -62,6 +64,23 @@ def test_a_day_delivered_again_replaces_its_rows(spark, tmp_path, warehouse):
     assert_rows(quarantined.select("delivery_id", "faults"), [(1, [("tin", "missing", None)])])
 
 
+def test_rows_that_arrive_before_their_log_entry_are_not_lost(spark, warehouse, inputs):
+    data_dir = inputs(smb_feed=[entry("early", "2020-01-01", "2020-12-31", delivery_id=1)])
+    assert_rows(streaming.stream_delivery_ingest(spark, data_dir, warehouse.root), [])
+    write_inputs(data_dir, {"deliveries": [delivery(1, "2025-01-05", "2025-02-01")]})
+    history = streaming.stream_delivery_ingest(spark, data_dir, warehouse.root)
+    assert_rows(history.selectExpr("tin", "day(input_data_date)"), [("early", 5)])
+
+
+def test_a_late_file_is_read_however_old_its_date(spark, warehouse, inputs):
+    data_dir = inputs(revexp=[finance("a", 2020, 1)])
+    streaming.stream_finance_fact(spark, data_dir, warehouse.root)
+    write_inputs(data_dir, {"revexp": [finance("a", 2021, 1)]})
+    os.utime(max(Path(data_dir, "revexp.parquet").iterdir()), (1, 1))
+    fact = streaming.stream_finance_fact(spark, data_dir, warehouse.root)
+    assert_rows(fact.select("year"), [(2020,), (2021,)])
+
+
 def test_late_rows_bridge_and_cancel_published_periods(spark, tmp_path, warehouse):
     def arrive(*months: tuple[int, int]):
         rows = [entry("a", f"2020-{first}-1", f"2020-{last}-28") for first, last in months]
