@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 SEPARATOR = ";"
 QUOTE = '"'
 
-# The next field and its separator: quoted with inner quotes doubled, or not starting with a quote.
-_NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^;]*+);'
+# The next field and its separator. A quoted field with its inner quotes doubled reads as a run of
+# quoted pieces; any other field does not start with a quote.
+_NEXT_FIELD = r'\G((?:"[^"]*")++|(?!")[^;]*);'
 
 
 def split_fields(record: Column) -> Column:

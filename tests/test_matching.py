@@ -1,12 +1,16 @@
 """Matching of records, places and spellings. All numbers, names and addresses are made up."""
 
+import random
 import unicodedata
+from collections import Counter
+from itertools import permutations
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from firmledger import matching
 from firmledger.matching.addresses import fill_locations
+from firmledger.matching.resolution import MATCH_WEIGHT, WEIGHTS
 from firmledger.sources.extracts import read_valid
 from firmledger.sources.schemas import REGISTER
 from tests.awkward import PLACEHOLDER
@@ -18,6 +22,50 @@ HIDDEN = ["area", "settlement", "settlement_type", "oktmo", "lat", "lon"]
 SOURCES = ["area_source", "settlement_source", "coordinates_source"]
 
 
+def are_near(first: str, second: str) -> bool:
+    """Whether leaving out at most one character of each makes two texts equal."""
+    shortened = [{text[:at] + text[at + 1 :] for at in range(20)} for text in (first, second)]
+    return not shortened[0].isdisjoint(shortened[1])
+
+
+def weight_of_agreement(earlier: dict, later: dict) -> int:
+    numbers = [row["tin"].lstrip("0") for row in (earlier, later)]
+    adjoin = int(earlier["end_date"][:4]) + 1 == int(later["start_date"][:4])
+    agreement = {
+        "digits": all(numbers) and numbers[0] == numbers[1],
+        "near_digits": all(numbers) and numbers[0] != numbers[1] and are_near(*numbers),
+        "registration": earlier["reg_number"] and earlier["reg_number"] == later["reg_number"],
+        "name": earlier["org_name"].upper() == later["org_name"].upper() != "-",
+        "building": earlier["address_raw"].split(",")[0] == later["address_raw"].split(",")[0],
+        "handover": adjoin and earlier["region"] == later["region"],
+    }
+    return sum(weight for evidence, weight in WEIGHTS.items() if agreement[evidence])
+
+
+def test_masters_are_those_that_weighing_all_pairs_gives(spark, inputs):
+    rng = random.Random(9)
+    tins = {"0" * rng.randrange(2) + str(rng.randrange(100, 400)) for _ in range(250)}
+    register = []
+    for office, tin in enumerate([*sorted(tins), *[PLACEHOLDER] * 100]):
+        year = rng.randrange(2010, 2020)
+        evidence = {
+            "reg_number": rng.choice([None, str(rng.randrange(1, 90))]),
+            "org_name": rng.choice(["-", "Mill {}", "MILL {}"]).format(rng.randrange(90)),
+            "address_raw": f"Hall {rng.randrange(6)}, оф. {office}",
+            "region": rng.choice(["North", "South"]),
+        }
+        register.append(entry(tin, f"{year}-01-20", f"{year + 1}-12-10", **evidence))
+    groups = {row["address_raw"]: frozenset([row["address_raw"]]) for row in register}
+    for earlier, later in permutations(register, 2):
+        if weight_of_agreement(earlier, later) >= MATCH_WEIGHT:
+            joined = groups[earlier["address_raw"]] | groups[later["address_raw"]]
+            groups |= dict.fromkeys(joined, joined)
+    resolved = matching.org_entity_resolution(spark, inputs(smb=register))
+    masters = resolved.groupBy("master_sk").agg(F.collect_set("address_raw")).collect()
+    assert {frozenset(offices) for _, offices in masters} == set(groups.values())
+    assert len(masters) < len(register) - 50
+
+
 def test_numbers_are_resolved_only_on_enough_evidence(spark, inputs):
     def firm(tin, period, name, registration=None, address=None) -> dict:
         address = address or f"Street {tin}"
@@ -120,3 +168,15 @@ def test_rare_spellings_are_mapped_to_the_usual_one(spark, inputs):
     ]
     register = [entry("1", *LATE, region=name) for name, rows, *_ in expected for _ in range(rows)]
     assert_rows(matching.region_spellings(spark, inputs(smb=register)), expected)
+
+
+def test_typos_are_those_that_comparing_all_names_finds(spark, inputs):
+    rng = random.Random(10)
+    names = ["".join(rng.choices("ABC", k=rng.randrange(1, 7))) for _ in range(400)]
+    uses, expected = Counter(names), []
+    for name in uses:
+        most, rival = max((uses[other], other) for other in uses if are_near(name, other))
+        verdict = (rival, "typo") if most > 3 * uses[name] else (name, "none")
+        expected.append((name, uses[name], *verdict))
+    data_dir = inputs(smb=[entry("1", *LATE, region=name) for name in names])
+    assert_rows(matching.region_spellings(spark, data_dir, rarer_by=3), expected)

@@ -38,7 +38,7 @@ def built(spark, sound_dir, tmp_path_factory):
 
 
 def violations(report):
-    return report.where("violations > 0").select("table_name", "check_name")
+    return report.where("violations > 0").drop("checked")
 
 
 def test_layers_built_apart_store_what_the_definitions_say(built, sound_dir):
@@ -93,7 +93,8 @@ def test_a_table_with_a_broken_key_is_withheld_and_reported(spark, warehouse, in
     report = plans.warehouse_full_refresh(spark, data_dir, warehouse.root)
     assert_rows(report.where("duplicate_keys > 0"), [("dim_regions", "dds", 2, 1)])
     assert not warehouse.table("dds", "dim_regions").exists()
-    assert_rows(violations(check_integrity(warehouse)), [("dim_org_geo", "geo_sk_in_dim_regions")])
+    dangling = ("dim_org_geo", "geo_sk_in_dim_regions", 1)
+    assert_rows(violations(check_integrity(warehouse)), [dangling])
     with pytest.raises(BrokenKeyError, match="dim_regions"):
         Refresh(warehouse, DEFAULT_RUN_DATE, strict=True).run_layer("dds")
     with pytest.raises(NotBuiltError):
@@ -117,10 +118,13 @@ def test_tables_that_disagree_are_found(spark, built, tmp_path):
     for place, table in warehouse.tables().items():
         if place in damage:
             table.replace(damage[place](table.read()))
+    intact = {place: built.table(*place.split("/")).read().collect() for place in damage}
+    shortened = {row.org_sk for row in intact["dds/dim_org_base"] if row.org_short_name is None}
+    altered = [row for row in intact["dm/yearly_smb_metrics"] if row.revenue_sum == 100]
     expected = [
-        ("dim_org_cat", "no_overlaps"),
-        ("dim_org_base", "no_missing_months"),
-        ("fct_org_finance", "org_sk_in_dim_organizations"),
-        ("yearly_smb_metrics", "totals_of_org_year_profile"),
+        ("dim_org_cat", "no_overlaps", 1),
+        ("dim_org_base", "no_missing_months", len(shortened)),
+        ("fct_org_finance", "org_sk_in_dim_organizations", len(intact["dds/fct_org_finance"])),
+        ("yearly_smb_metrics", "totals_of_org_year_profile", len(altered)),
     ]
     assert_rows(violations(check_integrity(warehouse)), expected)
