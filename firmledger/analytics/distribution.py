@@ -64,7 +64,10 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peer_revenue_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each revenue exactly among all of the same size category and year."""
+    """Rank each revenue exactly among all of the same size category and year.
+
+    ``lower_peers`` earn strictly less, so equal revenues get the same percentile and decile.
+    """
     rows = _reporting(spark, data_dir).select("tin", "year", "category", "revenue")
     peers, lower = F.col("group_size"), F.col("lower_count")
     return with_lower_count(rows, ["year", "category"], "revenue", "tin").select(

@@ -49,7 +49,10 @@ def _days_after(day_numbers: str) -> Column:
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which organizations are new, gone or changed since the delivery day before."""
+    """Tell which organizations are new, gone or changed since the delivery day before.
+
+    Snapshots are compared as sets of rows, so a corrected row is one removed and one added.
+    """
     snapshots, days = _snapshots(spark, data_dir, REGISTER)
     rows = _days_present(snapshots, days, ["tin", fingerprint(REGISTER.columns)])
     day_no = F.col("day_no")
@@ -123,7 +126,10 @@ def finance_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_register_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find entries that earlier, non-empty snapshots should have held, and how late they came."""
+    """Find entries that earlier, non-empty snapshots should have held, and how late they came.
+
+    An entry is due on every delivery day from its start. Reports of the days it missed lack it.
+    """
     snapshots, _ = _snapshots(spark, data_dir, REGISTER)
     filled_days = snapshots.select(DAY).distinct().agg(F.collect_list(DAY)).scalar()
     start, first_seen = F.col("start_date"), F.col("first_seen")

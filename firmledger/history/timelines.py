@@ -118,7 +118,10 @@ def registry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attribute_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log each attribute that differs from the organization's previous period, across gaps too."""
+    """Log each attribute that differs from the organization's previous period, across gaps too.
+
+    Unlike in the histories, null equals null here: a value that stays missing is no change.
+    """
     order = in_order(ORGANIZATION)
     periods = read_periods(spark, data_dir, LOGGED_ATTRIBUTES).withColumn(
         "previous", F.lag(F.struct(END, *LOGGED_ATTRIBUTES)).over(order)

@@ -146,5 +146,9 @@ def _median(column: str) -> Column:
 
 
 def location_from_address(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the valid register rows with missing district, town and coordinates filled in."""
+    """Give the valid register rows with missing district, town and coordinates filled in.
+
+    The values come from the free-text address and from other rows that name the same place. Three
+    ``_source`` columns tell what was given and what is an estimate.
+    """
     return fill_locations(read_valid(spark, data_dir, REGISTER))

@@ -211,6 +211,10 @@ def _resolution() -> Column:
 
 
 def org_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every register record, and every number in the figures, its master organization."""
+    """Give every register record, and every number in the figures, its master organization.
+
+    One business under several numbers is counted several times, and its figures miss its history.
+    Joining on this table brings them together under ``master_tin``.
+    """
     figures = stack(read_valid(spark, data_dir, source) for source in (FINANCE, HEADCOUNT))
     return resolve(read_valid(spark, data_dir, REGISTER), figures.select("tin"))

@@ -99,7 +99,10 @@ def _publish_history(history: History, warehouse: Warehouse, data_dir: str) -> D
 def dim_organizations(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Build the organization dimension: each taxpayer number with a valid row in any source."""
+    """Build the organization dimension: each taxpayer number with a valid row in any source.
+
+    Numbers whose periods or figures are all dropped stay in, so every ``org_sk`` can be looked up.
+    """
     rows = organizations(read_valid(spark, data_dir, source) for source in SOURCES)
     return Warehouse(spark, warehouse_dir).publish(ORGANIZATIONS, rows).rows
 
@@ -123,15 +126,24 @@ def dim_org_base(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 def dim_org_activity(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Build the history of each organization's main activity code."""
+    """Build the history of each organization's main activity code.
+
+    Adjoining trusted periods with the same code become one row, from ``start_dt`` up to ``end_dt``.
+    """
     return _publish_history(ACTIVITY_HISTORY, Warehouse(spark, warehouse_dir), data_dir)
 
 
 def dim_org_cat(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Build the history of each organization's size category."""
+    """Build the history of each organization's size category.
+
+    Adjoining trusted periods of one category become one row, from ``start_dt`` up to ``end_dt``.
+    """
     return _publish_history(CATEGORY_HISTORY, Warehouse(spark, warehouse_dir), data_dir)
 
 
 def dim_org_geo(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Build the history of each organization's location, keyed to the location dimension."""
+    """Build the history of each organization's location, keyed to the location dimension.
+
+    Adjoining trusted periods with the same ``geo_sk`` become one row.
+    """
     return _publish_history(LOCATION_HISTORY, Warehouse(spark, warehouse_dir), data_dir)

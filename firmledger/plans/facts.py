@@ -96,7 +96,10 @@ def _publish_fact(fact: Fact, warehouse: Warehouse, data_dir: str, strict: bool)
 def fct_org_finance(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Build the fact of yearly revenue and expenditure, leaving out years in conflict."""
+    """Build the fact of yearly revenue and expenditure, leaving out years in conflict.
+
+    Repeats count once. Where versions differ none is kept, so the mart never rests on a guess.
+    """
     return _publish_fact(FINANCE_FACT, Warehouse(spark, warehouse_dir), data_dir, strict)
 
 

@@ -87,7 +87,11 @@ def ods_smb(
     run_date: str = DEFAULT_RUN_DATE,
     strict: bool = False,
 ) -> DataFrame:
-    """Type the register extract, store it as the run date's snapshot and publish it."""
+    """Type the register extract, store it as the run date's snapshot and publish it.
+
+    Invalid rows go to the quarantine with their faults or, with ``strict``, stop the load before
+    anything is written.
+    """
     return _load_extract(REGISTER, Warehouse(spark, warehouse_dir), data_dir, run_date, strict)
 
 
@@ -98,7 +102,10 @@ def ods_revexp(
     run_date: str = DEFAULT_RUN_DATE,
     strict: bool = False,
 ) -> DataFrame:
-    """Type the finance extract, store it as the run date's snapshot and publish it."""
+    """Type the finance extract, store it as the run date's snapshot and publish it.
+
+    Repeats and conflicts stay; the facts judge them. Invalid rows are handled as in ``ods_smb``.
+    """
     return _load_extract(FINANCE, Warehouse(spark, warehouse_dir), data_dir, run_date, strict)
 
 
@@ -109,5 +116,8 @@ def ods_empl(
     run_date: str = DEFAULT_RUN_DATE,
     strict: bool = False,
 ) -> DataFrame:
-    """Type the head-count extract, store it as the run date's snapshot and publish it."""
+    """Type the head-count extract, store it as the run date's snapshot and publish it.
+
+    A missing count is valid, a malformed one is not. Invalid rows are handled as in ``ods_smb``.
+    """
     return _load_extract(HEADCOUNT, Warehouse(spark, warehouse_dir), data_dir, run_date, strict)

@@ -56,7 +56,11 @@ def read_periods(spark: SparkSession, data_dir: str, attributes: Sequence[str])
 
 
 def clean_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the register's month periods without repeats, empty ranges or overlaps."""
+    """List the register's month periods without repeats, empty ranges or overlaps.
+
+    Every history is built on these. Entries that share a month are all dropped, since nothing tells
+    which of them is right.
+    """
     return read_periods(spark, data_dir, ATTRIBUTES)
 
 

@@ -103,11 +103,13 @@ class Refresh:
         steps = {"ods": self._type, "dds": self._model, "cdm": self._profile, "dm": self._total}
         reports = steps[layer]()
         withheld = [report.table_name for report in reports if not report.published]
-        if withheld and self._strict:
-            raise BrokenKeyError(f"null or repeated keys in {', '.join(withheld)}")
+        is_refused = bool(withheld) and self._strict
         if not withheld and len(finished) == LAYERS.index(layer):
             finished[layer] = reports
-        self._progress.record(progress | {"ended": layer == LAYERS[-1]})
+        # A refused run is over: its sources need correcting, so it must not be resumed.
+        self._progress.record(progress | {"ended": is_refused or layer == LAYERS[-1]})
+        if is_refused:
+            raise BrokenKeyError(f"null or repeated keys in {', '.join(withheld)}")
         return reports
 
     def _sources(self) -> Mapping[Source, DataFrame]:
@@ -188,7 +190,11 @@ def yearly_smb_metrics(
     run_date: str = DEFAULT_RUN_DATE,
     strict: bool = False,
 ) -> DataFrame:
-    """Build the yearly mart from the extracts, storing every layer on the way."""
+    """Build the yearly mart from the extracts, storing every layer on the way.
+
+    The mart counts organizations and adds up their revenue, expenditure and head-count by year,
+    size category, region and activity class.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     return _run_to_mart(Refresh(warehouse, run_date, read_all_raw(spark, data_dir), strict))
 

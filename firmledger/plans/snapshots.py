@@ -52,7 +52,10 @@ def _updated_history(source: Source, warehouse: Warehouse, data_dir: str) -> Dat
 def snapshot_history_smb(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Keep each day's last sound register delivery in the dated history."""
+    """Keep each day's last sound register delivery in the dated history.
+
+    A delivery with an invalid row is refused whole, so a day never holds a part of an extract.
+    """
     return _updated_history(REGISTER, Warehouse(spark, warehouse_dir), data_dir)
 
 

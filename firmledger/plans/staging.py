@@ -65,7 +65,10 @@ def _stage(warehouse: Warehouse, rows: Mapping[Source, DataFrame]) -> dict[Sourc
 
 
 def stage_smb(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load the register's files into its staging table. Nothing is trimmed or typed."""
+    """Load the register's files into its staging table. Nothing is trimmed or typed.
+
+    Columns bind by each file's header. Lines that cannot be read go to the quarantine.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     return stage_lines(warehouse, read_lines(spark, data_dir), [REGISTER])[REGISTER]
 

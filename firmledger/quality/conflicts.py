@@ -18,7 +18,10 @@ from firmledger.sources.validation import valid_rows
 
 
 def geo_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find different places, current or delivered, whose parts spell the same location key."""
+    """Find different places, current or delivered, whose parts spell the same location key.
+
+    One such pair keeps the location dimension from being published; this tells which it is.
+    """
     raw = stack([read_raw(spark, data_dir, REGISTER), read_feed(spark, data_dir, REGISTER)])
     places = valid_rows(raw, REGISTER).groupBy(*LOCATION).agg(F.count("*").alias("row_count"))
     sharing = F.count("*").over(Window.partitionBy("geo_sk"))
@@ -48,7 +51,10 @@ def conflicting_years(typed: DataFrame, source: Source) -> DataFrame:
 
 
 def fact_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the organization years that the facts drop because their versions disagree."""
+    """List the organization years that the facts drop because their versions disagree.
+
+    ``lowest`` and ``highest`` revenue or head-count show which are worth a query to the supplier.
+    """
     return stack(
         conflicting_years(read_valid(spark, data_dir, source), source)
         for source in (FINANCE, HEADCOUNT)

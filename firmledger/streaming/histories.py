@@ -26,7 +26,11 @@ from firmledger.streaming.jobs import Pace, StreamJob, cached, fold_into, rewrit
 def stream_category_history(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the type 2 history of size categories current from a stream of register rows."""
+    """Keep the type 2 history of size categories current from a stream of register rows.
+
+    A late row can bridge two published periods or cancel those it overlaps, so each batch rewrites
+    the organizations that it touches.
+    """
     job = StreamJob(spark, "category_history", data_dir, warehouse_dir, pace)
     state, history = job.table("starts"), job.table("history")
     attributes = ["category"]

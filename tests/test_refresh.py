@@ -100,6 +100,9 @@ def test_a_table_with_a_broken_key_is_withheld_and_reported(spark, warehouse, in
     with pytest.raises(NotBuiltError):
         Refresh(warehouse, DEFAULT_RUN_DATE).run_layer("cdm")
 
+    plans.warehouse_full_refresh(spark, inputs(smb=register[:1]), warehouse.root, strict=True)
+    assert warehouse.table("dds", "dim_regions").read().count() == 1
+
 
 def test_a_refreshed_warehouse_fits_together(spark, sound_dir, built):
     report = quality.warehouse_integrity(spark, sound_dir, built.root).collect()
