@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from firmledger.functions.keys import org_key
 from firmledger.operators.ranking import with_lower_count, with_position
 from firmledger.plans.profile import read_profile
+from firmledger.runtime import materialize
 
 PERCENTAGES = (10, 25, 50, 75, 90, 99)
 # The rank of an estimated quantile is off by at most one part in this many.
@@ -47,18 +48,19 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     market = ["year", "main_okved_class"]
     revenue = F.col("revenue")
     earning = read_profile(spark, data_dir).where(revenue > 0).select(*market, "revenue", "tin")
-    below = F.col("position")
+    ranked = with_position(earning, market, ["revenue", "tin"])
+    totals = materialize(ranked.groupBy(*market).agg(F.sum(revenue).alias("total")))
+    share, below = revenue / F.col("total"), F.col("position")
     above = F.col("group_size") - 1 - below
-    total, pair_differences = F.sum(revenue), F.sum((below - above) * revenue)
     return (
-        with_position(earning, market, ["revenue", "tin"])
+        ranked.join(totals, market)
         .groupBy(*market)
         .agg(
             F.count("*").alias("organizations"),
-            total.alias("revenue_sum"),
-            (F.sum(revenue * revenue) / total / total).alias("hhi"),
-            (F.sum(F.when(above < 4, revenue)) / total).alias("top4_share"),
-            F.greatest(pair_differences / total / F.count("*"), F.lit(0.0)).alias("gini"),
+            F.max("total").alias("revenue_sum"),
+            F.sum(share * share).alias("hhi"),
+            F.sum(F.when(above < 4, share)).alias("top4_share"),
+            F.greatest(F.avg((below - above) * share), F.lit(0.0)).alias("gini"),
         )
     )
 
