@@ -70,10 +70,10 @@ class Folder:
         return name
 
     def discard_own(self, names: set[str]) -> None:
-        """Remove those of the subfolders that this object made; any other is left alone."""
-        for name in names & self._own_children:
-            self._fs.delete(self._child(name), True)
-        self._own_children -= names
+        """Remove subfolders that this object made, or parts of them; any other is left alone."""
+        for name in names:
+            if name.partition("/")[0] in self._own_children:
+                self._fs.delete(self._child(name), True)
 
 
 class Journal:

@@ -5,6 +5,7 @@ expressions tell a broken record apart and leave the binding of columns to each
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ QUOTE = '"'
 # The next field and its separator. A quoted field with its inner quotes doubled reads as a run of
 # quoted pieces; any other field does not start with a quote.
 _NEXT_FIELD = r'\G((?:"[^"]*")++|(?!")[^;]*);'
+_NULL_SPELLINGS = ["", *map("".join, product("nN", "uU", "lL", "lL"))]
 
 
 def split_fields(record: Column) -> Column:
@@ -36,8 +38,7 @@ def unquote(field: Column) -> Column:
 
 def blank_to_null(text: Column) -> Column:
     """Null for the ways in which files write it: nothing, or ``null`` in any letter case."""
-    size = F.octet_length(text)
-    return F.when((size > 0) & ((size != len("null")) | (F.lower(text) != "null")), text)
+    return F.when(~text.isin(_NULL_SPELLINGS), text)
 
 
 def header_names(header: Column) -> Column:

@@ -14,7 +14,13 @@ from firmledger.sources.deliveries import DAY
 from firmledger.sources.extracts import read_raw
 from firmledger.sources.schemas import FINANCE, HEADCOUNT, REGISTER, Source
 from firmledger.sources.tables import LOAD_TS, Table, stamped
-from firmledger.sources.validation import invalid_rows, require_valid, valid_rows
+from firmledger.sources.validation import (
+    REJECTED,
+    invalid_rows,
+    judged_rows,
+    rejected_texts,
+    require_valid,
+)
 
 DEFAULT_RUN_DATE = "2025-07-10"
 
@@ -60,12 +66,12 @@ def quarantine_rows(
 
 
 def _load(warehouse: Warehouse, raw: DataFrame, source: Source, day: dt.date) -> DataFrame:
-    typed = stamped(valid_rows(raw.select(*source.columns), source).withColumn(DAY, F.lit(day)))
     history = snapshot_history(warehouse, source)
-    snapshot, _ = run_together(
-        warehouse.spark,
-        [partial(history.write, typed), partial(quarantine_rows, warehouse, raw, source, day)],
-    )
+    # One pass over the extract: invalid rows get no day, and so land in a folder of their own.
+    judged = judged_rows(raw, source).withColumn(DAY, F.when(F.isnull(REJECTED), day))
+    draft = history.write(stamped(judged))
+    quarantine_rows(warehouse, rejected_texts(draft.rows.where(F.isnull(DAY)), source), source, day)
+    snapshot = history.narrow(draft, day, [*source.columns, DAY, LOAD_TS])
     # The rows are written once and published twice. In this order, the typed table never shows
     # rows that the history lacks.
     history.publish(snapshot, [day], history.note())

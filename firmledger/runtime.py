@@ -20,6 +20,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A join whose partitions are all measured to be smaller than this needs no sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A load writes valid and invalid rows to two folders, and so need not sort them apart.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # The JVM would not compile a longer method, so Spark had better not generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One refresh generates more classes than the default cache holds.

@@ -86,6 +86,13 @@ class Table:
             self._folder.discard_own({name})
         return Draft(self._read(self.path, folders, rows.schema), self.path, folders)
 
+    def narrow(self, draft: Draft, partition: object, columns: Sequence[str]) -> Draft:
+        """Cut a draft down to one partition and some columns. Its other partitions are removed."""
+        kept = [each for each in draft.folders if each.endswith(f"={partition}")]
+        self._folder.discard_own(set(draft.folders) - set(kept))
+        schema = draft.rows.select(*columns).schema
+        return Draft(self._read(self.path, kept, schema), self.path, kept)
+
     def publish(
         self, draft: Draft, partitions: Iterable | None = None, note: dict | None = None
     ) -> None:

@@ -12,6 +12,8 @@ from firmledger.functions.parsing import convert, is_well_formed
 from firmledger.operators.combine import stack
 from firmledger.sources.schemas import Field, Source
 
+REJECTED = "rejected"
+
 
 def _is_malformed(field: Field) -> Column:
     """Whether the column holds text that is not a value of its type. Null is not malformed."""
@@ -37,14 +39,26 @@ def is_valid(source: Source) -> Column:
     return reduce(operator.and_, map(_is_sound, source.checked_fields))
 
 
+def _conversions(source: Source) -> dict[str, Column]:
+    fields = [field for field in source.fields if not field.is_text]
+    return {field.name: convert(F.col(field.name), field.data_type) for field in fields}
+
+
 def valid_rows(raw: DataFrame, source: Source) -> DataFrame:
     """The valid rows, typed. Text, and columns that the source does not declare, are unchanged."""
-    typed = {
-        field.name: convert(F.col(field.name), field.data_type)
-        for field in source.fields
-        if not field.is_text
-    }
-    return raw.where(is_valid(source)).withColumns(typed)
+    return raw.where(is_valid(source)).withColumns(_conversions(source))
+
+
+def judged_rows(raw: DataFrame, source: Source) -> DataFrame:
+    """All rows, typed as far as they can be. An invalid one keeps its texts in ``rejected``."""
+    rejected = F.when(~is_valid(source), F.array(*source.columns))
+    return raw.select(*source.columns).withColumns(_conversions(source) | {REJECTED: rejected})
+
+
+def rejected_texts(judged: DataFrame, source: Source) -> DataFrame:
+    """The invalid ones among judged rows, as they were delivered."""
+    texts = [F.get(REJECTED, index).alias(name) for index, name in enumerate(source.columns)]
+    return judged.where(F.isnotnull(REJECTED)).select(*texts)
 
 
 def invalid_rows(raw: DataFrame, source: Source) -> DataFrame:

@@ -37,6 +37,14 @@ def test_invalid_rows_are_quarantined_whole_with_their_faults(spark, warehouse,
     quarantined = warehouse.table("quarantine", "empl").read().drop("load_ts")
     assert_rows(quarantined, [(None, "2020", "2.5", faults, day("2025-01-01"))])
     assert warehouse.table("ods", "empl").read().first().load_ts is not None
+    assert_rows(spark.read.parquet(warehouse.path("snps", "empl")).select("tin"), [("1",)])
+
+
+def test_an_extract_without_a_valid_row_empties_the_typed_table(spark, warehouse, inputs):
+    for year in (2020, "last"):
+        plans.ods_empl(spark, inputs(empl=[headcount("1", year, 5)]), warehouse.root)
+    assert_rows(warehouse.table("ods", "empl").read(), [])
+    assert_rows(warehouse.table("quarantine", "empl").read().select("year"), [("last",)])
 
 
 def test_a_load_replaces_the_typed_table_and_only_its_own_day(spark, warehouse, inputs, stopped_at):

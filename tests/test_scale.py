@@ -11,9 +11,10 @@ from firmledger.plans.facts import FINANCE_FACT, build_fact
 from firmledger.plans.periods import trusted_periods
 from firmledger.plans.profile import REPORTED, read_profile
 from firmledger.sources.deliveries import read_log, read_snapshots, standing_deliveries
-from firmledger.sources.extracts import read_valid
+from firmledger.sources.extracts import read_raw, read_valid
 from firmledger.sources.file_lines import judge_lines, loaded_rows, read_lines
 from firmledger.sources.schemas import FINANCE, REGISTER
+from firmledger.sources.validation import judged_rows
 from tests.awkward import PLACEHOLDER
 from tests.builders import entry, finance
 
@@ -71,10 +72,13 @@ def test_the_choice_of_deliveries_reaches_the_scan(spark, sample_dir, explain):
     assert re.search(r"PushedFilters: .*In\(delivery_id", plan)
 
 
-def test_the_code_for_wide_rows_is_short_enough_to_compile(spark, sample_dir, settings, explain):
+def test_the_code_for_wide_rows_can_be_compiled(spark, sample_dir, tmp_path, settings, explain):
     settings({"spark.sql.adaptive.enabled": "false"})
     staged = loaded_rows(judge_lines(read_lines(spark, sample_dir), [REGISTER]), REGISTER)
-    for rows in (staged, dimensions.marked_timeline(read_valid(spark, sample_dir, REGISTER))):
+    raw, folder = read_raw(spark, sample_dir, REGISTER), str(tmp_path / "smb")
+    write_folder(raw, folder)
+    timeline = dimensions.marked_timeline(read_valid(spark, sample_dir, REGISTER))
+    for rows in (staged, read_folder(spark, folder, REGISTER), judged_rows(raw, REGISTER), timeline):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(rows, "codegen"))
         assert max(map(int, sizes)) <= LONGEST_COMPILED_METHOD
 
