@@ -13,6 +13,7 @@ from firmledger.plans.profile import REPORTED, read_profile
 from firmledger.sources.deliveries import read_log, read_snapshots, standing_deliveries
 from firmledger.sources.extracts import read_raw, read_valid
 from firmledger.sources.file_lines import judge_lines, loaded_rows, read_lines
+from firmledger.sources.folders import read_folder, write_folder
 from firmledger.sources.schemas import FINANCE, REGISTER
 from firmledger.sources.validation import judged_rows
 from tests.awkward import PLACEHOLDER
@@ -77,8 +78,9 @@ def test_the_code_for_wide_rows_can_be_compiled(spark, sample_dir, tmp_path, set
     staged = loaded_rows(judge_lines(read_lines(spark, sample_dir), [REGISTER]), REGISTER)
     raw, folder = read_raw(spark, sample_dir, REGISTER), str(tmp_path / "smb")
     write_folder(raw, folder)
+    from_files = read_folder(spark, folder, REGISTER)
     timeline = dimensions.marked_timeline(read_valid(spark, sample_dir, REGISTER))
-    for rows in (staged, read_folder(spark, folder, REGISTER), judged_rows(raw, REGISTER), timeline):
+    for rows in (staged, from_files, judged_rows(raw, REGISTER), timeline):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(rows, "codegen"))
         assert max(map(int, sizes)) <= LONGEST_COMPILED_METHOD
 
