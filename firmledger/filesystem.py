@@ -26,6 +26,10 @@ class Folder:
         """The path that lies at ``relative`` from here, without any ``.`` or ``..`` in it."""
         return self._to_path(self._child(relative).toString()).toString()
 
+    def address(self, name: str) -> str:
+        """The path of a child with its file system's scheme, which means the same everywhere."""
+        return self._fs.makeQualified(self._child(name)).toUri().toString()
+
     def names(self, pattern: str) -> list[str]:
         """What matches a glob pattern, in order, as paths relative to this folder."""
         depth = pattern.count("/") + 1
@@ -50,11 +54,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file that readers see either whole or not at all."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that readers see either whole or not at all."""
         pending = self._child(f"_pending-{uuid.uuid4().hex}")
         stream = self._fs.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._fs.rename(pending, self._child(name)):

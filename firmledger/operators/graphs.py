@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmledger.operators.combine import per_key
-from firmledger.runtime import Passes
+from firmledger.runtime import Scratch
 
 # A second hop reuses the first one's look-up table, and often saves a whole pass.
 _HOPS_PER_PASS = 2
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pairs = edges.select(
         F.greatest(first, second).alias("node"), F.least(first, second).alias("root")
     )
-    passes = Passes(edges.sparkSession)
+    passes = Scratch(edges.sparkSession)
     while True:
         pairs = passes.advance(pairs.where(F.col("node") != F.col("root")).distinct())
         if _are_stars(pairs):
@@ -68,7 +68,7 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
 
     Each pass lets every unfinished pointer take over that of its target, which doubles its reach.
     """
-    passes = Passes(links.sparkSession)
+    passes = Scratch(links.sparkSession)
     pointers = passes.advance(links.toDF("node", "root").withColumn("steps", F.lit(1)))
     while True:
         targets = pointers.toDF("root", "onward_root", "onward_steps")

@@ -73,19 +73,42 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
-class Passes:
-    """``materialize`` for a loop in which each pass needs only the rows of the one before."""
+class Scratch:
+    """The intermediate tables of one job, each of which can be freed once nothing reads it.
+
+    As a context manager, it frees all that are left on the way out.
+    """
 
     def __init__(self, spark: SparkSession):
         self._folder = Folder(spark, scratch_folder(spark))
-        self._previous: set[str] = set()
+        self._tables: dict[str, DataFrame] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.free_all_but()
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` rows as a table of this job."""
+        name = self._folder.new_child("rows-")
+        written = self._tables[name] = _written(rows, f"{self._folder.path}/{name}")
+        return written
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove tables that ``keep`` returned."""
+        names = {name for name, kept in self._tables.items() if kept in tables}
+        self._folder.discard_own(names)
+        self._tables = {name: kept for name, kept in self._tables.items() if name not in names}
+
+    def free_all_but(self, *needed: DataFrame) -> None:
+        """Remove all tables but those that the job's result still reads."""
+        self.free(*(kept for kept in self._tables.values() if kept not in needed))
 
     def advance(self, rows: DataFrame) -> DataFrame:
-        """Write the rows of the next pass, and then free those of the last."""
-        name = self._folder.new_child("pass-")
-        written = _written(rows, f"{self._folder.path}/{name}")
-        self._folder.discard_own(self._previous)
-        self._previous = {name}
+        """Keep rows that supersede all earlier tables, as the next pass of a loop does."""
+        written = self.keep(rows)
+        self.free_all_but(written)
         return written
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from firmledger.errors import NotBuiltError
 from firmledger.filesystem import Journal
 from firmledger.plans.warehouse import TableSpec, Warehouse
-from firmledger.runtime import Passes, local_rows, materialize, shared_folder
+from firmledger.runtime import Scratch, local_rows, materialize, shared_folder
 from firmledger.sources import tables
 from tests.support import assert_rows
 
@@ -98,7 +98,7 @@ def test_lineage_is_cut_in_the_shared_folder(spark, rows):
 
 
 def test_a_loop_keeps_only_its_last_pass(spark, rows):
-    passes, counter = Passes(spark), rows((0, "a"))
+    passes, counter = Scratch(spark), rows((0, "a"))
     for _ in range(3):
         counter = passes.advance(counter.withColumn("key", counter.key + 1))
     assert_rows(counter, [(3, "a")])
