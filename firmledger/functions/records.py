@@ -16,6 +16,8 @@ QUOTE = '"'
 # The next field and its separator. A quoted field with its inner quotes doubled reads as a run of
 # quoted pieces; any other field does not start with a quote.
 _NEXT_FIELD = r'\G((?:"[^"]*")++|(?!")[^;]*);'
+_WHOLE_FIELDS = r'\A(?:(?:(?:"[^"]*+")++|(?!")[^;]*+);)*+'
+_OPEN_FIELD = r'(?:"[^"]*+")*+"[^"]*+'
 _NULL_SPELLINGS = ["", *map("".join, product("nN", "uU", "lL", "lL"))]
 
 
@@ -30,6 +32,15 @@ def is_fully_split(record: Column, fields: Column) -> Column:
     return F.array_join(fields, SEPARATOR) == record
 
 
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether the start of a record stops within a quoted field; null if its quoting is broken."""
+    return (
+        F.when(~text.contains(QUOTE), False)
+        .when(F.concat(text, F.lit(SEPARATOR)).rlike(rf"{_WHOLE_FIELDS}\z"), False)
+        .when(text.rlike(rf"{_WHOLE_FIELDS}{_OPEN_FIELD}\z"), True)
+    )
+
+
 def unquote(field: Column) -> Column:
     """The text that a field stands for."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit(QUOTE * 2), F.lit(QUOTE))

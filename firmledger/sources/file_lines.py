@@ -12,7 +12,7 @@ from firmledger.sources.schemas import Source
 
 LINES_SCHEMA = "file_id bigint, line_no bigint, source_name string, raw_line string"
 _FILE = ["file_id", "source_name"]
-_HEADER_LINE = 1
+HEADER_LINE = 1
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def judge_lines(lines: DataFrame, sources: Sequence[Source]) -> DataFrame:
     record = F.col("raw_line")
     reason = (
         F.when(F.isnull("positions"), "bad_header")
-        .when(F.col("line_no") == _HEADER_LINE, None)
+        .when(F.col("line_no") == HEADER_LINE, None)
         .when(~records.is_fully_split(record, F.col("fields")), "bad_quoting")
         .when(F.size("fields") != F.col("field_count"), "field_count")
     )
@@ -51,7 +51,7 @@ def _layouts(lines: DataFrame, sources: Sequence[Source]) -> DataFrame:
         )
         for source in sources
     ]
-    headers = lines.where(F.col("line_no") == _HEADER_LINE)
+    headers = lines.where(F.col("line_no") == HEADER_LINE)
     return headers.withColumn("names", records.header_names(F.col("raw_line"))).select(
         *_FILE, F.size("names").alias("field_count"), F.coalesce(*positions).alias("positions")
     )
@@ -59,7 +59,7 @@ def _layouts(lines: DataFrame, sources: Sequence[Source]) -> DataFrame:
 
 def loaded_rows(judged: DataFrame, source: Source) -> DataFrame:
     """The sound data lines of a source as all-text rows, with ``file_id`` and ``line_no``."""
-    is_data = (F.col("source_name") == source.name) & (F.col("line_no") != _HEADER_LINE)
+    is_data = (F.col("source_name") == source.name) & (F.col("line_no") != HEADER_LINE)
     # A loop over an array: spelt out per column, the generated method is too long for the JIT.
     declared = F.transform("positions", lambda position: F.element_at("fields", position))
     values = F.transform(F.transform(declared, records.unquote), records.blank_to_null)

@@ -1,12 +1,17 @@
-"""Folders of semicolon-delimited UTF-8 files, read and written without altering a value."""
+"""Folders of semicolon-delimited UTF-8 files, read and written without altering a value.
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+Spark's own reader gives a whole file to one task if values may hold line breaks. Here files are cut
+into blocks like any text. A task cannot know whether its block starts inside quotes, so it follows
+both cases; one row per block then settles which of them is true.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from firmledger.errors import BadHeaderError
 from firmledger.functions import records
-from firmledger.operators.combine import stack
-from firmledger.runtime import local_rows, materialize
+from firmledger.runtime import Scratch
+from firmledger.sources.file_lines import HEADER_LINE, judge_lines, loaded_rows
 from firmledger.sources.schemas import Source
 
 # Spark's defaults would escape with a backslash and trim the values that it writes.
@@ -19,88 +24,129 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_FILE_PATH = "_metadata.file_path"
-# Files that agree in these are read by one scan.
-_LAYOUT = ("names", "line_ending", "in_blocks")
-
+_BLOCK = ["file_id", "block"]
+# What depends on how a line or a block starts is an array with an entry for each of these states.
+_OUTSIDE, _INSIDE = _STATES = 0, 1
 
-def write_folder(rows: DataFrame, path: str, rows_per_file: int = 250_000) -> None:
-    """Export rows to a new folder, with null as an empty field.
 
-    A file whose values hold line breaks is read by a single task, hence the limit per file.
-    """
-    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file)
-    writer.csv(path, lineSep="\n", nullValue="", emptyValue="")
+def write_folder(rows: DataFrame, path: str) -> None:
+    """Export rows to a new folder, with null as an empty field."""
+    rows.write.options(**_DIALECT).csv(path, lineSep="\n", nullValue="", emptyValue="")
 
 
-def read_folder(spark: SparkSession, path: str, source: Source) -> DataFrame:
+def read_folder(
+    spark: SparkSession, path: str, source: Source, scratch: Scratch | None = None
+) -> DataFrame:
     """A source's files as all-text rows. Columns bind by name, and extra ones are ignored.
 
     Raises ``BadHeaderError`` if a header does not name each declared column exactly once. A
-    record with too few or too many fields fails the job that reads it.
+    record with broken quoting or with too few or too many fields fails the job that reads it. An
+    empty line is no record. The rows can be read as long as ``scratch`` is not freed.
     """
-    files = materialize(_inspect_files(spark, path, source))
-    tallies = F.count("*").alias("files"), F.min("file").alias("example")
-    layouts = files.groupBy(*_LAYOUT).agg(*tallies).collect()
-    for layout in layouts:
-        if layout.names is None:
-            raise BadHeaderError(
-                f"{layout.files} file(s) of {source.name} do not name each of {source.columns} "
-                f"exactly once, such as {layout.example}"
-            )
-    if not layouts:
-        return local_rows(spark, [], source.raw_schema)
-
-    def has_layout(layout: Row) -> Column:
-        """Picks a layout's files from Spark's own listing, so that the others are not opened."""
-        if len(layouts) == 1:
-            return F.lit(True)
-        is_alike = F.struct(*_LAYOUT) == F.struct(*(F.lit(layout[part]) for part in _LAYOUT))
-        return F.col(_FILE_PATH).isin([row.file for row in files.where(is_alike).collect()])
-
-    values = [records.blank_to_null(F.col(name)).alias(name) for name in source.columns]
-    return stack(
-        _read_layout(spark, path, source, layout).where(has_layout(layout)).select(*values)
-        for layout in layouts
+    lines = _read_records(spark, path, scratch or Scratch(spark))
+    judged = judge_lines(lines.withColumn("source_name", F.lit(source.name)), [source])
+    refused = judged.where((F.col("line_no") == HEADER_LINE) & F.isnull("positions"))
+    count, example = refused.agg(F.count("*"), F.min("file_id")).first()
+    if count:
+        raise BadHeaderError(
+            f"{count} file(s) of {source.name} do not name each of {source.columns} "
+            f"exactly once, such as {example}"
+        )
+    failure = F.when(F.isnotnull("reason"), _malformed(F.col("reason")))
+    reason = F.when(F.col("raw_line") == "", "empty").otherwise(failure)
+    return loaded_rows(judged.withColumn("reason", reason), source).select(*source.columns)
+
+
+def _read_records(spark: SparkSession, path: str, scratch: Scratch) -> DataFrame:
+    """Each record as ``raw_line``, with its ``line_no`` and its file's path as ``file_id``."""
+    lines = scratch.keep(_read_lines(spark, path))
+    entry = F.col("entry")
+    placed = lines.join(scratch.keep(_settle_blocks(lines)), _BLOCK).withColumns(
+        {
+            "line_no": F.col("records_before") + F.col("record")[entry] + 1,
+            "before": F.col("before")[entry],
+            "after": F.col("after")[entry],
+        }
     )
-
-
-def _inspect_files(spark: SparkSession, path: str, source: Source) -> DataFrame:
-    """Per ``file``: the ``names`` in its header, if that is sound, and its ``line_ending``.
-
-    ``in_blocks`` marks a large file of which every line is a whole record. Many tasks can share it.
-    """
-    line = F.col("value")
-    is_large = F.col("_metadata.file_block_length") < F.col("_metadata.file_size")
-    stands_alone = is_large & records.is_fully_split(line, records.split_fields(line))
-    # Lines that cannot be a header fold into one per file while the first line is sought.
-    could_be_header = line.contains(source.columns[0]) & line.contains(source.columns[-1])
-    order = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
-    files = (
+    ends_in_return = F.col("has_returns") & (F.col("after") == _OUTSIDE)
+    text = F.when(ends_in_return, F.regexp_replace("value", r"\r\z", "")).otherwise(F.col("value"))
+    is_whole = (F.col("before") == _OUTSIDE) & (F.col("after") == _OUTSIDE)
+    # This fails before the lines are gathered, or one stray quote could gather a whole file.
+    is_runaway = F.col("ends")[F.col("before")].isNull() | (F.col("line_no") > F.col("records"))
+    part = F.when(is_runaway, _malformed(F.lit("bad_quoting"))).otherwise(text).alias("part")
+    parts = F.sort_array(F.collect_list(F.struct("block", "serial", part)))["part"]
+    joined = placed.where(~is_whole).groupBy("file_id", "line_no").agg(F.array_join(parts, "\n"))
+    return placed.where(is_whole).select("file_id", "line_no", text.alias("raw_line")).union(joined)
+
+
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with its state ``before`` and ``after``, and its ``record`` within the block."""
+    line, order = F.rtrim("value", F.lit("\r")), Window.partitionBy(*_BLOCK).orderBy("serial")
+    ends = map(records.ends_inside_quotes, (line, F.concat(F.lit(records.QUOTE), line)))
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    return (
         spark.read.text(path, lineSep="\n")
-        .withColumn("order", order)
-        .groupBy(F.col(_FILE_PATH).alias("file"), F.when(could_be_header, line).alias("header"))
-        .agg(F.min("order").alias("order"), F.every(stands_alone).alias("in_blocks"))
-        .groupBy("file")
-        .agg(F.min_by("header", "order").alias("header"), F.every("in_blocks").alias("in_blocks"))
-        .withColumn("names", records.header_names(F.rtrim("header", F.lit("\r"))))
-    )
-    is_sound = records.column_positions(F.col("names"), source.columns).isNotNull()
-    return files.select(
-        "file",
-        F.when(is_sound, F.col("names")).alias("names"),
-        F.when(F.col("header").endswith("\r"), "\r\n").otherwise("\n").alias("line_ending"),
-        "in_blocks",
+        .select(
+            F.col("_metadata.file_path").alias("file_id"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("serial"),
+            "value",
+            F.array(*ends).cast("array<int>").alias("ends"),
+        )
+        .withColumn("flips", _flips(order))
+        .withColumn("after", F.array(*(_state_after(order, state) for state in _STATES)))
+        .withColumn("before", F.coalesce(F.lag("after").over(order), F.lit(list(_STATES))))
+        .withColumn("record", F.array(*(_records_ended(state).over(earlier) for state in _STATES)))
     )
 
 
-def _read_layout(spark: SparkSession, path: str, source: Source, layout: Row) -> DataFrame:
-    columns = [
-        name if name in source.columns else f"ignored_{position}"
-        for position, name in enumerate(layout.names)
-    ]
+def _settle_blocks(lines: DataFrame) -> DataFrame:
+    """Each block's true ``entry`` state and ``records_before`` it, with facts about its file."""
+    file = Window.partitionBy("file_id")
+    order, ended = file.orderBy("block"), F.col("ended")[F.col("entry")]
     return (
-        spark.read.schema(", ".join(f"{column} string" for column in columns))
-        .options(**_DIALECT)
-        .csv(path, multiLine=not layout.in_blocks, lineSep=layout.line_ending, mode="FAILFAST")
+        lines.groupBy(*_BLOCK)
+        .agg(
+            F.array(*(F.max_by(F.col("after")[n], "serial") for n in _STATES)).alias("ends"),
+            F.array(*map(_records_ended, _STATES)).alias("ended"),
+            F.min_by(F.col("value").endswith("\r"), "serial").alias("has_returns"),
+        )
+        .withColumn("flips", _flips(order))
+        .withColumn("exit", _state_after(order, _OUTSIDE))
+        .withColumn("entry", F.lag("exit", default=_OUTSIDE).over(order))
+        .select(
+            *_BLOCK,
+            "entry",
+            (F.sum(ended).over(order) - ended).alias("records_before"),
+            F.sum(ended).over(file).alias("records"),
+            F.first("has_returns").over(order).alias("has_returns"),
+        )
     )
+
+
+def _outcomes() -> list[Column]:
+    """The state in which a row ``ends``, by that in which it starts. A broken line changes none."""
+    return [F.coalesce(F.col("ends")[state], F.lit(state)) for state in _STATES]
+
+
+def _flips(order: WindowSpec) -> Column:
+    """How many rows so far turn either state into the other."""
+    from_outside, from_inside = _outcomes()
+    return F.count_if(from_outside > from_inside).over(order)
+
+
+def _state_after(order: WindowSpec, first_state: int) -> Column:
+    """The state that the last row with only one outcome left, flipped as often as it was since."""
+    from_outside, from_inside = _outcomes()
+    reset = F.when(from_outside == from_inside, from_outside + F.col("flips"))
+    origin = F.coalesce(F.last(reset, ignorenulls=True).over(order), F.lit(first_state))
+    return ((origin + F.col("flips")) % 2).cast("int")
+
+
+def _records_ended(entry: int) -> Column:
+    return F.count_if(F.col("after")[entry] == _OUTSIDE)
+
+
+def _malformed(reason: Column) -> Column:
+    message = "MALFORMED_RECORD: %s in record %d of %s"
+    return F.raise_error(F.format_string(message, reason, "line_no", "file_id"))

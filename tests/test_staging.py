@@ -1,5 +1,6 @@
 """Loading delimited files. The broken files and odd values are made up for the tests."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -32,20 +33,39 @@ def lines(file_id: int, source_name: str, *texts: str) -> list[dict]:
 def test_values_survive_a_round_trip_through_files(spark, tmp_path):
     texts = [*TEXTS, None, "007", "\t", '""', '\\"', "\n", "\r", "\ufeff", "й" * 70_000, HEADER]
     rows = [(first, "x", last) for first in texts for last in texts] + [(None, None, None)]
-    write_folder(local_rows(spark, rows, HEADCOUNT.raw_schema), str(tmp_path / "empl"), 20)
+    write_folder(local_rows(spark, rows, HEADCOUNT.raw_schema), str(tmp_path / "empl"))
     expected = [[None if value in ("", "NuLl") else value for value in row] for row in rows]
     assert_rows(read_folder(spark, str(tmp_path / "empl"), HEADCOUNT), expected)
 
 
-def test_a_large_file_is_shared_among_tasks_unless_a_value_spans_lines(spark, tmp_path, settings):
-    settings({"spark.sql.files.maxPartitionBytes": "4k"})
-    records = "".join(f'{number};" a;""b""\r";\\\n' for number in range(2000))
-    expected = [(str(number), ' a;"b"\r', "\\") for number in range(2000)]
-    folder = write_files(tmp_path, f"{HEADER}\n{records}", f'{HEADER}\n{records}"x\ny";;\n')
-    rows = read_folder(spark, folder, HEADCOUNT)
-    assert_rows(rows, [*expected, *expected, ("x\ny", None, None)])
-    sizes = sorted(Counter(rows.select(F.spark_partition_id()).collect()).values())
-    assert sizes[-1] == 2001 and sizes[-2] < 300
+@pytest.mark.parametrize("split, ending", [("4k", "\n"), ("4k", "\r\n"), ("128m", "\n")])
+def test_a_file_with_line_breaks_is_shared_among_tasks(spark, tmp_path, settings, split, ending):
+    settings({"spark.sql.files.maxPartitionBytes": split})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    # As written and as read. Some look like whole records, or like the end of a quoted value.
+    fields = {'" a;""b""\r"': ' a;"b"\r', '"x\n1;2;3\r\n\n"': "x\n1;2;3\r\n\n", '5"': '5"', "\\": "\\"}
+    fields |= {'"\n"': "\n", '";\n;"': ";\n;", '"""\n"""': '"\n"'}
+    rng = random.Random(1)
+    written = [rng.choices(list(fields), k=3) for _ in range(2000)]
+    many_blocks = "1;2;3\n" * 3000
+    fields[f'"{many_blocks}"'] = many_blocks
+    written[700][1] = f'"{many_blocks}"'
+    folder = write_files(tmp_path, ending.join([HEADER, "", *map(";".join, written), ""]))
+    rows = read_folder(spark, folder, HEADCOUNT).withColumn("task", F.spark_partition_id()).collect()
+    assert_rows([row[:3] for row in rows], [map(fields.get, record) for record in written])
+    assert max(Counter(row.task for row in rows).values()) < 500
+
+
+@pytest.mark.parametrize("split", ["4k", "128m"])
+@pytest.mark.parametrize(
+    "record, reason", [("   ", "field_count"), ('"a"b;;', "bad_quoting"), ('1;2;"3', "bad_quoting")]
+)
+def test_a_faulty_record_is_refused_at_any_split(spark, tmp_path, settings, split, record, reason):
+    settings({"spark.sql.files.maxPartitionBytes": split})
+    sound = "1;2020;5\n" * 1000
+    folder = write_files(tmp_path, f"{HEADER}\n{sound}{record}\n{sound}")
+    with pytest.raises(Exception, match=f"{reason} in record 1002 of .*0.csv"):
+        read_folder(spark, folder, HEADCOUNT).collect()
 
 
 def test_columns_bind_by_name_in_each_file(spark, tmp_path):
