@@ -45,6 +45,10 @@ class Folder:
         """Whether there is such a file or subfolder."""
         return self._fs.exists(self._child(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or subfolder."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """Content of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))

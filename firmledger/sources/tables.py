@@ -7,7 +7,8 @@ fails a check before that point has changed nothing for readers.
 """
 
 import posixpath
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Container, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,10 @@ from firmledger.operators.changes import CHANGE_NO, IS_DELETE, apply_changes
 LOAD_TS = "load_ts"
 
 RELEASES = "_releases"
+# Hidden from plain readers of the table's folder, who would take several releases for one.
+_WRITES = "_writes"
 _WRITE_PREFIX = "write=id-"
-# Readers apply at most this many merges; the next one first folds them into the table.
+# Readers apply at most this many folders of changes to a partition.
 _MAX_PENDING_MERGES = 10
 
 
@@ -35,7 +38,7 @@ def stamped(rows: DataFrame) -> DataFrame:
 class Draft:
     """Rows that are written, and can be checked, but are not yet part of a table.
 
-    ``folders`` lie in ``home``, the folder of the table that wrote them.
+    ``folders`` lie in ``home``, among the writes of the table that made them.
     """
 
     rows: DataFrame
@@ -49,8 +52,9 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.partition_by = partition_by
-        self._folder = Folder(spark, path)
-        self.path = self._folder.path
+        self.path = str(path).rstrip("/")
+        self._home = f"{self.path}/{_WRITES}"
+        self._folder = Folder(spark, self._home)
         self._releases = Journal(spark, f"{self.path}/{RELEASES}")
         self._retired: set[str] = set()
 
@@ -62,36 +66,37 @@ class Table:
         """What the writer recorded with the current release, such as the deliveries it holds."""
         return self._releases.latest().get("note", {})
 
-    def read(self) -> DataFrame:
-        """The rows of the current release."""
+    def partitions(self) -> set[str]:
+        """The values of the dividing column that have a folder, as text."""
+        return {folder.rpartition("=")[2] for folder in self._releases.latest().get("folders", [])}
+
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        """The rows of the current release. If partitions are named, no other is even listed."""
         release = self._releases.latest()
         if not release:
             raise NotBuiltError(f"{self.path} has not been published")
-        schema = StructType.fromJson(release["schema"])
-        rows = self._read(self._folder.resolve(release["home"]), release["folders"], schema)
-        if "merges" not in release:
-            return rows
-        marked = StructType(list(schema)).add(CHANGE_NO, "integer").add(IS_DELETE, "boolean")
-        return apply_changes(rows, self._read(self.path, release["merges"], marked), release["key"])
+        if partitions is not None:
+            release = _within(release, {f"{self.partition_by}={value}" for value in partitions})
+        return self._rows(release)
 
     def write(self, rows: DataFrame) -> Draft:
         """Write rows beside the table without changing it."""
         name = self._folder.new_child(_WRITE_PREFIX)
-        rows.write.parquet(f"{self.path}/{name}", partitionBy=self.partition_by)
+        rows.write.parquet(f"{self._home}/{name}", partitionBy=self.partition_by)
         folders = [name]
         if self.partition_by:
-            parts = Folder(self.spark, f"{self.path}/{name}").names(f"{self.partition_by}=*")
+            parts = Folder(self.spark, f"{self._home}/{name}").names(f"{self.partition_by}=*")
             folders = [f"{name}/{part}" for part in parts]
         if not folders:
             self._folder.discard_own({name})
-        return Draft(self._read(self.path, folders, rows.schema), self.path, folders)
+        return Draft(self._read(self._home, folders, rows.schema), self._home, folders)
 
     def narrow(self, draft: Draft, partition: object, columns: Sequence[str]) -> Draft:
         """Cut a draft down to one partition and some columns. Its other partitions are removed."""
         kept = [each for each in draft.folders if each.endswith(f"={partition}")]
         self._folder.discard_own(set(draft.folders) - set(kept))
         schema = draft.rows.select(*columns).schema
-        return Draft(self._read(self.path, kept, schema), self.path, kept)
+        return Draft(self._read(self._home, kept, schema), self._home, kept)
 
     def publish(
         self, draft: Draft, partitions: Iterable | None = None, note: dict | None = None
@@ -104,11 +109,11 @@ class Table:
         folders = list(draft.folders)
         if partitions is not None:
             replaced = tuple(f"/{self.partition_by}={value}" for value in partitions)
-            if draft.home != self.path or not all(each.endswith(replaced) for each in folders):
+            if draft.home != self._home or not all(each.endswith(replaced) for each in folders):
                 raise ValueError(f"the rows for {self.path} lie outside the partitions to replace")
             stored = self._releases.latest().get("folders", [])
             folders += [folder for folder in stored if not folder.endswith(replaced)]
-        home, schema = posixpath.relpath(draft.home, self.path), draft.rows.schema.jsonValue()
+        home, schema = posixpath.relpath(draft.home, self._home), draft.rows.schema.jsonValue()
         self._release({"home": home, "folders": folders, "schema": schema}, note)
 
     def replace(
@@ -119,33 +124,32 @@ class Table:
         self.publish(draft, partitions, note)
         return draft.rows
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows to a table that is only ever appended to, or create it."""
+    def append(self, rows: DataFrame, note: dict | None = None) -> None:
+        """Add rows to a table that is never merged into, or create it."""
         draft = self.write(rows)
         stored = self._releases.latest().get("folders", [])
-        self.publish(Draft(draft.rows, draft.home, stored + draft.folders))
+        self.publish(Draft(draft.rows, draft.home, stored + draft.folders), note=note)
 
     def merge(self, changes: DataFrame, key: Sequence[str], note: dict | None = None) -> DataFrame:
-        """Let ``changes`` replace all rows of their keys in an undivided table, or create it.
+        """Let ``changes`` replace all rows of their keys, or create the table.
 
         A change whose optional ``is_delete`` column is true removes its key's rows and adds none.
-        Only the changes are written, and are returned as written. Making the same merge twice
-        gives the same table, so a replayed batch does no harm.
+        In a divided table, the key must decide the partition. Only the changes are written, and
+        are returned as written. Making the same merge twice gives the same table, so a replayed
+        batch does no harm.
         """
         if IS_DELETE not in changes.columns:
             changes = changes.withColumn(IS_DELETE, F.lit(False))
         release = self._releases.latest()
-        if self.partition_by or release.get("key", list(key)) != list(key):
+        if release.get("key", list(key)) != list(key):
             raise ValueError(f"{self.path} cannot be merged by {tuple(key)}")
         if not release:
             return self.replace(changes.where(~F.col(IS_DELETE)).drop(IS_DELETE), note=note)
-        if len(release.get("merges", [])) >= _MAX_PENDING_MERGES:
-            self.replace(self.read(), note=release["note"])
-            release = self._releases.latest()
-        merges = release.get("merges", [])
+        release, number = self._tidied(release), release.get("merged", 0)
         columns = StructType.fromJson(release["schema"]).names
-        draft = self.write(changes.select(*columns, F.lit(len(merges)).alias(CHANGE_NO), IS_DELETE))
-        self._release(release | {"merges": merges + draft.folders, "key": list(key)}, note)
+        draft = self.write(changes.select(*columns, F.lit(number).alias(CHANGE_NO), IS_DELETE))
+        merges = release.get("merges", []) + draft.folders
+        self._release(release | {"merges": merges, "merged": number + 1, "key": list(key)}, note)
         return draft.rows.select(*columns)
 
     def written_folders(self) -> set[str]:
@@ -158,6 +162,43 @@ class Table:
         names = [f"{release['home']}/{name}" for name in _writes(release, "folders")]
         return set(map(self._folder.resolve, [*names, *_writes(release, "merges")]))
 
+    def _rows(self, release: dict) -> DataFrame:
+        schema = StructType.fromJson(release["schema"])
+        rows = self._read(self._folder.resolve(release["home"]), release["folders"], schema)
+        if not release.get("merges"):
+            return rows
+        return apply_changes(rows, self._changes(release), release["key"])
+
+    def _changes(self, release: dict) -> DataFrame:
+        schema = StructType.fromJson(release["schema"])
+        marked = schema.add(CHANGE_NO, "integer").add(IS_DELETE, "boolean")
+        return self._read(self._home, release["merges"], marked)
+
+    def _tidied(self, release: dict) -> dict:
+        """The same rows with fewer folders of changes, in the partitions that have too many.
+
+        A partition is written anew only once its changes weigh half as much as it does. Until then
+        they are just gathered in one folder, so small changes never cost a large rewrite.
+        """
+
+        def is_outgrown(part: str) -> bool:
+            own = _within(release, {part})
+            stored = sum(self._folder.size(f"{own['home']}/{folder}") for folder in own["folders"])
+            return 2 * sum(map(self._folder.size, own["merges"])) >= stored
+
+        pending = Counter(map(_part, release.get("merges", [])))
+        crowded = {part for part, count in pending.items() if count >= _MAX_PENDING_MERGES}
+        outgrown = set(filter(is_outgrown, crowded))
+        tidied = release | {"merges": _within(release, pending.keys() - crowded)["merges"]}
+        if crowded - outgrown:
+            changes = self._changes(_within(release, crowded - outgrown))
+            tidied["merges"] += self.write(changes).folders
+        if outgrown:
+            others = [folder for folder in release["folders"] if _part(folder) not in outgrown]
+            folded = self.write(self._rows(_within(release, outgrown)))
+            tidied |= {"home": ".", "folders": others + folded.folders}
+        return tidied
+
     def _release(self, release: dict, note: dict | None) -> None:
         previous = self._releases.latest()
         self._releases.record(release | {"note": note or {}})
@@ -173,5 +214,15 @@ class Table:
         return reader.parquet(*paths).select(*schema.names)
 
 
+def _part(folder: str) -> str:
+    """The partition of a folder, such as ``day=1``; empty in an undivided table."""
+    return folder.partition("/")[2]
+
+
+def _within(release: dict, parts: Container[str]) -> dict:
+    kinds = {kind: release.get(kind, []) for kind in ("folders", "merges")}
+    return release | {kind: [f for f in kinds[kind] if _part(f) in parts] for kind in kinds}
+
+
 def _writes(release: dict, *kinds: str) -> set[str]:
     return {folder.partition("/")[0] for kind in kinds for folder in release.get(kind, [])}

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from firmledger.errors import NotBuiltError
@@ -56,6 +56,28 @@ def test_merges_are_repeatable_and_get_folded_in(warehouse, rows, monkeypatch):
         table.merge(rows((1, "a")), ["part"])
 
 
+def test_small_merges_never_rewrite_a_large_partition(spark, warehouse, rows, monkeypatch):
+    monkeypatch.setattr(tables, "_MAX_PENDING_MERGES", 2)
+    table = warehouse.table("layer", "table", partition_by="part")
+    table.merge(spark.range(50_000).selectExpr("int(id) AS key", "'large' AS part"), ["key"])
+    large = set(table.read().inputFiles())
+    for key in range(6):
+        changes = rows((key, "large"), (-1 - key, "small"))
+        table.merge(changes.withColumn("is_delete", F.col("key") >= 0), ["key"])
+        for part in "large", "small":
+            assert len({Path(file).parent for file in table.read([part]).inputFiles()}) <= 3
+    assert large < set(table.read(["large"]).inputFiles())
+    assert table.read(["large"]).agg(F.min("key"), F.count("*")).first() == (6, 49_994)
+    assert_rows(table.read(["small"]), [(-1 - key, "small") for key in range(6)])
+
+
+def test_a_plain_reader_cannot_mix_the_releases_of_a_table(spark, warehouse, rows):
+    for key in range(2):
+        warehouse.table("layer", "table").replace(rows((key, "a")))
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(warehouse.path("layer", "table"))
+
+
 @pytest.mark.parametrize("broken", [[(2, "b"), (2, "c")], [(None, "b")]])
 def test_a_broken_key_leaves_the_published_rows_in_place(warehouse, rows, broken):
     spec = TableSpec("dm", "table", ("key",))
