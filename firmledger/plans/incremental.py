@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmledger.operators.changes import as_changes, compare
+from firmledger.operators.changes import IS_DELETE, as_changes, compare
 from firmledger.operators.constraints import require_key
 from firmledger.operators.versions import summarize
 from firmledger.plans.dimensions import CATEGORY_HISTORY, build_history
@@ -19,12 +19,18 @@ from firmledger.runtime import materialize, run_together
 from firmledger.sources.deliveries import (
     DAY,
     Delivery,
+    as_note,
+    delivered_rows,
+    from_note,
     read_log,
     read_snapshots,
     standing_deliveries,
+    superseding,
 )
+from firmledger.sources.extracts import read_feed
 from firmledger.sources.schemas import FINANCE, REGISTER, SOURCES
 from firmledger.sources.tables import Table, stamped
+from firmledger.sources.validation import valid_rows
 
 
 def merge_to(warehouse: Warehouse, spec: TableSpec, target: DataFrame) -> DataFrame:
@@ -108,18 +114,27 @@ def mart_incremental_refresh(
     )
 
 
-def upsert_finance(table: Table, snapshot: DataFrame, delivery: Delivery) -> None:
-    """Upsert one delivery's typed finance rows, whatever the order in which deliveries come.
+def upsert_finance(table: Table, feed: DataFrame, delivery: Delivery) -> None:
+    """Upsert one delivery of a typed finance feed in one step, in whatever order deliveries come.
 
     A year in conflict is stored as a row that is not ``unanimous``. It marks the deletion, so that
-    an older day which arrives late cannot revive the year.
+    an older day which arrives late cannot revive the year. If the day has been applied before, the
+    years that it no longer holds go back to what the feed has for the earlier days.
     """
-    applied = table.note()
-    years = summarize(snapshot, ORG_YEAR, FINANCE.values).withColumn(DAY, F.lit(delivery.day))
-    if any(day > str(delivery.day) for day in applied):
-        settled_later = table.read().where(F.col(DAY) > delivery.day)
-        years = years.join(settled_later, list(ORG_YEAR), "left_anti")
-    table.merge(stamped(years), ORG_YEAR, applied | {str(delivery.day): delivery.delivery_id})
+    applied, key = from_note(table.note()), list(ORG_YEAR)
+    changes = summarize(delivered_rows(feed, [delivery]), [*key, DAY], FINANCE.values)
+    if any(each.day > delivery.day for each in applied):
+        changes = changes.join(table.read().where(F.col(DAY) > delivery.day), key, "left_anti")
+    if any(each.day == delivery.day for each in applied):
+        own = table.read().where(F.col(DAY) == delivery.day).select(*key)
+        withdrawn = own.join(changes, key, "left_anti")
+        earlier = delivered_rows(feed, [each for each in applied if each.day < delivery.day])
+        latest = F.max_by(F.struct(DAY, *FINANCE.values, "unanimous"), DAY).alias("latest")
+        versions = summarize(earlier.join(withdrawn, key, "left_semi"), [*key, DAY], FINANCE.values)
+        restored = withdrawn.join(versions.groupBy(*key).agg(latest), key, "left")
+        changes = changes.unionByName(restored.select(*key, "latest.*"))
+    changes = stamped(changes).withColumn(IS_DELETE, F.isnull(DAY))
+    table.merge(changes, key, as_note([*applied, delivery]))
 
 
 def fct_finance_upsert(
@@ -127,16 +142,15 @@ def fct_finance_upsert(
 ) -> DataFrame:
     """Maintain a cumulative finance fact in which the latest word on each year stands.
 
-    Each run applies the deliveries that the stored table has not seen. If an applied day has been
-    delivered again, what it overwrote is gone, so the table is built up anew.
+    Each run applies the deliveries that the stored table has not seen, so the log may be whole or
+    only its new part.
     """
     table = Warehouse(spark, warehouse_dir).table("dds", "fct_finance_cumulative")
-    deliveries = standing_deliveries(read_log(spark, data_dir))
-    outdated = set(table.note().values()) - {delivery.delivery_id for delivery in deliveries}
-    if outdated or not deliveries:
-        nothing = read_snapshots(spark, data_dir, FINANCE, []).drop("delivery_id")
-        table.replace(stamped(nothing.withColumn("unanimous", F.lit(True))))
-    for delivery in deliveries:
-        if str(delivery.day) not in table.note():
-            upsert_finance(table, read_snapshots(spark, data_dir, FINANCE, [delivery]), delivery)
+    feed = valid_rows(read_feed(spark, data_dir, FINANCE), FINANCE)
+    standing = standing_deliveries(read_log(spark, data_dir))
+    for delivery in superseding(standing, from_note(table.note())):
+        upsert_finance(table, feed, delivery)
+    if not table.exists():
+        nothing = delivered_rows(feed, [])
+        table.replace(stamped(summarize(nothing, [*ORG_YEAR, DAY], FINANCE.values)))
     return table.read().where("unanimous").select(*FINANCE.columns, DAY)

@@ -7,10 +7,13 @@ from firmledger.plans.ods import snapshot_history
 from firmledger.plans.warehouse import Warehouse
 from firmledger.sources.deliveries import (
     DAY,
+    as_note,
     count_rows,
     delivered_rows,
+    from_note,
     read_log,
     standing_deliveries,
+    superseding,
 )
 from firmledger.sources.extracts import read_feed
 from firmledger.sources.schemas import FINANCE, HEADCOUNT, REGISTER, Source
@@ -28,18 +31,13 @@ def apply_deliveries(history: Table, log: DataFrame, feed: DataFrame, source: So
     The history notes which delivery each day holds. The log may therefore be whole or only its
     new part: what has been applied is not read again, and never gives way to something older.
     """
-    held = {day: tuple(receipt) for day, receipt in history.note().items()}
-    is_new = ~F.col("delivery_id").isin([delivery_id for _, delivery_id in held.values()])
+    held = from_note(history.note())
+    is_new = ~F.col("delivery_id").isin([delivery.delivery_id for delivery in held])
     judged = count_rows(log.where(is_new), feed.where(is_new), source)
-    due = [
-        delivery
-        for delivery in standing_deliveries(judged.where(F.col("invalid_rows") == 0))
-        if delivery.receipt > held.get(str(delivery.day), ())
-    ]
+    due = superseding(standing_deliveries(judged.where(F.col("invalid_rows") == 0)), held)
     if due or not history.exists():
         rows = valid_rows(delivered_rows(feed, due), source).select(*source.columns, DAY)
-        applied = {str(delivery.day): delivery.receipt for delivery in due}
-        history.replace(stamped(rows), partitions=applied, note=held | applied)
+        history.replace(stamped(rows), partitions=as_note(due), note=as_note([*held, *due]))
 
 
 def _updated_history(source: Source, warehouse: Warehouse, data_dir: str) -> DataFrame:

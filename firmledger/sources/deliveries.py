@@ -1,7 +1,7 @@
 """The log of dated deliveries, and the daily snapshots that it selects from a feed."""
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +44,22 @@ def standing_deliveries(log: DataFrame) -> list[Delivery]:
     return sorted(Delivery(day, *last) for day, last in latest)
 
 
+def as_note(deliveries: Sequence[Delivery]) -> dict[str, tuple[int, int]]:
+    """The deliveries that a table holds, by day, in the form in which the table notes them."""
+    return {str(delivery.day): delivery.receipt for delivery in deliveries}
+
+
+def from_note(note: Mapping[str, Sequence[int]]) -> list[Delivery]:
+    """The deliveries that a table has noted."""
+    return [Delivery(dt.date.fromisoformat(day), *receipt) for day, receipt in note.items()]
+
+
+def superseding(deliveries: Sequence[Delivery], held: Sequence[Delivery]) -> list[Delivery]:
+    """The deliveries whose day is not held, or is held from one that was received earlier."""
+    receipts = {delivery.day: delivery.receipt for delivery in held}
+    return [each for each in deliveries if each.receipt > receipts.get(each.day, ())]
+
+
 def count_rows(log: DataFrame, feed: DataFrame, source: Source) -> DataFrame:
     """The log with each delivery's ``row_count`` and ``invalid_rows`` in one source's feed."""
     counts = feed.groupBy("delivery_id").agg(
