@@ -89,6 +89,7 @@ def _add_job_options(options: argparse.ArgumentParser, job: Callable) -> None:
         elif isinstance(default, Pace):
             options.add_argument("--files-per-batch", type=int, default=default.files_per_batch)
             options.add_argument("--interval", help="keep running, such as every '5 minutes'")
+            options.add_argument("--buckets", type=int, default=default.buckets)
         elif isinstance(default, bool):
             options.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
         else:
@@ -110,7 +111,7 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> int:
     layer = arguments.layer
     reports = refresh.run_layer(layer) if layer else refresh.run(arguments.resume)
     for report in reports:
-        state = "published" if report.published else "WITHHELD: its key is broken"
+        state = "published" if report.published else "WITHHELD for a broken key"
         print(f"{report.layer:3} {report.table_name:20} {report.row_count:>14,} rows  {state}")
     return 0 if all(report.published for report in reports) else 1
 
@@ -129,7 +130,7 @@ def _unused(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     if "interval" in arguments:
-        arguments.pace = Pace(arguments.files_per_batch, arguments.interval)
+        arguments.pace = Pace(arguments.files_per_batch, arguments.interval, arguments.buckets)
     settings = {each.name: getattr(arguments, each.name) for each in _settings(arguments.job)}
     _deliver(arguments.job(spark, arguments.data, **settings), arguments.output)
     return 0

@@ -1,12 +1,9 @@
 """Jobs that keep warehouse tables current from streams in which no row is too late."""
 
 from firmledger.streaming.facts import stream_finance_fact, stream_finance_headcount_join
-from firmledger.streaming.feeds import (
-    stream_delivery_ingest,
-    stream_load_monitor,
-    stream_registry_dedup,
-)
+from firmledger.streaming.feeds import stream_load_monitor, stream_registry_dedup
 from firmledger.streaming.histories import stream_category_history, stream_yearly_metrics
+from firmledger.streaming.ingest import stream_delivery_ingest
 
 __all__ = [
     "stream_category_history",

@@ -19,10 +19,10 @@ def stream_finance_fact(
 ) -> DataFrame:
     """Keep the finance fact current, withdrawing a year as soon as another version arrives."""
     job = StreamJob(spark, "finance_fact", data_dir, warehouse_dir, pace)
-    table = job.table("fact")
+    table = job.keyed_table("fact", ["org_sk", "year"])
     summaries = summarize(job.read_valid(FINANCE), ORG_YEAR, FINANCE.values)
     changes = summaries.select(*FINANCE_FACT.columns(), (~F.col("unanimous")).alias(IS_DELETE))
-    job.for_each_batch(changes, lambda batch: table.merge(batch, ["org_sk", "year"]), "update")
+    job.for_each_batch(changes, table.merge, "update")
     return table.read()
 
 
@@ -35,7 +35,7 @@ def stream_finance_headcount_join(
     both needs none, and a late conflict withdraws just its own side.
     """
     job = StreamJob(spark, "finance_headcount_join", data_dir, warehouse_dir, pace)
-    table = job.table("joined")
+    table = job.keyed_table("joined", ORG_YEAR)
     has_finance, has_headcount = F.col("has_finance"), F.col("has_headcount")
     sides = (
         F.when(has_finance & has_headcount, "both")
@@ -51,5 +51,5 @@ def stream_finance_headcount_join(
         F.when(employees > 0, F.col("revenue") / employees).alias("revenue_per_employee"),
         sides.isNull().alias(IS_DELETE),
     )
-    job.for_each_batch(changes, lambda batch: table.merge(batch, ORG_YEAR), "update")
+    job.for_each_batch(changes, table.merge, "update")
     return table.read()

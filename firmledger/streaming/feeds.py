@@ -1,4 +1,4 @@
-"""Streams over the delivered extracts: ingest, removal of repeats and monitoring."""
+"""Streams over the delivered extracts: removal of repeats and monitoring."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,60 +7,35 @@ from firmledger.functions.dates import utc_day
 from firmledger.functions.hashing import fingerprint
 from firmledger.operators.combine import stack
 from firmledger.plans.periods import ENTRY
-from firmledger.sources.deliveries import DAY, delivered_rows, read_log, standing_deliveries
+from firmledger.sources.deliveries import DAY, read_log
 from firmledger.sources.schemas import REGISTER, SOURCES
-from firmledger.sources.validation import invalid_rows, is_valid, valid_rows
+from firmledger.sources.validation import is_valid, valid_rows
 from firmledger.streaming.jobs import Pace, StreamJob
 
 # A delivery is late if it is received more than this many days after its logical day.
 GRACE_DAYS = 7
 
 
-def stream_delivery_ingest(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
-) -> DataFrame:
-    """Ingest register deliveries into a typed history by day, quarantining invalid rows alone.
-
-    Within its day each delivery is stored apart, and only the standing one is read, so a day
-    delivered again replaces the old rows without a rewrite. The log is read when the job starts.
-    Rows that are ahead of it are kept under no day, and count as soon as it lists their delivery.
-    """
-    job = StreamJob(spark, "delivery_ingest", data_dir, warehouse_dir, pace)
-    log = read_log(spark, data_dir)
-    deliveries = standing_deliveries(log)
-    is_standing = F.col("delivery_id").isin([delivery.delivery_id for delivery in deliveries])
-    rows = (
-        job.read_feed(REGISTER)
-        .join(log, "delivery_id", "left")
-        .where(is_standing | F.isnull(DAY))
-        .select("delivery_id", DAY, *REGISTER.columns)
-    )
-    stored = job.append_to_files(
-        {"history": valid_rows(rows, REGISTER), "quarantine": invalid_rows(rows, REGISTER)},
-        partition_by=[DAY, "delivery_id"],
-    )
-    return delivered_rows(stored["history"].drop(DAY), deliveries).select(*rows.columns)
-
-
 def stream_registry_dedup(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Pass on each register entry once, from whole extracts that mostly repeat each other.
 
     A stream's own ``dropDuplicates`` shuffles rows without combining them, so one task would get
-    all copies of an entry. Here each batch is made distinct, and what the output table already
-    holds is told by a 16-byte fingerprint. That also makes a replayed batch append nothing.
+    all copies of an entry. An aggregation folds them first. Its state tells when each entry was
+    first and last seen, and an entry is new if that is the same batch. The output is never read.
     """
     job = StreamJob(spark, "registry_dedup", data_dir, warehouse_dir, pace)
-    passed_on = job.table("entries")
-
-    def append_new(batch: DataFrame) -> None:
-        entries = batch.distinct().withColumn("fingerprint", fingerprint(ENTRY))
-        if passed_on.exists():
-            entries = entries.join(passed_on.read(), "fingerprint", "left_anti")
-        passed_on.append(entries)
-
-    job.for_each_batch(valid_rows(job.read_feed(REGISTER), REGISTER).select(*ENTRY), append_new)
+    passed_on = job.keyed_table("entries", ["fingerprint"])
+    new_entries = (
+        valid_rows(job.read_feed(REGISTER), REGISTER)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*ENTRY)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .select(*ENTRY, fingerprint(ENTRY).alias("fingerprint"))
+    )
+    job.for_each_batch(new_entries, passed_on.merge, "update")
     return passed_on.read().select(*ENTRY)
 
 

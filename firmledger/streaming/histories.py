@@ -15,12 +15,13 @@ from firmledger.operators.overlaps import fold_starts, keep_clean
 from firmledger.operators.timelines import START, merge_adjacent
 from firmledger.operators.versions import fold_summaries
 from firmledger.plans.facts import FIGURES, ORG_YEAR, agreed_figures, figure_rows
-from firmledger.plans.mart import build_mart
+from firmledger.plans.mart import MART, MEASURES, build_mart
 from firmledger.plans.periods import ORGANIZATION, entry_starts
-from firmledger.plans.profile import REPORTED, build_profile, year_range
+from firmledger.plans.profile import REPORTED, build_profile
 from firmledger.runtime import run_together
 from firmledger.sources.schemas import FINANCE, HEADCOUNT, REGISTER
-from firmledger.streaming.jobs import Pace, StreamJob, cached, fold_into, rewrite_keys
+from firmledger.streaming.jobs import Pace, StreamJob, cached
+from firmledger.streaming.state import BUCKET
 
 
 def stream_category_history(
@@ -32,61 +33,82 @@ def stream_category_history(
     the organizations that it touches.
     """
     job = StreamJob(spark, "category_history", data_dir, warehouse_dir, pace)
-    state, history = job.table("starts"), job.table("history")
+    state, history = (job.keyed_table(name, ORGANIZATION) for name in ("starts", "history"))
     attributes = ["category"]
     fold = partial(fold_starts, entity=ORGANIZATION, attributes=attributes)
 
     def update(batch: DataFrame) -> None:
         with cached(batch):
-            touched = fold_into(state, batch, ORGANIZATION, fold)
+            touched = state.fold_in(batch, state.buckets_of(batch), fold)
         periods = merge_adjacent(keep_clean(touched, ORGANIZATION), ORGANIZATION, attributes)
-        rewrite_keys(history, touched.select(*ORGANIZATION), periods.drop("periods"))
+        history.rewrite(touched, periods.drop("periods"))
 
     job.for_each_batch(entry_starts(job.read_valid(REGISTER), attributes), update)
     return history.read()
 
 
 class _LiveMart:
-    """The mart, and the profile and summaries from which it is kept current."""
+    """The mart, and the summaries, profile and totals per bucket from which it is kept current.
+
+    The totals are written last, and note the first and last fact year of each bucket.
+    """
 
     def __init__(self, job: StreamJob):
-        self._starts = job.table("starts")
-        self._summaries = job.table("figures")
-        self._profile = job.table("profile")
+        self._starts = job.keyed_table("starts", ORGANIZATION)
+        self._summaries = job.keyed_table("figures", ORGANIZATION)
+        self._profile = job.keyed_table("profile", ORGANIZATION)
+        self._totals = job.table("totals", BUCKET)
         self.mart = job.table("mart")
 
     def update(self, batch: DataFrame) -> None:
         """Take in a batch of period starts and figures."""
         with cached(batch):
-            touched = self._update_state(batch)
-        self._update_profile(touched)
+            buckets = self._starts.buckets_of(batch)
+            touched = self._update_state(batch, buckets)
+        noted = self._totals.note()
+        years = noted | self._fact_years(buckets)
+        if self._totals.exists() and _range_of(years) == _range_of(noted):
+            self._profile.rewrite(touched, self._profile_of(years, buckets, touched))
+        else:
+            self._profile.replace(self._profile_of(years))
+            buckets = None
         # Totalled again, not adjusted: taking back a huge figure leaves no error of rounding.
-        self.mart.replace(build_mart(self._profile.read()))
+        profile = self._profile.read(buckets).select("*", self._profile.bucket)
+        self._totals.replace(build_mart(profile, [BUCKET]).repartition(BUCKET), buckets, years)
+        sums = [F.sum(measure).alias(measure) for measure in MEASURES]
+        self.mart.replace(self._totals.read().groupBy(*MART.key).agg(*sums))
 
-    def _update_state(self, batch: DataFrame) -> DataFrame:
+    def _update_state(self, batch: DataFrame, buckets: list[int]) -> DataFrame:
         """Fold the batch into both states, and return the organizations that it touches."""
         starts = partial(fold_starts, entity=ORGANIZATION, attributes=REPORTED)
         figures = partial(fold_summaries, key=ORG_YEAR, values=FIGURES)
         is_period = F.isnotnull(START)
         folds = [
-            partial(fold_into, self._starts, batch.where(is_period), ORGANIZATION, starts),
-            partial(fold_into, self._summaries, batch.where(~is_period), ORGANIZATION, figures),
+            partial(self._starts.fold_in, batch.where(is_period), buckets, starts),
+            partial(self._summaries.fold_in, batch.where(~is_period), buckets, figures),
         ]
         written = run_together(batch.sparkSession, folds)
         return stack(rows.select(*ORGANIZATION) for rows in written).distinct()
 
-    def _update_profile(self, touched: DataFrame) -> None:
-        """Profile the touched organizations again, or all if the range of fact years has moved."""
-        starts, figures = self._starts.read(), agreed_figures(self._summaries.read())
-        bounds = figures.agg(year_range()).first()["years"].asDict()
-        years = F.struct(*(F.lit(year).cast("int").alias(end) for end, year in bounds.items()))
-        if bounds != self._profile.note():
-            rows = build_profile(keep_clean(starts, ORGANIZATION), figures, years=years)
-            self._profile.replace(rows, note=bounds)
-        else:
+    def _fact_years(self, buckets: list[int]) -> dict[str, list[int]]:
+        figures = agreed_figures(self._summaries.read(buckets))
+        found = figures.groupBy(self._summaries.bucket).agg(F.min("year"), F.max("year")).collect()
+        return {str(each): [] for each in buckets} | {str(each): years for each, *years in found}
+
+    def _profile_of(
+        self, years: dict, buckets: list[int] | None = None, touched: DataFrame | None = None
+    ) -> DataFrame:
+        """The profile of the touched organizations, or of all."""
+        starts, figures = self._starts.read(buckets), agreed_figures(self._summaries.read(buckets))
+        if touched is not None:
             starts, figures = (rows.join(touched, "tin", "left_semi") for rows in (starts, figures))
-            rows = build_profile(keep_clean(starts, ORGANIZATION), figures, years=years)
-            rewrite_keys(self._profile, touched, rows, note=bounds)
+        ends = (F.lit(year).cast("int").alias(end) for end, year in _range_of(years).items())
+        return build_profile(keep_clean(starts, ORGANIZATION), figures, years=F.struct(*ends))
+
+
+def _range_of(years_by_bucket: dict[str, list[int]]) -> dict[str, int | None]:
+    years = [year for each in years_by_bucket.values() for year in each]
+    return {"first": min(years, default=None), "last": max(years, default=None)}
 
 
 def stream_yearly_metrics(

@@ -5,21 +5,30 @@ started again with the same warehouse resumes from its checkpoint. A batch that
 stop writes the same rows again, so none is lost or doubled.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from firmledger.filesystem import escape_glob
-from firmledger.operators.changes import IS_DELETE
-from firmledger.operators.combine import stack
+from firmledger.filesystem import Journal, escape_glob
 from firmledger.plans.warehouse import Warehouse
+from firmledger.runtime import default_settings
 from firmledger.sources.schemas import Source
 from firmledger.sources.tables import Table
 from firmledger.sources.validation import valid_rows
+from firmledger.streaming.state import BUCKET, KeyedTable
+
+# State is kept for good, which is too much for the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# A query copies the session's settings as it starts, so queries start one at a time.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -27,11 +36,13 @@ class Pace:
     """How a job takes its input.
 
     Without an ``interval``, such as ``"5 minutes"``, it reads the files that are there and stops.
-    With one, it keeps looking for more.
+    With one, it keeps looking for more. Its large tables are divided into ``buckets``, of which a
+    batch reads only those that it touches. Aim at a few gigabytes each; the first run decides.
     """
 
     files_per_batch: int = 10_000
     interval: str | None = None
+    buckets: int = 16
 
 
 class StreamJob:
@@ -53,34 +64,39 @@ class StreamJob:
         """The raw rows of a source's feed, as its files arrive."""
         return self._read(source.feed_name, source.feed_schema)
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str, partition_by: str | None = None) -> Table:
         """One of the job's tables."""
-        return Table(self._spark, f"{self._home}/{name}")
+        return Table(self._spark, f"{self._home}/{name}", partition_by)
+
+    def keyed_table(self, name: str, key: Sequence[str]) -> KeyedTable:
+        """One of the job's tables that grow with the data. All have the same number of buckets."""
+        layout = Journal(self._spark, f"{self._home}/_layout")
+        if not layout.latest():
+            layout.record({"buckets": self._pace.buckets})
+        return KeyedTable(self.table(name, BUCKET), key, layout.latest()["buckets"])
 
     def for_each_batch(
         self, stream: DataFrame, update: Callable[[DataFrame], object], output_mode: str = "append"
     ) -> None:
         """Run the job, handing each batch to ``update``, which must be safe to repeat."""
-        writer = stream.writeStream.outputMode(output_mode)
-        self._run({"batches": writer.foreachBatch(lambda batch, _batch_id: update(batch))})
-
-    def append_to_files(
-        self, streams: dict[str, DataFrame], partition_by: Sequence[str] = ()
-    ) -> dict[str, DataFrame]:
-        """Run the job with an exactly-once Parquet sink per named stream; return what they hold."""
-        paths = {name: f"{self._home}/{name}" for name in streams}
-        self._run(
-            {
-                name: stream.writeStream.format("parquet")
-                .partitionBy(*partition_by)
-                .option("path", paths[name])
-                for name, stream in streams.items()
-            }
-        )
-        return {
-            name: self._spark.read.schema(rows.schema).parquet(paths[name]).select(*rows.columns)
-            for name, rows in streams.items()
-        }
+        self.for_each_numbered_batch(stream, lambda batch, _number: update(batch), output_mode)
+
+    def for_each_numbered_batch(
+        self,
+        stream: DataFrame,
+        update: Callable[[DataFrame, int], object],
+        output_mode: str = "append",
+    ) -> None:
+        """Run the job, handing each batch to ``update`` with a number that a replay repeats."""
+        interval = self._pace.interval
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(update).trigger(**trigger)
+        with _STARTING, default_settings(self._spark, _STATE_SETTINGS):
+            query = writer.start(checkpointLocation=f"{self._home}/checkpoints/batches")
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
     def _read(self, name: str, schema: str) -> DataFrame:
         # As a pattern, the path may be a single file as well as a folder.
@@ -89,21 +105,6 @@ class StreamJob:
         reader = self._spark.readStream.schema(schema).option("maxFileAge", "36500d")
         return reader.option("maxFilesPerTrigger", self._pace.files_per_batch).parquet(pattern)
 
-    def _run(self, writers: dict[str, DataStreamWriter]) -> None:
-        interval = self._pace.interval
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        running: list[StreamingQuery] = []
-        try:
-            for name, writer in writers.items():
-                checkpoint = f"{self._home}/checkpoints/{name}"
-                running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
-            # Waiting in turns raises the failure of any query while the others still run.
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
-        finally:
-            for query in running:
-                query.stop()
-
 
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
@@ -112,19 +113,3 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         yield batch.persist()
     finally:
         batch.unpersist()
-
-
-def fold_into(
-    state: Table, batch: DataFrame, key: Sequence[str], fold: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Fold a batch of summaries into the stored ones; return all summaries of the batch's keys."""
-    if state.exists():
-        known = state.read().join(batch.select(*key).distinct(), list(key), "left_semi")
-        batch = stack([known, batch])
-    return state.merge(fold(batch), key)
-
-
-def rewrite_keys(table: Table, keys: DataFrame, rows: DataFrame, note: dict | None = None) -> None:
-    """Let ``rows`` be all that a table holds for ``keys``; a key without rows is removed."""
-    cleared = keys.distinct().withColumn(IS_DELETE, F.lit(True))
-    table.merge(stack([rows.withColumn(IS_DELETE, F.lit(False)), cleared]), keys.columns, note)

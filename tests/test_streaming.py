@@ -3,11 +3,15 @@
 import os
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from firmledger import streaming
 from firmledger.definitions import sql_definition
+from firmledger.sources.tables import Table
 from firmledger.streaming.jobs import Pace
 from tests.awkward import awkward_inputs
 from tests.builders import delivery, entry, finance, headcount, write_inputs
@@ -16,12 +20,14 @@ from tests.support import assert_matches_sql, assert_rows
 # The table of each job after whose publication the test stops it, so that a batch is replayed.
 STOPS = {
     "stream_category_history": "starts",
+    "stream_delivery_ingest": "history",
     "stream_finance_fact": "fact",
     "stream_finance_headcount_join": "joined",
     "stream_load_monitor": "deliveries",
     "stream_registry_dedup": "entries",
     "stream_yearly_metrics": "profile",
 }
+UNKEYED = {"stream_delivery_ingest", "stream_load_monitor"}
 
 
 @pytest.fixture(autouse=True)
@@ -39,7 +45,7 @@ def test_a_replayed_batch_loses_and_doubles_nothing(spark, tmp_path, warehouse,
         write_inputs(data_dir, {table: rows[part::4] for table, rows in tables.items()})
 
     arrive(0)
-    run()
+    run(Pace(buckets=3))
     arrive(1)
     with stopped_at(STOPS[name], after=True):
         run()
@@ -48,19 +54,27 @@ def test_a_replayed_batch_loses_and_doubles_nothing(spark, tmp_path, warehouse,
     assert_matches_sql(run(Pace(files_per_batch=1)), sql_definition(name), data_dir)
 
 
+def assert_stored_by_day(warehouse, returned):
+    stored = warehouse.tables()["streams/delivery_ingest/history"].read()
+    assert_rows(stored, returned)
+    for day, file in stored.select("input_data_date", F.input_file_name()).collect():
+        assert f"/input_data_date={day}/" in file
+
+
 def test_a_day_delivered_again_replaces_its_rows(spark, tmp_path, warehouse):
     def deliver(number: int, for_day: int, *tins: str | None):
         log = [delivery(number, f"2025-01-0{for_day}", "2025-02-01")]
         feed = [entry(tin, "2020-01-01", "2020-12-31", delivery_id=number) for tin in tins]
         data_dir = write_inputs(tmp_path / "data", {"deliveries": log, "smb_feed": feed})
         history = streaming.stream_delivery_ingest(spark, data_dir, warehouse.root)
+        assert_stored_by_day(warehouse, history)
         return history.selectExpr("tin", "day(input_data_date)")
 
     assert_rows(deliver(1, 1, "a", "a", None), [("a", 1), ("a", 1)])
     assert_rows(deliver(2, 2, "b"), [("a", 1), ("a", 1), ("b", 2)])
     assert_rows(deliver(3, 1, "c"), [("c", 1), ("b", 2)])
     assert_rows(deliver(4, 2), [("c", 1)])
-    quarantined = spark.read.parquet(warehouse.path("streams", "delivery_ingest", "quarantine"))
+    quarantined = warehouse.tables()["streams/delivery_ingest/quarantine"].read()
     assert_rows(quarantined.select("delivery_id", "faults"), [(1, [("tin", "missing", None)])])
 
 
@@ -70,6 +84,53 @@ def test_rows_that_arrive_before_their_log_entry_are_not_lost(spark, warehouse,
     write_inputs(data_dir, {"deliveries": [delivery(1, "2025-01-05", "2025-02-01")]})
     history = streaming.stream_delivery_ingest(spark, data_dir, warehouse.root)
     assert_rows(history.selectExpr("tin", "day(input_data_date)"), [("early", 5)])
+    assert_stored_by_day(warehouse, history)
+    assert warehouse.tables()["streams/delivery_ingest/waiting"].read().isEmpty()
+
+
+@pytest.mark.parametrize("table", ["history", "waiting", "quarantine"])
+def test_the_log_may_change_while_a_batch_is_half_taken(spark, warehouse, inputs, stopped_at, table):
+    tins = [(1, "replaced"), (1, None), (2, "standing"), (2, None), (9, None)]
+    feed = [entry(tin, "2020-01-01", "2020-12-31", delivery_id=number) for number, tin in tins]
+    data_dir = inputs(smb_feed=feed, deliveries=[delivery(1, "2025-01-05", "2025-02-01")])
+    with stopped_at(table):
+        streaming.stream_delivery_ingest(spark, data_dir, warehouse.root)
+    write_inputs(data_dir, {"deliveries": [delivery(2, "2025-01-05", "2025-02-02")]})
+    history = streaming.stream_delivery_ingest(spark, data_dir, warehouse.root)
+    assert_rows(history.select("tin"), [("standing",)])
+    quarantined = warehouse.tables()["streams/delivery_ingest/quarantine"].read()
+    assert_rows(quarantined.select("delivery_id"), [(1,), (2,), (9,)])
+
+
+@pytest.mark.parametrize("name", sorted(STOPS.keys() - UNKEYED))
+def test_a_batch_of_one_organization_touches_one_bucket(spark, warehouse, inputs, monkeypatch, name):
+    def rows_of(*tins: str) -> dict:
+        register = [entry(tin, "2020-01-01", "2020-11-30", delivery_id=1) for tin in tins]
+        return {"smb": register, "smb_feed": register, "revexp": [finance(t, 2020, 1) for t in tins]}
+
+    def stored() -> set[Path]:
+        return {path for path in Path(warehouse.root).rglob("bucket=*") if "totals" not in path.parts}
+
+    def noting_reads(table, home, folders, schema):
+        touched.update(Path(home, folder) for folder in folders)
+        return read(table, home, folders, schema)
+
+    data_dir, touched, read = inputs(**rows_of(*map(str, range(200)))), set(), Table._read
+    getattr(streaming, name)(spark, data_dir, warehouse.root, Pace(buckets=8))
+    before = stored()
+    monkeypatch.setattr(Table, "_read", noting_reads)
+    # The job's result is the whole table, so it is stopped as soon as its stream has ended.
+    monkeypatch.setattr(StreamingQuery, "stop", Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        getattr(streaming, name)(spark, write_inputs(data_dir, rows_of("new")), warehouse.root)
+    assert len({path.name for path in before}) == 8
+    assert len({path.name for path in stored() - before | touched & stored()}) == 1
+
+
+def test_state_is_kept_off_the_heap_in_any_session(spark, warehouse, inputs):
+    streaming.stream_finance_fact(spark, inputs(revexp=[finance("a", 2020, 1)]), warehouse.root)
+    assert any(Path(warehouse.root).rglob("*.changelog"))
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_a_late_file_is_read_however_old_its_date(spark, warehouse, inputs):
