@@ -7,9 +7,10 @@ sorts a whole group in one task.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmledger.functions.keys import org_key
 from firmledger.operators.ranking import with_lower_count, with_position
+from firmledger.plans.dimensions import ORGANIZATIONS
 from firmledger.plans.profile import read_profile
+from firmledger.plans.warehouse import Warehouse
 from firmledger.runtime import materialize
 
 PERCENTAGES = (10, 25, 50, 75, 90, 99)
@@ -17,28 +18,37 @@ PERCENTAGES = (10, 25, 50, 75, 90, 99)
 QUANTILE_ACCURACY = 2_000
 
 
-def _reporting(spark: SparkSession, data_dir: str) -> DataFrame:
+def _reporting(spark: SparkSession, data_dir: str, stored_in: str | None) -> DataFrame:
     """The profile rows that have a revenue."""
-    return read_profile(spark, data_dir).where(F.isnotnull("revenue"))
+    return read_profile(spark, data_dir, stored_in).where(F.isnotnull("revenue"))
 
 
-def top_organizations(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def top_organizations(
+    spark: SparkSession, data_dir: str, count: int = 10, stored_in: str | None = None
+) -> DataFrame:
     """List the organizations with the highest revenue in each region and year.
 
     Spark applies a limit on ``row_number`` before the shuffle too, so each task sends on only its
     own best rows of a region.
     """
     best_first = Window.partitionBy("year", "region").orderBy(F.desc("revenue"), "org_sk")
-    shown = ["org_sk", "tin", "category", "main_okved_class", "revenue", "employees_count"]
-    return (
-        _reporting(spark, data_dir)
-        .select("*", org_key())
-        .select("year", "region", F.row_number().over(best_first).alias("revenue_rank"), *shown)
+    best = (
+        _reporting(spark, data_dir, stored_in)
+        .withColumn("revenue_rank", F.row_number().over(best_first))
         .where(F.col("revenue_rank") <= count)
     )
+    if stored_in:
+        numbers = Warehouse(spark, stored_in).table_of(ORGANIZATIONS).read()
+        best = best.join(numbers, "org_sk", "left")
+    else:
+        best = best.withColumnRenamed("organization", "tin")
+    shown = ["org_sk", "tin", "category", "main_okved_class", "revenue", "employees_count"]
+    return best.select("year", "region", "revenue_rank", *shown)
 
 
-def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_concentration(
+    spark: SparkSession, data_dir: str, stored_in: str | None = None
+) -> DataFrame:
     """Measure how concentrated positive revenue is within each activity class and year.
 
     The measures are the Herfindahl index, the share of the largest four and the Gini coefficient.
@@ -47,8 +57,9 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     market = ["year", "main_okved_class"]
     revenue = F.col("revenue")
-    earning = read_profile(spark, data_dir).where(revenue > 0).select(*market, "revenue", "tin")
-    ranked = with_position(earning, market, ["revenue", "tin"])
+    order = ["revenue", "organization"]
+    earning = read_profile(spark, data_dir, stored_in).where(revenue > 0).select(*market, *order)
+    ranked = with_position(earning, market, order)
     totals = materialize(ranked.groupBy(*market).agg(F.sum(revenue).alias("total")))
     share, below = revenue / F.col("total"), F.col("position")
     above = F.col("group_size") - 1 - below
@@ -65,15 +76,17 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def peer_revenue_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_revenue_percentiles(
+    spark: SparkSession, data_dir: str, stored_in: str | None = None
+) -> DataFrame:
     """Rank each revenue exactly among all of the same size category and year.
 
     ``lower_peers`` earn strictly less, so equal revenues get the same percentile and decile.
     """
-    rows = _reporting(spark, data_dir).select("tin", "year", "category", "revenue")
+    rows = _reporting(spark, data_dir, stored_in).select("org_sk", "year", "category", "revenue")
     peers, lower = F.col("group_size"), F.col("lower_count")
-    return with_lower_count(rows, ["year", "category"], "revenue", "tin").select(
-        org_key(),
+    return with_lower_count(rows, ["year", "category"], "revenue", "org_sk").select(
+        "org_sk",
         "year",
         "category",
         "revenue",
@@ -84,11 +97,13 @@ def peer_revenue_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_revenue_quantiles(
+    spark: SparkSession, data_dir: str, stored_in: str | None = None
+) -> DataFrame:
     """Estimate the revenue distribution of each year and size category from mergeable summaries."""
     shares = [percentage / 100 for percentage in PERCENTAGES]
     groups = (
-        _reporting(spark, data_dir)
+        _reporting(spark, data_dir, stored_in)
         .groupBy("year", "category")
         .agg(
             F.count("*").alias("organizations"),
@@ -100,14 +115,17 @@ def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quantiles.select("year", "category", "pct", "organizations", "revenue")
 
 
-def audit_sample(spark: SparkSession, data_dir: str, one_in: int = 50) -> DataFrame:
+def audit_sample(
+    spark: SparkSession, data_dir: str, one_in: int = 50, stored_in: str | None = None
+) -> DataFrame:
     """Draw a repeatable sample of organization years from each year, category and region.
 
     The smallest keys are drawn. Keys are hashes, so the draw is unrelated to the figures and tends
     to keep the same organizations from year to year. A stratum's weights add up to its size.
     """
     stratum = ["year", "category", "region"]
-    rows = read_profile(spark, data_dir).select(org_key(), *stratum, "revenue", "employees_count")
+    profile = read_profile(spark, data_dir, stored_in)
+    rows = profile.select("org_sk", *stratum, "revenue", "employees_count")
     size = F.col("group_size")
     drawn = F.ceil(size / one_in)
     return (

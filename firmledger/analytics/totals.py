@@ -24,7 +24,9 @@ GRAIN_LETTERS = {"category": "C", "region": "R", "main_okved_class": "A"}
 SKETCH_PRECISION = 14
 
 
-def yearly_metrics_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_metrics_cube(
+    spark: SparkSession, data_dir: str, stored_in: str | None = None
+) -> DataFrame:
     """Give each year's totals for every combination of category, region and activity class.
 
     ``grain`` has a letter for each attribute that is kept, and a dash for each totalled over.
@@ -39,7 +41,7 @@ def yearly_metrics_cube(spark: SparkSession, data_dir: str) -> DataFrame:
         for attribute, letter in GRAIN_LETTERS.items()
     ]
     return (
-        build_mart(read_profile(spark, data_dir))
+        build_mart(read_profile(spark, data_dir, stored_in))
         .groupingSets(subsets, "year", *YEAR_ATTRIBUTES)
         .agg(F.concat(*letters).alias("grain"), *(F.sum(each).alias(each) for each in MEASURES))
         .fillna(TOTALLED)

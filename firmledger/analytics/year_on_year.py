@@ -9,13 +9,15 @@ from firmledger.plans.profile import read_profile
 
 def with_previous_year(profile: DataFrame, column: str) -> DataFrame:
     """The profile rows whose organization has a row for the year before, with its ``previous``."""
-    by_year = Window.partitionBy("tin").orderBy("year")
+    by_year = Window.partitionBy("organization").orderBy("year")
     follows = F.lag("year").over(by_year) == F.col("year") - 1
     paired = profile.withColumns({"previous": F.lag(column).over(by_year), "follows": follows})
     return paired.where("follows").drop("follows")
 
 
-def same_organization_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def same_organization_growth(
+    spark: SparkSession, data_dir: str, stored_in: str | None = None
+) -> DataFrame:
     """Measure revenue growth by activity class on organizations that earn in both years.
 
     The median is exact. It is read off distributed ranks, so no class is gathered in one task.
@@ -23,13 +25,13 @@ def same_organization_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     market = ["year", "main_okved_class"]
     revenue, previous = F.col("revenue"), F.col("previous")
     pairs = (
-        with_previous_year(read_profile(spark, data_dir), "revenue")
+        with_previous_year(read_profile(spark, data_dir, stored_in), "revenue")
         .where((revenue > 0) & (previous > 0))
-        .select(*market, "tin", revenue, previous, (revenue / previous).alias("factor"))
+        .select(*market, "organization", revenue, previous, (revenue / previous).alias("factor"))
     )
     is_middle = F.abs(2 * F.col("position") + 1 - F.col("group_size")) <= 1
     return (
-        with_position(pairs, market, ["factor", "tin"])
+        with_position(pairs, market, ["factor", "organization"])
         .groupBy(*market)
         .agg(
             F.count("*").alias("organizations"),
@@ -42,10 +44,12 @@ def same_organization_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_transitions(
+    spark: SparkSession, data_dir: str, stored_in: str | None = None
+) -> DataFrame:
     """Count how organizations move between size categories; staying is a transition too."""
     moves = (
-        with_previous_year(read_profile(spark, data_dir), "category")
+        with_previous_year(read_profile(spark, data_dir, stored_in), "category")
         .withColumnsRenamed({"previous": "from_category", "category": "to_category"})
         .groupBy("year", "from_category", "to_category")
         .agg(F.count("*").alias("organizations"), F.sum("employees_count").alias("employees"))
@@ -61,14 +65,14 @@ def category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def job_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_flows(spark: SparkSession, data_dir: str, stored_in: str | None = None) -> DataFrame:
     """Split each region's yearly change in employment into jobs created and jobs lost.
 
     Only organizations with a head-count in both years count; a missing one is never taken as zero.
     """
     change = F.col("employees_count").cast("bigint") - F.col("previous")
     return (
-        with_previous_year(read_profile(spark, data_dir), "employees_count")
+        with_previous_year(read_profile(spark, data_dir, stored_in), "employees_count")
         .where(change.isNotNull())
         .groupBy("year", "region")
         .agg(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmledger.models.fitting import clamp, fit_least_squares, is_held_out, log_size
-from firmledger.plans.profile import keyed_profile, read_profile
+from firmledger.plans.profile import PROFILE_COLUMNS, read_profile
 from firmledger.runtime import materialize
 
 # A group's mean error is shrunk as if it had this many further rows without error.
@@ -23,7 +23,9 @@ def _features() -> dict[str, Column]:
     }
 
 
-def headcount_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+def headcount_imputation(
+    spark: SparkSession, data_dir: str, stored_in: str | None = None
+) -> DataFrame:
     """Estimate the head-count of every profile year that has a positive revenue.
 
     A regression on finance and size category is corrected by what it misses in the activity class,
@@ -32,8 +34,9 @@ def headcount_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     employees = F.col("employees_count")
     rows = materialize(
-        keyed_profile(read_profile(spark, data_dir).where(F.col("revenue") > 0))
-        .select("*", is_held_out())
+        read_profile(spark, data_dir, stored_in)
+        .where(F.col("revenue") > 0)
+        .select(*PROFILE_COLUMNS, is_held_out())
         .withColumn("target", F.when(~F.col("held_out") & (employees >= 0), F.log1p(employees)))
     )
     fitted = fit_least_squares(rows.where(F.isnotnull("target")), _features(), F.col("target"))

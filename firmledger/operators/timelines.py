@@ -71,18 +71,26 @@ def merge_adjacent(
 
 
 def align(histories: Mapping[str, DataFrame], entity: Sequence[str]) -> DataFrame:
-    """Join histories that cover the same months into one timeline, cut wherever one is cut.
+    """Join histories into one timeline of the months that any covers, cut wherever one is cut.
 
-    Each history gives the attribute under whose name it is listed, which is never null.
+    Each history gives the attribute under whose name it is listed, which is never null there. In
+    the timeline it is null for the months that its history does not cover.
     """
-    stacked = stack(rows.select(*entity, START, END, name) for name, rows in histories.items())
+
+    def edges(name: str, rows: DataFrame) -> DataFrame:
+        """From each start on the attribute has its value, and from each end on it has none."""
+        ends = F.stack(F.lit(2), F.col(START), F.col(name), F.col(END), F.lit(None))
+        return rows.select(*entity, ends.alias(START, name)).withColumn(name, F.struct(name))
+
     cuts = (
-        stacked.repartition(*entity)
+        stack(edges(name, rows) for name, rows in histories.items())
+        .repartition(*entity)
         .groupBy(*entity, START)
-        .agg(F.min(END).alias(END), *(F.max(name).alias(name) for name in histories))
+        .agg(*(F.max(name).alias(name) for name in histories))
     )
-    held = {name: F.last(name, ignorenulls=True).over(so_far(entity)) for name in histories}
-    return cuts.withColumns(held | {END: F.least(END, F.lead(START).over(in_order(entity)))})
+    held = [F.last(n, ignorenulls=True).over(so_far(entity))[n].alias(n) for n in histories]
+    pieces = cuts.select(*entity, START, F.lead(START).over(in_order(entity)).alias(END), *held)
+    return pieces.dropna("all", subset=list(histories))
 
 
 def whole_year_values(

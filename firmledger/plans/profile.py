@@ -62,9 +62,16 @@ def build_profile(
     return attributes.join(figures.select(*key, *FIGURES), key, "left")
 
 
-def read_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profile of the current extracts, keyed by ``tin``, without storing anything."""
-    return build_profile(read_periods(spark, data_dir, REPORTED), read_figures(spark, data_dir))
+def read_profile(spark: SparkSession, data_dir: str, stored_in: str | None = None) -> DataFrame:
+    """The profile that is ``stored_in`` a warehouse or else, unstored, that of the extracts.
+
+    Beside ``org_sk`` it has ``organization``, whichever key is cheapest to tell them apart by.
+    """
+    if stored_in:
+        stored = Warehouse(spark, stored_in).table_of(PROFILE).read()
+        return stored.withColumn("organization", F.col("org_sk"))
+    rows = build_profile(read_periods(spark, data_dir, REPORTED), read_figures(spark, data_dir))
+    return rows.select(org_key(), *PROFILE_COLUMNS[1:], F.col("tin").alias("organization"))
 
 
 def keyed_profile(profile: DataFrame) -> DataFrame:
@@ -73,11 +80,16 @@ def keyed_profile(profile: DataFrame) -> DataFrame:
 
 
 def periods_from_dimensions(warehouse: Warehouse) -> DataFrame:
-    """The timeline that a profile needs, by ``org_sk``, rebuilt from the stored dimensions."""
+    """The timeline that a profile needs, by ``org_sk``, rebuilt from the stored dimensions.
+
+    Reading it fails if the location dimension is outdated, and lacks a place that is referred to.
+    """
     places = warehouse.table_of(LOCATIONS).read().select("geo_sk", "region")
+    located = warehouse.table_of(LOCATION_HISTORY.spec).read().join(places, "geo_sk", "left")
+    failure = F.raise_error(F.concat(F.lit(f"{LOCATIONS.name} lacks the place "), "geo_sk"))
     histories = {
         "category": warehouse.table_of(CATEGORY_HISTORY.spec).read(),
-        "region": warehouse.table_of(LOCATION_HISTORY.spec).read().join(places, "geo_sk"),
+        "region": located.withColumn("region", F.coalesce("region", failure)),
         "activity_code_main": warehouse.table_of(ACTIVITY_HISTORY.spec).read(),
     }
     return align(histories, ["org_sk"])
@@ -105,5 +117,5 @@ def org_year_profile(
         facts = (warehouse.table_of(fact.spec).read() for fact in FACTS)
         rows = profile_from_facts(periods_from_dimensions(warehouse), *facts)
     else:
-        rows = keyed_profile(read_profile(spark, data_dir))
+        rows = read_profile(spark, data_dir).select(*PROFILE_COLUMNS)
     return warehouse.publish(PROFILE, rows).rows

@@ -1,5 +1,6 @@
 """The full refresh: all tables rebuilt layer by layer, from raw sources to the mart."""
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
@@ -14,7 +15,7 @@ from firmledger.plans.mart import MART, build_mart
 from firmledger.plans.ods import DEFAULT_RUN_DATE, load_sources, parse_run_date
 from firmledger.plans.profile import PROFILE, periods_from_dimensions, profile_from_facts
 from firmledger.plans.staging import stage_lines, staging_table
-from firmledger.plans.warehouse import TableSpec, Warehouse
+from firmledger.plans.warehouse import Built, TableSpec, Warehouse
 from firmledger.runtime import local_rows, materialize, run_together
 from firmledger.sources.extracts import read_all_raw
 from firmledger.sources.file_lines import read_lines
@@ -22,6 +23,8 @@ from firmledger.sources.schemas import REGISTER, SOURCES, Source
 from firmledger.sources.tables import LOAD_TS
 from firmledger.sources.validation import require_valid
 
+logger = logging.getLogger(__name__)
+
 LAYERS = ("ods", "dds", "cdm", "dm")
 
 
@@ -40,7 +43,8 @@ class Refresh:
 
     It starts from the ``raw`` extracts or, without them, from the staging tables. Invalid rows are
     quarantined, and a table with a broken key is withheld while the run goes on from its written
-    rows, so that one run shows every fault. With ``strict``, either of these stops the run.
+    rows, so that one run shows every fault. The location history is withheld with the places that
+    it refers to. With ``strict``, either fault stops the run before its layer publishes anything.
     """
 
     def __init__(
@@ -127,13 +131,13 @@ class Refresh:
     def _model(self) -> list[TableReport]:
         typed = {source: self.rows("ods", source.name) for source in SOURCES}
 
-        def histories() -> list[TableReport]:
+        def histories() -> list[Built]:
             self._timeline = materialize(dimensions.marked_timeline(typed[REGISTER]))
             cut = partial(dimensions.history_rows, self._timeline)
-            return self._publish({each.spec: cut(each) for each in dimensions.HISTORIES})
+            return self._prepare({each.spec: cut(each) for each in dimensions.HISTORIES})
 
-        def others() -> list[TableReport]:
-            return self._publish(
+        def others() -> list[Built]:
+            return self._prepare(
                 {
                     dimensions.ORGANIZATIONS: dimensions.organizations(typed.values()),
                     dimensions.LOCATIONS: dimensions.locations(typed[REGISTER]),
@@ -142,26 +146,39 @@ class Refresh:
             )
 
         of_histories, of_others = run_together(self._warehouse.spark, [histories, others])
-        return of_histories + of_others
+        return self._publish(of_histories + of_others)
 
     def _profile(self) -> list[TableReport]:
         periods = self._timeline
         if periods is None:
             periods = periods_from_dimensions(self._warehouse)
         finance, headcount = (self.rows("dds", fact.name) for fact in FACTS)
-        return self._publish({PROFILE: profile_from_facts(periods, finance, headcount)})
+        profile = profile_from_facts(periods, finance, headcount)
+        return self._publish(self._prepare({PROFILE: profile}))
 
     def _total(self) -> list[TableReport]:
-        return self._publish({MART: build_mart(self.rows(PROFILE.layer, PROFILE.name))})
-
-    def _publish(self, tables: Mapping[TableSpec, DataFrame]) -> list[TableReport]:
-        actions = [partial(self._warehouse.publish, spec, rows) for spec, rows in tables.items()]
-        built = run_together(self._warehouse.spark, actions)
-        self._written |= {spec.name: rows for spec, rows, _ in built}
-        return [
-            TableReport(spec.name, spec.layer, check.row_count, check.duplicate_keys, check.passed)
-            for spec, _, check in built
-        ]
+        mart = build_mart(self.rows(PROFILE.layer, PROFILE.name))
+        return self._publish(self._prepare({MART: mart}))
+
+    def _prepare(self, tables: Mapping[TableSpec, DataFrame]) -> list[Built]:
+        actions = [partial(self._warehouse.prepare, spec, rows) for spec, rows in tables.items()]
+        return run_together(self._warehouse.spark, actions)
+
+    def _publish(self, built: list[Built]) -> list[TableReport]:
+        broken = {each.spec.name for each in built if not each.check.passed}
+        withheld = {each.spec.name for each in built} if broken and self._strict else set(broken)
+        if dimensions.LOCATIONS.name in broken:
+            withheld.add(dimensions.LOCATION_HISTORY.name)
+        reports = []
+        for spec, rows, check, publish in built:
+            self._written[spec.name] = rows
+            if spec.name in withheld:
+                logger.error("%s is withheld: broken keys in %s", spec.name, sorted(broken))
+            else:
+                publish()
+            counts = check.row_count, check.duplicate_keys
+            reports.append(TableReport(spec.name, spec.layer, *counts, spec.name not in withheld))
+        return reports
 
 
 def warehouse_full_refresh(

@@ -12,7 +12,8 @@ streams     each streaming job's tables and checkpoints
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,11 +40,12 @@ class TableSpec(NamedTuple):
 
 
 class Built(NamedTuple):
-    """A table's new rows as written, and their key check. They are published only if it passed."""
+    """A table's new rows as written, their key check, and the step that publishes them."""
 
     spec: TableSpec
     rows: DataFrame
     check: KeyCheck
+    publish: Callable[[], None]
 
 
 class Warehouse:
@@ -93,13 +95,19 @@ class Warehouse:
         That is logged or, with ``strict``, raises ``BrokenKeyError``. The check reads the written
         key columns, so the rows are computed only once.
         """
+        built = self.prepare(spec, rows)
+        broken = built.check.broken_keys
+        if built.check.passed:
+            built.publish()
+        elif strict:
+            raise BrokenKeyError(f"{spec.name} has {broken} null or repeated key(s)")
+        else:
+            logger.error("%s is withheld: %d broken key(s)", spec.name, broken)
+        return built
+
+    def prepare(self, spec: TableSpec, rows: DataFrame) -> Built:
+        """Write and check a table's new rows, and leave it to the caller to publish them."""
         table = self.table_of(spec)
         draft = table.write(spec.as_stored(rows))
         check = check_key(draft.rows, spec.key)
-        if check.passed:
-            table.publish(draft)
-        elif strict:
-            raise BrokenKeyError(f"{spec.name} has {check.broken_keys} null or repeated key(s)")
-        else:
-            logger.error("%s is withheld: %d broken key(s)", spec.name, check.broken_keys)
-        return Built(spec, draft.rows.drop(LOAD_TS), check)
+        return Built(spec, draft.rows.drop(LOAD_TS), check, partial(table.publish, draft))

@@ -18,22 +18,32 @@ from firmledger.plans.mart import MART, MEASURES, build_mart
 from firmledger.plans.profile import PROFILE
 from firmledger.plans.refresh import warehouse_full_refresh
 from firmledger.plans.warehouse import TableSpec, Warehouse
+from firmledger.runtime import local_rows
 
 _BY_ORGANIZATION = [*(each.spec for each in (*HISTORIES, *FACTS)), PROFILE]
+_REFERENCES = {ORGANIZATIONS: _BY_ORGANIZATION, LOCATIONS: [LOCATION_HISTORY.spec]}
+_ALL = [*_REFERENCES, *_BY_ORGANIZATION, MART]
+_VERDICTS = "table_name string, check_name string, is_violation boolean"
 # Sums of doubles depend on the order of their terms, by about this much of their size.
 _ROUNDING = 1e-9
 
 
 def check_integrity(warehouse: Warehouse) -> DataFrame:
-    """Per ``table_name`` and ``check_name``: the keys ``checked``, and their ``violations``."""
-    verdicts = stack(
-        [
-            _references(warehouse, _BY_ORGANIZATION, ORGANIZATIONS),
-            _references(warehouse, [LOCATION_HISTORY.spec], LOCATIONS),
-            _coverage(warehouse),
-            _totals(warehouse),
-        ]
-    )
+    """Per ``table_name`` and ``check_name``: the keys ``checked``, and their ``violations``.
+
+    A table that has never been published violates ``is_published``, and is not checked further.
+    """
+    published = [spec for spec in _ALL if warehouse.table_of(spec).exists()]
+    presence = [(spec.name, "is_published", spec not in published) for spec in _ALL]
+    checks = [local_rows(warehouse.spark, presence, _VERDICTS)]
+    for target, users in _REFERENCES.items():
+        if users := [spec for spec in users if spec in published]:
+            checks.append(_references(warehouse, users, target))
+    if histories := [history.spec for history in HISTORIES if history.spec in published]:
+        checks.append(_coverage(warehouse, histories))
+    if PROFILE in published and MART in published:
+        checks.append(_totals(warehouse))
+    verdicts = stack(checks)
     return verdicts.groupBy("table_name", "check_name").agg(
         F.count("*").alias("checked"), F.count_if("is_violation").alias("violations")
     )
@@ -65,12 +75,12 @@ def _references(warehouse: Warehouse, users: Sequence[TableSpec], target: TableS
     return used.select(*_verdict(F.col("table_name"), f"{key}_in_{target.name}", is_missing))
 
 
-def _coverage(warehouse: Warehouse) -> DataFrame:
+def _coverage(warehouse: Warehouse, histories: Sequence[TableSpec]) -> DataFrame:
     """Whether an organization has a month twice in a history, or only in the other histories."""
-    names = [history.name for history in HISTORIES]
+    names = [history.name for history in histories]
     edges = F.stack(F.lit(2), F.col(START), F.lit(1), F.col(END), F.lit(-1))
     depths = (
-        _stacked(warehouse, [history.spec for history in HISTORIES], "org_sk", START, END)
+        _stacked(warehouse, histories, "org_sk", START, END)
         .select("table_name", "org_sk", edges.alias(START, "change"))
         .groupBy("org_sk", START)
         .agg(*(F.sum((F.col("table_name") == n).cast("int") * F.col("change")) for n in names))
@@ -82,7 +92,7 @@ def _coverage(warehouse: Warehouse) -> DataFrame:
         for name in names
         for check_name, is_wrong in {
             "no_overlaps": F.col(name) > 1,
-            "no_missing_months": (F.col(name) < 1) & (F.greatest(*names) > 0),
+            "no_missing_months": (F.col(name) < 1) & (F.greatest(F.lit(0), *names) > 0),
         }.items()
     ]
     organizations = depths.groupBy("org_sk").agg(F.array(*verdicts).alias("verdicts"))

@@ -128,7 +128,9 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reporting_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_coverage(
+    spark: SparkSession, data_dir: str, stored_in: str | None = None
+) -> DataFrame:
     """Tell per year, category and region what share of the organizations have figures.
 
     The mart counts every registered organization but adds up only those that report, so its sums
@@ -136,7 +138,7 @@ def reporting_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     everyone, earning, staffed = F.count("*"), F.count("revenue"), F.count("employees_count")
     return (
-        read_profile(spark, data_dir)
+        read_profile(spark, data_dir, stored_in)
         .groupBy("year", "category", "region")
         .agg(
             everyone.alias("organizations"),

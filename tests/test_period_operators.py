@@ -156,3 +156,14 @@ def test_histories_are_aligned_at_the_cuts_of_each(spark):
     pieces = [(0, 3, "a", "x"), (3, 6, "a", "y"), (6, 9, "b", "y"), (12, 14, "b", "y")]
     expected = [(1, month(start), month(end), *values) for start, end, *values in pieces]
     assert_rows(timelines.align(histories, SHIP), expected)
+
+
+def test_aligning_carries_no_value_over_a_hole_in_its_history(spark):
+    def history(name: str, *periods: tuple):
+        rows = [(1, month(start), month(end), value) for start, end, value in periods]
+        return local_rows(spark, rows, f"{SHIP[0]} int, start_dt date, end_dt date, {name} string")
+
+    flags, owners = history("flag", (0, 9, "a")), history("owner", (0, 3, "x"), (5, 7, "y"))
+    pieces = [(0, 3, "x"), (3, 5, None), (5, 7, "y"), (7, 9, None)]
+    expected = [(1, month(start), month(end), "a", owner) for start, end, owner in pieces]
+    assert_rows(timelines.align({"flag": flags, "owner": owners}, SHIP), expected)

@@ -1,11 +1,13 @@
 """Refreshing the warehouse in one run, layer by layer, and after a stop."""
 
+import inspect
 import shutil
 from functools import partial
 
 import pytest
 
 from firmledger import plans, quality
+from firmledger.cli import all_jobs
 from firmledger.definitions import sql_definition
 from firmledger.errors import BrokenKeyError, NotBuiltError
 from firmledger.plans.ods import DEFAULT_RUN_DATE
@@ -93,10 +95,12 @@ def test_a_table_with_a_broken_key_is_withheld_and_reported(spark, warehouse, in
     report = plans.warehouse_full_refresh(spark, data_dir, warehouse.root)
     assert_rows(report.where("duplicate_keys > 0"), [("dim_regions", "dds", 2, 1)])
     assert not warehouse.table("dds", "dim_regions").exists()
-    dangling = ("dim_org_geo", "geo_sk_in_dim_regions", 1)
-    assert_rows(violations(check_integrity(warehouse)), [dangling])
+    missing = [("dim_regions", "is_published", 1), ("dim_org_geo", "is_published", 1)]
+    assert_rows(violations(check_integrity(warehouse)), missing)
+    published = {place: table.used_folders() for place, table in warehouse.tables().items()}
     with pytest.raises(BrokenKeyError, match="dim_regions"):
         Refresh(warehouse, DEFAULT_RUN_DATE, strict=True).run_layer("dds")
+    assert published == {place: table.used_folders() for place, table in warehouse.tables().items()}
     with pytest.raises(NotBuiltError):
         Refresh(warehouse, DEFAULT_RUN_DATE).run_layer("cdm")
 
@@ -104,9 +108,34 @@ def test_a_table_with_a_broken_key_is_withheld_and_reported(spark, warehouse, in
     assert warehouse.table("dds", "dim_regions").read().count() == 1
 
 
+def test_a_withheld_fact_is_a_violation_and_no_error(spark, inputs):
+    data_dir = inputs(revexp=[finance("1", 2020, 5), finance("120", 20, 5)])
+    report = quality.warehouse_integrity(spark, data_dir)
+    assert_rows(violations(report), [("fct_org_finance", "is_published", 1)])
+
+
+def test_no_profile_is_built_on_outdated_places(spark, built, inputs, tmp_path):
+    warehouse = Warehouse(spark, shutil.copytree(built.root, tmp_path / "copy"))
+    moved = inputs(smb=[entry("a", "2021-01-01", "2021-12-31", region="A new region")])
+    plans.dim_org_geo(spark, moved, warehouse.root)
+    with pytest.raises(Exception, match="dim_regions lacks the place"):
+        plans.org_year_profile(spark, "unread", warehouse.root, from_stored=True)
+    dangling = ("dim_org_geo", "geo_sk_in_dim_regions", 1)
+    assert dangling in violations(check_integrity(warehouse)).collect()
+
+
+def test_later_jobs_give_the_same_from_the_stored_profile(spark, sound_dir, built):
+    def compare(job) -> None:
+        assert_rows(job(spark, "unread", stored_in=built.root), job(spark, sound_dir))
+
+    jobs = [job for job in all_jobs().values() if "stored_in" in inspect.signature(job).parameters]
+    assert len(jobs) == 11
+    run_together(spark, [partial(compare, job) for job in jobs])
+
+
 def test_a_refreshed_warehouse_fits_together(spark, sound_dir, built):
     report = quality.warehouse_integrity(spark, sound_dir, built.root).collect()
-    assert len(report) == 17
+    assert len(report) == 27
     assert all(check.checked > 0 and check.violations == 0 for check in report)
 
 
