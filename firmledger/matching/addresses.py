@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from firmledger.functions.keys import COORDINATES
 from firmledger.functions.text import comparable
-from firmledger.runtime import materialize
+from firmledger.runtime import Scratch
 from firmledger.sources.extracts import read_valid
 from firmledger.sources.schemas import REGISTER
 
@@ -53,9 +53,12 @@ def fill_locations(register: DataFrame) -> DataFrame:
     """
     locality = F.regexp_replace(F.concat(F.lit(","), "address_raw"), _FINER_THAN_TOWN, "")
     addressed = register.withColumn("locality", locality)
+    scratch = Scratch(register.sparkSession)
+    mentions = scratch.keep(addressed.select("tin", *_LOCALITY, *_NAMES, *COORDINATES).distinct())
     # Without street and house there are few distinct addresses, and only those are read closely.
-    mentions = addressed.groupBy(*_LOCALITY, *_NAMES, *COORDINATES).agg(F.count("*").alias("votes"))
-    suggestions = materialize(_suggestions(materialize(_read_localities(mentions))))
+    localities = scratch.keep(_read_localities(mentions.select(*_LOCALITY).distinct()))
+    places = scratch.keep(_gazetteer(mentions.join(localities, _LOCALITY)))
+    suggestions = scratch.advance(_suggestions(localities, places))
 
     def source(name: str, is_given: Column) -> Column:
         return F.when(is_given, "register").otherwise(F.col(name)).alias(name)
@@ -69,7 +72,7 @@ def fill_locations(register: DataFrame) -> DataFrame:
     )
 
 
-def _read_localities(mentions: DataFrame) -> DataFrame:
+def _read_localities(localities: DataFrame) -> DataFrame:
     """Add the district and town as the address writes them, and the place key made of them."""
 
     def written(pattern: str, part: int) -> Column:
@@ -85,12 +88,11 @@ def _read_localities(mentions: DataFrame) -> DataFrame:
         "district_key": F.coalesce(comparable("written_area"), F.lit("")),
         "town_key": comparable(F.concat("written_type", F.lit(" "), "written_town")),
     }
-    return mentions.withColumns(parts).withColumns(keys)
+    return localities.withColumns(parts).withColumns(keys)
 
 
-def _suggestions(mentions: DataFrame) -> DataFrame:
+def _suggestions(localities: DataFrame, places: DataFrame) -> DataFrame:
     """Per region and locality, the ``likely_`` value of each column, and where it is from."""
-    places = materialize(_gazetteer(mentions))
     districts = (
         places.where(F.col("district_key") != "")
         .groupBy(*_DISTRICT_KEY)
@@ -101,9 +103,7 @@ def _suggestions(mentions: DataFrame) -> DataFrame:
         return F.when(F.isnotnull(column), "same_place").when(F.isnotnull(fallback), label)
 
     return (
-        mentions.drop(*_NAMES, *COORDINATES, "votes")
-        .distinct()
-        .join(places, _PLACE_KEY, "left")
+        localities.join(places, _PLACE_KEY, "left")
         .join(districts, _DISTRICT_KEY, "left")
         .select(
             *_LOCALITY,
@@ -121,18 +121,23 @@ def _suggestions(mentions: DataFrame) -> DataFrame:
 
 
 def _gazetteer(mentions: DataFrame) -> DataFrame:
-    """Per place named in addresses, its most common names and its coordinates.
+    """Per place named in addresses, the names that most organizations give, and its coordinates.
 
-    These are the point that most of its rows give, which is the town's own, or else the middle of
-    its buildings.
+    Each column is voted on by itself, and an organization counts once however many rows it has.
+    The coordinates are the point of a majority, which is the town's own, or else the middle of its
+    buildings.
     """
+    ballots = [[*_PLACE_KEY, *columns] for columns in (*zip(_NAMES), COORDINATES)]
+    tallies = mentions.groupingSets(ballots, *_PLACE_KEY, *_NAMES, *COORDINATES).agg(
+        F.count_distinct("tin").alias("votes")
+    )
 
     def most_voted(column: str) -> Column:
         return F.max(F.when(F.isnotnull(column), F.struct("votes", column)))[column]
 
     votes = F.when(F.isnotnull("lat") & F.isnotnull("lon"), F.col("votes"))
     has_majority = 2 * F.max(votes) > F.sum(votes)
-    return mentions.groupBy(*_PLACE_KEY).agg(
+    return tallies.groupBy(*_PLACE_KEY).agg(
         *(most_voted(name).alias(name) for name in _NAMES),
         *(
             F.when(has_majority, F.max_by(axis, votes)).otherwise(_median(axis)).alias(axis)

@@ -7,6 +7,10 @@ enough, and a master organization is a set of parties connected by matches.
 Parties are never compared in pairs. Every smallest combination of evidence that weighs enough is a
 match key, and all parties with one key match each other. So grouping by key finds exactly the
 matches that scoring all pairs would.
+
+A name is worth less the more businesses have it, so a key that no number supports must also be
+unambiguous. Namesakes in a building match unless their registration numbers differ. A handover
+counts only from one business to one, and outside their building only if the name is rare.
 """
 
 import operator
@@ -22,7 +26,7 @@ from firmledger.functions.keys import NAMESPACES
 from firmledger.functions.text import comparable, slip_variants
 from firmledger.operators.combine import stack
 from firmledger.operators.graphs import connected_components
-from firmledger.runtime import materialize
+from firmledger.runtime import Scratch
 from firmledger.sources.extracts import read_valid
 from firmledger.sources.schemas import FINANCE, HEADCOUNT, REGISTER
 
@@ -36,6 +40,10 @@ WEIGHTS = {
     "handover": 3,  # one starts in a region as the other ends there
 }
 MATCH_WEIGHT = 10
+# A name is rare if no more businesses of a region have it, where those that hand over count as one.
+MAX_NAMESAKES = 2
+_SAME_BUILDING, _HANDOVER = ("name", "building"), ("name", "handover")
+_HANDOVER_IN_BUILDING = ("name", "building", "handover")
 
 RECORD = ["tin", "reg_number", "org_name", "region", "address_raw"]
 # A match key: the fingerprint of the evidence, and which combination of evidence it is.
@@ -48,7 +56,7 @@ _INSIDE_BUILDING = r"(?ius),\s*+(?:оф|пом|кв|комн)[.\s].*"
 
 
 def match_keys() -> list[tuple[str, ...]]:
-    """The smallest combinations of evidence that reach ``MATCH_WEIGHT``."""
+    """The least combinations of evidence that reach ``MATCH_WEIGHT``, and one for common names."""
     keys = []
     for size in range(1, len(WEIGHTS) + 1):
         for evidence in combinations(WEIGHTS, size):
@@ -57,7 +65,7 @@ def match_keys() -> list[tuple[str, ...]]:
             counts_number_twice = {"digits", "near_digits"} <= set(evidence)
             if just_suffices and not counts_number_twice:
                 keys.append(evidence)
-    return keys
+    return [*keys, _HANDOVER_IN_BUILDING]
 
 
 def resolve(register: DataFrame, reporting_tins: DataFrame) -> DataFrame:
@@ -68,13 +76,14 @@ def resolve(register: DataFrame, reporting_tins: DataFrame) -> DataFrame:
     tells how a row's own number relates to it: ``master``, ``mistyped``, ``reissued`` or
     ``placeholder``.
     """
-    records = materialize(_records(register))
-    reporting = materialize(reporting_tins.distinct().where(~_is_placeholder("tin")))
-    parties = materialize(_parties(records, reporting))
-    roots = connected_components(_matches(records, parties))
+    scratch = Scratch(register.sparkSession)
+    records = scratch.keep(_records(register))
+    reporting = scratch.keep(reporting_tins.distinct().where(~_is_placeholder("tin")))
+    parties = scratch.keep(_parties(records, reporting))
+    roots = connected_components(_matches(records, parties, scratch))
     members = parties.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    best = materialize(members.groupBy("root").agg(F.max("merit").alias("best")))
-    masters = materialize(
+    best = scratch.keep(members.groupBy("root").agg(F.max("merit").alias("best")))
+    masters = scratch.keep(
         members.join(best, "root").select(
             "party",
             "digits",
@@ -82,6 +91,7 @@ def resolve(register: DataFrame, reporting_tins: DataFrame) -> DataFrame:
             F.when(F.col("best.is_real"), F.col("best.party")).alias("master_tin"),
         )
     )
+    scratch.free_all_but(records, reporting, masters)
     registered = records.select(*RECORD, "party").join(masters, "party")
     unregistered = reporting.join(masters, F.col("tin") == F.col("party"), "left_anti")
     return stack([registered, _by_digits(unregistered, masters)]).select(
@@ -143,7 +153,7 @@ def _parties(records: DataFrame, reporting: DataFrame) -> DataFrame:
     )
 
 
-def _matches(records: DataFrame, parties: DataFrame) -> DataFrame:
+def _matches(records: DataFrame, parties: DataFrame, scratch: Scratch) -> DataFrame:
     """Links from each party's node to the lowest node with which it shares a match key.
 
     A key with a handover counts only if some party ends and some party starts under it.
@@ -160,7 +170,7 @@ def _matches(records: DataFrame, parties: DataFrame) -> DataFrame:
         .join(nodes, "party")
         .withColumn("near_digits", F.explode(slip_variants(F.col("digits"))))
     )
-    holders = materialize(
+    holders = scratch.keep(
         stack(
             [
                 _keyed(records.join(nodes, "party"), plain),
@@ -170,9 +180,43 @@ def _matches(records: DataFrame, parties: DataFrame) -> DataFrame:
             ]
         )
     )
-    is_match = (F.min("node") < F.max("node")) & F.max("opens") & F.max("closes")
-    shared = holders.groupBy(_KEY).agg(F.min("node").alias("lowest"), is_match.alias("is_match"))
-    return holders.join(materialize(shared.where("is_match")), _KEY).select("node", "lowest")
+    opener, closer = (F.when(F.col(side), F.col("business")) for side in ("opens", "closes"))
+    is_shared = (F.min("node") < F.max("node")) & F.max("opens") & F.max("closes")
+    shared = holders.groupBy(_KEY).agg(
+        F.min("node").alias("lowest"),
+        F.min("local_name").alias("local_name"),
+        is_shared.alias("is_shared"),
+        _is_single(F.col("registered_as")).alias("one_registration"),
+        (_is_single(opener) & _is_single(closer)).alias("one_to_one"),
+    )
+    trusted = _unambiguous(scratch.keep(shared.where("is_shared")), records)
+    return holders.join(scratch.keep(trusted), _KEY).select("node", "lowest")
+
+
+def _is_single(value: Column) -> Column:
+    """Whether a group has at most one value other than null."""
+    return F.min(value).eqNullSafe(F.max(value))
+
+
+def _unambiguous(shared: DataFrame, records: DataFrame) -> DataFrame:
+    """The shared keys, less those that namesakes may well share by chance."""
+
+    def rests_on(evidence: tuple[str, ...]) -> Column:
+        return F.col("kind") == match_keys().index(evidence)
+
+    businesses = records.groupBy(F.xxhash64("name", "region_key").alias("local_name")).agg(
+        F.count_distinct(F.coalesce("registration", "digits")).alias("businesses")
+    )
+    handovers = shared.where(rests_on(_HANDOVER)).groupBy("local_name").count()
+    is_rare = F.col("businesses") - F.col("count") <= MAX_NAMESAKES
+    is_trusted = (
+        F.when(rests_on(_SAME_BUILDING), F.col("one_registration"))
+        .when(rests_on(_HANDOVER), F.col("one_to_one") & is_rare)
+        .when(rests_on(_HANDOVER_IN_BUILDING), F.col("one_to_one"))
+        .otherwise(True)
+    )
+    names = handovers.join(businesses, "local_name")
+    return shared.join(names, "local_name", "left").where(is_trusted).select(*_KEY, "lowest")
 
 
 def _keyed(
@@ -186,8 +230,16 @@ def _keyed(
         )
         for key in keys
     ]
-    sides = [F.lit(opens).alias("opens"), F.lit(closes).alias("closes")]
-    return rows.select("node", F.inline(F.array(*values)), *sides).where(F.isnotnull("kind"))
+    registered_as = F.when(F.isnotnull("registration"), F.xxhash64("registration"))
+    facts = [
+        F.lit(opens).alias("opens"),
+        F.lit(closes).alias("closes"),
+        registered_as.alias("registered_as"),
+        F.coalesce(registered_as, "node").alias("business"),
+    ]
+    if "handover" in rows.columns:
+        facts.append(F.xxhash64("name", "handover.region_key").alias("local_name"))
+    return rows.select("node", F.inline(F.array(*values)), *facts).where(F.isnotnull("kind"))
 
 
 def _by_digits(tins: DataFrame, masters: DataFrame) -> DataFrame:

@@ -1,16 +1,18 @@
 """Matching of records, places and spellings. All numbers, names and addresses are made up."""
 
+import math
 import random
 import unicodedata
 from collections import Counter
 from itertools import permutations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from firmledger import matching
 from firmledger.matching.addresses import fill_locations
-from firmledger.matching.resolution import MATCH_WEIGHT, WEIGHTS
+from firmledger.matching.resolution import MATCH_WEIGHT, MAX_NAMESAKES, WEIGHTS
 from firmledger.sources.extracts import read_valid
 from firmledger.sources.schemas import REGISTER
 from tests.awkward import PLACEHOLDER
@@ -28,7 +30,7 @@ def are_near(first: str, second: str) -> bool:
     return not shortened[0].isdisjoint(shortened[1])
 
 
-def weight_of_agreement(earlier: dict, later: dict) -> int:
+def agreement_of(earlier: dict, later: dict) -> set[str]:
     numbers = [row["tin"].lstrip("0") for row in (earlier, later)]
     adjoin = int(earlier["end_date"][:4]) + 1 == int(later["start_date"][:4])
     agreement = {
@@ -39,7 +41,31 @@ def weight_of_agreement(earlier: dict, later: dict) -> int:
         "building": earlier["address_raw"].split(",")[0] == later["address_raw"].split(",")[0],
         "handover": adjoin and earlier["region"] == later["region"],
     }
-    return sum(weight for evidence, weight in WEIGHTS.items() if agreement[evidence])
+    return {evidence for evidence, agrees in agreement.items() if agrees}
+
+
+def is_match(earlier: dict, later: dict, register: list[dict]) -> bool:
+    agreement = agreement_of(earlier, later)
+    if sum(WEIGHTS[evidence] for evidence in agreement) < MATCH_WEIGHT:
+        return False
+    if agreement - {"name", "building", "handover"}:
+        return True
+
+    def is_one_to_one(rows: list[dict]) -> bool:
+        closers = [row for row in rows if "handover" in agreement_of(row, later)]
+        openers = [row for row in rows if "handover" in agreement_of(earlier, row)]
+        sides = [{row["reg_number"] or id(row) for row in side} for side in (closers, openers)]
+        return "handover" in agreement and list(map(len, sides)) == [1, 1]
+
+    namesakes = [row for row in register if "name" in agreement_of(row, later)]
+    neighbours = [row for row in namesakes if "building" in agreement_of(row, later)]
+    registrations = {row["reg_number"] for row in neighbours} - {None}
+    if "building" in agreement and (len(registrations) <= 1 or is_one_to_one(neighbours)):
+        return True
+    local = [row for row in namesakes if row["region"] == later["region"]]
+    businesses = {row["reg_number"] or row["tin"].lstrip("0") for row in local} - {""}
+    dates = {b["start_date"] for a, b in permutations(local, 2) if "handover" in agreement_of(a, b)}
+    return is_one_to_one(local) and len(businesses) - len(dates) <= MAX_NAMESAKES
 
 
 def test_masters_are_those_that_weighing_all_pairs_gives(spark, inputs):
@@ -57,7 +83,7 @@ def test_masters_are_those_that_weighing_all_pairs_gives(spark, inputs):
         register.append(entry(tin, f"{year}-01-20", f"{year + 1}-12-10", **evidence))
     groups = {row["address_raw"]: frozenset([row["address_raw"]]) for row in register}
     for earlier, later in permutations(register, 2):
-        if weight_of_agreement(earlier, later) >= MATCH_WEIGHT:
+        if is_match(earlier, later, register):
             joined = groups[earlier["address_raw"]] | groups[later["address_raw"]]
             groups |= dict.fromkeys(joined, joined)
     resolved = matching.org_entity_resolution(spark, inputs(smb=register))
@@ -97,6 +123,49 @@ def test_numbers_are_resolved_only_on_enough_evidence(spark, inputs):
     assert resolved.select("master_sk").distinct().count() == 7
 
 
+def test_namesakes_that_close_and_open_together_stay_apart(spark, inputs):
+    periods = {"1110001110": EARLY, "2223332220": EARLY, "4445554440": LATE, "6667776660": LATE}
+    register = [entry(tin, *period, org_name="Mill") for tin, period in periods.items()]
+    resolved = matching.org_entity_resolution(spark, inputs(smb=register))
+    assert_rows(resolved.select("tin", "master_tin"), zip(periods, periods))
+
+
+@pytest.mark.parametrize("businesses", [2_000, 20_000])
+def test_precision_and_recall_hold_as_names_get_crowded(spark, inputs, businesses):
+    rng, register, truth = random.Random(businesses), [], {}
+
+    def add(business: int, months: range, **fields) -> None:
+        tin = str(rng.randrange(10**9, 10**10))
+        first, last = (f"{2010 + n // 12}-{n % 12 + 1}-15" for n in (months[0], months[-1]))
+        register.append(entry(tin, first, last, **fields))
+        truth[tin] = business
+
+    for business in range(businesses):
+        start, change = rng.randrange(60), rng.randrange(61, 160)
+        name = f"Common {rng.randrange(20)}" if business % 3 == 0 else f"Rare {business}"
+        own = {
+            "org_name": name,
+            "region": f"Region {rng.randrange(5)}",
+            "reg_number": f"7{business}",
+            "address_raw": f"Hall {rng.randrange(businesses // 10)}, оф. {business}",
+        }
+        add(business, range(start, change), **own)
+        if business % 10 == 0:
+            moved, renumbered = {"address_raw": f"Yard {business}"}, {"reg_number": f"8{business}"}
+            news = rng.choice([{}, moved, renumbered, moved | renumbered])
+            add(business, range(change, 170), **own | news)
+    resolved = matching.org_entity_resolution(spark, inputs(smb=register)).collect()
+
+    def pairs(label) -> int:
+        return sum(math.comb(size, 2) for size in Counter(map(label, resolved)).values())
+
+    right = pairs(lambda row: (row.master_sk, truth[row.tin]))
+    precision, recall = right / pairs(lambda row: row.master_sk), right / (businesses // 10)
+    print(f"precision {precision:.3f}, recall {recall:.3f}")
+    # A twelfth of the successors share nothing but a common name and a date.
+    assert precision >= 0.98 and recall >= 0.87
+
+
 def test_every_awkward_record_gets_one_master(spark, awkward_dir):
     resolved = matching.org_entity_resolution(spark, awkward_dir)
     record = ["tin", "reg_number", "org_name", "region", "address_raw"]
@@ -128,6 +197,18 @@ def test_locations_are_filled_from_the_best_source(spark, inputs):
     assert_rows(filled.select("tin", *village, *SOURCES), expected)
 
 
+def test_many_organizations_outvote_one_repeated_row(spark, inputs):
+    def firm(tin: object, **known) -> dict:
+        return entry(str(tin), *LATE, address_raw=f"Север, Лесной район, д. Горки, д. {tin}", **known)
+
+    right = {"area": "Лесной район", "settlement": "Горки", "oktmo": "111"}
+    wrong = {"area": "Степной район", "settlement": "Гроки", "oktmo": "999", "lat": "5", "lon": "3"}
+    register = [firm(n, **right, lat=f"55.{n}", lon=f"37.{n}") for n in range(1, 10)]
+    data_dir = inputs(smb=[*register, *[firm(10, **wrong)] * 20, firm(11)])
+    filled = matching.location_from_address(spark, data_dir).where("tin = '11'")
+    assert_rows(filled.select(*right, "lat", "lon"), [(*right.values(), 55.4, 37.4)])
+
+
 def test_addresses_that_name_no_place_change_nothing(spark, awkward_dir):
     filled = matching.location_from_address(spark, awkward_dir)
     assert_rows(filled.drop(*SOURCES), read_valid(spark, awkward_dir, REGISTER))
