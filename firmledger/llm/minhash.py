@@ -11,6 +11,7 @@
 Comparison takes two goes. First come the blocks of each family, the nodes whose prefixes lead to
 the same smallest node; this connects even a huge group of near copies in linear time. Then any two
 blocks meet that still have unconnected nodes in a common list, so that no candidate is left out.
+For this, a large component has blocks of its own, and the nodes around it are pooled.
 """
 
 from collections.abc import Iterator, Sequence
@@ -141,7 +142,7 @@ def _roots(
 
     known = families.join(roots, "node", "left").withColumn("component", F.coalesce("root", "node"))
     weights = per_key(known, ["component"], F.sum("places").alias("weight"))
-    # A large component has blocks of its own, with a negative group, which need not meet each other.
+    # The group of a large component is negative. Its blocks need not meet each other.
     is_large = F.col("weight") > block_size
     members = workspace.keep(
         known.join(weights, "component").select(
@@ -153,9 +154,10 @@ def _roots(
             F.when(F.col("blocks") == 1, F.col("family")).alias("compared_in"),
         )
     )
-    meetings = workspace.keep(_open_meetings(workspace.keep(in_blocks(members, "group"))))
-    if meetings.isEmpty():
+    unsettled = workspace.keep(_unsettled(members))
+    if unsettled.isEmpty():
         return roots
+    meetings = _meetings(in_blocks(unsettled, "group"))
     return connected_components(roots.union(links(_meeting_tiles(meetings, candidates))))
 
 
@@ -168,16 +170,32 @@ def _family_tiles(families: DataFrame) -> DataFrame:
     return dealt.withColumns(tile_of(block, block))
 
 
-def _open_meetings(members: DataFrame) -> DataFrame:
-    """Each node with every ``other_group`` that it shares an unsettled list with."""
-    postings = members.withColumn("posting", F.explode("prefix")).drop("prefix")
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The nodes with lists that may hold further links, with those lists as their ``prefix``.
+
+    A node outside the large components moves to the pool of the lowest group in these lists. The
+    many small families around a large component then fill a few blocks together, and the component
+    is not sent to each of them in turn.
+    """
+    postings = members.withColumn("posting", F.explode("prefix"))
     is_connected = F.min("component") == F.max("component")
     is_compared = F.every(F.isnotnull("compared_in")) & (
         F.min("compared_in") == F.max("compared_in")
     )
-    lists = per_key(postings, ["posting"], (is_connected | is_compared).alias("is_settled"))
-    unsettled = postings.join(lists.where(~F.col("is_settled")), "posting")
-    groups = unsettled.select("posting", "group", "blocks").distinct()
+    is_settled = (is_connected | is_compared).alias("is_settled")
+    lists = per_key(postings, ["posting"], is_settled, F.min("group").alias("lowest"))
+    return (
+        postings.join(lists.where(~F.col("is_settled")), "posting")
+        .groupBy("node", "component", "places", "group")
+        .agg(F.collect_list("posting").alias("prefix"), F.abs(F.min("lowest")).alias("pool"))
+        .withColumn("group", F.when(F.col("group") < 0, F.col("group")).otherwise(F.col("pool")))
+    )
+
+
+def _meetings(unsettled: DataFrame) -> DataFrame:
+    """Each node with every ``other_group`` that it shares a list with."""
+    postings = unsettled.withColumn("posting", F.explode("prefix"))
+    groups = postings.select("posting", "group", "blocks").distinct()
     return (
         postings.join(groups.toDF("posting", "other_group", "other_blocks"), "posting")
         .where((F.col("group") != F.col("other_group")) | (F.col("group") >= 0))
