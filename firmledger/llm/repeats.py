@@ -16,7 +16,7 @@ A collision of hashes only sends more segments to step 3, so results are exact.
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import batched, chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -190,8 +190,8 @@ def _cut(unit: Unit, window: int, batches: Batches) -> Iterator[Sequence]:
         for text, (first, past) in zip(encoded(chunk["text"]), pairwise(bounds)):
             units = unit.split(text)
             removed = _covered(np.sort(cleared[first:past]), len(units), window)
-            gaps = [(end, start) for (_, end), (start, _) in pairwise([(0, 0), *removed, (None, 0)])]
-            kept = filter(None, (unit.join(units[start:end]) for start, end in gaps))
+            edges = [0, *chain.from_iterable(removed), len(units)]
+            kept = filter(None, (unit.join(units[start:end]) for start, end in batched(edges, 2)))
             rows.append((len(units), removed, unit.separator.join(kept)))
         yield chunk["doc_id"], *zip(*rows)
 

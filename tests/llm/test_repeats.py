@@ -80,7 +80,8 @@ def tangled_rows():
 def test_multikey_quicksort_sorts_each_range_and_marks_ties(length):
     chance = random.Random(length)
     content = b"".join(chance.choices([b"\0", b"\xff", b"a" * 150, b"\0" * 90], k=40))
-    starts, bounds = np.array(chance.sample(range(len(content) - length + 1), 900)), [0, 1, 400, 900]
+    starts = np.array(chance.sample(range(len(content) - length + 1), 900))
+    bounds = [0, 1, 400, 900]
     order, is_tied = multikey_quicksort(content, starts, np.array(bounds), length)
     strings = [content[start : start + length] for start in starts]
     for part in map(slice, bounds, bounds[1:]):

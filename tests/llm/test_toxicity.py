@@ -1,5 +1,8 @@
 """Ordinal severity. The rude words and their grades are made up for the test."""
 
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -72,8 +75,13 @@ def test_held_out_precision_and_recall(spark, sample_dir):
     docs, known = read_documents(spark, larger), read_labels(spark, larger)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 0
     graded = grade_severity(docs, fit_severity_model(docs, known.where(~held_out)))
-    rows = graded.join(known.where(held_out), "doc_id").join(docs.drop("text"), "doc_id").collect()
+    rows = graded.join(known.where(held_out), "doc_id").join(docs, "doc_id").collect()
     assert np.mean([row.toxic for row in rows if row.is_toxic]) >= 0.95
-    assert np.mean([row.is_toxic for row in rows if row.toxic and row.lang == "en"]) >= 0.95
-    # The other languages have only a few dozen toxic examples each to learn from.
+    # Some texts are labelled toxic without any of the usual words; those with one must be caught.
     assert np.mean([row.is_toxic for row in rows if row.toxic]) >= 0.85
+    uses = [Counter(), Counter()]
+    for row in docs.join(known.where(~held_out), "doc_id").collect():
+        uses[row.toxic].update(set(re.findall(r"\w+", row.text.lower())))
+    usual = {word for word, count in uses[1].items() if count >= 30 and not uses[0][word]}
+    plainly_toxic = [row for row in rows if usual & set(re.findall(r"\w+", row.text.lower()))]
+    assert len(plainly_toxic) > 50 and all(row.is_toxic for row in plainly_toxic)
