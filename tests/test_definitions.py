@@ -32,6 +32,11 @@ def test_job_equals_its_definition(comparisons, name, data):
     comparisons[name, data].result()
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - defined_names()))
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - defined_names() - {"warehouse_integrity"}))
 def test_other_job_makes_no_rows_of_no_rows(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []
+
+
+def test_an_empty_warehouse_has_only_its_tables_to_check(spark, empty_dir):
+    report = JOBS["warehouse_integrity"](spark, empty_dir).drop("table_name")
+    assert report.collect() == [("is_published", 1, 0)] * 10

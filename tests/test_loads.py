@@ -37,7 +37,7 @@ def test_invalid_rows_are_quarantined_whole_with_their_faults(spark, warehouse,
     quarantined = warehouse.table("quarantine", "empl").read().drop("load_ts")
     assert_rows(quarantined, [(None, "2020", "2.5", faults, day("2025-01-01"))])
     assert warehouse.table("ods", "empl").read().first().load_ts is not None
-    assert_rows(spark.read.parquet(warehouse.path("snps", "empl")).select("tin"), [("1",)])
+    assert_rows(warehouse.table("snps", "empl").read().select("tin"), [("1",)])
 
 
 def test_an_extract_without_a_valid_row_empties_the_typed_table(spark, warehouse, inputs):

@@ -199,7 +199,7 @@ def test_locations_are_filled_from_the_best_source(spark, inputs):
 
 def test_many_organizations_outvote_one_repeated_row(spark, inputs):
     def firm(tin: object, **known) -> dict:
-        return entry(str(tin), *LATE, address_raw=f"Север, Лесной район, д. Горки, д. {tin}", **known)
+        return entry(str(tin), *LATE, address_raw=f"Лесной район, д. Горки, д. {tin}", **known)
 
     right = {"area": "Лесной район", "settlement": "Горки", "oktmo": "111"}
     wrong = {"area": "Степной район", "settlement": "Гроки", "oktmo": "999", "lat": "5", "lon": "3"}

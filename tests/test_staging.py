@@ -43,17 +43,17 @@ def test_a_file_with_line_breaks_is_shared_among_tasks(spark, tmp_path, settings
     settings({"spark.sql.files.maxPartitionBytes": split})
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     # As written and as read. Some look like whole records, or like the end of a quoted value.
-    fields = {'" a;""b""\r"': ' a;"b"\r', '"x\n1;2;3\r\n\n"': "x\n1;2;3\r\n\n", '5"': '5"', "\\": "\\"}
-    fields |= {'"\n"': "\n", '";\n;"': ";\n;", '"""\n"""': '"\n"'}
+    fields = {'" a;""b""\r"': ' a;"b"\r', '"x\n1;2;3\r\n\n"': "x\n1;2;3\r\n\n"}
+    fields |= {'5"': '5"', "\\": "\\", '"\n"': "\n", '";\n;"': ";\n;", '"""\n"""': '"\n"'}
     rng = random.Random(1)
     written = [rng.choices(list(fields), k=3) for _ in range(2000)]
     many_blocks = "1;2;3\n" * 3000
     fields[f'"{many_blocks}"'] = many_blocks
     written[700][1] = f'"{many_blocks}"'
     folder = write_files(tmp_path, ending.join([HEADER, "", *map(";".join, written), ""]))
-    rows = read_folder(spark, folder, HEADCOUNT).withColumn("task", F.spark_partition_id()).collect()
+    rows = read_folder(spark, folder, HEADCOUNT).select("*", F.spark_partition_id()).collect()
     assert_rows([row[:3] for row in rows], [map(fields.get, record) for record in written])
-    assert max(Counter(row.task for row in rows).values()) < 500
+    assert max(Counter(task for *_, task in rows).values()) < 500
 
 
 @pytest.mark.parametrize("split", ["4k", "128m"])

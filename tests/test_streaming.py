@@ -89,7 +89,7 @@ def test_rows_that_arrive_before_their_log_entry_are_not_lost(spark, warehouse,
 
 
 @pytest.mark.parametrize("table", ["history", "waiting", "quarantine"])
-def test_the_log_may_change_while_a_batch_is_half_taken(spark, warehouse, inputs, stopped_at, table):
+def test_the_log_may_change_in_mid_batch(spark, warehouse, inputs, stopped_at, table):
     tins = [(1, "replaced"), (1, None), (2, "standing"), (2, None), (9, None)]
     feed = [entry(tin, "2020-01-01", "2020-12-31", delivery_id=number) for number, tin in tins]
     data_dir = inputs(smb_feed=feed, deliveries=[delivery(1, "2025-01-05", "2025-02-01")])
@@ -103,13 +103,15 @@ def test_the_log_may_change_while_a_batch_is_half_taken(spark, warehouse, inputs
 
 
 @pytest.mark.parametrize("name", sorted(STOPS.keys() - UNKEYED))
-def test_a_batch_of_one_organization_touches_one_bucket(spark, warehouse, inputs, monkeypatch, name):
+def test_one_organization_touches_one_bucket(spark, warehouse, inputs, monkeypatch, name):
     def rows_of(*tins: str) -> dict:
         register = [entry(tin, "2020-01-01", "2020-11-30", delivery_id=1) for tin in tins]
-        return {"smb": register, "smb_feed": register, "revexp": [finance(t, 2020, 1) for t in tins]}
+        figures = [finance(tin, 2020, 1) for tin in tins]
+        return {"smb": register, "smb_feed": register, "revexp": figures}
 
     def stored() -> set[Path]:
-        return {path for path in Path(warehouse.root).rglob("bucket=*") if "totals" not in path.parts}
+        folders = Path(warehouse.root).rglob("bucket=*")
+        return {path for path in folders if "totals" not in path.parts}
 
     def noting_reads(table, home, folders, schema):
         touched.update(Path(home, folder) for folder in folders)
