@@ -50,14 +50,15 @@ def fit_severity_model(
     grade: str = "toxic",
     max_examples: int = 20_000,
     max_features: int = 2048,
-    penalty: float = 0.1,
+    penalty: float = 0.3,
 ) -> SeverityModel:
     """Learn from the documents that have a whole-number ``grade`` in ``labels``; 0 is harmless.
 
     At most ``max_examples`` labelled ids are drawn, by hash. Spark picks the ``max_features``
     features that go most clearly with toxic texts, and only their presence is collected, never a
     text. ``penalty`` weighs the squares of the weights, which shares the credit evenly among words
-    that tend to come together.
+    that tend to come together. It holds in full for a barely significant feature and falls as the
+    evidence grows, so that a well-attested word can decide alone.
 
     Labels without an id, a grade or a document are ignored. A repeated id counts once, with its
     highest grade and its last text in sort order. Without labels, every text gets grade 0.
@@ -77,7 +78,7 @@ def fit_severity_model(
             .groupBy("doc_id", "grade")
             .agg(F.max("text").alias("text"))
         )
-        features = _telling_features(examples, max_features)
+        features, evidence = _telling_features(examples, max_features)
 
         def present(texts: pa.Array) -> pa.Array:
             text_of, feature = _present(texts, features)
@@ -89,9 +90,8 @@ def fit_severity_model(
         return SeverityModel(features, np.zeros(0), np.zeros(1, np.int32), np.zeros(0))
     grades, ranks = np.unique(cases["grade"].to_numpy(), return_inverse=True)
     used, bounds = arrays.flattened(cases["used"])
-    weights, thresholds = fit_cumulative_link(
-        used, bounds, ranks, cases["count"].to_numpy(), len(features), penalty
-    )
+    counts, penalties = cases["count"].to_numpy(), penalty * _SIGNIFICANT / evidence
+    weights, thresholds = fit_cumulative_link(used, bounds, ranks, counts, len(features), penalties)
     return SeverityModel(features[weights > 0], weights[weights > 0], grades, thresholds)
 
 
@@ -115,7 +115,7 @@ def fit_cumulative_link(
     ranks: np.ndarray,
     counts: np.ndarray,
     feature_count: int,
-    penalty: float,
+    penalty: float | np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and ascending thresholds of greatest penalised likelihood.
 
@@ -190,28 +190,28 @@ def _feature_counts(batches: Batches) -> Iterator[Sequence]:
         yield features, np.bincount(feature), np.bincount(feature, is_toxic[text_of])
 
 
-def _telling_features(examples: DataFrame, count: int) -> np.ndarray:
-    """The features whose texts are toxic significantly more often than chance has it."""
+def _telling_features(examples: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features whose texts are toxic more often than chance has it, and the evidence for it."""
     is_toxic, size = (F.col("grade") > 0).cast("long"), F.octet_length("text") + 1
     # A rare word falls into a toxic text by the share of their bytes, a common one by their count.
     chance = examples.select(
         F.greatest(F.avg(is_toxic), F.sum(is_toxic * size) / F.sum(size))
     ).first()[0]
     if chance in (None, 0, 1):
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0)
 
     def surprise(seen: Column, share: float) -> Column:
         return F.when(seen > 0, 2 * seen * F.log(seen / (F.col("texts") * share))).otherwise(0)
 
     counts = map_batches(examples, _feature_counts, "feature long, texts long, toxic double")
     toxic, texts = F.col("toxic"), F.col("texts")
-    return (
+    best = (
         counts.groupBy("feature")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
         .withColumn("evidence", surprise(toxic, chance) + surprise(texts - toxic, 1 - chance))
         .where((toxic > texts * chance) & (F.col("evidence") >= _SIGNIFICANT))
         .orderBy(F.desc("evidence"), "feature")
         .limit(count)
-        .toArrow()["feature"]
-        .to_numpy()
+        .toArrow()
     )
+    return best["feature"].to_numpy(), best["evidence"].to_numpy()
