@@ -1,5 +1,6 @@
 """The passages of an evaluation set, and the exact checks of whether a text reproduces one."""
 
+import math
 from itertools import pairwise
 
 import numpy as np
@@ -13,8 +14,9 @@ from firmledger.llm.tables import whole_text
 from firmledger.llm.tasks import text_slices
 from firmledger.llm.words import Words, letter_words, mix
 
-# The whole set is sent to every task. A larger one is searched for part by part.
-MAX_BENCHMARK_BYTES = 8 << 20
+# So much of a benchmark is held and sent to the tasks at a time.
+PART_BYTES = 8 << 20
+_ID_BYTES = 8
 # One machine word has a bit for each word of a passage.
 PASSAGE_WORDS = 64
 _CLOSING_WORDS = 5
@@ -25,8 +27,26 @@ def plain_words(texts: pa.Array) -> Words:
     return letter_words(texts, with_digits=True)
 
 
+def divide_items(items: DataFrame, part_bytes: int = PART_BYTES) -> list[DataFrame]:
+    """Deal the distinct items into parts, each measured to hold ``part_bytes`` beside its longest.
+
+    No items give one empty part.
+    """
+    if part_bytes < 1:
+        raise ValueError("a part of a benchmark holds at least one byte")
+    distinct, count = _needed(items).distinct(), 1
+    size = F.octet_length("text") + F.octet_length("answer") + _ID_BYTES
+    while True:
+        part = F.pmod(F.xxhash64(*distinct.columns), F.lit(count))
+        loads = distinct.groupBy(part).agg((F.sum(size) - F.max(size)).alias("load"))
+        heaviest = loads.agg(F.max("load")).first()[0] or 0
+        if heaviest <= part_bytes:
+            return [distinct.where(part == number) for number in range(count)]
+        count = math.ceil(count * heaviest / part_bytes)
+
+
 class Benchmark:
-    """The items of at least ``min_words`` words, cut evenly into passages.
+    """One part from ``divide_items``: its items of ``min_words`` or more, cut evenly into passages.
 
     Passage i has the word hashes ``words[bounds[i]:bounds[i + 1]]`` and belongs to ``item_ids[i]``.
     An item without an ``answer`` is taken as a text to complete, whose last words are the answer.
@@ -78,13 +98,14 @@ def _keys(passages: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mix(passages.astype(np.uint64)) + words
 
 
-def _collected(items: DataFrame) -> pa.Table:
+def _needed(items: DataFrame) -> DataFrame:
     answer = F.col("answer").cast("string") if "answer" in items.columns else F.lit(None)
     answer = F.coalesce(answer, F.lit("")).alias("answer")
-    needed = items.select(F.col("item_id").cast("long"), whole_text(), answer)
-    size = needed.agg(F.sum(F.octet_length("text") + F.octet_length("answer") + 8)).first()[0]
-    if (size or 0) > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"divide the benchmark into parts of {MAX_BENCHMARK_BYTES} bytes at most")
+    return items.select(F.col("item_id").cast("long"), whole_text(), answer)
+
+
+def _collected(items: DataFrame) -> pa.Table:
+    needed = _needed(items)
     return needed.toArrow().sort_by([(name, "ascending") for name in needed.columns])
 
 

@@ -5,7 +5,8 @@ Windows of three sizes slide over every whole text and are projected into a late
 candidate. It is confirmed if the text around it has most of the passage's words in their order, or
 a good part of them and also the item's answer.
 
-The benchmark and the space are of bounded size and go to every task, so the search has no shuffle.
+The benchmark goes to every task, so the search has no shuffle. To bound what a task holds, a large
+one is divided into parts, each with a space and a pass over the corpus of its own.
 """
 
 from collections.abc import Iterator
@@ -13,14 +14,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmledger.llm import arrays
-from firmledger.llm.benchmark import PASSAGE_WORDS, Benchmark, plain_words
+from firmledger.llm.benchmark import PART_BYTES, PASSAGE_WORDS, Benchmark, divide_items, plain_words
 from firmledger.llm.latent import fit_latent_space
-from firmledger.llm.tasks import map_texts
+from firmledger.llm.tables import DOCUMENT_KEY, document_key
+from firmledger.llm.tasks import Workspace, map_texts
 from firmledger.llm.words import Words
+from firmledger.operators.combine import stack
 
 # Windows start at every block and are 2, 4 and 8 blocks long, for passages up to these lengths.
 _BLOCK_WORDS = 8
@@ -48,7 +52,8 @@ class BenchmarkIndex:
 
     Items have ``item_id`` and ``text``, and may have an ``answer``. One with a null text is never
     found, and items that share an id are reported as one. The space has ``rank`` dimensions and is
-    fitted on the items and on about ``sample_passages`` passages of the corpus.
+    fitted on the items and on about ``sample_passages`` passages of the corpus. There may be any
+    number of items: they are indexed, and searched for, about ``part_bytes`` at a time.
     """
 
     def __init__(
@@ -58,6 +63,43 @@ class BenchmarkIndex:
         criteria: Criteria = Criteria(),
         rank: int = 128,
         sample_passages: int = 20_000,
+        part_bytes: int = PART_BYTES,
+    ):
+        share = docs.sparkSession.sparkContext.broadcast
+        self._parts = [
+            share(_PartIndex(docs, part, criteria, rank, sample_passages))
+            for part in divide_items(items, part_bytes)
+        ]
+
+    def search(self, docs: DataFrame) -> DataFrame:
+        """Each ``row``, as a struct, with the best of its ``matches`` with each item."""
+
+        def matches_in(part: Broadcast) -> Column:
+            return map_texts(docs, lambda texts: part.value.matches(texts), _MATCHES)
+
+        row = F.struct("*").alias("row")
+        if len(self._parts) == 1:
+            return docs.select(row, matches_in(self._parts[0]).alias("matches"))
+        workspace = Workspace(docs.sparkSession)
+        hits = stack(
+            workspace.keep(docs.select(*document_key(), F.explode(matches_in(part)).alias("match")))
+            for part in self._parts
+        )
+        found = workspace.advance(
+            hits.groupBy(*DOCUMENT_KEY, "match.item_id")
+            .agg(F.max("match").alias("match"))
+            .groupBy(*DOCUMENT_KEY)
+            .agg(F.collect_list("match").alias("matches"))
+        )
+        judged = docs.select(row, *document_key()).join(found, DOCUMENT_KEY, "left")
+        return judged.select("row", F.coalesce("matches", F.array()).alias("matches"))
+
+
+class _PartIndex:
+    """The passages of one part of a benchmark with their vectors, as a task holds them."""
+
+    def __init__(
+        self, docs: DataFrame, items: DataFrame, criteria: Criteria, rank: int, sample_passages: int
     ):
         self._criteria = criteria
         self._benchmark = benchmark = Benchmark(items, max(criteria.min_words, 1))
@@ -124,13 +166,12 @@ def find_contamination(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
     A null or empty text has none, and neither has any text if the benchmark is empty. Null and
     repeated ids are passed on, and no other column is read.
     """
-    matches = F.sort_array(map_texts(docs, index.matches, _MATCHES))
-    return docs.select("doc_id", matches.alias("matches"))
+    return index.search(docs).select("row.doc_id", F.sort_array("matches").alias("matches"))
 
 
 def drop_contaminated(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` finds nothing."""
-    return docs.where(F.size(map_texts(docs, index.matches, _MATCHES)) == 0)
+    return index.search(docs).where(F.size("matches") == 0).select("row.*")
 
 
 def _norms(vectors: np.ndarray) -> np.ndarray:

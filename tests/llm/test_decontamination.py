@@ -1,13 +1,15 @@
 """Benchmark leaks. The items, and the reworded copies of them, are made up for the test."""
 
+import io
 import random
 import re
+from contextlib import redirect_stdout
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from firmledger.llm import benchmark
+from firmledger.llm import benchmark, latent
 from firmledger.llm.decontamination import BenchmarkIndex, drop_contaminated, find_contamination
 from firmledger.llm.latent import randomized_svd
 from firmledger.llm.queries import benchmark_contamination
@@ -114,10 +116,43 @@ def test_empty_tables(spark):
     assert drop_contaminated(one, unfitted).collect() == []
 
 
-def test_a_benchmark_too_large_to_send_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(benchmark, "MAX_BENCHMARK_BYTES", 50)
-    with pytest.raises(ValueError, match="divide the benchmark"):
-        BenchmarkIndex(documents(spark, []), items(spark, [(1, prose(50, 1), None)]))
+def test_parts_are_bounded_and_hold_every_distinct_item_once(spark):
+    rows = [(7, " ".join(item), "") for item in [*ITEMS[:40], LONG_ITEM]]
+    divided = benchmark.divide_items(items(spark, rows + rows[:1] * 500), part_bytes=2500)
+    parts = [part.collect() for part in divided]
+    assert_rows([row for part in parts for row in part], rows)
+    assert all(sum(sorted(len(row.text) for row in part)[:-1]) <= 2500 for part in parts)
+
+
+def test_a_benchmark_too_large_to_send_is_searched_for_in_parts(spark):
+    rows = [(n % 10, " ".join(item), None) for n, item in enumerate(ITEMS[20:40])]
+    clean = [*((None, text) for text in ODD_TEXTS), (1, prose(300, 1)), (1, prose(300, 1))]
+    leaks = [(1, rows[3][1]), (None, rows[14][1]), *[(2, " ".join(row[1] for row in rows))] * 2]
+    docs = documents(spark, clean + leaks)
+    assert len(benchmark.divide_items(items(spark, rows), 2500)) > 1
+    index = BenchmarkIndex(docs, items(spark, rows), part_bytes=2500)
+    expected = [(1, [3]), (None, [4]), *[(2, list(range(10)))] * 2, *((n, []) for n, _ in clean)]
+    assert_rows(find_contamination(docs, index).select("doc_id", "matches.item_id"), expected)
+    kept = drop_contaminated(docs, index)
+    assert kept.dtypes == docs.dtypes
+    assert_rows(kept.select("doc_id", "text"), clean)
+
+
+def test_items_of_rare_words_are_found_when_words_outnumber_columns(spark, monkeypatch):
+    monkeypatch.setattr(latent, "MAX_COLUMNS", 256)
+    rare = [[f"rare{n}x{place}" for place in range(20)] for n in range(60)]
+    rows = [(n, " ".join(item), None) for n, item in enumerate(rare + ITEMS)]
+    index = BenchmarkIndex(documents(spark, [(1, prose(5000, 1))]), items(spark, rows))
+    texts = [" ".join(["Quote:", *item, "- end of quote"]) for item in rare]
+    assert found_items(spark, index, texts) == [[n] for n in range(60)]
+
+
+def test_a_benchmark_of_one_part_is_searched_for_once_and_without_a_shuffle(spark, index):
+    docs = spark.range(9).selectExpr("id AS doc_id", "string(id) AS text")
+    for result in (find_contamination(docs, index), drop_contaminated(docs, index)):
+        with redirect_stdout(io.StringIO()) as plan:
+            result.explain()
+        assert plan.getvalue().count("EvalPython") == 1 and "Exchange" not in plan.getvalue()
 
 
 def test_the_query_finds_what_a_plain_search_finds(spark, sample_dir):
