@@ -61,19 +61,31 @@ def assign_shards(
     )
 
 
-def write_shards(sharded: DataFrame, dimensions: Sequence[str], path: str) -> DataFrame:
-    """Write each shard as one Parquet file in slot order, in a new folder; return its manifest.
+def write_shards(
+    sharded: DataFrame, dimensions: Sequence[str], path: str, rows_per_file: int = 100_000
+) -> DataFrame:
+    """Write the shards as Parquet files in slot order, in a new folder; return their manifest.
 
-    The manifest has each ``shard``'s ``rows`` and each dimension's ``min`` and ``max``.
+    A shard is cut into runs of ``rows_per_file`` slots, which different tasks write, so no task
+    gets a whole shard however large it is. For each ``file``, the manifest has its ``shard``,
+    ``first_slot`` and ``rows``, and as ``extent`` each dimension's ``min`` and ``max``.
     """
-    in_order = sharded.repartition("shard").sortWithinPartitions("shard", "slot")
-    in_order.write.partitionBy("shard").parquet(path)
+    if rows_per_file < 1:
+        raise ValueError("a file holds at least one row")
+    run = F.call_function("div", F.col("slot"), F.lit(rows_per_file))
+    in_order = sharded.repartition("shard", run).sortWithinPartitions("shard", "slot")
+    in_order.write.option("maxRecordsPerFile", rows_per_file).partitionBy("shard").parquet(path)
     written = sharded.sparkSession.read.schema(sharded.schema).parquet(escape_glob(path))
     extents = [
         F.struct(F.min(name).alias("min"), F.max(name).alias("max")).alias(name)
         for name in dimensions
     ]
-    return written.groupBy("shard").agg(F.count("*").alias("rows"), *extents)
+    file = written.metadataColumn("_metadata")["file_path"].alias("file")
+    return written.groupBy(file, "shard").agg(
+        F.min("slot").alias("first_slot"),
+        F.count("*").alias("rows"),
+        F.struct(*extents).alias("extent"),
+    )
 
 
 def quantile_levels(rows: DataFrame, dimensions: Sequence[str], bits: int) -> list[Column]:

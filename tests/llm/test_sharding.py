@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 from itertools import pairwise, product
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,14 +64,28 @@ def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
     manifest = write_shards(sharded, ["x", "y"], str(tmp_path / "shards")).collect()
     assert sum(shard.rows for shard in manifest) == 4000
     assert len(list(tmp_path.glob("shards/shard=*/*.parquet"))) == 36
-    assert sum(shard.x.min <= 0.4 <= shard.x.max for shard in manifest) <= 12
-    assert sum(shard.y.min <= "33" <= shard.y.max for shard in manifest) <= 12
+    assert sum(shard.extent.x.min <= 0.4 <= shard.extent.x.max for shard in manifest) <= 12
+    assert sum(shard.extent.y.min <= "33" <= shard.extent.y.max for shard in manifest) <= 12
+
+
+def test_a_large_shard_is_written_by_several_tasks_in_runs_of_slots(spark, tmp_path, many_tasks):
+    rows = [(n, float(n % 50), "hot") for n in range(1900)]
+    sharded = assign_shards(points(spark, rows), ["x", "y"], 2, ["id"])
+    manifest = write_shards(sharded, ["x"], str(tmp_path / "shards"), rows_per_file=100)
+    runs = [(shard, slot, min(100, 950 - slot)) for shard in (0, 1) for slot in range(0, 950, 100)]
+    assert_rows(manifest.select("shard", "first_slot", "rows"), runs)
+    files = list(tmp_path.glob("shards/shard=0/*.parquet"))
+    slots = sorted(pq.read_table(file)["slot"].to_pylist() for file in files)
+    assert [slot for run in slots for slot in run] == list(range(950))
+    tasks = {file.name.split("-")[1] for file in files}
+    assert len(tasks) > 2
 
 
 @pytest.mark.parametrize("count", [0, 1])
-def test_fewer_rows_than_shards(spark, count):
+def test_fewer_rows_than_shards(spark, tmp_path, count):
     found = assign_shards(points(spark, [(1, None, None)] * count), ["x", "y"], 4, ["id"])
     assert [row.slot for row in found.collect()] == [0] * count
+    assert write_shards(found, ["x", "y"], str(tmp_path / "shards")).count() == count
 
 
 def test_document_shards_have_even_bytes_and_need_no_python(spark, tmp_path):
