@@ -11,7 +11,7 @@ from firmledger.operators.ranking import with_lower_count, with_position
 from firmledger.plans.dimensions import ORGANIZATIONS
 from firmledger.plans.profile import read_profile
 from firmledger.plans.warehouse import Warehouse
-from firmledger.runtime import materialize
+from firmledger.runtime import Scratch, materialize
 
 PERCENTAGES = (10, 25, 50, 75, 90, 99)
 # The rank of an estimated quantile is off by at most one part in this many.
@@ -59,21 +59,19 @@ def revenue_concentration(
     revenue = F.col("revenue")
     order = ["revenue", "organization"]
     earning = read_profile(spark, data_dir, stored_in).where(revenue > 0).select(*market, *order)
-    ranked = with_position(earning, market, order)
-    totals = materialize(ranked.groupBy(*market).agg(F.sum(revenue).alias("total")))
     share, below = revenue / F.col("total"), F.col("position")
     above = F.col("group_size") - 1 - below
-    return (
-        ranked.join(totals, market)
-        .groupBy(*market)
-        .agg(
-            F.count("*").alias("organizations"),
-            F.max("total").alias("revenue_sum"),
-            F.sum(share * share).alias("hhi"),
-            F.sum(F.when(above < 4, share)).alias("top4_share"),
-            F.greatest(F.avg((below - above) * share), F.lit(0.0)).alias("gini"),
-        )
-    )
+    measures = [
+        F.count("*").alias("organizations"),
+        F.max("total").alias("revenue_sum"),
+        F.sum(share * share).alias("hhi"),
+        F.sum(F.when(above < 4, share)).alias("top4_share"),
+        F.greatest(F.avg((below - above) * share), F.lit(0.0)).alias("gini"),
+    ]
+    with Scratch(spark) as scratch:
+        ranked = with_position(earning, market, order, scratch.keep)
+        totals = scratch.keep(ranked.groupBy(*market).agg(F.sum(revenue).alias("total")))
+        return materialize(ranked.join(totals, market).groupBy(*market).agg(*measures))
 
 
 def peer_revenue_percentiles(
@@ -128,8 +126,9 @@ def audit_sample(
     rows = profile.select("org_sk", *stratum, "revenue", "employees_count")
     size = F.col("group_size")
     drawn = F.ceil(size / one_in)
-    return (
-        with_position(rows, stratum, ["org_sk"])
-        .where(F.col("position") < drawn)
-        .select(*rows.columns, size.alias("stratum_size"), (size / drawn).alias("weight"))
-    )
+    with Scratch(spark) as scratch:
+        return materialize(
+            with_position(rows, stratum, ["org_sk"], scratch.keep)
+            .where(F.col("position") < drawn)
+            .select(*rows.columns, size.alias("stratum_size"), (size / drawn).alias("weight"))
+        )

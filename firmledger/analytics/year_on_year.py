@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from firmledger.operators.ranking import with_position
 from firmledger.plans.profile import read_profile
+from firmledger.runtime import Scratch, materialize
 
 
 def with_previous_year(profile: DataFrame, column: str) -> DataFrame:
@@ -30,18 +31,17 @@ def same_organization_growth(
         .select(*market, "organization", revenue, previous, (revenue / previous).alias("factor"))
     )
     is_middle = F.abs(2 * F.col("position") + 1 - F.col("group_size")) <= 1
-    return (
-        with_position(pairs, market, ["factor", "organization"])
-        .groupBy(*market)
-        .agg(
-            F.count("*").alias("organizations"),
-            F.count_if(revenue > previous).alias("growing"),
-            F.sum(revenue).alias("revenue_sum"),
-            F.sum(previous).alias("previous_revenue_sum"),
-            (F.sum(revenue) / F.sum(previous)).alias("growth_factor"),
-            F.avg(F.when(is_middle, F.col("factor"))).alias("median_growth_factor"),
-        )
-    )
+    measures = [
+        F.count("*").alias("organizations"),
+        F.count_if(revenue > previous).alias("growing"),
+        F.sum(revenue).alias("revenue_sum"),
+        F.sum(previous).alias("previous_revenue_sum"),
+        (F.sum(revenue) / F.sum(previous)).alias("growth_factor"),
+        F.avg(F.when(is_middle, F.col("factor"))).alias("median_growth_factor"),
+    ]
+    with Scratch(spark) as scratch:
+        ranked = with_position(pairs, market, ["factor", "organization"], scratch.keep)
+        return materialize(ranked.groupBy(*market).agg(*measures))
 
 
 def category_transitions(

@@ -7,7 +7,7 @@ from firmledger.functions.hashing import fingerprint
 from firmledger.operators.graphs import connected_components, follow_to_roots
 from firmledger.operators.timelines import END, START
 from firmledger.plans.periods import read_periods
-from firmledger.runtime import materialize
+from firmledger.runtime import Scratch
 from firmledger.sources.extracts import read_valid
 from firmledger.sources.schemas import REGISTER
 
@@ -22,21 +22,22 @@ def org_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.isnotnull("reg_number"), fingerprint(["reg_number"])),
         fingerprint(["org_name", "address_raw"]),
     )
-    holders = materialize(
+    scratch = Scratch(spark)
+    holders = scratch.keep(
         read_valid(spark, data_dir, REGISTER)
         .select("tin", F.explode(traits).alias("trait"))
         .where(F.isnotnull("trait"))
         .distinct()
     )
-    shared = materialize(
+    shared = scratch.keep(
         holders.groupBy("trait")
         .agg(F.min("tin").alias("first_tin"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
     members = connected_components(holders.join(shared, "trait").select("tin", "first_tin"))
-    sizes = materialize(members.groupBy("root").agg((F.count("*") + 1).alias("cluster_size")))
+    sizes = scratch.keep(members.groupBy("root").agg((F.count("*") + 1).alias("cluster_size")))
     linked = members.join(sizes, "root").unionByName(sizes.withColumn("node", F.col("root")))
-    return (
+    return scratch.advance(
         holders.select("tin")
         .distinct()
         .join(linked, F.col("tin") == F.col("node"), "left")
@@ -54,7 +55,8 @@ def successor_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     A number succeeds another if it starts, with the same name and region, as the other ends. Of
     several possible predecessors the smallest is taken.
     """
-    lives = materialize(
+    scratch = Scratch(spark)
+    lives = scratch.keep(
         read_periods(spark, data_dir, ["org_name", "region"])
         .groupBy("tin")
         .agg(
@@ -62,10 +64,10 @@ def successor_chains(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(F.struct(F.col(END).alias("month"), "org_name", "region")).alias("closing"),
         )
     )
-    handovers = materialize(
+    handovers = scratch.keep(
         lives.groupBy(F.col("closing").alias("opening")).agg(F.min("tin").alias("predecessor_tin"))
     )
-    organizations = materialize(
+    organizations = scratch.advance(
         lives.join(handovers, "opening", "left").select(
             "tin", "predecessor_tin", F.col("opening.month").alias("opened_dt")
         )

@@ -5,21 +5,26 @@ cluster, by range, into slices of even size. A row's place in its group is then
 slice plus the sizes of the group's earlier slices.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmledger.runtime import materialize
 
+Keep = Callable[[DataFrame], DataFrame]
 
-def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+
+def with_position(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], keep: Keep = materialize
+) -> DataFrame:
     """Add ``position``, the number of rows ahead of a row in its group, and ``group_size``.
 
     Group and order columns must not be null. ``order`` should end in a unique column: that makes
-    the result repeatable and lets a mass of equal values spread over several slices.
+    the result repeatable and lets a mass of equal values spread over several slices. ``keep``
+    stores the sorted rows; a job that passes that of its ``Scratch`` can free them afterwards.
     """
-    return _positioned(rows, group, order).drop("slice")
+    return _positioned(rows, group, order, keep).drop("slice")
 
 
 def with_lower_count(
@@ -29,7 +34,7 @@ def with_lower_count(
 
     ``tie_breaker`` only spreads equal values over slices; it has no effect on the result.
     """
-    placed = _positioned(rows, group, [value, tie_breaker])
+    placed = _positioned(rows, group, [value, tie_breaker], materialize)
     # A value can run on from one slice into the next only if it is the last of its slice.
     last_value = F.max(F.struct(value, (-F.col("position")).alias("negated_position")))
     running_on = materialize(
@@ -47,16 +52,18 @@ def with_lower_count(
     )
 
 
-def _positioned(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _positioned(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], keep: Keep
+) -> DataFrame:
     # Range bounds are sampled anew by each job, so the slices are written before they are used.
-    sliced = materialize(
+    sliced = keep(
         rows.repartitionByRange(*group, *order)
         .sortWithinPartitions(*group, *order)
         .withColumns({"slice": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
     )
     whole = Window.partitionBy(*group)
     rows_before = F.sum("rows").over(whole.orderBy("slice")) - F.col("rows")
-    offsets = materialize(
+    offsets = keep(
         sliced.groupBy(*group, "slice")
         .agg(F.count("*").alias("rows"), F.min("serial").alias("first_serial"))
         .select(

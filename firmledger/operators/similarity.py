@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from firmledger.functions.dates import each_between
 from firmledger.operators.combine import stack
-from firmledger.runtime import materialize
+from firmledger.runtime import Scratch
 
 _MAX_DEPTH = 4
 _ROWS_PER_BLOCK = 2_000
@@ -34,11 +34,13 @@ def similar_pairs(
     result has ``item_a`` below ``item_b``, and their ``similarity``. ``split_cost`` is the number
     of comparisons that are worth one more bucket entry; it affects speed only.
     """
-    sets = materialize(items.withColumn("id", F.monotonically_increasing_id()))
-    entries = materialize(_bucket_entries(_rarest_first(sets, group), threshold, split_cost))
+    scratch = Scratch(items.sparkSession)
+    sets = scratch.keep(items.withColumn("id", F.monotonically_increasing_id()))
+    ordered = _rarest_first(sets, group, scratch)
+    entries = scratch.keep(_bucket_entries(ordered, threshold, split_cost, scratch))
     shared = F.size(F.array_intersect("a.tokens", "b.tokens"))
     similarity = shared / (F.size("a.tokens") + F.size("b.tokens") - shared)
-    return (
+    return scratch.advance(
         _candidates(entries, threshold)
         .join(sets.alias("a"), F.col("id_a") == F.col("a.id"))
         .join(sets.withColumnRenamed("id", "id_b").alias("b"), [*group, "id_b"])
@@ -71,12 +73,12 @@ def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _rarest_first(sets: DataFrame, group: Sequence[str]) -> DataFrame:
+def _rarest_first(sets: DataFrame, group: Sequence[str], scratch: Scratch) -> DataFrame:
     """Each set's tokens by rising frequency, its ``size``, ``bitmap`` and first ``bucket``."""
     uses = sets.select("id", F.xxhash64(*group).alias("bucket"), F.explode("tokens").alias("token"))
-    frequencies = materialize(uses.groupBy("token").count())
+    frequencies = scratch.keep(uses.groupBy("token").count())
     own_bit = F.expr("shiftleft(1L, pmod(hash(token), 64))")
-    return materialize(
+    return scratch.keep(
         uses.join(frequencies, "token")
         .groupBy("id", "bucket")
         .agg(
@@ -87,7 +89,9 @@ def _rarest_first(sets: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def _bucket_entries(sets: DataFrame, threshold: float, split_cost: float) -> DataFrame:
+def _bucket_entries(
+    sets: DataFrame, threshold: float, split_cost: float, scratch: Scratch
+) -> DataFrame:
     """Each set once per ``bucket``, which is a hash of its group and a few of its early tokens."""
 
     def last_place(shared_part: float, depth: int) -> Column:
@@ -109,7 +113,7 @@ def _bucket_entries(sets: DataFrame, threshold: float, split_cost: float) -> Dat
         )
         comparisons = F.count("*") * F.count_if("fits_as_smaller").cast("double")
         entries_if_split = F.sum(last_place(threshold, depth + 1) - F.col("at"))
-        crowded = materialize(
+        crowded = scratch.keep(
             entries.groupBy("bucket")
             .agg(
                 (comparisons > split_cost * entries_if_split).alias("is_crowded"),

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
+from firmledger import analytics, matching
 from firmledger.errors import NotBuiltError
 from firmledger.filesystem import Journal
 from firmledger.plans.warehouse import TableSpec, Warehouse
@@ -128,6 +129,24 @@ def test_a_loop_keeps_only_its_last_pass(spark, rows):
     assert list(last_pass.parent.iterdir()) == [last_pass]
 
 
+@pytest.mark.parametrize(
+    "job, left",
+    [
+        (analytics.audit_sample, 1),
+        (analytics.revenue_concentration, 1),
+        (analytics.same_organization_growth, 1),
+        (matching.similar_org_names, 1),
+        (matching.org_identity_clusters, 2),
+        (matching.successor_chains, 2),
+    ],
+)
+def test_a_job_leaves_only_its_result_and_the_last_pass_over_a_graph(spark, awkward_dir, job, left):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.rglob("_SUCCESS"))
+    job(spark, awkward_dir).collect()
+    assert len(set(shared.rglob("_SUCCESS")) - before) == left
+
+
 def test_old_and_new_readers_find_a_journals_newest_entry(spark, tmp_path):
     writer, reader = Journal(spark, tmp_path), Journal(spark, tmp_path)
     assert reader.latest() == {}
