@@ -129,6 +129,18 @@ def test_one_organization_touches_one_bucket(spark, warehouse, inputs, monkeypat
     assert len({path.name for path in stored() - before | touched & stored()}) == 1
 
 
+def test_many_batches_leave_few_folders(spark, tmp_path, warehouse):
+    for number in range(50):
+        tins = ["repeated", str(number)]
+        feed = [entry(tin, "2020-01-01", "2020-12-31", delivery_id=number) for tin in tins]
+        data_dir = write_inputs(tmp_path / "data", {"smb_feed": feed})
+    pace = Pace(files_per_batch=1, buckets=1)
+    entries = streaming.stream_registry_dedup(spark, data_dir, warehouse.root, pace)
+    assert_rows(entries.select("tin"), [("repeated",), *((str(number),) for number in range(50))])
+    assert len({Path(file).parent for file in entries.inputFiles()}) <= 11
+    assert len(warehouse.tables()["streams/registry_dedup/entries"].written_folders()) <= 22
+
+
 def test_state_is_kept_off_the_heap_in_any_session(spark, warehouse, inputs):
     streaming.stream_finance_fact(spark, inputs(revexp=[finance("a", 2020, 1)]), warehouse.root)
     assert any(Path(warehouse.root).rglob("*.changelog"))
