@@ -77,8 +77,9 @@ def mart_incremental_refresh(
     """Bring the stored profile and mart up to the latest delivery; show totals before and after.
 
     A warehouse without them first gets those of the delivery day before. A delivery is a whole
-    extract, and a new fact year touches every organization, so the profile is derived anew and
-    compared. The mart's groups are totalled again, not adjusted, so no error of rounding builds up.
+    extract, it moves the end of running periods, and a new fact year touches every organization.
+    So the profile is derived anew and compared, which costs less than first finding who changed.
+    The mart's groups are totalled again, not adjusted, so no error of rounding builds up.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     deliveries = standing_deliveries(read_log(spark, data_dir))
