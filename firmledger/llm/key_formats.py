@@ -2,11 +2,18 @@
 
 import base64
 import json
+import re
 
 # The ASN.1 tags that occur in keys.
 _INTEGER, _OCTETS, _OBJECT_ID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
 # Object ids 1.2.840.113549.1.5 and .1.12, under which password-based encryption schemes lie.
 _PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c"))
+# Object ids 1.2.840.113549.1.12.10.1.1 and .2, of a plain and an encrypted key in a PKCS #12 store.
+_KEY_BAGS = (bytes.fromhex("2a864886f70d010c0a0101"), bytes.fromhex("2a864886f70d010c0a0102"))
+# OpenPGP (RFC 9580): the packet type of a secret key, its versions and the public-key algorithms.
+_SECRET_PACKET, _PACKET_VERSIONS = 5, (4, 5, 6)
+_PACKET_ALGORITHMS = (1, 2, 3, 16, 17, 18, 19, 22, 25, 26, 27, 28)
+_CIPHER_HEADER = re.compile("DEK-Info: [A-Z0-9-]+-CBC,(?P<vector>(?:[0-9A-Fa-f]{16}){1,2})")
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
 # The bytes in a signature, by the algorithm that a token's header names (RFC 7518, 8037, 8812).
 _RSA_SIZES = range(128, 1025)
@@ -44,6 +51,8 @@ def key_kind(data: bytes) -> str | None:
     """What kind of private key the bytes are, if any. Public keys and certificates are none."""
     if data.startswith(_OPENSSH_MAGIC):
         return "openssh_key" if _is_openssh_body(data[len(_OPENSSH_MAGIC) :]) else None
+    if _is_openpgp_secret(data):
+        return "openpgp_key"
     outer = _der_elements(data)
     if [tag for tag, _ in outer] != [_SEQUENCE]:
         return None
@@ -51,6 +60,8 @@ def key_kind(data: bytes) -> str | None:
     tags, values = [tag for tag, _ in fields], [value for _, value in fields]
     if tags == [_SEQUENCE, _OCTETS] and _algorithm(values[0]).startswith(_PASSWORD_SCHEMES):
         return "encrypted_key"
+    if fields[:1] == [(_INTEGER, b"\3")] and tags[1:2] == [_SEQUENCE]:
+        return "key_store" if any(bag in values[1] for bag in _KEY_BAGS) else None
     if fields[:1] not in ([(_INTEGER, b"\0")], [(_INTEGER, b"\1")]):
         return None
     if tags[:9] == [_INTEGER] * 9:
@@ -64,6 +75,12 @@ def key_kind(data: bytes) -> str | None:
     return None
 
 
+def is_encrypted_pem(headers: str, body: bytes) -> bool:
+    """Whether the headers name a cipher (RFC 1423), and the body is whole blocks of that cipher."""
+    cipher = _CIPHER_HEADER.search(headers)
+    return bool(cipher and body) and len(body) % len(from_hex(cipher["vector"])) == 0
+
+
 def is_signed_token(token: str) -> bool:
     """Whether ``header.payload.signature`` names an algorithm and has a signature to fit it."""
     header, payload, signature = map(from_base64, token.split("."))
@@ -96,6 +113,38 @@ def _algorithm(identifier: bytes) -> bytes:
     return parts[0][1] if parts and parts[0][0] == _OBJECT_ID else b""
 
 
+def _openpgp_packets(data: bytes) -> list[tuple[int, bytes]]:
+    """The type and body of each packet; none unless their lengths fill the bytes exactly."""
+    packets, place = [], 0
+    while place + 2 <= len(data) and data[place] & 0x80:
+        header, size = data[place], data[place + 1 : place + 6]
+        is_legacy = not header & 0x40
+        if is_legacy:
+            digits = 1 << (header & 3)
+            length = int.from_bytes(size[:digits])
+        elif size[0] < 192:
+            digits, length = 1, size[0]
+        elif size[0] < 224:
+            digits, length = 2, int.from_bytes(size[:2]) - (192 << 8) + 192
+        else:
+            digits, length = 5, int.from_bytes(size[1:])
+        start = place + 1 + digits
+        place = start + length
+        packets.append(((header & 0x3F) >> (2 if is_legacy else 0), data[start:place]))
+    return packets if place == len(data) else []
+
+
+def _is_openpgp_secret(data: bytes) -> bool:
+    """Packets of which the first is a secret key: version, time of creation, algorithm, numbers."""
+    return any(
+        kind == _SECRET_PACKET
+        and len(body) > 6
+        and body[0] in _PACKET_VERSIONS
+        and body[5] in _PACKET_ALGORITHMS
+        for kind, body in _openpgp_packets(data)[:1]
+    )
+
+
 def _is_openssh_body(body: bytes) -> bool:
     """Cipher, key derivation and its options; one key; its public and its private part."""
 

@@ -1,9 +1,9 @@
 """Finding credentials in text, by patterns and by confirming the structure of encoded data.
 
 Patterns find assigned passwords, access key ids and long hexadecimal strings. Beyond those, every
-run of base64 or hex is only a candidate: it is decoded, and reported if the bytes parse as a
-private key, as a signed token, or as text that holds one. Images, hashes, certificates and the
-cut-off keys of tutorials are thus left alone.
+run of base64 or hex, on one line, wrapped or in armour, is only a candidate: it is decoded, and
+reported if the bytes parse as a private key, as a signed token, or as text that holds one. Images,
+hashes, certificates and the cut-off keys of tutorials are thus left alone.
 
 Each row is scanned on its own and whole, without a shuffle. A null or empty text has no secrets,
 ids are passed on even if null or repeated, and no other column is read.
@@ -19,7 +19,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmledger.llm.key_formats import from_base64, from_hex, is_signed_token, key_kind
+from firmledger.llm.key_formats import (
+    from_base64,
+    from_hex,
+    is_encrypted_pem,
+    is_signed_token,
+    key_kind,
+)
 from firmledger.llm.tasks import map_texts
 
 # By kind: a pattern, its group that is the secret, and the fewest characters this must have.
@@ -31,12 +37,22 @@ _PATTERNS = {
 }
 PATTERN_KINDS = tuple(_PATTERNS)
 
-_ENCODED = re.compile(
-    r"-----BEGIN [A-Z0-9 ]+-----(?P<armoured>[A-Za-z0-9+/=\s\\]*+)-----END [A-Z0-9 ]+-----"
-    r"|[A-Za-z0-9+/_-]{40,}={0,2}"
+_DIGIT = "[A-Za-z0-9+/_-]"
+# A line break, also as it is escaped in a string literal, with the next line's indentation.
+_BREAK = r"(?:\r?\n|(?:\\++r)?\\++n)[ \t]*+"
+_ARMOURED = (
+    rf"-----BEGIN [A-Z0-9 ]+-----(?P<headers>(?:{_BREAK}[\w-]++: [^\r\n\\]*+){{0,8}}+)"
+    r"(?P<body>[A-Za-z0-9+/=\s\\]*+)-----END [A-Z0-9 ]+-----"
 )
+_LINE, _LAST_LINE = (f"{_DIGIT}{{{width}}}+(?!{_DIGIT})" for width in ("40,80", "1,39"))
+_WRAPPED = f"(?P<lines>{_LINE}(?:{_BREAK}{_LINE})*+=?=?)(?:(?<!=){_BREAK}{_LAST_LINE}=?=?)?"
+_RUN = re.compile(f"{_DIGIT}{{40,}}=?=?")
+# The letter of an escaped line break or tab is not the first digit of a run.
+_RUN_START = rf"(?={_DIGIT}{{40}})(?!(?<=\\)[nrt])"
+_ENCODED = re.compile(f"{_ARMOURED}|{_RUN_START}(?:{_WRAPPED}|{_RUN.pattern})")
 _TOKEN = re.compile(r"(?<![\w-])(?=(e[wy][\w-]++\.[\w-]++\.[\w-]++))", re.ASCII)
-_LINE_BREAKS = re.compile(r"\s|\\+[nr]")
+_LINE_BREAKS = re.compile(r"\s|\\++[nr]?")
+_ARMOUR_CHECKSUM = re.compile("=[A-Za-z0-9+/]{4}$")
 # Whatever is reported holds one of these, so other texts need not be looked at in Python.
 _ANY_SIGN = "(?i:password|passwd|secret|token|api_?key)|AKIA|-----BEGIN|[A-Za-z0-9+/_-]{32}"
 
@@ -94,11 +110,32 @@ def _confirmed(text: str) -> Iterator[Secret]:
         if is_signed_token(match[1]):
             yield Secret("signed_token", *match.span(1))
     for match in _ENCODED.finditer(text):
-        digits = _LINE_BREAKS.sub("", match["armoured"] or match[0])
-        if kind := _kind_of(from_hex(digits) or from_base64(digits)):
+        decoded = _decoded(match["body"] or match[0])
+        if match["lines"]:
+            yield from _in_lines(match, decoded)
+        elif match["headers"] and is_encrypted_pem(match["headers"], decoded):
+            yield Secret("encrypted_key", *match.span())
+        elif kind := _kind_of(decoded):
             yield Secret(kind, *match.span())
 
 
+def _in_lines(match: re.Match, decoded: bytes) -> Iterator[Secret]:
+    """Lines hold one secret together, or one each. A short last one may be a word of the prose."""
+    is_whole = key_kind(decoded) or (decoded and decoded.isascii())
+    group = 0 if is_whole else "lines"
+    if kind := _kind_of(_decoded(match[group])):
+        yield Secret(kind, *match.span(group))
+        return
+    for line in _RUN.finditer(match.string, *match.span()):
+        if kind := _kind_of(_decoded(line[0])):
+            yield Secret(kind, *line.span())
+
+
+def _decoded(candidate: str) -> bytes:
+    digits = _ARMOUR_CHECKSUM.sub("", _LINE_BREAKS.sub("", candidate))
+    return from_hex(digits) or from_base64(digits)
+
+
 def _kind_of(decoded: bytes) -> str | None:
     """Decoded bytes may be a key, or text with another layer. Each layer is shorter by a fourth."""
     kind = key_kind(decoded)
