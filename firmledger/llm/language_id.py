@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmledger.llm import arrays
+from firmledger.llm.tables import whole_text
 from firmledger.llm.tasks import map_texts
 from firmledger.llm.words import Words, letter_words
 from firmledger.runtime import local_rows
@@ -176,7 +177,7 @@ def _label(model: LanguageModel, texts: pa.Array) -> pa.Array | list[tuple]:
 
 
 def _excerpts(labelled: DataFrame, count: int, chars: int, seed: int) -> pa.Table:
-    usable = labelled.select("lang", "text").where(
+    usable = labelled.select("lang", whole_text()).where(
         F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")
     )
     draw = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 52))

@@ -31,8 +31,8 @@ def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def whole_text() -> Column:
-    """A document's text, with null as empty."""
-    return F.coalesce("text", F.lit("")).alias("text")
+    """A document's text, with null as empty and U+FFFD for any bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
 
 
 def id_or_last(name: str) -> Column:
