@@ -98,13 +98,14 @@ def pack_pieces(
     sequence = F.col("first_sequence") + F.call_function("div", seat, F.col("per_sequence"))
     so_far = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "position")
     places = workspace.keep(
-        with_position(stored.drop("piece"), ["size"], ["owner", "start", "number"])
+        with_position(stored.drop("piece"), ["size"], ["owner", "start", "number"], workspace.keep)
         .join(F.broadcast(seats), "size")
         .where((seat >= 0) & (seat < F.col("count")))
         .withColumn("sequence_id", sequence)
         .withColumn("offset", F.sum("length").over(so_far) - F.col("length"))
         .select("number", "sequence_id", "offset")
     )
+    workspace.free_all_but(stored, places)
     return stored.join(places, "number").select("piece.*", "sequence_id", "offset")
 
 
