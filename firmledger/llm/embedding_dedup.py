@@ -4,6 +4,12 @@ Equal vectors fold into one node. A node goes to its few nearest cells, so that
 side of a border still meet, and a pair counts only in the first cell that it shares. A cell with
 more nodes than a block is cut into blocks that meet in tiles: no task holds more than two blocks,
 and no pair is skipped. A tile returns one row per node, never the pairs themselves.
+
+Centroids that are near duplicates themselves are thinned to one, so a large group of near copies
+is not scattered. More than a block of nodes within the threshold's angle of a centroid are a
+*crowd*. A crowd has a cell to itself, visited by every node within twice that angle, so it loses no
+link. Its *core*, within half the angle, is all linked by the triangle inequality, and is counted
+instead of compared.
 """
 
 import math
@@ -12,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmledger.functions.hashing import fingerprint
@@ -32,6 +38,8 @@ from firmledger.operators.graphs import connected_components
 # The centroids are sent to every task, and have at most this many components in all.
 _MAX_CENTROID_VALUES = 1 << 23
 _SCORES_AT_ONCE = 1 << 22
+# The roles in a cell. Members meet everyone; the core and the visitors meet only the other roles.
+_ROLES = _MEMBER, _CORE, _VISITOR = range(3)
 
 
 def embedding_components(
@@ -47,7 +55,7 @@ def embedding_components(
 
     Rows are linked if they have equal ``label``, their ``embedding`` has a cosine of ``threshold``
     or more in double precision, and they share one of their ``probes`` nearest cells. With as many
-    probes as ``cells`` the search is exhaustive. By default there are as many cells as the square
+    probes as ``cells`` the search is exhaustive. By default the cells number at most the square
     root of the distinct vectors. Centroids are fitted on about ``sample_per_cell`` vectors each.
 
     A component is named by its smallest id, and the rows with that id are kept. A null label, and a
@@ -75,10 +83,13 @@ def embedding_components(
         )
         .withColumns({"node": F.monotonically_increasing_id(), "length": F.size(embedding)})
     )
-    centroids = _spherical_kmeans(nodes, cells, sample_per_cell, iterations, workspace)
-    tiles = _tiles(nodes, centroids, probes, block_size, workspace)
+    centroids = _spherical_kmeans(nodes, threshold, cells, sample_per_cell, iterations, workspace)
+    assigned = workspace.keep(_assigned(nodes, centroids, threshold, probes))
+    crowds = workspace.keep(_crowds(assigned, block_size))
+    tiles = _tiles(_seats(assigned, crowds), block_size, workspace)
     found = workspace.keep(
         map_groups(tiles, "tile", partial(_compare, threshold), "node long, root long, links long")
+        .union(_core_links(assigned, crowds))
     )
     roots = connected_components(found.select("node", "root"))
     named = workspace.advance(
@@ -96,7 +107,12 @@ def embedding_components(
 
 
 def _spherical_kmeans(
-    nodes: DataFrame, cells: int | None, sample_per_cell: int, iterations: int, workspace: Workspace
+    nodes: DataFrame,
+    threshold: float,
+    cells: int | None,
+    sample_per_cell: int,
+    iterations: int,
+    workspace: Workspace,
 ) -> np.ndarray:
     """Unit centroids of the most usual length, by Lloyd's iterations over a distributed sample."""
     count, length = nodes.agg(F.count("*"), F.mode("length", deterministic=True)).first()
@@ -110,12 +126,22 @@ def _spherical_kmeans(
     seeds = sample.where(draw < 2 * cells + 64).orderBy("digest").limit(cells).toArrow()
     centroids = _directions(seeds["embedding"].combine_chunks(), length).astype(np.float32)
     for _ in range(iterations):
+        centroids = _thinned(centroids, threshold)
         sums = sum_arrays(sample, partial(_cell_sums, centroids), centroids.shape)
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
         centroids = np.divide(sums, norms, out=centroids.copy(), where=norms > 0)
     return centroids
 
 
+def _thinned(centroids: np.ndarray, threshold: float) -> np.ndarray:
+    """The centroids that are no near duplicate of an earlier one."""
+    rows, is_repeat = max(_SCORES_AT_ONCE // len(centroids), 1), []
+    for start in range(0, len(centroids), rows):
+        is_near = centroids[start : start + rows] @ centroids[: start + rows].T >= threshold
+        is_repeat.append(np.tril(is_near, start - 1).any(axis=1))
+    return centroids[~np.concatenate(is_repeat)]
+
+
 def _directions(embeddings: pa.Array, length: int) -> np.ndarray:
     """Unit vectors in double precision, cut or padded to one length."""
     values, bounds = arrays.flattened(embeddings)
@@ -145,29 +171,94 @@ def _cell_sums(centroids: np.ndarray, batches: Batches) -> np.ndarray:
     return sums
 
 
-def _tiles(
-    nodes: DataFrame, centroids: np.ndarray, probes: int, block_size: int, workspace: Workspace
-) -> DataFrame:
-    """Each node once for every block of every cell that it is in."""
-    probes = min(probes, len(centroids))
+def _assigned(nodes: DataFrame, centroids: np.ndarray, threshold: float, probes: int) -> DataFrame:
+    """Each node with its nearest ``cells``, and with where it stands towards possible crowds.
+
+    ``home`` is the nearest centroid if that is within the threshold's angle, ``is_core`` tells if
+    it is within half of that, and ``nearby`` are all centroids within twice the angle.
+    """
+    probes, angle = min(probes, len(centroids)), math.acos(np.clip(threshold, -1, 1))
+    # These cosines have single precision, so each limit leaves room for the worst rounding.
+    rounding = (centroids.shape[1] + 4) * float(np.finfo(np.float32).eps)
+    inner, outer = math.cos(angle / 2) + rounding, math.cos(min(2 * angle, math.pi)) - rounding
 
     def assign(batches: Batches) -> Iterator[Sequence]:
         for part, _, cosines in _scored(centroids, batches):
             nearest = np.argpartition(cosines, -probes, axis=1)[:, -probes:].ravel()
-            yield *part.columns, pa.FixedSizeListArray.from_arrays(nearest, probes)
+            best, (row, nearby) = cosines.max(axis=1), np.nonzero(cosines >= outer)
+            yield (
+                *part.columns,
+                pa.FixedSizeListArray.from_arrays(nearest, probes),
+                pa.array(cosines.argmax(axis=1), mask=best < threshold + rounding),
+                best >= inner,
+                arrays.lists_by_owner(row, len(cosines), nearby),
+            )
 
     kind = F.xxhash64("label", "length").alias("kind")
     needed = nodes.select("node", "copies", kind, "embedding")
-    assigned = workspace.keep(
-        map_batches(needed, assign, f"{needed.schema.toDDL()}, cells array<int>")
+    added = "cells array<int>, home int, is_core boolean, nearby array<int>"
+    return map_batches(needed, assign, f"{needed.schema.toDDL()}, {added}")
+
+
+def _crowds(assigned: DataFrame, block_size: int) -> DataFrame:
+    """Each ``kind`` and ``home`` of over a block of nodes, with its core's rows and least node."""
+    return (
+        assigned.where(F.isnotnull("home"))
+        .groupBy("kind", "home")
+        .agg(
+            F.count("*").alias("nodes"),
+            F.sum(F.when(F.col("is_core"), F.col("copies"))).alias("core_rows"),
+            F.min(F.when(F.col("is_core"), F.col("node"))).alias("root"),
+        )
+        .where(F.col("nodes") > block_size)
+    )
+
+
+def _core_links(assigned: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Each ``node`` of a core, with the core's least node and its number of links inside it."""
+    core = assigned.where("is_core").join(crowds, ["kind", "home"])
+    return core.select("node", "root", (F.col("core_rows") - F.col("copies")).alias("links"))
+
+
+def _seats(assigned: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Each node with every ``cell`` that it is in and its ``role`` there.
+
+    The cell of a crowd is negative. Two crowds meet only in that of the one with the lower home.
+    """
+    keys = crowds.select("kind", "home")
+    crowded = assigned.join(keys, keys.columns, "left_semi")
+    free = assigned.join(keys, keys.columns, "left_anti")
+    visits = (
+        crowded.withColumn("nearby", F.filter("nearby", lambda other: other < F.col("home")))
+        .unionByName(free)
+        .withColumn("home", F.explode("nearby"))
+        .join(keys, keys.columns, "left_semi")
     )
-    members = assigned.withColumn("cell", F.explode("cells"))
-    blocks = F.ceil(F.count("*") / block_size).alias("blocks")
-    own = F.xxhash64("kind", "cell", F.pmod(F.xxhash64("node"), "blocks"))
+
+    def seated(rows: DataFrame, cell: Column, role: Column) -> DataFrame:
+        carried = "node", "copies", "kind", "cells", "embedding"
+        return rows.select(*carried, cell.alias("cell"), role.alias("role"))
+
+    crowd_cell = -1 - F.col("home")
+    return (
+        seated(free, F.explode("cells"), F.lit(_MEMBER))
+        .union(seated(crowded, crowd_cell, F.when(F.col("is_core"), _CORE).otherwise(_MEMBER)))
+        .union(seated(visits, crowd_cell, F.lit(_VISITOR)))
+    )
+
+
+def _tiles(seats: DataFrame, block_size: int, workspace: Workspace) -> DataFrame:
+    """Each seat once for every block of its cell that it has to meet. A block has one role."""
+    role = F.col("role")
+    by_role = F.array(*(F.ceil(F.count_if(role == each) / block_size) for each in _ROLES))
+    sizes = workspace.keep(seats.groupBy("kind", "cell").agg(by_role.alias("blocks")))
+    own = F.xxhash64("kind", "cell", role, F.pmod(F.xxhash64("node"), F.col("blocks")[role]))
     return (
-        members.join(workspace.keep(members.groupBy("kind", "cell").agg(blocks)), ["kind", "cell"])
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns(tile_of(own, F.xxhash64("kind", "cell", "other")))
+        seats.join(sizes, ["kind", "cell"])
+        .select("*", F.posexplode("blocks").alias("other_role", "other_blocks"))
+        .where((F.col("other_blocks") > 0) & ((role != F.col("other_role")) | (role == _MEMBER)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
+        .withColumns(tile_of(own, F.xxhash64("kind", "cell", "other_role", "other")))
         .select("tile", "side", "node", "copies", "cell", "cells", "embedding")
     )
 

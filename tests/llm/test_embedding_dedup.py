@@ -5,8 +5,10 @@ import math
 import numpy as np
 import pytest
 
+from firmledger.llm import embedding_dedup
 from firmledger.llm.embedding_dedup import embedding_components
 from firmledger.llm.queries import embedding_duplicates
+from firmledger.llm.tasks import map_groups
 from firmledger.runtime import local_rows
 from tests.llm.corpora import smallest_reachable, stored_rows, with_clashes, write_tables
 from tests.support import assert_rows
@@ -43,6 +45,32 @@ def test_probing_all_cells_counts_each_link_once_in_any_tiling(spark, crowded_ro
     assert_rows(found, by_all_pairs(crowded_rows))
 
 
+def test_crowds_that_touch_each_other_count_each_link_once(spark):
+    random = np.random.default_rng(1)
+    angles = np.concatenate([random.choice([0, 0.3, 0.6], 500), random.uniform(-2, 2, 100)])
+    points = np.column_stack([np.cos(angles), np.sin(angles), np.zeros((600, 2))])
+    points += random.normal(size=points.shape) * random.choice([0.01, 0.07], (600, 1))
+    rows = [(n, point.tolist(), n % 5 // 4) for n, point in enumerate([*points, *points[:40]])]
+    found = embedding_components(vectors(spark, rows), cells=30, probes=30, block_size=25)
+    assert_rows(found, by_all_pairs(rows))
+
+
+def test_tight_groups_of_near_copies_are_counted_without_being_compared(spark, monkeypatch):
+    sent = []
+
+    def counting(tiles, *arguments):
+        sent.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "map_groups", counting)
+    points = np.tile(np.eye(2, 8), (10_000, 1))
+    points += np.random.default_rng(1).normal(scale=0.01, size=points.shape)
+    rows = [(n, point.tolist(), 1) for n, point in enumerate(points)]
+    found = embedding_components(vectors(spark, rows))
+    assert sorted(found.collect()) == [(n, 9999, n % 2, n < 2) for n in range(20_000)]
+    assert sent == [0]
+
+
 def assert_recall(found, rows):
     links = {row.vec_id: row.n_links for row in found.collect()}
     expected = {vec_id: count for vec_id, count, *_ in by_all_pairs(rows)}
@@ -54,6 +82,14 @@ def test_the_nearest_cells_find_nearly_all_links(spark, crowded_rows):
     assert_recall(embedding_components(vectors(spark, crowded_rows)), crowded_rows)
 
 
+@pytest.mark.parametrize("noise", [0.02, 0.12])
+def test_a_third_of_all_vectors_as_near_copies_keep_their_links(spark, noise):
+    points = np.random.default_rng(1).normal(size=(3000, 64))
+    points[:1000] = 1 + noise * points[:1000]
+    rows = [(n, point.tolist(), 1) for n, point in enumerate(points)]
+    assert_recall(embedding_components(vectors(spark, rows), block_size=200), rows)
+
+
 def test_recall_of_the_query_on_neighbours_right_at_the_threshold(spark, sample_dir, tmp_path):
     columns, random = ["vec_id", "embedding", "label"], np.random.default_rng(1)
     rows = stored_rows(sample_dir, "embeddings", *columns)
