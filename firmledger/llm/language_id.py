@@ -31,6 +31,8 @@ _AFFIX_LENGTHS = (1, 2, 3)
 _GRAM = 3
 # A longer text is labelled as several chains, which lets all chains of a chunk step together.
 _CHAIN_WORDS = 128
+# A chain is labelled again if what its neighbours tell it changes by more than this share.
+_MESSAGE_TOLERANCE = 1e-4
 # A word enters the lexicon if it is seen this often, with this share in one language.
 _LEXICON_COUNT, _LEXICON_SHARE = 3, 0.8
 # Training chains are spliced from runs of this mean length.
@@ -146,6 +148,37 @@ def forward_backward(
     return marginals, pairs * moves
 
 
+def word_marginals(scores: np.ndarray, transitions: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The probabilities of ``forward_backward`` for texts of any length, in few steps.
+
+    Texts are cut into short chains, which hand each other the forward and backward messages at
+    their ends until none changes. A chain soon forgets how it began, so two passes usually do.
+    """
+    chains, text_of = arrays.subdivide(bounds, _CHAIN_WORDS)
+    later = np.flatnonzero(text_of[1:] == text_of[:-1]) + 1
+    moves, marginals = np.exp(transitions), np.empty_like(scores)
+    heard = np.full((2, len(text_of), len(moves)), 1 / len(moves), scores.dtype)
+    from_left, from_right = heard
+    stale = np.arange(len(text_of))
+    for _ in range(np.bincount(text_of).max(initial=0)):
+        lengths = np.diff(chains)[stale]
+        words, own = arrays.ranges(chains[stale], lengths), arrays.bounds_of(lengths)
+        informed = scores.take(words, axis=0)
+        informed[own[:-1]] += np.log(from_left[stale])
+        informed[own[1:] - 1] += np.log(from_right[stale])
+        marginals[words], _ = forward_backward(informed, transitions, own)
+
+        sent = heard.copy()
+        sent[0, later] = (marginals[chains[later] - 1] / from_right[later - 1]) @ moves
+        sent[1, later - 1] = (marginals[chains[later]] / from_left[later]) @ moves.T
+        sent /= sent.sum(axis=2, keepdims=True)
+        stale = np.flatnonzero((abs(sent - heard) > _MESSAGE_TOLERANCE * heard).any(axis=(0, 2)))
+        if not len(stale):
+            break
+        heard[:, stale] = sent[:, stale]
+    return marginals
+
+
 def _label(model: LanguageModel, texts: pa.Array) -> pa.Array | list[tuple]:
     words = letter_words(pc.if_else(pc.match_substring_regex(texts, r"\pL"), texts, ""))
     if not (model.languages and len(words.hashes)):
@@ -154,8 +187,7 @@ def _label(model: LanguageModel, texts: pa.Array) -> pa.Array | list[tuple]:
     examples = np.empty(len(distinct), np.int64)
     examples[spelling] = np.arange(len(spelling))
     scores = model.scores(*model.features(words, examples)).take(spelling, axis=0)
-    chains, _ = arrays.subdivide(words.bounds, _CHAIN_WORDS)
-    marginals, _ = forward_backward(scores, model.transitions, chains)
+    marginals = word_marginals(scores, model.transitions, words.bounds)
 
     text_of, best = arrays.owners(words.bounds), marginals.argmax(axis=1)
     expected = np.array([np.bincount(text_of, each, len(texts)) for each in marginals.T])

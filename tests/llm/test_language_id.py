@@ -5,7 +5,12 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
-from firmledger.llm.language_id import fit_language_model, forward_backward, identify_languages
+from firmledger.llm.language_id import (
+    fit_language_model,
+    forward_backward,
+    identify_languages,
+    word_marginals,
+)
 from firmledger.llm.queries import document_languages
 from firmledger.runtime import local_rows
 from tests.llm.corpora import documents, prose, stored_rows, with_clashes, write_tables
@@ -45,6 +50,15 @@ def test_forward_backward_equals_the_sum_over_all_labellings():
     assert np.allclose(found[0], marginals) and np.allclose(found[1], moves)
 
 
+@pytest.mark.parametrize("telling_share", [1, 0.003])
+def test_a_long_text_gets_the_probabilities_of_one_unbroken_chain(telling_share):
+    random, bounds = np.random.default_rng(1), np.array([0, 1, 130, 130, 2000, 2128, 3000])
+    scores = 4 * random.normal(size=(3000, 3)) * (random.random((3000, 1)) < telling_share)
+    transitions = random.normal(scale=0.01, size=(3, 3)) + 7 * np.eye(3) + np.eye(3, k=1)
+    unbroken, _ = forward_backward(scores, transitions, bounds)
+    assert np.allclose(word_marginals(scores, transitions, bounds), unbroken, atol=1e-4)
+
+
 def test_rare_languages_are_learned_and_words_tend_to_stay_in_theirs(model):
     assert model.languages == list(LANGUAGES)
     assert model.transitions.argmax(axis=1).tolist() == [0, 1, 2]
