@@ -2,8 +2,9 @@
 
 Windows of three sizes slide over every whole text and are projected into a latent space (see
 ``latent``). A window whose cosine with a benchmark passage of about its size is high is a
-candidate. It is confirmed if the text around it has most of the passage's words in their order, or
-a good part of them and also the item's answer.
+candidate. So is any stretch that shares a few words in a row with a passage (see ``phrases``), so
+that a verbatim copy never depends on the latent space. A candidate is confirmed if the text around
+it has most of the passage's words in their order, or a good part of them and the item's answer.
 
 The benchmark goes to every task, so the search has no shuffle. To bound what a task holds, a large
 one is divided into parts, each with a space and a pass over the corpus of its own.
@@ -11,6 +12,7 @@ one is divided into parts, each with a space and a pass over the corpus of its o
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from firmledger.llm import arrays
 from firmledger.llm.benchmark import PART_BYTES, PASSAGE_WORDS, Benchmark, divide_items, plain_words
 from firmledger.llm.latent import fit_latent_space
+from firmledger.llm.phrases import PhraseIndex
 from firmledger.llm.tables import DOCUMENT_KEY, document_key
 from firmledger.llm.tasks import Workspace, map_texts
 from firmledger.llm.words import Words
@@ -29,6 +32,7 @@ from firmledger.operators.combine import stack
 # Windows start at every block and are 2, 4 and 8 blocks long, for passages up to these lengths.
 _BLOCK_WORDS = 8
 _LONGEST_PASSAGES = (20, 40, PASSAGE_WORDS)
+_PHRASE_WORDS = 4
 _BLOCKS_AT_ONCE, _PASSAGES_AT_ONCE, _CANDIDATES_AT_ONCE = 4096, 1024, 4096
 _MATCHES = "array<struct<item_id: bigint, overlap: double, cosine: double, has_answer: boolean>>"
 
@@ -104,6 +108,11 @@ class _PartIndex:
         self._criteria = criteria
         self._benchmark = benchmark = Benchmark(items, max(criteria.min_words, 1))
         self._scales = np.searchsorted(_LONGEST_PASSAGES, benchmark.lengths)
+        sizes = np.minimum(benchmark.lengths, _PHRASE_WORDS)
+        self._phrases = [
+            PhraseIndex(benchmark.words, benchmark.bounds, np.flatnonzero(sizes == size), size)
+            for size in np.unique(sizes).tolist()
+        ]
         self._space = self._vectors = None
         if len(benchmark.words):
             self._space = fit_latent_space(docs, benchmark, rank, sample_passages)
@@ -113,7 +122,7 @@ class _PartIndex:
     def matches(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the best match of each item in it."""
         words, best = plain_words(texts), [{} for _ in range(len(texts))]
-        for candidates in self._candidates(words) if self._space else ():
+        for candidates in chain(self._similar(words), self._quoting(words)) if self._space else ():
             for text, passage, *evidence in self._confirmed(words, *candidates):
                 item = self._benchmark.item_ids[passage]
                 best[text][item] = max(evidence, best[text].get(item, evidence))
@@ -134,7 +143,7 @@ class _PartIndex:
                 ends = bounds.take(own + 2 * half, mode="clip")
                 yield scale, texts[own], bounds[own], ends, sums[: len(own)]
 
-    def _candidates(self, words: Words) -> Iterator[tuple]:
+    def _similar(self, words: Words) -> Iterator[tuple]:
         """Some candidates at a time: their texts, passages, cosines, first words and ends."""
         for scale, texts, starts, ends, vectors in self._windows(words):
             fitting, norms = np.flatnonzero(self._scales == scale), _norms(vectors)
@@ -145,6 +154,19 @@ class _PartIndex:
                     row, at = np.divmod(pairs, len(vectors))
                     yield texts[at], passages[row], cosines[row, at], starts[at], ends[at]
 
+    def _quoting(self, words: Words) -> Iterator[tuple]:
+        """Like ``_similar``, the stretches that share a phrase with a passage, at any cosine."""
+        for found in chain.from_iterable(each.alignments(words) for each in self._phrases):
+            for rows in _in_parts(found, _CANDIDATES_AT_ONCE):
+                texts, passages, starts = rows.T
+                lowest, highest = words.bounds[[texts, texts + 1]]
+                ends = np.minimum(starts + self._benchmark.lengths[passages], highest)
+                starts = np.maximum(starts, lowest)
+                stretches = words.hashes[arrays.ranges(starts, ends - starts)]
+                vectors = self._space.embed(stretches, arrays.bounds_of(ends - starts))
+                cosines = np.einsum("ij,ij->i", vectors, self._vectors[passages]) / _norms(vectors)
+                yield texts, passages, cosines, starts, ends
+
     def _confirmed(self, words: Words, texts, passages, cosines, starts, ends) -> Iterator[tuple]:
         """The text, passage, overlap, cosine and answer check of each candidate that is a match."""
         benchmark, criteria = self._benchmark, self._criteria

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from firmledger.llm import benchmark, latent
+from firmledger.llm import benchmark, latent, phrases
 from firmledger.llm.decontamination import BenchmarkIndex, drop_contaminated, find_contamination
 from firmledger.llm.latent import randomized_svd
 from firmledger.llm.queries import benchmark_contamination
@@ -147,6 +147,32 @@ def test_items_of_rare_words_are_found_when_words_outnumber_columns(spark, monke
     assert found_items(spark, index, texts) == [[n] for n in range(60)]
 
 
+def test_verbatim_items_are_found_when_the_words_around_them_outweigh_them(spark):
+    common = [words(9, ("common", n)) for n in range(40)]
+    rows = [(n, " ".join(item), None) for n, item in enumerate(common)]
+    rows.append((40, "heavy " * 20 + " ".join(QUESTION), None))
+    corpus = [(n, " ".join(common[n % 40])) for n in range(400)]
+    index = BenchmarkIndex(documents(spark, corpus), items(spark, rows))
+    texts = ["heavy " * (20 + n) + " ".join(item) + " heavy" * 20 for n, item in enumerate(common)]
+    assert found_items(spark, index, texts) == [[n] for n in range(40)]
+
+
+def test_terms_that_are_equally_rare_in_the_corpus_weigh_the_same(spark):
+    rows = [(n, " ".join(item), None) for n, item in enumerate(ITEMS)]
+    known = benchmark.Benchmark(items(spark, rows), min_words=8)
+    space = latent.fit_latent_space(documents(spark, [(1, "unrelated")]), known, 16, 100)
+    assert np.allclose(np.linalg.norm(space.vectors[:-1], axis=1), np.log(3))
+
+
+def test_a_phrase_gives_all_its_passages_and_never_spans_two_texts(monkeypatch):
+    monkeypatch.setattr(phrases, "_PAIRS_AT_ONCE", 7)
+    known = benchmark.plain_words(pa.array(f"item{n} a b c" for n in range(50)))
+    index = phrases.PhraseIndex(known.hashes, known.bounds, np.arange(50), 3)
+    texts = benchmark.plain_words(pa.array(["a b", "c", "", "x x a b c"]))
+    assert np.concatenate(list(index.alignments(texts))).tolist() == [[3, n, 4] for n in range(50)]
+    assert not list(index.alignments(benchmark.plain_words(pa.array(["a"]))))
+
+
 def test_a_benchmark_of_one_part_is_searched_for_once_and_without_a_shuffle(spark, index):
     docs = spark.range(9).selectExpr("id AS doc_id", "string(id) AS text")
     for result in (find_contamination(docs, index), drop_contaminated(docs, index)):
