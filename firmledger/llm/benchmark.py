@@ -19,6 +19,7 @@ PART_BYTES = 8 << 20
 _ID_BYTES = 8
 # One machine word has a bit for each word of a passage.
 PASSAGE_WORDS = 64
+_STEPS_PER_PASSAGE = 4
 _CLOSING_WORDS = 5
 
 
@@ -46,7 +47,7 @@ def divide_items(items: DataFrame, part_bytes: int = PART_BYTES) -> list[DataFra
 
 
 class Benchmark:
-    """One part from ``divide_items``: its items of ``min_words`` or more, cut evenly into passages.
+    """One part from ``divide_items``: its items of ``min_words`` or more, cut into passages.
 
     Passage i has the word hashes ``words[bounds[i]:bounds[i + 1]]`` and belongs to ``item_ids[i]``.
     An item without an ``answer`` is taken as a text to complete, whose last words are the answer.
@@ -56,10 +57,11 @@ class Benchmark:
         table = _collected(items)
         texts, answers = _word_hashes(table["text"]), _word_hashes(table["answer"])
         usable = [row for row, text in enumerate(texts) if len(text) >= min_words]
-        self.words = np.concatenate([np.zeros(0, np.uint64), *(texts[row] for row in usable)])
+        words = np.concatenate([np.zeros(0, np.uint64), *(texts[row] for row in usable)])
         whole_items = arrays.bounds_of([len(texts[row]) for row in usable])
-        self.bounds, source = arrays.subdivide(whole_items, PASSAGE_WORDS)
-        self.lengths = np.diff(self.bounds)
+        starts, self.lengths, source = _overlapping_passages(whole_items)
+        self.words = words[arrays.ranges(starts, self.lengths)]
+        self.bounds = arrays.bounds_of(self.lengths)
         rows = np.array(usable, np.int64)[source]
         self.item_ids = table["item_id"].take(rows).to_pylist()
         self._answers = [
@@ -94,6 +96,20 @@ class Benchmark:
         return answer.tobytes() in words[max(start - reach, 0) : end + reach].tobytes()
 
 
+def _overlapping_passages(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts, lengths and items of the passages of some items, none of which is empty.
+
+    A long item's passages are as long as an even cut would make them, and one starts at every
+    quarter of that length. Any excerpt of 48 words thus covers three quarters of some passage.
+    """
+    lengths = np.diff(bounds)
+    steps = -(-lengths // PASSAGE_WORDS) * _STEPS_PER_PASSAGE
+    counts = steps - _STEPS_PER_PASSAGE + 1
+    source, first = arrays.owners(arrays.bounds_of(counts)), arrays.ranges(0, counts)
+    starts, ends = np.stack([first, first + _STEPS_PER_PASSAGE]) * lengths[source] // steps[source]
+    return bounds[source] + starts, ends - starts, source
+
+
 def _keys(passages: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mix(passages.astype(np.uint64)) + words
 

@@ -3,6 +3,7 @@
 import io
 import random
 import re
+from collections import Counter
 from contextlib import redirect_stdout
 
 import numpy as np
@@ -98,6 +99,12 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark, index):
     assert found == [[900], [], [], [901]]
 
 
+def test_an_excerpt_of_a_long_item_is_found_at_every_offset(spark, index):
+    excerpts = [LONG_ITEM[n : n + size] for size in (48, 60, 80) for n in range(501 - size)]
+    found = found_items(spark, index, [amid_prose(each, n) for n, each in enumerate(excerpts)])
+    assert Counter(len(each) for each, ids in zip(excerpts, found) if 901 not in ids) == {}
+
+
 def test_odd_rows_stay_and_long_texts_are_read_to_their_end(spark, index):
     long_text, leak = prose(150_000, "long"), " ".join(ITEMS[30])
     thirds = [(n, " ".join(ITEMS[31][n * 13 : n * 13 + 13])) for n in range(3)]
