@@ -6,6 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,11 +22,21 @@ _ID_BYTES = 8
 PASSAGE_WORDS = 64
 _STEPS_PER_PASSAGE = 4
 _CLOSING_WORDS = 5
+_UNSPACED_CHARACTER = (
+    r"[\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\x{FF70}\x{FF9E}\x{FF9F}\p{Bopomofo}\p{Yi}\p{Thai}"
+    r"\p{Lao}\p{Khmer}\p{Myanmar}\p{Tai_Le}\p{New_Tai_Lue}\p{Tai_Tham}\p{Javanese}\p{Balinese}]\pM*"
+)
+# Such a character says less than a word, so an item needs more of them to be told from chance.
+_WORDS_PER_CHARACTER = 0.5
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """Words without case or punctuation, neither of which a copy need keep."""
-    return letter_words(texts, with_digits=True)
+    """Words without case or punctuation, neither of which a copy need keep.
+
+    In a script that is written without spaces, each character with its marks is a word.
+    """
+    spaced = pc.replace_substring_regex(texts, _UNSPACED_CHARACTER, r" \0 ")
+    return letter_words(spaced, with_digits=True)
 
 
 def divide_items(items: DataFrame, part_bytes: int = PART_BYTES) -> list[DataFrame]:
@@ -47,16 +58,17 @@ def divide_items(items: DataFrame, part_bytes: int = PART_BYTES) -> list[DataFra
 
 
 class Benchmark:
-    """One part from ``divide_items``: its items of ``min_words`` or more, cut into passages.
+    """One part from ``divide_items``: its items that have any words, cut into passages.
 
     Passage i has the word hashes ``words[bounds[i]:bounds[i + 1]]`` and belongs to ``item_ids[i]``.
     An item without an ``answer`` is taken as a text to complete, whose last words are the answer.
+    ``is_short[i]`` tells whether the item has fewer than ``min_words``.
     """
 
     def __init__(self, items: DataFrame, min_words: int):
         table = _collected(items)
         texts, answers = _word_hashes(table["text"]), _word_hashes(table["answer"])
-        usable = [row for row, text in enumerate(texts) if len(text) >= min_words]
+        usable = [row for row, text in enumerate(texts) if len(text)]
         words = np.concatenate([np.zeros(0, np.uint64), *(texts[row] for row in usable)])
         whole_items = arrays.bounds_of([len(texts[row]) for row in usable])
         starts, self.lengths, source = _overlapping_passages(whole_items)
@@ -64,8 +76,13 @@ class Benchmark:
         self.bounds = arrays.bounds_of(self.lengths)
         rows = np.array(usable, np.int64)[source]
         self.item_ids = table["item_id"].take(rows).to_pylist()
+        counts = np.diff(whole_items)[source]
+        characters = pc.count_substring_regex(table["text"], _UNSPACED_CHARACTER).to_numpy()[rows]
+        sizes = counts - np.minimum(characters, counts) * (1 - _WORDS_PER_CHARACTER)
+        self.is_short = sizes < min_words
         self._answers = [
-            answers[row] if len(answers[row]) else texts[row][-_CLOSING_WORDS:] for row in rows
+            answers[row] if len(answers[row]) else texts[row][-round(closing) :]
+            for row, closing in zip(rows, _CLOSING_WORDS * counts / sizes)
         ]
         bits = np.uint64(1) << arrays.ranges(0, self.lengths).astype(np.uint64)
         keys = _keys(arrays.owners(self.bounds), self.words)

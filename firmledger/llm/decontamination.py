@@ -41,8 +41,9 @@ _MATCHES = "array<struct<item_id: bigint, overlap: double, cosine: double, has_a
 class Criteria:
     """When a window is a candidate, and when a candidate is a match.
 
-    Overlap is the longest common subsequence as a share of the passage's words. An item of fewer
-    than ``min_words`` cannot be told from chance, and is not looked for.
+    Overlap is the longest common subsequence as a share of the passage's words. A part of an
+    item of fewer than ``min_words`` cannot be told from chance, so such an item must stand in the
+    text whole and word for word, with its answer nearby if it has one.
     """
 
     min_cosine: float = 0.5
@@ -106,9 +107,10 @@ class _PartIndex:
         self, docs: DataFrame, items: DataFrame, criteria: Criteria, rank: int, sample_passages: int
     ):
         self._criteria = criteria
-        self._benchmark = benchmark = Benchmark(items, max(criteria.min_words, 1))
-        self._scales = np.searchsorted(_LONGEST_PASSAGES, benchmark.lengths)
-        sizes = np.minimum(benchmark.lengths, _PHRASE_WORDS)
+        self._benchmark = benchmark = Benchmark(items, criteria.min_words)
+        lengths, is_short = benchmark.lengths, benchmark.is_short
+        self._scales = np.where(is_short, -1, np.searchsorted(_LONGEST_PASSAGES, lengths))
+        sizes = np.where(is_short, lengths, np.minimum(lengths, _PHRASE_WORDS))
         self._phrases = [
             PhraseIndex(benchmark.words, benchmark.bounds, np.flatnonzero(sizes == size), size)
             for size in np.unique(sizes).tolist()
@@ -171,14 +173,17 @@ class _PartIndex:
         """The text, passage, overlap, cosine and answer check of each candidate that is a match."""
         benchmark, criteria = self._benchmark, self._criteria
         lengths, lowest, highest = benchmark.lengths[passages], *words.bounds[[texts, texts + 1]]
-        starts, ends = np.maximum(starts - lengths, lowest), np.minimum(ends + lengths, highest)
+        is_short = benchmark.is_short[passages]
+        reach = np.where(is_short, 0, lengths)
+        starts, ends = np.maximum(starts - reach, lowest), np.minimum(ends + reach, highest)
         overlaps = benchmark.common_subsequence(passages, words.hashes, starts, ends) / lengths
-        for each in np.flatnonzero(overlaps >= criteria.min_overlap_with_answer):
+        least = np.where(is_short, 1, criteria.min_overlap_with_answer)
+        for each in np.flatnonzero(overlaps >= least):
             text, origin = words.hashes[lowest[each] : highest[each]], lowest[each]
             has_answer = benchmark.has_answer(
                 passages[each], text, starts[each] - origin, ends[each] - origin
             )
-            if has_answer or overlaps[each] >= criteria.min_overlap:
+            if has_answer or (overlaps[each] >= criteria.min_overlap and not is_short[each]):
                 yield texts[each], passages[each], overlaps[each], float(cosines[each]), has_answer
 
 

@@ -35,6 +35,11 @@ def found_items(spark, index, texts: list[str]) -> list[list[int]]:
     return [[match.item_id for match in row.matches] for row in sorted(rows)]
 
 
+def short_item_in(text: str) -> list[int]:
+    """The id of the two-word item, if random words happen to spell it."""
+    return [903] if re.search(r"\bba\W+de\b", text.lower()) else []
+
+
 @pytest.fixture(scope="module")
 def index(spark):
     rows = [(n, " ".join(item), None) for n, item in enumerate(ITEMS)]
@@ -78,7 +83,8 @@ def test_common_subsequences_equal_those_of_the_full_table(spark):
 
 def test_every_item_is_found_wherever_it_lies_and_however_it_is_punctuated(spark, index):
     texts = [amid_prose([f"{word.title()}," for word in ITEMS[n % 300]], n) for n in range(1500)]
-    assert found_items(spark, index, texts) == [[n % 300] for n in range(1500)]
+    expected = [[n % 300, *short_item_in(text)] for n, text in enumerate(texts)]
+    assert found_items(spark, index, texts) == expected
 
 
 def test_reworded_items_are_found_but_not_their_words_in_another_order(spark, index):
@@ -87,9 +93,10 @@ def test_reworded_items_are_found_but_not_their_words_in_another_order(spark, in
         return [edits.get(place % 11, "{}").format(word) for place, word in enumerate(item)]
 
     texts = [amid_prose(reworded(item), n) for n, item in enumerate(ITEMS)]
-    assert np.mean([each == [n] for n, each in enumerate(found_items(spark, index, texts))]) > 0.98
+    found = found_items(spark, index, texts)
+    assert np.mean([each == [n, *short_item_in(texts[n])] for n, each in enumerate(found)]) > 0.98
     backwards = [amid_prose(item[::-1], n) for n, item in enumerate(ITEMS)]
-    assert not any(found_items(spark, index, backwards))
+    assert found_items(spark, index, backwards) == list(map(short_item_in, backwards))
 
 
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark, index):
@@ -105,11 +112,50 @@ def test_an_excerpt_of_a_long_item_is_found_at_every_offset(spark, index):
     assert Counter(len(each) for each, ids in zip(excerpts, found) if 901 not in ids) == {}
 
 
+def test_a_short_item_counts_only_whole_and_with_its_answer_if_it_has_one(spark):
+    question = "Which river flows through the old town?"
+    rows = [(1, question, "The Velna"), (2, "Name three blue fruits", None), (3, "Zorvex", None)]
+    expected = {
+        f"Quiz. {question.upper()} Answer: the Velna!": [1],
+        f"{question} Nobody knows.": [],
+        "Which river flows through the new town? The Velna.": [],
+        "Which river flows through the very old town? The Velna.": [],
+        "Name three blue": [],
+        "fruits and zorvexes": [],
+        "name, three; blue fruits": [2],
+        amid_prose(["zorvex"], 40): [3],
+    }
+    index = BenchmarkIndex(documents(spark, enumerate(expected)), items(spark, rows))
+    assert found_items(spark, index, list(expected)) == list(expected.values())
+
+
+def test_items_in_scripts_without_spaces_are_found_inside_longer_clauses(spark):
+    chinese, japanese = "小明有五个苹果，吃掉两个以后还剩下几个苹果", "この町でいちばん長い川はどれですか"
+    thai = "แม่น้ำสายใดยาวที่สุดในเมืองนี้"
+    rows = [(1, chinese, None), (2, japanese, None), (3, thai, None), (4, "求x的值", "42")]
+    rows.append((5, "赤い花はどれですか", None))
+    expected = {
+        f"老师问{chinese}呢": [1],
+        f"老师问{chinese.replace('，吃掉', '吃了')}呢": [1],
+        chinese[::-1]: [],
+        f"では{japanese}と聞いた": [2],
+        f"ครูถามว่า{thai}ครับ": [3],
+        "请求 X 的值答案是42": [4],
+        "请求xy的值答案是42": [],
+        "さて赤い花はどれですかね": [5],
+        "あなたの傘はどれですか": [],
+    }
+    index = BenchmarkIndex(documents(spark, enumerate(expected)), items(spark, rows))
+    assert found_items(spark, index, list(expected)) == list(expected.values())
+
+
 def test_odd_rows_stay_and_long_texts_are_read_to_their_end(spark, index):
-    long_text, leak = prose(150_000, "long"), " ".join(ITEMS[30])
+    with_short_item, leak = prose(150_000, "long"), " ".join(ITEMS[30])
+    long_text = re.sub(r"\bba de\b", "ba do", with_short_item)
     thirds = [(n, " ".join(ITEMS[31][n * 13 : n * 13 + 13])) for n in range(3)]
     clean = [*((None, text) for text in ODD_TEXTS), *thirds, *thirds, (5, long_text)]
-    docs = documents(spark, [*clean, (6, f"{long_text} {leak}"), (None, leak)])
+    leaks = [(6, f"{long_text} {leak}"), (None, leak), (7, with_short_item)]
+    docs = documents(spark, [*clean, *leaks])
     kept = drop_contaminated(docs.coalesce(1).sortWithinPartitions("doc_id"), index)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), clean)
