@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from firmledger.llm.tables import read_documents
 from firmledger.runtime import materialize
-from tests.llm.corpora import CLASHING, ODD_TEXTS, prose, write_tables
+from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, prose, write_tables
 from tests.support import assert_rows
 
 ITEM = prose(30, "item")
@@ -57,5 +57,11 @@ def test_the_command_writes_sequences_of_what_is_left(spark, data_dir, tmp_path)
     assert all(len(np.frombuffer(sequence.ids, "<u4")) <= 4096 for sequence in sequences)
 
 
+def test_a_token_that_reads_like_a_cut_off_key_packet_is_redacted(spark, data_dir):
+    docs = documents(spark, [(1, f'token = "c510{"00" * 16}c5c0"')])
+    redacted = corpus_pipeline.remove_secrets(spark, docs, data_dir)
+    assert_rows(redacted.select("text"), [('token = "[REDACTED]"',)])
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus(tmp_path, [])).collect() == []
