@@ -217,6 +217,21 @@ def test_terms_that_are_equally_rare_in_the_corpus_weigh_the_same(spark):
     assert np.allclose(np.linalg.norm(space.vectors[:-1], axis=1), np.log(3))
 
 
+def test_every_passage_of_a_large_corpus_shapes_the_space(spark):
+    pairs = [f"left{n} right{n}" for n in range(20)]
+    rows = [(n, word, None) for n, word in enumerate(" ".join(pairs).split())]
+    filler = spark.range(60_000).selectExpr("id AS doc_id", "'filler' AS text")
+    corpus = local_rows(spark, enumerate(pairs), "doc_id long, text string").union(filler)
+    known = benchmark.Benchmark(items(spark, rows), min_words=1)
+    space = latent.fit_latent_space(corpus, known, rank=24)
+    hashes = benchmark.plain_words(pa.array(pairs)).hashes
+    vectors = space.vectors[space.terms.columns_of(hashes)]
+    # One passage alone ties each pair, whose words then span a direction that no other word shares.
+    spanned = vectors @ np.linalg.pinv(vectors)
+    blocks = [spanned[n : n + 2, n : n + 2] for n in range(0, len(hashes), 2)]
+    assert np.allclose(np.linalg.eigvalsh(blocks)[:, -1], 1, atol=1e-3)
+
+
 def test_a_phrase_gives_all_its_passages_and_never_spans_two_texts(monkeypatch):
     monkeypatch.setattr(phrases, "_PAIRS_AT_ONCE", 7)
     known = benchmark.plain_words(pa.array(f"item{n} a b c" for n in range(50)))
