@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from firmledger.llm import latent
 from firmledger.llm.tables import read_documents
 from firmledger.runtime import materialize
 from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, prose, write_tables
@@ -63,5 +64,18 @@ def test_a_token_that_reads_like_a_cut_off_key_packet_is_redacted(spark, data_di
     assert_rows(redacted.select("text"), [('token = "[REDACTED]"',)])
 
 
+def test_leaks_are_sought_in_a_space_fitted_on_all_passages(spark, data_dir, monkeypatch):
+    fitted_rows, decompose = [], latent.randomized_svd
+
+    def counting(rows, *arguments, **options):
+        fitted_rows.append(rows.count())
+        return decompose(rows, *arguments, **options)
+
+    monkeypatch.setattr(latent, "randomized_svd", counting)
+    docs = spark.range(30_000).selectExpr("id AS doc_id", f"'{ITEM.split()[0]}' AS text")
+    corpus_pipeline.remove_benchmark_leaks(spark, docs, data_dir)
+    assert fitted_rows == [30_001]
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus(tmp_path, [])).collect() == []
