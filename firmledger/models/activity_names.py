@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 from firmledger.functions.keys import org_key
 from firmledger.functions.text import comparable
 from firmledger.models.fitting import is_held_out
+from firmledger.operators.combine import stack
 from firmledger.operators.timelines import START
 from firmledger.plans.periods import activity_class, read_periods
 from firmledger.runtime import materialize
 
 # A word is judged as if it had also been seen in this many names of other classes.
 _DOUBT = 3
+# The rules of so many of the most used words go to every task. Any other word makes up less than
+# one in so many of all uses, so none crowds a task when names meet their rules in a shuffle.
+_FREQUENT_WORDS = 10_000
 
 
 def activity_class_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,18 +37,31 @@ def activity_class_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
     known = organizations.where(~F.col("held_out"))
     commonest = F.max(F.struct("count", "main_okved_class"))["main_okved_class"]
     confidence = F.max("count") / (F.sum("count") + _DOUBT)
+    rule = F.struct(confidence.alias("confidence"), commonest.alias("suggests"))
     rules = materialize(
-        known.select(F.explode("words").alias("word"), "main_okved_class")
+        organizations.select(F.explode("words").alias("word"), "main_okved_class", "held_out")
         .groupBy("word", "main_okved_class")
-        .count()
+        .agg(F.count_if(~F.col("held_out")).alias("count"), F.count("*").alias("uses"))
         .groupBy("word")
-        .agg(F.struct(confidence.alias("confidence"), commonest.alias("suggests")).alias("rule"))
+        .agg(F.when(F.sum("count") > 0, rule).alias("rule"), F.sum("uses").alias("uses"))
     )
     default = known.groupBy("main_okved_class").count().agg(commonest).scalar()
     return (
-        organizations.withColumn("word", F.explode_outer("words"))
-        .join(rules, "word", "left")
+        _with_rules(organizations.withColumn("word", F.explode_outer("words")), rules)
         .groupBy("org_sk", "held_out", "main_okved_class")
         .agg(F.max("rule")["suggests"].alias("predicted_class"))
         .withColumn("predicted_class", F.coalesce("predicted_class", default))
     )
+
+
+def _with_rules(uses: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each use of a ``word`` with its ``rule``, if it has one.
+
+    A legal form stands in most names, so the frequent words are looked up where their rows lie.
+    The rest of the vocabulary grows with the register, and is never sent whole to a task.
+    """
+    most_used = rules.orderBy(F.desc("uses"), "word").limit(_FREQUENT_WORDS)
+    looked_up = uses.join(F.broadcast(materialize(most_used)), "word", "left")
+    is_rare = F.isnotnull("word") & F.isnull("uses")
+    rare = looked_up.where(is_rare).select(*uses.columns).join(rules.hint("merge"), "word", "left")
+    return stack([looked_up.where(~is_rare), rare])

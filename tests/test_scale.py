@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from firmledger.models import activity_names
 from firmledger.operators.combine import per_key
 from firmledger.plans import dimensions
 from firmledger.plans.facts import FINANCE_FACT, build_fact
@@ -18,6 +19,7 @@ from firmledger.sources.schemas import FINANCE, REGISTER
 from firmledger.sources.validation import judged_rows
 from tests.awkward import PLACEHOLDER
 from tests.builders import entry, finance
+from tests.support import assert_rows
 
 # The JVM interprets a method with more bytes than this, which is many times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -97,3 +99,19 @@ def test_a_join_back_to_totals_can_split_its_hot_key(spark, settings, many_tasks
     check = joined.agg(F.count_if(F.col("id") == F.col("highest")))
     assert check.collect() == [(22_500,)]
     assert "skew=true" in explain(check)
+
+
+def test_frequent_words_meet_their_rules_without_a_shuffle(
+    spark, inputs, many_tasks, explain, monkeypatch
+):
+    trades = {"10": "bakery", "41": "builders", "49": "haulage"}
+    register = [
+        entry(f"{code}{n}", "2020-1-1", "2021-1-1", org_name=f"LLC {word}", activity_code_main=code)
+        for code, word in trades.items()
+        for n in range(20)
+    ]
+    monkeypatch.setattr(activity_names, "_FREQUENT_WORDS", 2)
+    predicted = activity_names.activity_class_from_name(spark, inputs(smb=register))
+    assert re.search(r"BroadcastHashJoin \[word", explain(predicted))
+    expected = [(code, code) for code in trades] * 20
+    assert_rows(predicted.select("main_okved_class", "predicted_class"), expected)
