@@ -6,7 +6,8 @@ enough, and a master organization is a set of parties connected by matches.
 
 Parties are never compared in pairs. Every smallest combination of evidence that weighs enough is a
 match key, and all parties with one key match each other. So grouping by key finds exactly the
-matches that scoring all pairs would.
+matches that scoring all pairs would. Every key holds a number or a name, and is made only for
+parties that have those in common with another.
 
 A name is worth less the more businesses have it, so a key that no number supports must also be
 unambiguous. Namesakes in a building match unless their registration numbers differ. A handover
@@ -24,9 +25,9 @@ from pyspark.sql import functions as F
 from firmledger.functions.hashing import fingerprint, uuid5
 from firmledger.functions.keys import NAMESPACES
 from firmledger.functions.text import comparable, slip_variants
-from firmledger.operators.combine import stack
+from firmledger.operators.combine import per_key, stack
 from firmledger.operators.graphs import connected_components
-from firmledger.runtime import Scratch
+from firmledger.runtime import Scratch, dense_codec
 from firmledger.sources.extracts import read_valid
 from firmledger.sources.schemas import FINANCE, HEADCOUNT, REGISTER
 
@@ -44,6 +45,9 @@ MATCH_WEIGHT = 10
 MAX_NAMESAKES = 2
 _SAME_BUILDING, _HANDOVER = ("name", "building"), ("name", "handover")
 _HANDOVER_IN_BUILDING = ("name", "building", "handover")
+_STRONG = ("digits", "registration", "name")
+_IN_COMMON = [f"{among}_{piece}" for among in ("common", "numbered") for piece in _STRONG]
+_CANDIDATE = ["node", *_IN_COMMON]
 
 RECORD = ["tin", "reg_number", "org_name", "region", "address_raw"]
 # A match key: the fingerprint of the evidence, and which combination of evidence it is.
@@ -76,25 +80,30 @@ def resolve(register: DataFrame, reporting_tins: DataFrame) -> DataFrame:
     tells how a row's own number relates to it: ``master``, ``mistyped``, ``reissued`` or
     ``placeholder``.
     """
-    scratch = Scratch(register.sparkSession)
-    records = scratch.keep(_records(register))
+    scratch = Scratch(register.sparkSession, dense_codec(register.sparkSession))
+    records = scratch.keep(_with_evidence(_records(register)).drop("building"))
     reporting = scratch.keep(reporting_tins.distinct().where(~_is_placeholder("tin")))
     parties = scratch.keep(_parties(records, reporting))
-    roots = connected_components(_matches(records, parties, scratch))
-    members = parties.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    may_match = F.isnotnull("node")
+    nodes = parties.where(may_match).select("party", *_CANDIDATE)
+    spans = records.select(*RECORD, "party", "opened", "closed")
+    placed = scratch.keep(spans.join(nodes, "party", "left"))
+    candidates = scratch.keep(_with_evidence(placed.where(may_match)).drop(*RECORD, "party"))
+    roots = connected_components(_matches(candidates, records, scratch))
+    members = parties.where(may_match).join(roots, "node", "left")
+    members = members.withColumn("root", F.coalesce("root", "node"))
     best = scratch.keep(members.groupBy("root").agg(F.max("merit").alias("best")))
-    masters = scratch.keep(
-        members.join(best, "root").select(
-            "party",
-            "digits",
-            F.col("best.party").alias("master"),
-            F.when(F.col("best.is_real"), F.col("best.party")).alias("master_tin"),
-        )
-    )
-    scratch.free_all_but(records, reporting, masters)
-    registered = records.select(*RECORD, "party").join(masters, "party")
-    unregistered = reporting.join(masters, F.col("tin") == F.col("party"), "left_anti")
-    return stack([registered, _by_digits(unregistered, masters)]).select(
+    chosen = _master(F.col("best.party"), F.col("best.is_real"))
+    matched = scratch.keep(members.join(best, "root").select("party", "digits", *chosen))
+    scratch.free_all_but(placed, reporting, parties, matched)
+    own = _master(F.col("party"), F.isnotnull("digits"))
+    masters = stack([matched, parties.where(~may_match).select("party", "digits", *own)])
+    registered = [
+        placed.where(may_match).select(*RECORD, "party").join(matched, "party"),
+        placed.where(~may_match).withColumn("digits", _digits("tin")).select(*RECORD, *own),
+    ]
+    unregistered = reporting.join(parties, F.col("tin") == F.col("party"), "left_anti")
+    return stack([*registered, _by_digits(unregistered, masters)]).select(
         *RECORD,
         uuid5(NAMESPACES["org_sk"], F.col("master")).alias("master_sk"),
         "master_tin",
@@ -102,6 +111,10 @@ def resolve(register: DataFrame, reporting_tins: DataFrame) -> DataFrame:
     )
 
 
+def _master(party: Column, is_real: Column) -> list[Column]:
+    return [party.alias("master"), F.when(is_real, party).alias("master_tin")]
+
+
 def _is_placeholder(number: str) -> Column:
     return F.col(number).rlike(_PLACEHOLDER)
 
@@ -111,15 +124,19 @@ def _digits(number: str) -> Column:
 
 
 def _records(register: DataFrame) -> DataFrame:
-    """The distinct records, with their party, their months and their evidence."""
+    """The distinct records, with their party and their months."""
     anonymous = F.concat(F.lit("placeholder "), F.sha2(F.to_json(F.struct(*RECORD)), 256))
     spans = register.groupBy(*RECORD).agg(
         F.trunc(F.min("start_date"), "month").alias("opened"),
         F.date_add(F.last_day(F.max("end_date")), 1).alias("closed"),
     )
-    return spans.withColumns(
+    party = F.when(_is_placeholder("tin"), anonymous).otherwise(F.col("tin"))
+    return spans.where(F.isnotnull("tin")).withColumn("party", party)
+
+
+def _with_evidence(records: DataFrame) -> DataFrame:
+    return records.withColumns(
         {
-            "party": F.when(_is_placeholder("tin"), anonymous).otherwise(F.col("tin")),
             "digits": _digits("tin"),
             "registration": _digits("reg_number"),
             "name": comparable("org_name"),
@@ -130,53 +147,78 @@ def _records(register: DataFrame) -> DataFrame:
 
 
 def _parties(records: DataFrame, reporting: DataFrame) -> DataFrame:
-    """Each party with a ``node`` number, its first and last record, and its ``merit`` as master."""
-
-    def record_at(month: str) -> Column:
-        handover = F.struct(F.col(month).alias("month"), "region_key").alias("handover")
-        return F.struct(handover, "digits", "registration", "name", "building")
-
+    """Each party with its ``merit`` as master and, if it may match another, a ``node`` number."""
     merit = F.struct(
         F.isnotnull("digits").alias("is_real"),
         F.col("party").rlike(_WELL_FORMED_TIN).alias("is_well_formed"),
         F.isnotnull("tin").alias("has_figures"),
-        "closing.handover.month",
+        "month",
         "party",
     )
-    first, last = F.min(record_at("opened")), F.max(record_at("closed"))
     return (
         records.groupBy("party", "digits")
-        .agg(first.alias("opening"), last.alias("closing"))
+        .agg(F.max("closed").alias("month"))
         .join(reporting, F.col("party") == F.col("tin"), "left")
-        .select("party", "digits", "opening", "closing", merit.alias("merit"))
-        .withColumn("node", F.monotonically_increasing_id())
+        .select("party", "digits", merit.alias("merit"))
+        .join(_common_evidence(records), F.xxhash64("party") == F.col("holder"), "left")
+        .withColumn("node", F.when(F.isnotnull("holder"), F.monotonically_increasing_id()))
+        .drop("holder")
     )
 
 
-def _matches(records: DataFrame, parties: DataFrame, scratch: Scratch) -> DataFrame:
+def _common_evidence(records: DataFrame) -> DataFrame:
+    """The parties that have a number or a name in common with another, by ``holder``, their hash.
+
+    ``common_<piece>`` tells which it is. ``numbered_<piece>`` counts only parties with a taxpayer
+    number of their own, since no others can be a slip of the hand apart.
+    """
+    hashes = [F.when(F.isnotnull(piece), F.xxhash64(F.lit(piece), piece)) for piece in _STRONG]
+    values = records.select(
+        F.xxhash64("party").alias("holder"),
+        F.isnotnull("digits").alias("is_real"),
+        F.posexplode(F.array(*hashes)).alias("piece", "value"),
+    ).where(F.isnotnull("value"))
+    holders = {"common": F.col("holder"), "numbered": F.when(F.col("is_real"), F.col("holder"))}
+    are_several = [(~_is_single(holder)).alias(among) for among, holder in holders.items()]
+    common = per_key(values, ["value"], *are_several).where("common")
+    flags = [
+        F.max(F.col(among) & (F.col("piece") == place)).alias(f"{among}_{piece}")
+        for among in holders
+        for place, piece in enumerate(_STRONG)
+    ]
+    return values.join(common, "value").groupBy("holder").agg(*flags)
+
+
+def _matches(candidates: DataFrame, records: DataFrame, scratch: Scratch) -> DataFrame:
     """Links from each party's node to the lowest node with which it shares a match key.
 
     A key with a handover counts only if some party ends and some party starts under it.
     """
+
+    def record_at(month: str) -> Column:
+        handover = F.struct(F.col(month).alias("month"), "region_key").alias("handover")
+        return F.struct(handover, *_STRONG, "building")
+
     keys = match_keys()
     dated = [key for key in keys if "handover" in key]
     near = [key for key in keys if "near_digits" in key]
     plain = [key for key in keys if key not in dated + near]
-    nodes = parties.select("party", "node")
+    ends = candidates.groupBy(_CANDIDATE).agg(
+        F.min(record_at("opened")).alias("opening"), F.max(record_at("closed")).alias("closing")
+    )
     variants = (
-        records.where(F.isnotnull("digits"))
-        .select("party", "digits", "registration", "name")
+        candidates.where("digits IS NOT NULL AND (numbered_registration OR numbered_name)")
+        .select(*_CANDIDATE, *_STRONG)
         .distinct()
-        .join(nodes, "party")
         .withColumn("near_digits", F.explode(slip_variants(F.col("digits"))))
     )
     holders = scratch.keep(
         stack(
             [
-                _keyed(records.join(nodes, "party"), plain),
+                _keyed(candidates, plain),
                 _keyed(variants, near),
-                _keyed(parties.select("node", "opening.*"), dated, closes=False),
-                _keyed(parties.select("node", "closing.*"), dated, opens=False),
+                _keyed(ends.select(*_CANDIDATE, "opening.*"), dated, closes=False),
+                _keyed(ends.select(*_CANDIDATE, "closing.*"), dated, opens=False),
             ]
         )
     )
@@ -222,12 +264,18 @@ def _unambiguous(shared: DataFrame, records: DataFrame) -> DataFrame:
 def _keyed(
     rows: DataFrame, keys: Sequence[Sequence[str]], opens: bool = True, closes: bool = True
 ) -> DataFrame:
-    """Each row's node under those of the match keys for which it has all the evidence."""
+    """Each row's node under those of the match keys for which it has all the evidence.
+
+    Keys that no other party can have are left out.
+    """
+
+    def may_match(key: Sequence[str]) -> Column:
+        among = "numbered" if "near_digits" in key else "common"
+        in_common = [F.col(f"{among}_{piece}") for piece in key if piece in _STRONG]
+        return reduce(operator.and_, [*in_common, *map(F.isnotnull, key)])
+
     values = [
-        F.when(
-            reduce(operator.and_, map(F.isnotnull, key)),
-            fingerprint(key).withField("kind", F.lit(match_keys().index(key))),
-        )
+        F.when(may_match(key), fingerprint(key).withField("kind", F.lit(match_keys().index(key))))
         for key in keys
     ]
     registered_as = F.when(F.isnotnull("registration"), F.xxhash64("registration"))

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from firmledger.matching import resolution
 from firmledger.models import activity_names
 from firmledger.operators.combine import per_key
 from firmledger.plans import dimensions
@@ -115,3 +116,20 @@ def test_frequent_words_meet_their_rules_without_a_shuffle(
     assert re.search(r"BroadcastHashJoin \[word", explain(predicted))
     expected = [(code, code) for code in trades] * 20
     assert_rows(predicted.select("main_okved_class", "predicted_class"), expected)
+
+
+def test_only_parties_with_something_in_common_get_match_keys(spark, inputs, monkeypatch):
+    keyed_nodes, make_keys = set(), resolution._keyed
+
+    def recording(*arguments, **options):
+        keys = make_keys(*arguments, **options)
+        keyed_nodes.update(row.node for row in keys.collect())
+        return keys
+
+    monkeypatch.setattr(resolution, "_keyed", recording)
+    register = [entry(f"77000000{n:02}", "2020-1-1", "2021-1-1") for n in range(50)]
+    mistyped = register[7] | {"tin": "770000007"}
+    resolved = resolution.org_entity_resolution(spark, inputs(smb=[*register, mistyped]))
+    expected = [*((row["tin"], row["tin"]) for row in register), ("770000007", "7700000007")]
+    assert_rows(resolved.select("tin", "master_tin"), expected)
+    assert len(keyed_nodes) == 2
