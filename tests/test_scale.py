@@ -12,6 +12,7 @@ from firmledger.plans import dimensions
 from firmledger.plans.facts import FINANCE_FACT, build_fact
 from firmledger.plans.periods import trusted_periods
 from firmledger.plans.profile import REPORTED, read_profile
+from firmledger.quality.integrity import check_integrity
 from firmledger.sources.deliveries import read_log, read_snapshots, standing_deliveries
 from firmledger.sources.extracts import read_raw, read_valid
 from firmledger.sources.file_lines import judge_lines, loaded_rows, read_lines
@@ -133,3 +134,15 @@ def test_only_parties_with_something_in_common_get_match_keys(spark, inputs, mon
     expected = [*((row["tin"], row["tin"]) for row in register), ("770000007", "7700000007")]
     assert_rows(resolved.select("tin", "master_tin"), expected)
     assert len(keyed_nodes) == 2
+
+
+def test_references_and_coverage_cost_one_shuffle_each_and_no_join(
+    spark, inputs, warehouse, explain
+):
+    register = read_valid(spark, inputs(smb=[entry("1", "2020-1-1", "2021-1-1")]), REGISTER)
+    history = dimensions.CATEGORY_HISTORY
+    warehouse.publish(dimensions.ORGANIZATIONS, dimensions.organizations([register]))
+    warehouse.publish(history.spec, dimensions.build_history(register, history))
+    plan = explain(check_integrity(warehouse))
+    assert re.findall(r"hashpartitioning\((\w+)", plan) == ["table_name", "high", "high"]
+    assert "Join" not in plan
