@@ -24,10 +24,13 @@ class KeyCheck(NamedTuple):
         return self.broken_keys == 0
 
 
+def _has_null_part(key: Sequence[str]) -> Column:
+    return reduce(operator.or_, map(F.isnull, key))
+
+
 def _problem(key: Sequence[str]) -> Column:
     """What is wrong with a key value that ``row_count`` rows have; null if nothing."""
-    has_null_part = reduce(operator.or_, map(F.isnull, key))
-    return F.when(has_null_part, "null_key").when(F.col("row_count") > 1, "duplicate")
+    return F.when(_has_null_part(key), "null_key").when(F.col("row_count") > 1, "duplicate")
 
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -41,7 +44,16 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def check_key(rows: DataFrame, key: Sequence[str]) -> KeyCheck:
-    """Count what ``key_violations`` would list, reading the key columns only."""
+    """Count what ``key_violations`` would list, reading the key columns only.
+
+    Keys whose hashes all differ are unique, so a sound table shuffles only the hashes. The keys
+    themselves are counted if any has a null or shares its hash.
+    """
+    hashes = rows.groupBy(F.when(~_has_null_part(key), F.xxhash64(*key)).alias("hash")).count()
+    is_suspect = F.isnull("hash") | (F.col("count") > 1)
+    row_count, suspects = hashes.agg(F.zeroifnull(F.sum("count")), F.count_if(is_suspect)).first()
+    if not suspects:
+        return KeyCheck(row_count, 0, 0)
     keys = rows.groupBy(*key).agg(F.count("*").alias("row_count"))
     totals = keys.agg(F.zeroifnull(F.sum("row_count")), F.count("*"), F.count(_problem(key)))
     row_count, distinct_keys, broken_keys = totals.first()

@@ -16,7 +16,7 @@ from firmledger.plans.ods import DEFAULT_RUN_DATE, load_sources, parse_run_date
 from firmledger.plans.profile import PROFILE, periods_from_dimensions, profile_from_facts
 from firmledger.plans.staging import stage_lines, staging_table
 from firmledger.plans.warehouse import Built, TableSpec, Warehouse
-from firmledger.runtime import local_rows, materialize, run_together
+from firmledger.runtime import dense_codec, local_rows, materialize, run_together
 from firmledger.sources.extracts import read_all_raw
 from firmledger.sources.file_lines import read_lines
 from firmledger.sources.schemas import REGISTER, SOURCES, Source
@@ -132,7 +132,8 @@ class Refresh:
         typed = {source: self.rows("ods", source.name) for source in SOURCES}
 
         def histories() -> list[Built]:
-            self._timeline = materialize(dimensions.marked_timeline(typed[REGISTER]))
+            timeline = dimensions.marked_timeline(typed[REGISTER])
+            self._timeline = materialize(timeline, dense_codec(self._warehouse.spark))
             cut = partial(dimensions.history_rows, self._timeline)
             return self._prepare({each.spec: cut(each) for each in dimensions.HISTORIES})
 

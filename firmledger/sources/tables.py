@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from firmledger.errors import NotBuiltError
 from firmledger.filesystem import Folder, Journal, escape_glob
 from firmledger.operators.changes import CHANGE_NO, IS_DELETE, apply_changes
+from firmledger.runtime import dense_codec
 
 LOAD_TS = "load_ts"
 
@@ -82,7 +83,8 @@ class Table:
     def write(self, rows: DataFrame) -> Draft:
         """Write rows beside the table without changing it."""
         name = self._folder.new_child(_WRITE_PREFIX)
-        rows.write.parquet(f"{self._home}/{name}", partitionBy=self.partition_by)
+        writer = rows.write.option("compression", dense_codec(self.spark))
+        writer.parquet(f"{self._home}/{name}", partitionBy=self.partition_by)
         folders = [name]
         if self.partition_by:
             parts = Folder(self.spark, f"{self._home}/{name}").names(f"{self.partition_by}=*")

@@ -2,12 +2,15 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from firmledger.functions.keys import org_key
 from firmledger.matching import resolution
 from firmledger.models import activity_names
 from firmledger.operators.combine import per_key
+from firmledger.operators.constraints import check_key
 from firmledger.plans import dimensions
 from firmledger.plans.facts import FINANCE_FACT, build_fact
 from firmledger.plans.periods import trusted_periods
@@ -136,6 +139,26 @@ def test_only_parties_with_something_in_common_get_match_keys(spark, inputs, mon
     assert len(keyed_nodes) == 2
 
 
+def test_a_sound_key_is_checked_by_its_hashes_alone(spark, explain, monkeypatch):
+    rows = spark.range(100).selectExpr("string(id) AS tin")
+    plans, first = [], type(rows).first
+
+    def recording(totals):
+        plans.append(explain(totals))
+        return first(totals)
+
+    monkeypatch.setattr(type(rows), "first", recording)
+    assert check_key(rows, ["tin"]) == (100, 0, 0)
+    assert re.findall(r"hashpartitioning\((\w+)", "".join(plans)) == ["hash"]
+
+
+def test_stored_keys_take_much_less_room_than_their_text(spark, warehouse, tmp_path):
+    keys = spark.range(0, 20_000, 1, 1).selectExpr("string(id) AS tin").select(org_key())
+    warehouse.table("dds", "keys").replace(keys)
+    (stored,) = tmp_path.rglob("*.parquet")
+    assert pq.read_metadata(stored).row_group(0).column(0).total_compressed_size < 24 * 20_000
+
+
 def test_references_and_coverage_cost_one_shuffle_each_and_no_join(
     spark, inputs, warehouse, explain
 ):
