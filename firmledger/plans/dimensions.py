@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmledger.functions.hashing import uuid_bytes, uuid_text
 from firmledger.functions.keys import LOCATION, history_key, location_key, org_key
 from firmledger.operators.combine import stack
 from firmledger.operators.timelines import END, START, mark_runs
@@ -62,13 +63,13 @@ def marked_timeline(register: DataFrame, histories: Sequence[History] = HISTORIE
     """The trusted periods with ``org_sk``, marked where each history's rows start and end.
 
     All histories are marked in the one sort that rejects overlaps. Each dimension is then a
-    filter of this table, with no shuffle of its own.
+    filter of this table, with no shuffle of its own. Of a place, only key and region are shuffled.
     """
     wanted = [attribute for history in histories for attribute in history.attributes]
     if "geo_sk" in wanted:
-        wanted.remove("geo_sk")
-        periods = trusted_periods(register, [*wanted, *LOCATION]).select("*", location_key())
-        periods = periods.drop(*(column for column in LOCATION if column != "region"))
+        located = register.withColumn("geo_sk", uuid_bytes(location_key()))
+        periods = trusted_periods(located, [*wanted, "region"])
+        periods = periods.withColumn("geo_sk", uuid_text("geo_sk"))
     else:
         periods = trusted_periods(register, wanted)
     runs = {history.name: history.attributes for history in histories}

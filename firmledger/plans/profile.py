@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmledger.functions.hashing import uuid_bytes, uuid_text
 from firmledger.functions.keys import org_key
 from firmledger.operators.timelines import align, whole_year_values
 from firmledger.plans.dimensions import (
@@ -98,10 +99,11 @@ def periods_from_dimensions(warehouse: Warehouse) -> DataFrame:
 def profile_from_facts(periods: DataFrame, finance: DataFrame, headcount: DataFrame) -> DataFrame:
     """The profile of a timeline by ``org_sk`` and the rows of the two fact tables."""
     years = reported_years(finance.select("year").union(headcount.select("year")))
-    key = list(PROFILE.key)
-    attributes = yearly_attributes(periods, years, ["org_sk"])
-    profile = attributes.join(finance, key, "left").join(headcount, key, "left")
-    return profile.select(*PROFILE_COLUMNS)
+    key, packed = list(PROFILE.key), {"org_sk": uuid_bytes("org_sk")}
+    profile = yearly_attributes(periods.withColumns(packed), years, ["org_sk"])
+    for fact in (finance, headcount):
+        profile = profile.join(fact.withColumns(packed), key, "left")
+    return profile.withColumn("org_sk", uuid_text("org_sk")).select(*PROFILE_COLUMNS)
 
 
 def org_year_profile(

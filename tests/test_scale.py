@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from firmledger.functions.hashing import uuid_bytes, uuid_text
 from firmledger.functions.keys import org_key
 from firmledger.matching import resolution
 from firmledger.models import activity_names
@@ -159,6 +160,19 @@ def test_stored_keys_take_much_less_room_than_their_text(spark, warehouse, tmp_p
     assert pq.read_metadata(stored).row_group(0).column(0).total_compressed_size < 24 * 20_000
 
 
+def test_a_place_is_shuffled_as_its_key_and_region(spark, sample_dir, explain):
+    plan = explain(dimensions.marked_timeline(read_valid(spark, sample_dir, REGISTER)))
+    folded = set(re.findall(r"partial_min\((\w+)", plan))
+    assert {"geo_sk", "region"} <= folded and "settlement" not in folded
+
+
+def test_a_key_travels_as_sixteen_bytes_and_comes_back_the_same(spark):
+    keys = spark.range(300).selectExpr("string(nullif(id, 0)) AS tin").select(org_key())
+    packed = keys.select(uuid_bytes("org_sk").alias("packed"))
+    assert_rows(packed.select(F.length("packed")).distinct(), [(16,), (None,)])
+    assert_rows(packed.select(uuid_text("packed")), keys)
+
+
 def test_references_and_coverage_cost_one_shuffle_each_and_no_join(
     spark, inputs, warehouse, explain
 ):
