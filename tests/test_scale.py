@@ -150,7 +150,9 @@ def test_a_sound_key_is_checked_by_its_hashes_alone(spark, explain, monkeypatch)
 
     monkeypatch.setattr(type(rows), "first", recording)
     assert check_key(rows, ["tin"]) == (100, 0, 0)
-    assert re.findall(r"hashpartitioning\((\w+)", "".join(plans)) == ["hash"]
+    (plan,) = plans
+    (shuffled,) = re.findall(r"hashpartitioning\(([\w#]+), \d+\)", plan)
+    assert re.search(rf"xxhash64\(tin#.* AS {shuffled}", plan)
 
 
 def test_stored_keys_take_much_less_room_than_their_text(spark, warehouse, tmp_path):
