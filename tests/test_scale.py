@@ -152,7 +152,7 @@ def test_a_sound_key_is_checked_by_its_hashes_alone(spark, explain, monkeypatch)
     assert check_key(rows, ["tin"]) == (100, 0, 0)
     (plan,) = plans
     (shuffled,) = re.findall(r"hashpartitioning\(([\w#]+), \d+\)", plan)
-    assert re.search(rf"xxhash64\(tin#.* AS {shuffled}", plan)
+    assert re.search(rf"xxhash64\(cast\(id#.* AS {shuffled}", plan)
 
 
 def test_stored_keys_take_much_less_room_than_their_text(spark, warehouse, tmp_path):
