@@ -1,5 +1,7 @@
 """The stages in turn. The abuse, the leak and the password are made up for the test."""
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -77,5 +79,16 @@ def test_leaks_are_sought_in_a_space_fitted_on_all_passages(spark, data_dir, mon
     assert fitted_rows == [30_001]
 
 
+def test_abuse_is_learned_from_all_labels_of_a_large_corpus(spark, tmp_path):
+    rude = ["".join(letters) for letters in product("cfghj", repeat=3)]
+    texts = rude * 3 + ["ba de"] * 100_000
+    ids, toxic = range(len(texts)), pa.array([int(text != "ba de") for text in texts], pa.int32())
+    folder = write_tables(
+        tmp_path, documents={"doc_id": ids, "text": texts}, labels={"doc_id": ids, "toxic": toxic}
+    )
+    docs = documents(spark, enumerate(["ba de", *rude]))
+    assert_rows(corpus_pipeline.remove_toxic(spark, docs, folder).select("text"), [("ba de",)])
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus(tmp_path, [])).collect() == []

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from firmledger.llm import arrays
+from firmledger.llm import arrays, toxicity
 from firmledger.llm.tables import read_documents, read_labels
 from firmledger.llm.toxicity import (
     drop_toxic,
@@ -46,6 +46,32 @@ def test_the_fit_recovers_the_weights_and_thresholds_that_made_the_grades():
     assert np.allclose(np.concatenate(fitted), [*weights, *thresholds], atol=0.1)
 
 
+@pytest.mark.parametrize("thresholds", [[], [3], [2, 3, 5.5]])
+def test_a_fit_by_passes_equals_the_fit_of_collected_cases(
+    spark, many_tasks, monkeypatch, thresholds
+):
+    monkeypatch.setattr(toxicity, "_NEW_WEIGHTS_AT_ONCE", 3)
+    random, rude = np.random.default_rng(2), np.array(["grr", "snarlk", "bah", "ugh"])
+    present = random.random((4000, 4)) < 0.3
+    levels = present @ [1, 1.5, 3, 12] + random.logistic(size=4000)
+    docs = documents(spark, enumerate(" ".join(rude[row]).ljust(20) for row in present))
+    known = labels(spark, enumerate((2 * np.searchsorted(thresholds, levels)).tolist()))
+    collected, by_passes = (fit_severity_model(docs, known, local_cases=n) for n in (4000, 0))
+    assert len(collected.features) == (8 if thresholds else 0)
+    assert by_passes.features.tolist() == collected.features.tolist()
+    assert by_passes.grades.tolist() == collected.grades.tolist()
+    assert np.allclose(by_passes.weights, collected.weights, atol=1e-2)
+    assert np.allclose(by_passes.thresholds, collected.thresholds, atol=1e-3)
+
+
+@pytest.mark.parametrize("id_type, local_cases", [("int", 0), ("string", 2)])
+def test_the_threshold_follows_the_share_of_all_labels(spark, id_type, local_cases):
+    docs = spark.range(60_000).selectExpr(f"CAST(id AS {id_type}) AS doc_id", "'' AS text")
+    known = spark.range(50_000).selectExpr("id AS doc_id", "int(id < 7) AS toxic")
+    model = fit_severity_model(docs, known, local_cases=local_cases)
+    assert model.thresholds == pytest.approx([np.log(49_993 / 7)], abs=1e-3)
+
+
 def test_new_texts_get_the_grade_of_their_words(spark, model):
     docs = [(grade, f"{word.upper()}! {prose(40, 'new')}") for grade, word in WORD_OF_GRADE.items()]
     for row in grade_severity(documents(spark, docs), model).collect():
