@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import defaultdict
 from itertools import accumulate
@@ -16,6 +17,7 @@ from firmledger.llm import tokenizing
 from firmledger.llm.pack_plan import filling_combinations, plan_patterns, solve_repeats
 from firmledger.llm.packing import assemble_sequences, cut_documents, pack_pieces
 from firmledger.llm.queries import packed_pieces
+from firmledger.llm.tasks import map_batches
 from firmledger.runtime import local_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored_rows
 from tests.support import assert_rows
@@ -47,6 +49,48 @@ def test_remembered_words_give_the_ids_of_the_tokenizer(name, monkeypatch):
     assert found == plain_ids(texts, name)
 
 
+@pytest.mark.parametrize("memory_bytes", [200, 4000, 100_000])
+def test_words_keep_their_ids_when_hashes_collide_or_room_runs_out(memory_bytes, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_MEMORY_BYTES", memory_bytes)
+    monkeypatch.setattr(tokenizing.xxhash, "xxh32_intdigest", len)
+    encoder = tokenizing.Encoder(definition())
+    texts = [prose(n, n % 7) for n in range(60)] + ["7" * 900, "zu" * 600, prose(900, "many")]
+    found = [encoder.encode(pa.array([text]))[0].tolist() for text in texts * 2]
+    assert found == plain_ids(texts * 2)
+
+
+def test_encoding_a_text_does_not_copy_the_remembered_words():
+    encoder, chance = tokenizing.Encoder(definition()), random.Random(2)
+    rare = ["".join(chance.choices("abcdefghijklm", k=9)) for _ in range(60_000)]
+    encoder.encode(pa.array(rare))
+    texts = pa.array([f"{rare[0]} {prose(20, 'new')}"])
+    usual = pa.default_memory_pool()
+    counting = pa.proxy_memory_pool(usual)
+    pa.set_memory_pool(counting)
+    tracemalloc.start()
+    try:
+        encoder.encode(texts)
+        peak = counting.max_memory() + tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+        pa.set_memory_pool(usual)
+        # No buffer may outlive the pool that it came from.
+        del encoder
+    assert peak < 100_000
+
+
+def test_texts_reach_python_in_small_batches_while_pieces_are_stored(spark):
+    def cut(batches):
+        for batch in batches:
+            yield batch["doc_id"], *([value] * len(batch) for value in (0, 1, batch.nbytes))
+
+    docs = spark.range(0, 2000, 1, 1).selectExpr("id AS doc_id", "repeat('ba ', 3000) AS text")
+    pieces = map_batches(docs, cut, "doc_id long, start long, length long, batch_bytes long")
+    sizes = [piece.batch_bytes for piece in pack_pieces(pieces).collect()]
+    assert len(sizes) == 2000 and max(sizes) < 3 << 20
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
 def test_combinations_fill_the_window():
     expected = [(6, 0, 0), (5, 1, 0), (4, 2, 0), (4, 1, 1), (3, 3, 0), (3, 2, 1), (2, 2, 2)]
     assert list(filling_combinations(6, 3, 6)) == expected
