@@ -4,6 +4,9 @@
 
 The cheap filter comes first, so that deduplication never keeps a toxic copy in place of a clean
 one. Secrets are redacted after the searches, which thus see the texts as they were published.
+
+Executors hold on to the buffers of one stage during the next. As a stage may also be called on its
+own, each sees to it that the session keeps them small.
 """
 
 import argparse
@@ -16,34 +19,39 @@ from firmledger.llm.minhash import drop_near_duplicates
 from firmledger.llm.packing import assemble_sequences, cut_documents, pack_pieces
 from firmledger.llm.secret_scan import redact_secrets
 from firmledger.llm.tables import read_benchmark, read_documents, read_labels
-from firmledger.llm.tasks import Workspace
+from firmledger.llm.tasks import Workspace, use_small_buffers
 from firmledger.llm.toxicity import drop_toxic, fit_severity_model
 from firmledger.runtime import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a severity model, learned from the folder's labelled documents, finds toxic."""
+    use_small_buffers(spark)
     model = fit_severity_model(read_documents(spark, sf_dir), read_labels(spark, sf_dir))
     return drop_toxic(docs, model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group whose five-word shingles are linked by a similarity of 0.8."""
+    use_small_buffers(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that reproduce an item of the folder's benchmark."""
+    use_small_buffers(spark)
     return drop_contaminated(docs, BenchmarkIndex(docs, read_benchmark(spark, sf_dir)))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with its secrets redacted and ``n_chars`` counted again."""
+    use_small_buffers(spark)
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each piece of each document, with its token ids, their checksum and its place."""
+    use_small_buffers(spark)
     return pack_pieces(cut_documents(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 

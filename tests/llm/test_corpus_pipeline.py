@@ -9,6 +9,7 @@ import pytest
 import corpus_pipeline
 from firmledger.llm import latent
 from firmledger.llm.tables import read_documents
+from firmledger.llm.tasks import map_batches, use_small_buffers
 from firmledger.runtime import materialize
 from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, prose, write_tables
 from tests.support import assert_rows
@@ -21,6 +22,8 @@ TOXIC = [(-1 - n, f"{prose(80, -n)} grumph") for n in range(20)]
 COPIES = [CLEAN[1], (301, CLEAN[2][1].upper()), (302, f"{CLEAN[3][1]} and more")]
 LEAK = (400, f"{prose(45, 'before')} {ITEM} {prose(45, 'after')}")
 SECRET, REDACTED = (500, "use password=made-up-123 here"), (500, "use password=[REDACTED] here")
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+VECTORED_READS = "parquet.hadoop.vectored.io.enabled"
 
 
 def corpus(folder, rows) -> str:
@@ -41,6 +44,14 @@ def data_dir(tmp_path_factory):
     return corpus(tmp_path_factory.mktemp("corpus"), [*CLEAN, *TOXIC, *COPIES, LEAK, SECRET])
 
 
+@pytest.fixture(autouse=True)
+def usual_buffers(spark):
+    """Takes back the settings that the stages leave in the shared session."""
+    yield
+    for name in BATCH_BYTES, VECTORED_READS, f"spark.hadoop.{VECTORED_READS}":
+        spark.conf.unset(name)
+
+
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir):
     docs = read_documents(spark, data_dir)
     columns = docs.dtypes
@@ -90,5 +101,21 @@ def test_abuse_is_learned_from_all_labels_of_a_large_corpus(spark, tmp_path):
     assert_rows(corpus_pipeline.remove_toxic(spark, docs, folder).select("text"), [("ba de",)])
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_buffers_are_small_when_the_result_of_a_stage_is_computed(spark, data_dir, name):
+    dict(corpus_pipeline.STAGES)[name](spark, documents(spark, CLEAN[:2]), data_dir)
+    texts = spark.range(0, 2000, 1, 1).selectExpr("repeat('ba ', 3000) AS text")
+    sizes = map_batches(texts, lambda batches: ([[each.nbytes]] for each in batches), "size long")
+    assert max(row.size for row in sizes.collect()) < 3 << 20
+    assert spark.conf.get(VECTORED_READS) == "false"
+
+
+def test_buffers_that_the_session_has_chosen_stay(spark):
+    spark.conf.set(BATCH_BYTES, "32m")
+    spark.conf.set(f"spark.hadoop.{VECTORED_READS}", "true")
+    use_small_buffers(spark)
+    assert spark.conf.get(BATCH_BYTES) == "32m" and spark.conf.get(VECTORED_READS, None) is None
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus(tmp_path, [])).collect() == []

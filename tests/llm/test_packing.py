@@ -3,6 +3,7 @@
 import os
 import random
 import tracemalloc
+import weakref
 import zlib
 from collections import defaultdict
 from itertools import accumulate
@@ -13,7 +14,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from firmledger.llm import tokenizing
+from firmledger.llm import tokenizing, words
 from firmledger.llm.pack_plan import filling_combinations, plan_patterns, solve_repeats
 from firmledger.llm.packing import assemble_sequences, cut_documents, pack_pieces
 from firmledger.llm.queries import packed_pieces
@@ -79,6 +80,20 @@ def test_encoding_a_text_does_not_copy_the_remembered_words():
     assert peak < 100_000
 
 
+def test_a_worker_keeps_the_tokenizer_or_the_word_tables_but_never_both():
+    powers = weakref.ref(words._usual_powers()[0])
+    words.letter_words(pa.array(["ba de"]))
+    assert powers() is words._usual_powers()[0]
+
+    encoder = weakref.ref(tokenizing.shared_encoder(definition()))
+    encoder().encode(pa.array(["ba de"]))
+    assert encoder() is tokenizing.shared_encoder(definition())
+    assert powers() is None
+
+    words.letter_words(pa.array(["ba de"]))
+    assert encoder() is None
+
+
 def test_texts_reach_python_in_small_batches_while_pieces_are_stored(spark):
     def cut(batches):
         for batch in batches:
