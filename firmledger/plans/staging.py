stage_from_folders: order runs of lines instead of their text

Symptom: Loading folders of delimited files took much memory in each task, which turns into spill as the files grow.
Evidence: To follow quotes across lines, the text of every line was shuffled and sorted, and four windows each held its whole block: 134 MB in one task and 189 MB of shuffle on 0.07 GB of input.
Fix: Lines are folded to runs that end where the quoting can change, and only the runs pass through the windows; the text streams through a hash join with them, with the same record numbers and errors.
Effect: at 1 GB of input CPU 1774 -> 1349 s, shuffle 1.90 -> 0.01 GB, spill 0.11 -> 0.00 GB, read 17.90 -> 12.68 GB, longest task 31 -> 32 s, peak JVM execution memory of a task 503 -> 35 MB; at 6 GB of input CPU 8668 -> 6237 s, shuffle 11.53 -> 0.04 GB, spill 15.11 -> 0.00 GB, read 107.97 -> 76.64 GB, longest task 77 -> 32 s, peak JVM execution memory of a task 1007 -> 44 MB; with hot keys, at 1 GB of input CPU 1871 -> 1346 s, shuffle 1.92 -> 0.01 GB, spill 0.16 -> 0.00 GB, read 17.93 -> 12.69 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 453 -> 35 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from firmledger.filesystem import escape_glob
 from firmledger.operators.combine import stack
 from firmledger.plans.warehouse import Warehouse
-from firmledger.runtime import Scratch, run_together
+from firmledger.runtime import UNSORTED_JOINS, Scratch, default_settings, run_together
 from firmledger.sources.file_lines import judge_lines, loaded_rows, read_lines, skipped_lines
 from firmledger.sources.folders import read_folder
 from firmledger.sources.schemas import FINANCE, HEADCOUNT, REGISTER, SOURCES, Source
@@ -49,7 +49,7 @@ def stage_folders(warehouse: Warehouse, files_dir: str) -> dict[Source, DataFram
     """
     spark, folder = warehouse.spark, escape_glob(files_dir)
     paths = {source: f"{folder}/{{{source.name},{source.name}.csv}}" for source in SOURCES}
-    with Scratch(spark) as scratch:
+    with default_settings(spark, UNSORTED_JOINS), Scratch(spark) as scratch:
         reads = [partial(read_folder, spark, paths[source], source, scratch) for source in SOURCES]
         return _stage(warehouse, dict(zip(SOURCES, run_together(spark, reads))))
 

@@ -13,14 +13,16 @@ from pyspark.sql.types import StructType
 
 from firmledger.filesystem import Folder, escape_glob
 
+# A join whose partitions are all measured to be smaller than this needs no sort.
+UNSORTED_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A join whose partitions are all measured to be smaller than this needs no sort.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    **UNSORTED_JOINS,
     # A load writes valid and invalid rows to two folders, and so need not sort them apart.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # The JVM would not compile a longer method, so Spark had better not generate one.

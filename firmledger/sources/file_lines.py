@@ -20,13 +20,16 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "file_lines", LINES_SCHEMA)
 
 
-def judge_lines(lines: DataFrame, sources: Sequence[Source]) -> DataFrame:
+def judge_lines(
+    lines: DataFrame, sources: Sequence[Source], layouts: DataFrame | None = None
+) -> DataFrame:
     """The lines of these sources, split into ``fields``, with the ``reason`` to skip them, if any.
 
     Headers reach their lines through a join, not a window, so one huge file is still parsed by
-    many tasks.
+    many tasks. A caller that has the ``file_layouts`` already can pass them as ``layouts``.
     """
     lines = lines.where(F.col("source_name").isin([source.name for source in sources]))
+    layouts = file_layouts(lines, sources) if layouts is None else layouts
     record = F.col("raw_line")
     reason = (
         F.when(F.isnull("positions"), "bad_header")
@@ -35,13 +38,18 @@ def judge_lines(lines: DataFrame, sources: Sequence[Source]) -> DataFrame:
         .when(F.size("fields") != F.col("field_count"), "field_count")
     )
     return (
-        lines.join(materialize(_layouts(lines, sources)), _FILE, "left")
+        lines.join(layouts, _FILE, "left")
         # Unlike a projection, a generator is not copied into later filters: lines are split once.
         .withColumn("fields", F.explode(F.array(records.split_fields(record))))
         .withColumn("reason", reason)
     )
 
 
+def file_layouts(lines: DataFrame, sources: Sequence[Source]) -> DataFrame:
+    """Each file's layout, stored so that a join knows its size. A bad one has no ``positions``."""
+    return materialize(_layouts(lines, sources))
+
+
 def _layouts(lines: DataFrame, sources: Sequence[Source]) -> DataFrame:
     """Per file with a first line: its field count and, if it is a sound header, the positions."""
     positions = [

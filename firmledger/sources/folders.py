@@ -3,6 +3,9 @@
 Spark's own reader gives a whole file to one task if values may hold line breaks. Here files are cut
 into blocks like any text. A task cannot know whether its block starts inside quotes, so it follows
 both cases; one row per block then settles which of them is true.
+
+Only a line that opens or closes a quoted line break changes that state. Lines are therefore folded
+to runs that end at such a line, and it is the runs that are put in order, never the text.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 from firmledger.errors import BadHeaderError
 from firmledger.functions import records
 from firmledger.runtime import Scratch
-from firmledger.sources.file_lines import HEADER_LINE, judge_lines, loaded_rows
+from firmledger.sources.file_lines import HEADER_LINE, file_layouts, judge_lines, loaded_rows
 from firmledger.sources.schemas import Source
 
 # Spark's defaults would escape with a backslash and trim the values that it writes.
@@ -27,6 +30,8 @@ _DIALECT = {
 _BLOCK = ["file_id", "block"]
 # What depends on how a line or a block starts is an array with an entry for each of these states.
 _OUTSIDE, _INSIDE = _STATES = 0, 1
+# No run crosses a page of this many lines, so a line need look for its run on its own page only.
+_PAGE_LINES = 1024
 
 
 def write_folder(rows: DataFrame, path: str) -> None:
@@ -43,36 +48,42 @@ def read_folder(
     record with broken quoting or with too few or too many fields fails the job that reads it. An
     empty line is no record. The rows can be read as long as ``scratch`` is not freed.
     """
-    lines = _read_records(spark, path, scratch or Scratch(spark))
-    judged = judge_lines(lines.withColumn("source_name", F.lit(source.name)), [source])
-    refused = judged.where((F.col("line_no") == HEADER_LINE) & F.isnull("positions"))
+    scratch, named = scratch or Scratch(spark), {"source_name": F.lit(source.name)}
+    lines = scratch.keep(_read_lines(spark, path))
+    runs = scratch.keep(_settle_runs(scratch.keep(_fold_runs(lines))))
+    first_runs = scratch.keep(runs.where(F.col("first_record") == HEADER_LINE))
+    layouts = file_layouts(_read_records(lines, first_runs).withColumns(named), [source])
+    refused = layouts.where(F.isnull("positions"))
     count, example = refused.agg(F.count("*"), F.min("file_id")).first()
     if count:
         raise BadHeaderError(
             f"{count} file(s) of {source.name} do not name each of {source.columns} "
             f"exactly once, such as {example}"
         )
+    judged = judge_lines(_read_records(lines, runs).withColumns(named), [source], layouts)
     failure = F.when(F.isnotnull("reason"), _malformed(F.col("reason")))
     reason = F.when(F.col("raw_line") == "", "empty").otherwise(failure)
     return loaded_rows(judged.withColumn("reason", reason), source).select(*source.columns)
 
 
-def _read_records(spark: SparkSession, path: str, scratch: Scratch) -> DataFrame:
-    """Each record as ``raw_line``, with its ``line_no`` and its file's path as ``file_id``."""
-    lines = scratch.keep(_read_lines(spark, path))
-    entry = F.col("entry")
-    placed = lines.join(scratch.keep(_settle_blocks(lines)), _BLOCK).withColumns(
+def _read_records(lines: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each record in these runs as ``raw_line``, with its ``line_no`` and ``file_id``, a path."""
+    serial, starts_outside = F.col("serial"), F.col("before") == _OUTSIDE
+    in_run = (_page("serial") == _page("last")) & serial.between(F.col("first"), F.col("last"))
+    earlier_records = F.when(starts_outside, serial - F.col("first")).otherwise(0)
+    # Whole lines and parts need the same columns of the lines, and so share any shuffle of them.
+    texts = lines.select("file_id", "serial", "value")
+    placed = texts.join(runs, in_run).withColumns(
         {
-            "line_no": F.col("records_before") + F.col("record")[entry] + 1,
-            "before": F.col("before")[entry],
-            "after": F.col("after")[entry],
+            "line_no": F.col("first_record") + earlier_records,
+            "after": F.when(serial == F.col("last"), F.col("after")).otherwise(F.col("before")),
         }
     )
     ends_in_return = F.col("has_returns") & (F.col("after") == _OUTSIDE)
     text = F.when(ends_in_return, F.regexp_replace("value", r"\r\z", "")).otherwise(F.col("value"))
-    is_whole = (F.col("before") == _OUTSIDE) & (F.col("after") == _OUTSIDE)
+    is_whole = starts_outside & (F.col("after") == _OUTSIDE)
     # This fails before the lines are gathered, or one stray quote could gather a whole file.
-    is_runaway = F.col("ends")[F.col("before")].isNull() | (F.col("line_no") > F.col("records"))
+    is_runaway = _line_ends()[F.col("before")].isNull() | (F.col("line_no") > F.col("records"))
     part = F.when(is_runaway, _malformed(F.lit("bad_quoting"))).otherwise(text).alias("part")
     parts = F.sort_array(F.collect_list(F.struct("block", "serial", part)))["part"]
     joined = placed.where(~is_whole).groupBy("file_id", "line_no").agg(F.array_join(parts, "\n"))
@@ -80,36 +91,73 @@ def _read_records(spark: SparkSession, path: str, scratch: Scratch) -> DataFrame
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line with its state ``before`` and ``after``, and its ``record`` within the block."""
-    line, order = F.rtrim("value", F.lit("\r")), Window.partitionBy(*_BLOCK).orderBy("serial")
-    ends = map(records.ends_inside_quotes, (line, F.concat(F.lit(records.QUOTE), line)))
+    """Each line with how it ``ends``, and a ``serial`` that counts up by one within its block."""
+    return spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        "value",
+        F.col("value").endswith("\r").alias("has_return"),
+        _line_ends().alias("ends"),
+    )
+
+
+def _fold_runs(lines: DataFrame) -> DataFrame:
+    """One row per run of lines from ``first`` to ``last``, of which only the last may turn.
+
+    A line turns if it can change the state. Each run has its state ``before`` and ``after``, the
+    records ``ended`` in it, and its first ``record`` within the block.
+    """
+    from_outside, from_inside = _outcomes()
+    turns = (from_outside != _OUTSIDE) | (from_inside != _INSIDE)
+    turn = {"turn": F.when(turns, F.col("serial")), "ends": F.when(turns, F.col("ends"))}
+    order = Window.partitionBy(*_BLOCK).orderBy("last")
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        spark.read.text(path, lineSep="\n")
-        .select(
-            F.col("_metadata.file_path").alias("file_id"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            "value",
-            F.array(*ends).cast("array<int>").alias("ends"),
+        lines.withColumns(turn)
+        # A page's other lines make one group. The last of them ends a run too, so the page does.
+        .groupBy(*_BLOCK, _page("serial").alias("page"), *turn)
+        .agg(
+            F.min("serial").alias("lowest"),
+            F.max("serial").alias("last"),
+            F.min_by("has_return", "serial").alias("has_return"),
         )
+        .withColumn("first", F.coalesce(F.lag("last").over(order) + 1, F.min("lowest").over(whole)))
         .withColumn("flips", _flips(order))
         .withColumn("after", F.array(*(_state_after(order, state) for state in _STATES)))
         .withColumn("before", F.coalesce(F.lag("after").over(order), F.lit(list(_STATES))))
-        .withColumn("record", F.array(*(_records_ended(state).over(earlier) for state in _STATES)))
+        .withColumn("ended", F.array(*map(_records_ended, _STATES)))
+        .withColumn("record", F.array(*(F.sum(F.col("ended")[n]).over(earlier) for n in _STATES)))
+        .drop("page", "turn", "ends", "flips")
+    )
+
+
+def _settle_runs(runs: DataFrame) -> DataFrame:
+    """Each run with its true states, and the number that its ``first_record`` has in the file."""
+    entry = F.col("entry")
+    return runs.join(_settle_blocks(runs), _BLOCK).select(
+        "block",
+        "first",
+        "last",
+        F.col("before")[entry].alias("before"),
+        F.col("after")[entry].alias("after"),
+        (F.col("records_before") + F.zeroifnull(F.col("record")[entry]) + 1).alias("first_record"),
+        "records",
+        "has_returns",
     )
 
 
-def _settle_blocks(lines: DataFrame) -> DataFrame:
+def _settle_blocks(runs: DataFrame) -> DataFrame:
     """Each block's true ``entry`` state and ``records_before`` it, with facts about its file."""
     file = Window.partitionBy("file_id")
     order, ended = file.orderBy("block"), F.col("ended")[F.col("entry")]
     return (
-        lines.groupBy(*_BLOCK)
+        runs.groupBy(*_BLOCK)
         .agg(
-            F.array(*(F.max_by(F.col("after")[n], "serial") for n in _STATES)).alias("ends"),
-            F.array(*map(_records_ended, _STATES)).alias("ended"),
-            F.min_by(F.col("value").endswith("\r"), "serial").alias("has_returns"),
+            F.array(*(F.max_by(F.col("after")[n], "last") for n in _STATES)).alias("ends"),
+            F.array(*(F.sum(F.col("ended")[n]) for n in _STATES)).alias("ended"),
+            F.min_by("has_return", "lowest").alias("has_returns"),
         )
         .withColumn("flips", _flips(order))
         .withColumn("exit", _state_after(order, _OUTSIDE))
@@ -124,6 +172,17 @@ def _settle_blocks(lines: DataFrame) -> DataFrame:
     )
 
 
+def _page(serial: str) -> Column:
+    return F.col(serial) - F.col(serial) % _PAGE_LINES
+
+
+def _line_ends() -> Column:
+    """The state in which a line ends, by that in which it starts; null if its quoting is broken."""
+    line = F.rtrim("value", F.lit("\r"))
+    ends = map(records.ends_inside_quotes, (line, F.concat(F.lit(records.QUOTE), line)))
+    return F.array(*ends).cast("array<int>")
+
+
 def _outcomes() -> list[Column]:
     """The state in which a row ``ends``, by that in which it starts. A broken line changes none."""
     return [F.coalesce(F.col("ends")[state], F.lit(state)) for state in _STATES]
@@ -144,7 +203,9 @@ def _state_after(order: WindowSpec, first_state: int) -> Column:
 
 
 def _records_ended(entry: int) -> Column:
-    return F.count_if(F.col("after")[entry] == _OUTSIDE)
+    """How many lines of a run end outside quotes. All but the last end as the run starts."""
+    others = F.when(F.col("before")[entry] == _OUTSIDE, F.col("last") - F.col("first")).otherwise(0)
+    return others + (F.col("after")[entry] == _OUTSIDE).cast("int")
 
 
 def _malformed(reason: Column) -> Column:

@@ -17,6 +17,7 @@ from firmledger.plans.facts import FINANCE_FACT, build_fact
 from firmledger.plans.periods import trusted_periods
 from firmledger.plans.profile import REPORTED, read_profile
 from firmledger.quality.integrity import check_integrity
+from firmledger.runtime import Scratch
 from firmledger.sources.deliveries import read_log, read_snapshots, standing_deliveries
 from firmledger.sources.extracts import read_raw, read_valid
 from firmledger.sources.file_lines import judge_lines, loaded_rows, read_lines
@@ -93,6 +94,25 @@ def test_the_code_for_wide_rows_can_be_compiled(spark, sample_dir, tmp_path, set
         assert max(map(int, sizes)) <= LONGEST_COMPILED_METHOD
 
 
+def test_the_text_of_files_is_never_sorted_and_is_shuffled_once_at_most(
+    spark, sample_dir, tmp_path, many_tasks, explain, monkeypatch
+):
+    folder, plans, keep = str(tmp_path / "smb"), [], Scratch.keep
+
+    def recording(scratch, rows):
+        plans.append(explain(rows))
+        return keep(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "keep", recording)
+    write_folder(read_raw(spark, sample_dir, REGISTER), folder)
+    rows = read_folder(spark, folder, REGISTER)
+    (with_text,) = [plan for plan in plans if "value#" in plan]
+    assert not re.search("Exchange|Sort|Window", with_text)
+    rows.collect()
+    final = explain(rows).partition("== Initial Plan ==")[0]
+    assert "Sort" not in final and re.search(r"ReusedExchange \[[^\]]*value#", final)
+
+
 def test_a_join_back_to_totals_can_split_its_hot_key(spark, settings, many_tasks, explain):
     settings(
         {

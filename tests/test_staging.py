@@ -68,6 +68,26 @@ def test_a_faulty_record_is_refused_at_any_split(spark, tmp_path, settings, spli
         read_folder(spark, folder, HEADCOUNT).collect()
 
 
+@pytest.mark.parametrize("split", ["4k", "128m"])
+def test_a_fault_is_placed_by_records_and_not_by_lines(spark, tmp_path, settings, split):
+    settings({"spark.sql.files.maxPartitionBytes": split})
+    sound = ("1;2020;5\n" * 4 + '"a\n1;2;3\nb";2020;5\n') * 300
+    folder = write_files(tmp_path, f"{HEADER}\n{sound}1;2020;5\n1;2020\n{sound}")
+    with pytest.raises(Exception, match="field_count in record 1503 of .*0.csv"):
+        read_folder(spark, folder, HEADCOUNT).collect()
+
+
+def test_null_repeated_and_empty_records_need_no_broadcast(spark, tmp_path, many_tasks):
+    long_name = '"' + "a note\n" * 2500 + '"'
+    folder = write_files(
+        tmp_path,
+        f"{HEADER}\n" + ';;\n\n1;2020;5\n1;2020;5\n"\n\n";null;""\n' * 400,
+        f"{long_name};{HEADER}\n;2;2021;6",
+    )
+    repeated = [(None, None, None), ("1", "2020", "5"), ("1", "2020", "5"), ("\n\n", None, None)]
+    assert_rows(read_folder(spark, folder, HEADCOUNT), [*repeated * 400, ("2", "2021", "6")])
+
+
 def test_columns_bind_by_name_in_each_file(spark, tmp_path):
     folder = write_files(
         tmp_path,
