@@ -66,16 +66,29 @@ def marked_timeline(register: DataFrame, histories: Sequence[History] = HISTORIE
     filter of this table, with no shuffle of its own. Of a place, only key and region are shuffled.
     """
     wanted = [attribute for history in histories for attribute in history.attributes]
+    runs = {history.name: history.attributes for history in histories}
     if "geo_sk" in wanted:
         located = register.withColumn("geo_sk", uuid_bytes(location_key()))
         periods = trusted_periods(located, [*wanted, "region"])
         periods = periods.withColumn("geo_sk", uuid_text("geo_sk"))
+        # Places can share a key, so the region can change while ``geo_sk`` does not.
+        runs["region"] = ("region",)
     else:
         periods = trusted_periods(register, wanted)
-    runs = {history.name: history.attributes for history in histories}
     return mark_runs(periods, ORGANIZATION, runs).select("*", org_key())
 
 
+def condense_timeline(timeline: DataFrame) -> DataFrame:
+    """A timeline marked for all histories, with adjoining periods that differ in nothing as one.
+
+    It gives the same histories and the same profile from fewer rows. The marks already tell where
+    anything changes, so this takes no further sort.
+    """
+    ends = F.greatest("region_ends", *(history.row_ends for history in HISTORIES))
+    start = F.greatest("region_since", *(history.row_start for history in HISTORIES))
+    return timeline.where(ends).withColumn(START, start).drop("tin", "region_since", "region_ends")
+
+
 def history_rows(timeline: DataFrame, history: History) -> DataFrame:
     """The rows of one type 2 dimension, from a timeline that is marked for it."""
     return timeline.where(history.row_ends).select(

@@ -132,7 +132,7 @@ class Refresh:
         typed = {source: self.rows("ods", source.name) for source in SOURCES}
 
         def histories() -> list[Built]:
-            timeline = dimensions.marked_timeline(typed[REGISTER])
+            timeline = dimensions.condense_timeline(dimensions.marked_timeline(typed[REGISTER]))
             self._timeline = materialize(timeline, dense_codec(self._warehouse.spark))
             cut = partial(dimensions.history_rows, self._timeline)
             return self._prepare({each.spec: cut(each) for each in dimensions.HISTORIES})

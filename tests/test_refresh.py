@@ -10,11 +10,15 @@ from firmledger import plans, quality
 from firmledger.cli import all_jobs
 from firmledger.definitions import sql_definition
 from firmledger.errors import BrokenKeyError, NotBuiltError
+from firmledger.plans import refresh
+from firmledger.plans.dimensions import HISTORIES
+from firmledger.plans.mart import MART
 from firmledger.plans.ods import DEFAULT_RUN_DATE
+from firmledger.plans.profile import PROFILE
 from firmledger.plans.refresh import LAYERS, Refresh
 from firmledger.plans.warehouse import Warehouse
 from firmledger.quality.integrity import check_integrity
-from firmledger.runtime import run_together
+from firmledger.runtime import materialize, run_together
 from firmledger.sources.extracts import read_all_raw
 from tests.awkward import awkward_inputs
 from tests.builders import entry, finance, write_inputs
@@ -108,6 +112,36 @@ def test_a_table_with_a_broken_key_is_withheld_and_reported(spark, warehouse, in
     assert warehouse.table("dds", "dim_regions").read().count() == 1
 
 
+def test_periods_that_change_nothing_are_stored_and_read_as_one(
+    spark, warehouse, inputs, monkeypatch
+):
+    def half_years(tin: str | None, *changes: dict) -> list[dict]:
+        days = [("2020-1-1", "2020-6-30"), ("2020-7-1", "2020-12-31"), ("2021-1-1", "2021-6-30")]
+        return [entry(tin, *span, **change) for span, change in zip(days, changes)]
+
+    def recording(rows, codec):
+        stored.append(materialize(rows, codec))
+        return stored[-1]
+
+    same_key = [{"region": "ab", "area": "c"}, {"region": "a", "area": "bc"}]
+    register = [
+        *half_years("steady", {}, {"address_raw": "Elsewhere"}, {}) * 2,
+        *half_years("grown", {}, {"category": "2"}, {"category": "2"}),
+        *half_years("paused", {}, {}, {})[::2],
+        *half_years("nameless", {"org_short_name": None}, {"org_short_name": None}),
+        *half_years("moved", *same_key, same_key[1]),
+        *half_years(None, {}, {}),
+    ]
+    data_dir = inputs(smb=register, revexp=[finance("steady", 2020, 1), finance("moved", 2021, 2)])
+    stored = []
+    monkeypatch.setattr(refresh, "materialize", recording)
+    run = Refresh(warehouse, DEFAULT_RUN_DATE, read_all_raw(spark, data_dir))
+    run.run()
+    for spec in (*(history.spec for history in HISTORIES), PROFILE, MART):
+        assert_matches_sql(run.rows(spec.layer, spec.name), sql_definition(spec.name), data_dir)
+    assert [timeline.count() for timeline in stored] == [9]
+
+
 def test_a_withheld_fact_is_a_violation_and_no_error(spark, inputs):
     data_dir = inputs(revexp=[finance("1", 2020, 5), finance("120", 20, 5)])
     report = quality.warehouse_integrity(spark, data_dir)
