@@ -5,7 +5,7 @@ import re
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from firmledger.plans.warehouse import Warehouse
@@ -43,17 +43,22 @@ def snapshot_history(warehouse: Warehouse, source: Source) -> Table:
 
 
 def load_sources(
-    warehouse: Warehouse, raw: Mapping[Source, DataFrame], run_date: str, strict: bool = False
+    warehouse: Warehouse,
+    raw: Mapping[Source, DataFrame],
+    run_date: str,
+    strict: bool = False,
+    counts: Mapping[Source, Observation] | None = None,
 ) -> dict[Source, DataFrame]:
     """Type raw extracts and store each as the run date's snapshot and as its typed table.
 
     Invalid rows are quarantined. With ``strict``, one invalid row in any of the extracts raises
-    ``InvalidRowsError`` instead, before anything is written.
+    ``InvalidRowsError`` instead, before anything is written. A source's observation in ``counts``
+    gets the ``row_count`` of its typed table as that is written.
     """
-    day = parse_run_date(run_date)
+    day, counts = parse_run_date(run_date), counts or {}
     if strict:
         require_valid(raw)
-    loads = [partial(_load, warehouse, rows, source, day) for source, rows in raw.items()]
+    loads = [partial(_load, warehouse, raw[each], each, day, counts.get(each)) for each in raw]
     return dict(zip(raw, run_together(warehouse.spark, loads)))
 
 
@@ -65,11 +70,15 @@ def quarantine_rows(
     return table.replace(stamped(invalid_rows(raw, source).withColumn(DAY, F.lit(day))), [day])
 
 
-def _load(warehouse: Warehouse, raw: DataFrame, source: Source, day: dt.date) -> DataFrame:
+def _load(
+    warehouse: Warehouse, raw: DataFrame, source: Source, day: dt.date, count: Observation | None
+) -> DataFrame:
     history = snapshot_history(warehouse, source)
     # One pass over the extract: invalid rows get no day, and so land in a folder of their own.
-    judged = judged_rows(raw, source).withColumn(DAY, F.when(F.isnull(REJECTED), day))
-    draft = history.write(stamped(judged))
+    judged = stamped(judged_rows(raw, source).withColumn(DAY, F.when(F.isnull(REJECTED), day)))
+    if count is not None:
+        judged = judged.observe(count, F.count(DAY).alias("row_count"))
+    draft = history.write(judged)
     quarantine_rows(warehouse, rejected_texts(draft.rows.where(F.isnull(DAY)), source), source, day)
     snapshot = history.narrow(draft, day, [*source.columns, DAY, LOAD_TS])
     # The rows are written once and published twice. In this order, the typed table never shows

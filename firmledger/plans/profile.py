@@ -96,9 +96,19 @@ def periods_from_dimensions(warehouse: Warehouse) -> DataFrame:
     return align(histories, ["org_sk"])
 
 
-def profile_from_facts(periods: DataFrame, finance: DataFrame, headcount: DataFrame) -> DataFrame:
-    """The profile of a timeline by ``org_sk`` and the rows of the two fact tables."""
-    years = reported_years(finance.select("year").union(headcount.select("year")))
+def profile_from_facts(
+    periods: DataFrame,
+    finance: DataFrame,
+    headcount: DataFrame,
+    fact_years: DataFrame | None = None,
+) -> DataFrame:
+    """The profile of a timeline by ``org_sk`` and the rows of the two fact tables.
+
+    Given ``fact_years``, the first and the last ``year`` of each fact, it reads them only once.
+    """
+    if fact_years is None:
+        fact_years = finance.select("year").union(headcount.select("year"))
+    years = reported_years(fact_years)
     key, packed = list(PROFILE.key), {"org_sk": uuid_bytes("org_sk")}
     profile = yearly_attributes(periods.withColumns(packed), years, ["org_sk"])
     for fact in (finance, headcount):

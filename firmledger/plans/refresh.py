@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from firmledger.errors import BrokenKeyError, NotBuiltError
 from firmledger.filesystem import Journal
@@ -13,7 +13,12 @@ from firmledger.plans import dimensions
 from firmledger.plans.facts import FACTS, build_fact
 from firmledger.plans.mart import MART, build_mart
 from firmledger.plans.ods import DEFAULT_RUN_DATE, load_sources, parse_run_date
-from firmledger.plans.profile import PROFILE, periods_from_dimensions, profile_from_facts
+from firmledger.plans.profile import (
+    PROFILE,
+    periods_from_dimensions,
+    profile_from_facts,
+    year_range,
+)
 from firmledger.plans.staging import stage_lines, staging_table
 from firmledger.plans.warehouse import Built, TableSpec, Warehouse
 from firmledger.runtime import dense_codec, local_rows, materialize, run_together
@@ -61,6 +66,7 @@ class Refresh:
         self._progress = Journal(warehouse.spark, warehouse.path("_progress"))
         self._written: dict[str, DataFrame] = {}
         self._timeline: DataFrame | None = None
+        self._fact_years: DataFrame | None = None
 
     def run(self, resume: bool = False) -> list[TableReport]:
         """Build all layers and report on each table.
@@ -120,9 +126,10 @@ class Refresh:
         return self._raw or {each: staging_table(self._warehouse, each).read() for each in SOURCES}
 
     def _type(self) -> list[TableReport]:
-        loaded = load_sources(self._warehouse, self._sources(), self._run_date)
+        observed = {source: Observation() for source in SOURCES}
+        loaded = load_sources(self._warehouse, self._sources(), self._run_date, counts=observed)
         self._written |= {source.name: rows for source, rows in loaded.items()}
-        counts = run_together(self._warehouse.spark, [rows.count for rows in loaded.values()])
+        counts = [observed[source].get["row_count"] for source in loaded]
         return [
             TableReport(f"ods_{source.name}", "ods", count, duplicate_keys=None, published=True)
             for source, count in zip(loaded, counts)
@@ -130,6 +137,7 @@ class Refresh:
 
     def _model(self) -> list[TableReport]:
         typed = {source: self.rows("ods", source.name) for source in SOURCES}
+        observed = {fact: Observation() for fact in FACTS}
 
         def histories() -> list[Built]:
             timeline = dimensions.condense_timeline(dimensions.marked_timeline(typed[REGISTER]))
@@ -138,15 +146,21 @@ class Refresh:
             return self._prepare({each.spec: cut(each) for each in dimensions.HISTORIES})
 
         def others() -> list[Built]:
+            facts = {
+                fact.spec: build_fact(typed[fact.source], fact).observe(years, year_range())
+                for fact, years in observed.items()
+            }
             return self._prepare(
                 {
                     dimensions.ORGANIZATIONS: dimensions.organizations(typed.values()),
                     dimensions.LOCATIONS: dimensions.locations(typed[REGISTER]),
-                    **{fact.spec: build_fact(typed[fact.source], fact) for fact in FACTS},
+                    **facts,
                 }
             )
 
         of_histories, of_others = run_together(self._warehouse.spark, [histories, others])
+        bounds = [(year,) for each in observed.values() for year in each.get["years"]]
+        self._fact_years = local_rows(self._warehouse.spark, bounds, "year int")
         return self._publish(of_histories + of_others)
 
     def _profile(self) -> list[TableReport]:
@@ -154,7 +168,7 @@ class Refresh:
         if periods is None:
             periods = periods_from_dimensions(self._warehouse)
         finance, headcount = (self.rows("dds", fact.name) for fact in FACTS)
-        profile = profile_from_facts(periods, finance, headcount)
+        profile = profile_from_facts(periods, finance, headcount, self._fact_years)
         return self._publish(self._prepare({PROFILE: profile}))
 
     def _total(self) -> list[TableReport]:

@@ -21,7 +21,7 @@ from firmledger.quality.integrity import check_integrity
 from firmledger.runtime import materialize, run_together
 from firmledger.sources.extracts import read_all_raw
 from tests.awkward import awkward_inputs
-from tests.builders import entry, finance, write_inputs
+from tests.builders import entry, finance, headcount, write_inputs
 from tests.support import assert_matches_sql, assert_rows
 
 
@@ -142,6 +142,33 @@ def test_periods_that_change_nothing_are_stored_and_read_as_one(
     assert [timeline.count() for timeline in stored] == [9]
 
 
+@pytest.mark.parametrize(
+    "revexp",
+    [
+        [],
+        [finance(None, 2016, 1), finance("a", 2017, 1), finance("a", 2017, 2)],
+        [finance("a", 2017, 1), finance("a", 2017, 2), *[finance("elsewhere", 2019, 1)] * 2],
+    ],
+    ids=["empty", "all_dropped", "first_year_in_conflict"],
+)
+def test_counts_and_years_are_taken_from_the_writes(spark, warehouse, inputs, monkeypatch, revexp):
+    scans, counted, prepare = {}, [], Warehouse.prepare
+
+    def recording(warehouse, spec, rows):
+        scans[spec] = rows._jdf.queryExecution().executedPlan().toString().count("FileScan")
+        return prepare(warehouse, spec, rows)
+
+    register = [entry(tin, "2015-1-1", "2024-6-30") for tin in ("a", "a", None)]
+    empl = [headcount("a", 2020, None), headcount("a", 2022, 3), headcount("a", 2023, "many")]
+    data_dir = inputs(smb=register, revexp=revexp, empl=empl)
+    monkeypatch.setattr(Warehouse, "prepare", recording)
+    monkeypatch.setattr(type(spark.range(0)), "count", lambda rows: counted.append(rows))
+    report = plans.warehouse_full_refresh(spark, data_dir, warehouse.root)
+    assert (len(counted), scans[PROFILE]) == (0, 3)
+    assert_matches_sql(report, sql_definition("warehouse_full_refresh"), data_dir)
+    assert_matches_sql(warehouse.table_of(PROFILE).read(), sql_definition(PROFILE.name), data_dir)
+
+
 def test_a_withheld_fact_is_a_violation_and_no_error(spark, inputs):
     data_dir = inputs(revexp=[finance("1", 2020, 5), finance("120", 20, 5)])
     report = quality.warehouse_integrity(spark, data_dir)
